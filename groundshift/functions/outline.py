@@ -36,9 +36,16 @@ def has_nonfinite(points: str) -> str:
     return f"exists({points}, v -> NOT ({is_finite('v.x')} AND {is_finite('v.y')}))"
 
 
-def in_degree_range(points: str) -> str:
-    """Whether all vertices are real longitudes and latitudes."""
-    return f"forall({points}, v -> coalesce(abs(v.x) <= 180 AND abs(v.y) <= 90, false))"
+def in_degree_range(polygons: str) -> str:
+    """Whether all vertices of an outline are real longitudes and latitudes. Never null."""
+    real = "coalesce(abs(v.x) <= 180 AND abs(v.y) <= 90, false)"
+    found = f"forall({polygons}, polygon -> forall(polygon, ring -> forall(ring, v -> {real})))"
+    return f"coalesce({found}, true)"
+
+
+def has_short_ring(polygons: str) -> str:
+    """Whether one of an outline's closed rings has too few entries to enclose anything."""
+    return f"exists({polygons}, polygon -> exists(polygon, ring -> ring IS NULL OR size(ring) < 4))"
 
 
 def bounds(points: str) -> Columns:

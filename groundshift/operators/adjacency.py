@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from groundshift.functions import outline
-from groundshift.functions.sql import aggregate, append, append_fenced, literal, named
+from groundshift.functions.sql import aggregate, append, literal, named
 from groundshift.operators.components import connected_components, merge_labels, relabel
-from groundshift.operators.outlines import COORDINATES
+from groundshift.operators.outlines import COORDINATES, drop_empty_geometry
 from groundshift.operators.zones import BOUND_COLUMNS
 from groundshift.shipping import ship_with_jobs
 from groundshift.workspace import checkpoint
@@ -37,9 +37,9 @@ _INSIDE_HUB = " AND ".join(f"min_{a} >= hub.min_{a} AND max_{a} <= hub.max_{a}"
 
 def site_boxes(sites: DataFrame) -> DataFrame:
     """The bounds of every site that has vertices, all of them real longitudes and latitudes."""
-    points = append_fenced(sites, {"_points": outline.vertices(COORDINATES)})
-    usable = points.where(f"size(_points) > 0 AND {outline.in_degree_range('_points')}")
-    return usable.selectExpr("site_id", *named(outline.bounds("_points")))
+    usable = drop_empty_geometry(sites).where(outline.in_degree_range(COORDINATES))
+    points = append(usable, {"_points": outline.vertices(COORDINATES)})
+    return points.selectExpr("site_id", *named(outline.bounds("_points")))
 
 
 def _crowded_cells(pieces: DataFrame, capacity: int, division: int) -> DataFrame:

@@ -37,7 +37,7 @@ def relabel(table: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """
     lookup = components.selectExpr(f"node AS {column}", "component AS _component")
     joined = table.join(lookup, column, "left")
-    return joined.withColumn(column, F.expr(f"coalesce(_component, {column})")).drop("_component")
+    return joined.withColumn(column, F.coalesce("_component", column)).select(*table.columns)
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

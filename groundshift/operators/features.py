@@ -70,8 +70,8 @@ _SLOT_COLUMNS = (*TAG_COLUMNS, *DATE_COLUMNS, *STATUS_COLUMNS, *BAND_COLUMNS)
 # Names that further input columns cannot have.
 RESERVED_NAMES = (*ID_COLUMNS, *_SLOT_COLUMNS, LABEL, TARGET, *FEATURE_COLUMNS)
 
-# Input columns that do not reach the feature table.
-_LEFT_OUT = ("geom", "index", "area_id")
+# Input columns that, like the outline itself, do not reach the feature table.
+_LEFT_OUT = ("index", "area_id")
 
 
 def require_site_columns(sites: DataFrame, labelled: bool) -> DataFrame:
@@ -88,10 +88,12 @@ def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) ->
     """
     require_site_columns(sites, labelled)
     kept = [name for name in sites.columns if name not in _LEFT_OUT]
-    ids = [name for name in kept if name in ID_COLUMNS]
-    further = [renumbered(name) for name in kept if name not in {*ids, *SITE_PROPERTIES, LABEL}]
+    standard = [name for name in kept if name in {"geom", LABEL, *ID_COLUMNS, *SITE_PROPERTIES}]
+    # Further columns travel under a prefix, so that they cannot clash with a working column.
+    further = {name: quote(f"+{renumbered(name)}") for name in kept if name not in standard}
+    inputs = sites.selectExpr(*standard, *(f"{quote(k)} AS {v}" for k, v in further.items()))
 
-    table = measure_sites(sites, epsg).drop("geom")
+    table = measure_sites(inputs, epsg)
     if labelled:
         table = encode_label(table)
     table = (
@@ -101,7 +103,9 @@ def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) ->
         .transform(sequence.add_sequence_features)
     )
     label = [LABEL, TARGET] if labelled else []
-    return table.selectExpr(*map(quote, [*ids, *_SLOT_COLUMNS, *label, *FEATURE_COLUMNS, *further]))
+    ids = [name for name in standard if name in ID_COLUMNS]
+    restored = named({renumbered(name): working_name for name, working_name in further.items()})
+    return table.selectExpr(*ids, *_SLOT_COLUMNS, *label, *FEATURE_COLUMNS, *restored)
 
 
 def pack_features(features: DataFrame, *ids: str) -> DataFrame:

@@ -99,4 +99,4 @@ def add_zone_distortion(cleaned: DataFrame, table_epsg: int) -> DataFrame:
 
 def measure_sites(sites: DataFrame, epsg: int | None = None) -> DataFrame:
     """Clean the outlines and add the shape features, by default in the table's own zone."""
-    return add_shape_features(clean_outlines(sites), epsg or table_zone(sites).epsg)
+    return add_shape_features(clean_outlines(sites), epsg or table_zone(sites))

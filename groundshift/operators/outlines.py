@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.functions import outline, topology
-from groundshift.functions.sql import append, append_fenced, lookup, replace, struct
+from groundshift.functions.sql import aggregate, append, append_fenced, lookup, replace, struct
 from groundshift.schema import require_columns
 
 COORDINATES = "geom.coordinates"
@@ -23,8 +23,7 @@ OUTCOMES = {
 }
 
 _PLACEHOLDER = struct(kind="'Point'", coordinates=outline.PLACEHOLDER)
-_SCREENING_COLUMNS = ("_closed", "_in_range", "_suspect")
-_SUSPECT = "if(_suspect, _closed, NULL)"
+_SUSPECT = "if(_screened IS NULL, _closed, NULL)"
 
 
 def drop_empty_geometry(sites: DataFrame) -> DataFrame:
@@ -32,18 +31,19 @@ def drop_empty_geometry(sites: DataFrame) -> DataFrame:
     return require_columns(sites, ["geom"]).where(outline.has_vertex(COORDINATES))
 
 
-def _screen(sites: DataFrame) -> DataFrame:
-    """Non-empty sites with their ``_closed`` outline, and whether it needs the exact test."""
-    checked = append(
-        drop_empty_geometry(sites),
-        {
-            "_closed": outline.close_rings(COORDINATES),
-            "_in_range": outline.in_degree_range(outline.vertices(COORDINATES)),
-        },
-    )
-    one_ring = "size(_closed) = 1 AND size(_closed[0]) = 1"
-    proven = f"{one_ring} AND forall(_closed[0], ring -> {outline.is_star_shaped('ring')})"
-    return append_fenced(checked, {"_suspect": f"_in_range AND NOT ({proven})"})
+def screen_outlines(sites: DataFrame) -> DataFrame:
+    """Non-empty sites with their ``_closed`` outline and, as ``_screened``, its problem.
+
+    ``_screened`` is null where only the exact test can tell.
+    """
+    closed = append(drop_empty_geometry(sites), {"_closed": outline.close_rings(COORDINATES)})
+    problem = f"""CASE
+        WHEN NOT {outline.in_degree_range("_closed")} THEN 'coordinates'
+        WHEN {outline.has_short_ring("_closed")} THEN 'degenerate'
+        WHEN size(_closed) > 1 OR size(_closed[0]) > 1 THEN NULL
+        WHEN forall(_closed[0], ring -> {outline.is_star_shaped("ring")}) THEN 'none'
+    END"""
+    return append_fenced(closed, {"_screened": problem})
 
 
 def replace_bad_geometry(sites: DataFrame) -> DataFrame:
@@ -53,14 +53,15 @@ def replace_bad_geometry(sites: DataFrame) -> DataFrame:
     distinct vertices, or two edges that share a stretch. Sites without a vertex are dropped.
     Adds the flags ``nonfinite`` and ``replaced``.
     """
-    flagged = _screen(sites).withColumn("_degenerate", topology.is_degenerate(F.expr(_SUSPECT)))
-    replaced = "(_degenerate OR NOT _in_range)"
+    degenerate = topology.is_degenerate(F.expr(_SUSPECT))
+    flagged = screen_outlines(sites).withColumn("_degenerate", degenerate)
+    replaced = "coalesce(_screened != 'none', _degenerate)"
     columns = {
         "geom": f"if({replaced}, {_PLACEHOLDER}, geom)",
         "nonfinite": outline.has_nonfinite(outline.vertices(COORDINATES)),
         "replaced": replaced,
     }
-    return replace(flagged, columns).drop("_degenerate", *_SCREENING_COLUMNS)
+    return replace(flagged, columns).drop("_degenerate", "_closed", "_screened")
 
 
 def clean_outlines(sites: DataFrame) -> DataFrame:
@@ -70,9 +71,10 @@ def clean_outlines(sites: DataFrame) -> DataFrame:
     of the site's rings, so a bow-tie becomes two triangles. Adds ``problem``, the first fault that
     applies, and ``outcome``; see ``OUTCOMES``.
     """
-    diagnosed = _screen(sites).withColumn("_diagnosis", topology.diagnose(F.expr(_SUSPECT)))
+    diagnosis = topology.diagnose(F.expr(_SUSPECT))
     diagnosed = append(
-        diagnosed, {"problem": "if(_in_range, coalesce(_diagnosis.problem, 'none'), 'coordinates')"}
+        screen_outlines(sites).withColumn("_diagnosis", diagnosis),
+        {"problem": "coalesce(_screened, _diagnosis.problem)"},
     )
     geom = f"""CASE problem
         WHEN 'none' THEN {struct(kind="geom.kind", coordinates="_closed")}
@@ -80,7 +82,7 @@ def clean_outlines(sites: DataFrame) -> DataFrame:
         ELSE {_PLACEHOLDER}
     END"""
     cleaned = replace(diagnosed, {"geom": geom, "outcome": lookup("problem", OUTCOMES)})
-    return cleaned.drop("_diagnosis", *_SCREENING_COLUMNS)
+    return cleaned.drop("_diagnosis", "_closed", "_screened")
 
 
 def count_outcomes(sites: DataFrame, *keys: str) -> DataFrame:
@@ -91,13 +93,14 @@ def count_outcomes(sites: DataFrame, *keys: str) -> DataFrame:
         .select(*keys, "outcome")
         .unionByName(empty.select(*keys, F.lit("dropped").alias("outcome")))
     )
-    return outcomes.groupBy(*keys).agg(
-        F.expr("count(*) AS site_count"),
-        F.expr("count_if(outcome = 'dropped') AS dropped_count"),
-        F.expr("count_if(outcome = 'replaced') AS replaced_count"),
-        F.expr("count_if(outcome = 'repaired') AS repaired_count"),
-        F.expr("count_if(outcome = 'kept') AS valid_count"),
-    )
+    counts = {
+        "site_count": "count(*)",
+        "dropped_count": "count_if(outcome = 'dropped')",
+        "replaced_count": "count_if(outcome = 'replaced')",
+        "repaired_count": "count_if(outcome = 'repaired')",
+        "valid_count": "count_if(outcome = 'kept')",
+    }
+    return aggregate(outcomes, keys, counts)
 
 
 def vertex_rows(sites: DataFrame, *keep: str) -> DataFrame:

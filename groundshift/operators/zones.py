@@ -1,13 +1,25 @@
 """Choosing the UTM zone in which a table of sites is measured, and converting coordinates."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from groundshift.functions import outline, projection
-from groundshift.functions.sql import aggregate, append, append_fenced, named, replace, struct
-from groundshift.operators.outlines import COORDINATES, replace_bad_geometry, vertex_rows
+from groundshift.functions.sql import (
+    Columns,
+    aggregate,
+    append,
+    append_fenced,
+    named,
+    replace,
+    struct,
+)
+from groundshift.operators.outlines import (
+    COORDINATES,
+    replace_bad_geometry,
+    screen_outlines,
+    vertex_rows,
+)
 
 log = logging.getLogger(__name__)
 
@@ -17,60 +29,72 @@ BOUND_COLUMNS = ("min_lon", "min_lat", "max_lon", "max_lat")
 _ZONE_OF_ORIGIN = 32631
 
 
-@dataclass(frozen=True)
-class TableZone:
-    """A table's zone, with the number of its non-empty outlines and of those replaced."""
-
-    epsg: int = _ZONE_OF_ORIGIN
-    site_count: int = 0
-    replaced_count: int = 0
-
-
 def site_extents(sites: DataFrame, *keep: str) -> DataFrame:
     """The bounds of each non-empty site, all 0 where the outline is ``replaced``."""
-    points = append(
-        replace_bad_geometry(sites.select(*keep, "geom")), {"_points": outline.vertices(COORDINATES)}
-    )
+    swapped = replace_bad_geometry(sites.select(*keep, "geom"))
+    points = append(swapped, {"_points": outline.vertices(COORDINATES)})
     return points.selectExpr(*keep, "replaced", *named(outline.bounds("_points")))
 
 
+def _total_bounds(condition: str = "true") -> Columns:
+    return {name: f"{name[:3]}(if({condition}, {name}, NULL))" for name in BOUND_COLUMNS}
+
+
 def estimate_utm_zone(extents: DataFrame, *keys: str) -> DataFrame:
     """Total bounds of ``site_extents`` per group of ``keys``, and the zone at their centre.
 
     Placeholder points count towards the bounds, so one bad outline can move a whole table's zone.
     ``epsg_without_placeholders`` shows whether that happened.
     """
-
-    def total_bounds(condition: str) -> dict[str, str]:
-        return {name: f"{name[:3]}({name}) FILTER (WHERE {condition})" for name in BOUND_COLUMNS}
-
+    epsg = projection.utm_epsg(**_total_bounds())
     columns = {
-        **total_bounds("true"),
-        "zone": f"{projection.utm_epsg(**total_bounds('true'))} % 100",
-        "epsg": projection.utm_epsg(**total_bounds("true")),
-        "epsg_without_placeholders": projection.utm_epsg(**total_bounds("NOT replaced")),
-        "site_count": "count(*)",
+        **_total_bounds(),
+        "zone": f"{epsg} % 100",
+        "epsg": epsg,
+        "epsg_without_placeholders": projection.utm_epsg(**_total_bounds("NOT replaced")),
         "replaced_count": "count_if(replaced)",
     }
-    return aggregate(extents, keys, columns).where("site_count > 0")
+    return aggregate(extents, keys, columns)
+
+
+def report_replaced(count: int) -> None:
+    """Log how many outlines gave way to the placeholder."""
+    level = logging.WARNING if count else logging.INFO
+    log.log(level, "Replaced %d outlines that are beyond repair by the point (0, 0)", count)
 
 
-def zone_of_extents(extents: DataFrame) -> TableZone:
-    """The one zone for a table of ``site_extents``. Runs a job, and logs the replaced outlines."""
-    found = estimate_utm_zone(extents).select("epsg", "site_count", "replaced_count").collect()
-    zone = TableZone(*found[0]) if found else TableZone()
-    log.log(
-        logging.WARNING if zone.replaced_count else logging.INFO,
-        "Replaced %d of %d outlines by the placeholder point; measuring in EPSG:%d",
-        zone.replaced_count,
-        zone.site_count,
-        zone.epsg,
-    )
-    return zone
+def zone_of_extents(extents: DataFrame) -> int:
+    """The EPSG code for a table of ``site_extents``. Runs a job, and reports replaced outlines."""
+    ((epsg, replaced),) = estimate_utm_zone(extents).select("epsg", "replaced_count").collect()
+    report_replaced(replaced)
+    return epsg or _ZONE_OF_ORIGIN
 
 
-def table_zone(sites: DataFrame) -> TableZone:
-    """The one zone for a table of sites. Runs a job that reads only the outlines."""
+def table_zone(sites: DataFrame) -> int:
+    """The EPSG code of the one zone for a table of sites. Runs a job that reads only the outlines.
+
+    Screening leaves some outlines open, each of which counts either as it is or as the placeholder.
+    That puts the centre of the bounds between two corners. Nearly always both lie in one zone, and
+    the exact test is not needed.
+    """
+    screened = append(screen_outlines(sites), {"_points": "flatten(flatten(_closed))"})
+    boxes = screened.selectExpr("_screened", *named(outline.bounds("_points")))
+
+    def bounds_with_origin(counted: str, placeholder: str) -> list[str]:
+        return [
+            f"{'least' if name.startswith('min') else 'greatest'}"
+            f"({total}, max(if({placeholder}, 0D, NULL)))"
+            for name, total in _total_bounds(counted).items()
+        ]
+
+    valid, replaced, in_doubt = "_screened = 'none'", "_screened != 'none'", "_screened IS NULL"
+    inner = bounds_with_origin(valid, replaced)
+    outer = bounds_with_origin(f"{valid} OR {in_doubt}", f"{replaced} OR {in_doubt}")
+    ((south_west, north_east),) = boxes.selectExpr(
+        projection.utm_epsg(*outer[:2], *inner[2:]), projection.utm_epsg(*inner[:2], *outer[2:])
+    ).collect()
+    if south_west is not None and south_west == north_east:
+        return south_west
     return zone_of_extents(site_extents(sites))
 
 

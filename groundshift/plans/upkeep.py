@@ -9,7 +9,7 @@ from groundshift.functions.sql import append, replace
 from groundshift.operators.features import site_features
 from groundshift.operators.outlines import COORDINATES
 from groundshift.operators.revisions import PRECEDENCE, winning_revisions
-from groundshift.operators.zones import TableZone, site_extents, zone_of_extents
+from groundshift.operators.zones import site_extents, zone_of_extents
 from groundshift.sources.keyed_table import KeyedTable
 
 # What the store records beside a site's content, with the values of a site never revised.
@@ -59,7 +59,7 @@ class SiteStore:
 class Refresh:
     """The sites' zone after a refresh, and whether all features had to be derived."""
 
-    zone: TableZone
+    epsg: int
     rebuilt: bool
 
 
@@ -94,11 +94,11 @@ class FeatureStore:
         removed = changed.where(f"withdrawn OR NOT {outline.has_vertex(COORDINATES)}")
 
         self.extents.merge(site_extents(revised, "site_id"), latest, deleted=removed)
-        zone = zone_of_extents(self.extents.read(latest))
-        rebuilt = done < 0 or zone.epsg != zone_of_extents(self.extents.read(done)).epsg
+        epsg = zone_of_extents(self.extents.read(latest))
+        rebuilt = done < 0 or epsg != zone_of_extents(self.extents.read(done))
         if rebuilt:
             everything = stored.where("NOT withdrawn").drop(*_BOOKKEEPING)
-            self.features.replace(site_features(everything, True, zone.epsg), latest)
+            self.features.replace(site_features(everything, True, epsg), latest)
         else:
-            self.features.merge(site_features(revised, True, zone.epsg), latest, deleted=removed)
-        return Refresh(zone, rebuilt)
+            self.features.merge(site_features(revised, True, epsg), latest, deleted=removed)
+        return Refresh(epsg, rebuilt)

@@ -68,20 +68,20 @@ def bad_geometry_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def estimate_utm_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bounds and UTM zone of each site table, with and without placeholder points."""
     extents = zones.site_extents(read_all_sites(spark, sf_dir, ["geom"], spread=True), "dataset")
-    return zones.estimate_utm_zone(extents, "dataset").drop("site_count", "replaced_count")
+    return zones.estimate_utm_zone(extents, "dataset").drop("replaced_count")
 
 
 def project_to_utm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored vertex in the metres of the table's UTM zone."""
     sites = _outlines(spark, sf_dir)
-    return zones.project_vertices(sites, zones.table_zone(sites).epsg, "site_id")
+    return zones.project_vertices(sites, zones.table_zone(sites), "site_id")
 
 
 def local_zone_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each site measured in its own UTM zone, and how much the table's zone inflates its area."""
     sites = _outlines(spark, sf_dir)
     cleaned = outlines.clean_outlines(sites)
-    return measures.add_zone_distortion(cleaned, zones.table_zone(sites).epsg).select(
+    return measures.add_zone_distortion(cleaned, zones.table_zone(sites)).select(
         "site_id", "local_epsg", "local_area_sqm", "local_perimeter_m", "area_ratio"
     )
 
@@ -123,7 +123,9 @@ def max_radius(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def geometry_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 13 shape features of each site. The number of replaced outlines is logged."""
-    return _measured(spark, sf_dir, *measures.GEOMETRY_COLUMNS)
+    sites = _outlines(spark, sf_dir)
+    epsg = zones.zone_of_extents(zones.site_extents(sites))
+    return measures.measure_sites(sites, epsg).selectExpr("site_id", *measures.GEOMETRY_COLUMNS)
 
 
 def adjacent_site_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

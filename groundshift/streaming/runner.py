@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundshift.session import default_settings
+from groundshift.workspace import checkpoint, parquet_options
 
 # No late row is ever dropped, so state grows with the data and has to be able to leave the heap.
 _STATE_ON_DISK = {
@@ -45,7 +46,8 @@ def start_appending(
 ) -> StreamJob:
     """Append a stream to a Parquet table. Spark's file sink shows each batch exactly once."""
     path = f"{folder}/table"
-    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    writer = writer.options(path=path, **parquet_options(rows))
     reader = rows.sparkSession.read.schema(rows.schema)
     return StreamJob(_start(writer, folder, interval), lambda: reader.parquet(path))
 
@@ -64,12 +66,7 @@ def start_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            apply(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        apply(checkpoint(batch), batch_id + 1)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     with default_settings(rows.sparkSession, _STATE_ON_DISK):

@@ -37,9 +37,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def parquet_options(table: DataFrame) -> dict[str, str]:
+    """Writer options that spare measurements the dictionary encoding.
+
+    They rarely repeat, and the attempt doubles the time that a feature table takes to write.
+    """
+    measurements = (name for name, kind in table.dtypes if kind == "double")
+    return {f"parquet.enable.dictionary#{name}": "false" for name in measurements}
+
+
 def store(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` as Parquet, replacing an earlier output at ``path``, and read it back."""
-    table.write.parquet(path, mode="overwrite")
+    table.write.options(**parquet_options(table)).parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
