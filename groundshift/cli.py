@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     output = group()
     output.add_argument("--output", required=True, help="folder for the results")
-    output.add_argument("--single-file", action="store_true", help="write the submission as one CSV")
+    output.add_argument("--single-file", action="store_true", help="write just one CSV part file")
 
     boosting = group()
     for field in fields(BoostingSettings):

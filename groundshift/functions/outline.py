@@ -43,11 +43,6 @@ def in_degree_range(polygons: str) -> str:
     return f"coalesce({found}, true)"
 
 
-def has_short_ring(polygons: str) -> str:
-    """Whether one of an outline's closed rings has too few entries to enclose anything."""
-    return f"exists({polygons}, polygon -> exists(polygon, ring -> ring IS NULL OR size(ring) < 4))"
-
-
 def bounds(points: str) -> Columns:
     """The smallest longitude and latitude range that holds the vertices."""
     return {
@@ -69,56 +64,30 @@ def close_rings(polygons: str) -> str:
     return map_rings(f"filter({polygons}, polygon -> size(polygon) > 0)", closed)
 
 
-def is_star_shaped(ring: str) -> str:
-    """Whether a closed ring goes exactly once around the mean of its vertices, never turning back.
-
-    Such a ring cannot touch or cross itself, so this proves most outlines valid in one pass. An
-    edge counts as turning only by a margin far above rounding error, so true is always right.
-    """
-    size = f"(size({ring}) - 1)"
-    mean = struct(x=f"try_divide(s.x, {size})", y=f"try_divide(s.y, {size})")
-    centre = f"""aggregate(slice({ring}, 2, size({ring})), {struct(x="0D", y="0D")},
-        (s, v) -> {struct(x="s.x + v.x", y="s.y + v.y")}, s -> {mean})"""
-    spokes = let("c", centre, f"transform({ring}, v -> {struct(x='v.x - c.x', y='v.y - c.y')})")
-    # The sign of each edge's turn is collected as a bit: 1 left, 2 right, both if in doubt.
-    turn = """CASE
-        WHEN s.x * v.y - s.y * v.x > 1e-12D * abs(s.x * v.y) THEN 1
-        WHEN s.y * v.x - s.x * v.y > 1e-12D * abs(s.x * v.y) THEN 2
-        ELSE 3
-    END"""
-    start = struct(x="get(spokes, 0).x", y="get(spokes, 0).y", turns="0", laps="0")
-    step = struct(
-        x="v.x", y="v.y", turns=f"s.turns | {turn}", laps="s.laps + int(s.y < 0 AND v.y >= 0)"
-    )
-    walk = f"""aggregate(slice(spokes, 2, size(spokes)), {start}, (s, v) -> {step},
-        s -> s.turns != 3 AND s.laps = 1)"""
-    return f"coalesce({let('spokes', spokes, walk)}, false)"
-
-
 def ring_measures(polygons: str) -> str:
     """Area, length and centre of every ring of a valid outline. Holes have negative area.
 
     Rings may be open or closed and run either way. Vertices are taken relative to their ring's
     first, as coordinates are huge next to a building and the shoelace sums would cancel.
     """
-    relative = f"transform(ring, v -> {struct(x='v.x - ring[0].x', y='v.y - ring[0].y')})"
-    cross = "(s.x * v.y - v.x * s.y)"
     start = struct(x="0D", y="0D", twice_area="0D", moment_x="0D", moment_y="0D", length="0D")
-    step = struct(
-        x="v.x",
-        y="v.y",
-        twice_area=f"s.twice_area + {cross}",
-        moment_x=f"s.moment_x + (s.x + v.x) * {cross}",
-        moment_y=f"s.moment_y + (s.y + v.y) * {cross}",
-        length="s.length + hypot(v.x - s.x, v.y - s.y)",
+    sums = struct(
+        x="x",
+        y="y",
+        twice_area="s.twice_area + swept",
+        moment_x="s.moment_x + (s.x + x) * swept",
+        moment_y="s.moment_y + (s.y + y) * swept",
+        length="s.length + hypot(x - s.x, y - s.y)",
     )
+    step = let(sums, x="v.x - x0", y="v.y - y0", swept="s.x * y - x * s.y")
     finish = struct(
         area="abs(s.twice_area) * if(ring_pos = 0, 0.5D, -0.5D)",
         length="s.length + hypot(s.x, s.y)",
-        x="ring[0].x + coalesce(try_divide(s.moment_x, 3 * s.twice_area), 0D)",
-        y="ring[0].y + coalesce(try_divide(s.moment_y, 3 * s.twice_area), 0D)",
+        x="x0 + coalesce(try_divide(s.moment_x, 3 * s.twice_area), 0D)",
+        y="y0 + coalesce(try_divide(s.moment_y, 3 * s.twice_area), 0D)",
     )
-    measured = f"aggregate({relative}, {start}, (s, v) -> {step}, s -> {finish})"
+    walk = f"aggregate(slice(ring, 2, size(ring)), {start}, (s, v) -> {step}, s -> {finish})"
+    measured = let(walk, x0="ring[0].x", y0="ring[0].y")
     return f"""flatten(transform({polygons},
         polygon -> transform(polygon, (ring, ring_pos) -> {measured})))"""
 
@@ -140,14 +109,14 @@ def perimeter(measured_rings: str) -> str:
 def centre_of_area(measured_rings: str, axis: str) -> str:
     """The ``x`` or ``y`` of the centre of area, from ``ring_measures``; 0 without a ring."""
     first = f"get({measured_rings}, 0).{axis}"
-    moment = let("base", first, _total(measured_rings, f"r.area * (r.{axis} - base)"))
+    moment = let(_total(measured_rings, f"r.area * (r.{axis} - base)"), base=first)
     return f"coalesce({first} + coalesce(try_divide({moment}, {area(measured_rings)}), 0D), 0D)"
 
 
 def farthest_distance(points: str, origin: str) -> str:
     """The distance from ``origin`` to the farthest of the points; 0 without any."""
     distances = f"transform({points}, v -> hypot(v.x - origin.x, v.y - origin.y))"
-    return f"coalesce({let('origin', origin, f'array_max({distances})')}, 0D)"
+    return f"coalesce({let(f'array_max({distances})', origin=origin)}, 0D)"
 
 
 def extent(points: str, axis: str) -> str:

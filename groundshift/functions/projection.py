@@ -25,6 +25,7 @@ WEB_MERCATOR_CODES = (3857, 3785, 900913)
 # Longitude and latitude on WGS84, or on ETRS89, NAD83 or GDA94, which lie within 2 m of it.
 DEGREE_CODES = (WGS84, 4258, 4269, 4283)
 
+_ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
 _N = FLATTENING / (2 - FLATTENING)
 _GRID_RADIUS = UTM_SCALE * SEMI_MAJOR_AXIS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64 + _N**6 / 256)
 
@@ -37,14 +38,7 @@ def _series(*rows: Sequence[float]) -> tuple[float, ...]:
     )
 
 
-# Published expansions: geodetic to conformal latitude and back, sphere to grid and back.
-_TO_CONFORMAL = _series(
-    (-2, 2 / 3, 4 / 3, -82 / 45, 32 / 45),
-    (5 / 3, -16 / 15, -13 / 9, 904 / 315),
-    (-26 / 15, 34 / 21, 8 / 5),
-    (1237 / 630, -12 / 5),
-    (-734 / 315,),
-)
+# Published expansions: conformal to geodetic latitude, and sphere to grid and back.
 _FROM_CONFORMAL = _series(
     (2, -2 / 3, -2, 116 / 45, 26 / 45),
     (7 / 3, -8 / 5, -227 / 45, 2704 / 315),
@@ -66,17 +60,17 @@ _FROM_GRID = _series(
 )
 
 
-def _shift_latitude(latitude: str, series: Sequence[float]) -> str:
-    terms = (f"{literal(c)} * sin({2 * j}D * lat)" for j, c in enumerate(series, start=1))
-    return let("lat", latitude, f"lat + ({' + '.join(terms)})")
+def _geodetic_latitude(conformal: str) -> str:
+    terms = (f"{literal(c)} * sin({2 * j}D * chi)" for j, c in enumerate(_FROM_CONFORMAL, start=1))
+    return let(f"chi + ({' + '.join(terms)})", chi=conformal)
 
 
 def _shift_point(series: Sequence[float]) -> tuple[str, str]:
-    """The ``x`` and ``y`` of a point ``p``, in radians, after Krüger's complex sine series."""
+    """The point ``eta`` east and ``xi`` north, in radians, after Krüger's complex sine series."""
     terms = [(literal(c), f"{2 * j}D") for j, c in enumerate(series, start=1)]
-    east = " + ".join(f"{c} * cos({k} * p.y) * sinh({k} * p.x)" for c, k in terms)
-    north = " + ".join(f"{c} * sin({k} * p.y) * cosh({k} * p.x)" for c, k in terms)
-    return f"(p.x + ({east}))", f"(p.y + ({north}))"
+    east = " + ".join(f"{c} * cos({k} * xi) * sinh({k} * eta)" for c, k in terms)
+    north = " + ".join(f"{c} * sin({k} * xi) * cosh({k} * eta)" for c, k in terms)
+    return f"(eta + ({east}))", f"(xi + ({north}))"
 
 
 def _central_meridian(epsg: str) -> str:
@@ -96,42 +90,41 @@ def utm_epsg(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
 
 def to_utm(vertex: str, epsg: str) -> str:
     """A longitude and latitude as easting and northing in the UTM zone with code ``epsg``."""
-    longitude = f"radians({vertex}.x - {_central_meridian(epsg)})"
-    on_sphere = let(
-        "chi",
-        _shift_latitude(f"radians({vertex}.y)", _TO_CONFORMAL),
-        struct(
-            x=f"atanh(cos(chi) * sin({longitude}))",
-            y=f"atan2(sin(chi), cos(chi) * cos({longitude}))",
-        ),
-    )
+    e, radius = literal(_ECCENTRICITY), literal(_GRID_RADIUS)
     east, north = _shift_point(_TO_GRID)
-    radius = literal(_GRID_RADIUS)
     metres = struct(
         x=f"{literal(FALSE_EASTING)} + {radius} * {east}",
         y=f"{_false_northing(epsg)} + {radius} * {north}",
     )
-    return let("p", on_sphere, metres)
+    return let(
+        metres,
+        lon=f"radians({vertex}.x - {_central_meridian(epsg)})",
+        sine=f"sin(radians({vertex}.y))",
+        isometric=f"atanh(sine) - {e} * atanh({e} * sine)",
+        eta="atanh(sin(lon) / cosh(isometric))",
+        xi="atan2(sinh(isometric), cos(lon))",
+    )
 
 
 def from_utm(vertex: str, epsg: str) -> str:
     """An easting and northing in the UTM zone with code ``epsg`` as longitude and latitude."""
     radius = literal(_GRID_RADIUS)
-    on_grid = struct(
-        x=f"({vertex}.x - {literal(FALSE_EASTING)}) / {radius}",
-        y=f"({vertex}.y - {_false_northing(epsg)}) / {radius}",
-    )
     east, north = _shift_point(_FROM_GRID)
-    longitude = f"{_central_meridian(epsg)} + degrees(atan2(sinh(q.x), cos(q.y)))"
-    latitude = _shift_latitude("asin(sin(q.y) / cosh(q.x))", _FROM_CONFORMAL)
-    degrees = struct(x=f"pmod({longitude} + 180, 360) - 180", y=f"degrees({latitude})")
-    return let("q", let("p", on_grid, struct(x=east, y=north)), degrees)
+    longitude = f"{_central_meridian(epsg)} + degrees(atan2(sinh(east), cos(north)))"
+    latitude = _geodetic_latitude("asin(sin(north) / cosh(east))")
+    return let(
+        struct(x=f"pmod({longitude} + 180, 360) - 180", y=f"degrees({latitude})"),
+        eta=f"({vertex}.x - {literal(FALSE_EASTING)}) / {radius}",
+        xi=f"({vertex}.y - {_false_northing(epsg)}) / {radius}",
+        east=east,
+        north=north,
+    )
 
 
 def _from_mercator(vertex: str, on_ellipsoid: bool) -> str:
     latitude = f"atan(sinh({vertex}.y / {literal(SEMI_MAJOR_AXIS)}))"
     if on_ellipsoid:
-        latitude = _shift_latitude(latitude, _FROM_CONFORMAL)
+        latitude = _geodetic_latitude(latitude)
     metres_per_degree = literal(math.radians(SEMI_MAJOR_AXIS))
     return struct(x=f"{vertex}.x / {metres_per_degree}", y=f"degrees({latitude})")
 

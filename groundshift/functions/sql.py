@@ -5,7 +5,7 @@ costs several calls into the JVM, which adds up to seconds per plan. As text, a
 is handed over at once, and Catalyst gets the same tree either way.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,18 +52,25 @@ def lookup(key: str, table: Mapping[str | int, str | int], default: str = "NULL"
     return f"CASE {key} {cases} ELSE {default} END"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once.
+def let(body: str, **values: str) -> str:
+    """``body`` with names bound to ``values``, each evaluated once and visible to the later ones.
 
     A value that is written inside a lambda, or that the optimizer inlines there, is evaluated
-    again for every array element.
+    again for every array element. Folding over nothing is the cheapest way to bind it instead.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (bound, nothing) -> bound, {name} -> {body})"
+    return body
+
+
+def unpack(values: str, names: Iterable[str]) -> Columns:
+    """The elements of an array as columns."""
+    return {name: f"get({values}, {place})" for place, name in enumerate(names)}
 
 
 def named(columns: Columns) -> list[str]:
     """The arguments for ``selectExpr`` that produce ``columns``."""
-    return [f"{expression} AS {quote(name)}" for name, expression in columns.items()]
+    return [sql if sql == quote(n) else f"{sql} AS {quote(n)}" for n, sql in columns.items()]
 
 
 def append(table: DataFrame, columns: Columns) -> DataFrame:
@@ -80,9 +87,10 @@ def append_fenced(table: DataFrame, columns: Columns) -> DataFrame:
     return table.selectExpr("*", f"inline(array({struct(**columns)}))")
 
 
-def replace(table: DataFrame, columns: Columns) -> DataFrame:
-    """``table`` with some of its columns recomputed in place."""
-    return table.selectExpr(*named({name: quote(name) for name in table.columns} | columns))
+def replace(table: DataFrame, columns: Columns, drop: Collection[str] = ()) -> DataFrame:
+    """``table`` with ``columns`` recomputed in place or added, and without those in ``drop``."""
+    kept = {name: quote(name) for name in table.columns if name not in drop}
+    return table.selectExpr(*named(kept | columns))
 
 
 def aggregate(table: DataFrame, keys: Iterable[str], columns: Columns) -> DataFrame:

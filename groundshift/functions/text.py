@@ -1,6 +1,6 @@
 """Expressions over the text columns of a site: dates, statuses, tags and class names."""
 
-from groundshift.functions.sql import literal, lookup, text_array
+from groundshift.functions.sql import let, literal, lookup, text_array
 from groundshift.vocabulary import (
     CLASSES,
     NOT_AVAILABLE_TAG,
@@ -18,7 +18,7 @@ WHITE_SPACE = (
 
 # Dates are written day-month-year. The years are those that fit a nanosecond timestamp whole, so
 # that the feature tables also load into tools that store dates that way.
-DATE_PATTERN = r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
+DATE_PATTERN = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 
@@ -29,14 +29,11 @@ def strip(text: str) -> str:
 
 def parse_date(text: str) -> str:
     """The day that a day-month-year text names, or null. The session's time zone plays no role."""
-    day = f"substring_index({text}, '-', 1)"
-    month = f"substring_index(substring_index({text}, '-', 2), '-', -1)"
-    year = f"substring({text}, -4)"
-    return f"""CASE
-        WHEN {text} RLIKE {literal(DATE_PATTERN)}
-            AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'
-        THEN try_cast(concat_ws('-', {year}, {month}, {day}) AS DATE)
-    END"""
+    # Any other text matches as well, and leaves only the hyphens, which are no date.
+    whole_text = literal(rf"(?s)\A(?:{DATE_PATTERN}|.*)\z")
+    parsed = f"try_cast(regexp_replace({text}, {whole_text}, '$3-$2-$1') AS DATE)"
+    in_range = f"day >= DATE '{FIRST_YEAR}-01-01' AND day <= DATE '{LAST_YEAR}-12-31'"
+    return let(f"if({in_range}, day, NULL)", day=parsed)
 
 
 def split_tags(text: str) -> str:

@@ -7,7 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from groundshift.functions.numbers import FEATURE_LIMIT, INFINITY, all_finite, is_finite, sanitize
-from groundshift.functions.sql import aggregate, append, array, literal, quote, replace, text_array
+from groundshift.functions.sql import (
+    aggregate,
+    append,
+    array,
+    let,
+    literal,
+    quote,
+    replace,
+    text_array,
+    unpack,
+)
 from groundshift.operators import features, tags
 from groundshift.operators.measures import GEOMETRY_COLUMNS
 from groundshift.schema import ID_COLUMNS, TARGET, require_columns
@@ -71,20 +81,30 @@ def require_finite(values: str, columns: Sequence[str]) -> str:
     return f"if({all_finite(values)}, {values}, {failure})"
 
 
+def _with_row(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return append(table, {"_row": f"CAST({array(map(quote, columns))} AS ARRAY<DOUBLE>)"})
+
+
+def _with_sanitized_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_values``. Most rows need no fixing, and compiled array functions tell so quickly."""
+    largest = "greatest(array_max(_row), -array_min(_row))"
+    clean = f"{all_finite('_row')} AND {largest} <= {literal(FEATURE_LIMIT)}"
+    fixed = f"transform(_row, value -> {sanitize('value')})"
+    checked = let(require_finite("fixed", columns), fixed=fixed)
+    return append(_with_row(table, columns), {"_values": f"if({clean}, _row, {checked})"})
+
+
 def sanitize_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make ``columns`` safe for a learner: missing and infinite values become 0, huge ones clip."""
-    packed = append(table, {"_values": array(sanitize(quote(name)) for name in columns)})
-    checked = append(packed, {"_checked": require_finite("_values", columns)})
-    unpacked = {name: f"_checked[{place}]" for place, name in enumerate(columns)}
-    return replace(checked, unpacked).drop("_values", "_checked")
+    sanitized = _with_sanitized_values(table, columns)
+    return replace(sanitized, unpack("_values", columns), drop=["_row", "_values"])
 
 
 def assemble_features(table: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The ids, the ``keep`` expressions and ``features``: ``columns`` sanitized, as floats."""
     ids = [name for name in table.columns if name in ID_COLUMNS]
-    values = f"transform({array(map(quote, columns))}, value -> float({sanitize('value')}))"
-    packed = append(align_features(table, columns), {"_values": values})
-    return packed.selectExpr(*ids, *keep, f"{require_finite('_values', columns)} AS features")
+    sanitized = _with_sanitized_values(align_features(table, columns), columns)
+    return sanitized.selectExpr(*ids, *keep, "CAST(_values AS ARRAY<FLOAT>) AS features")
 
 
 def labelled_matrix(train: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +115,7 @@ def labelled_matrix(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def finite_audit(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of ``columns``, how many values are missing, infinite or beyond the clip limit."""
-    values = table.selectExpr(f"posexplode({array(map(quote, columns))}) AS (place, value)")
+    values = _with_row(table, columns).selectExpr("posexplode_outer(_row) AS (place, value)")
     flawed = values.where(f"NOT coalesce(abs(value) <= {literal(FEATURE_LIMIT)}, false)")
     # One flawless value per column keeps the clean columns in the result.
     flawless = table.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "0D")
@@ -118,10 +138,10 @@ def feature_deciles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     sketches merge in parallel.
     """
     width = math.ceil(len(columns) / _SKETCH_GROUPS)
-    blocks = table.selectExpr(f"{array(map(quote, columns))} AS row").selectExpr(
-        "row", f"explode(sequence(0, {len(columns) - 1}, {width})) AS block"
+    blocks = _with_row(table, columns).selectExpr(
+        "_row", f"explode(sequence(0, {len(columns) - 1}, {width})) AS block"
     )
-    values = {f"value{k}": sanitize(f"get(row, block + {k})") for k in range(width)}
+    values = {f"value{k}": sanitize(f"get(_row, block + {k})") for k in range(width)}
     shares = array(literal(decile / 10) for decile in range(1, 10))
     sketches = array(f"percentile_approx({name}, {shares}, {DECILE_ACCURACY})" for name in values)
     return (

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from groundshift.functions.sql import array, named, quote
-from groundshift.operators import sequence, spectral, tags
+from groundshift.operators import sequence, spectral, tags, timeline
 from groundshift.operators.labels import encode_label
 from groundshift.operators.measures import GEOMETRY_COLUMNS, measure_sites
-from groundshift.operators.slots import renumbered
-from groundshift.operators.timeline import build_timeline
+from groundshift.operators.slots import moved_families, renumbered
 from groundshift.schema import (
     BAND_COLUMNS,
     DATE_COLUMNS,
@@ -35,15 +34,15 @@ _PROGRESS_COLUMNS = (*sequence.status_progress(), *sequence.observation_spread()
 
 STATUS_FLAG_COLUMNS = tuple(sequence.status_flags())
 TIME_COLUMNS = _SEQUENCE_COLUMNS + _PROGRESS_COLUMNS
-SPECTRAL_COLUMNS = spectral.SERIES_COLUMNS + spectral.DELTA_COLUMNS
+SPECTRAL_COLUMNS = (*spectral.spectral_series(), *spectral.index_deltas())
 
 FEATURE_COLUMNS = (
     *GEOMETRY_COLUMNS,
     *STATUS_FLAG_COLUMNS,
     *_SEQUENCE_COLUMNS,
-    *spectral.SERIES_COLUMNS,
+    *spectral.spectral_series(),
     *_PROGRESS_COLUMNS,
-    *spectral.DELTA_COLUMNS,
+    *spectral.index_deltas(),
     *tags.NEIGHBOURHOOD_COLUMNS,
     *tags.TAG_FLAG_COLUMNS,
 )
@@ -60,8 +59,8 @@ PACKED_COLUMNS = {
     "prior_construction_flags": tuple(sequence.prior_construction_flags()),
     "status_changes": tuple(sequence.status_changes()),
     "transition_counts": tuple(sequence.transition_counts()),
-    "spectral_series": spectral.SERIES_COLUMNS,
-    "spectral_deltas": spectral.DELTA_COLUMNS,
+    "spectral_series": tuple(spectral.spectral_series()),
+    "spectral_deltas": tuple(spectral.index_deltas()),
     "multi_hot_tags": tags.TAG_FLAG_COLUMNS,
 }
 
@@ -74,9 +73,14 @@ RESERVED_NAMES = (*ID_COLUMNS, *_SLOT_COLUMNS, LABEL, TARGET, *FEATURE_COLUMNS)
 _LEFT_OUT = ("index", "area_id")
 
 
+def _standard_columns(labelled: bool) -> tuple[str, ...]:
+    return _SLOT_COLUMNS + ((LABEL, TARGET) if labelled else ()) + FEATURE_COLUMNS
+
+
 def require_site_columns(sites: DataFrame, labelled: bool) -> DataFrame:
     """Refuse a table without geometry, the five dates, both tag lists and, if labelled, a label."""
-    return require_columns(sites, ["geom", *DATE_COLUMNS, *TAG_COLUMNS, *[LABEL] * labelled])
+    label = [LABEL] if labelled else []
+    return require_columns(sites, ["geom", *DATE_COLUMNS, *TAG_COLUMNS, *label])
 
 
 def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) -> DataFrame:
@@ -84,36 +88,40 @@ def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) ->
 
     Ids come first and further input columns last. Only the UTM zone ties a row to the others: it
     is the table's own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a
-    shuffle, and works on a stream as well.
+    shuffle, and works on a stream as well. Rows stay narrow until the last projection.
     """
-    require_site_columns(sites, labelled)
-    kept = [name for name in sites.columns if name not in _LEFT_OUT]
-    standard = [name for name in kept if name in {"geom", LABEL, *ID_COLUMNS, *SITE_PROPERTIES}]
+    kept = [name for name in require_site_columns(sites, labelled).columns if name not in _LEFT_OUT]
+    known = [name for name in kept if name in {"geom", LABEL, *ID_COLUMNS, *SITE_PROPERTIES}]
     # Further columns travel under a prefix, so that they cannot clash with a working column.
-    further = {name: quote(f"+{renumbered(name)}") for name in kept if name not in standard}
-    inputs = sites.selectExpr(*standard, *(f"{quote(k)} AS {v}" for k, v in further.items()))
+    further = {f"+{renumbered(name)}": quote(name) for name in kept if name not in known}
+    inputs = sites.selectExpr(*known, *named(further))
 
-    table = measure_sites(inputs, epsg)
-    if labelled:
-        table = encode_label(table)
     table = (
-        table.transform(build_timeline)
-        .transform(spectral.add_spectral_features)
+        timeline.pack_slots(encode_label(inputs) if labelled else inputs)
+        .transform(measure_sites, epsg)
+        .transform(timeline.order_slots)
         .transform(tags.add_tag_features)
-        .transform(sequence.add_sequence_features)
     )
-    label = [LABEL, TARGET] if labelled else []
-    ids = [name for name in standard if name in ID_COLUMNS]
-    restored = named({renumbered(name): working_name for name, working_name in further.items()})
-    return table.selectExpr(*ids, *_SLOT_COLUMNS, *label, *FEATURE_COLUMNS, *restored)
+    derived = (
+        timeline.ordered_slot_columns()
+        | sequence.sequence_features()
+        | spectral.spectral_series()
+        | spectral.index_deltas()
+        | moved_families(list(further), "_order")
+    )
+    ids = [name for name in known if name in ID_COLUMNS]
+    columns = {
+        name.removeprefix("+"): derived.get(name, quote(name))
+        for name in (*ids, *_standard_columns(labelled), *further)
+    }
+    return table.selectExpr(*named(columns))
 
 
 def pack_features(features: DataFrame, *ids: str) -> DataFrame:
     """A compact view of a feature table: ``ids``, then its standard columns, packed into arrays."""
     packed_into = {column: name for name, columns in PACKED_COLUMNS.items() for column in columns}
-    label = [name for name in (LABEL, TARGET) if name in features.columns]
     view = {}
-    for column in (*ids, *_SLOT_COLUMNS, *label, *FEATURE_COLUMNS):
+    for column in (*ids, *_standard_columns(labelled=TARGET in features.columns)):
         name = packed_into.get(column, column)
         view[name] = array(PACKED_COLUMNS[name]) if column in packed_into else quote(column)
     return features.selectExpr(*named(view))

@@ -1,19 +1,22 @@
 """Cleaning site outlines: dropping empty ones, testing validity, repairing and replacing.
 
 Outlines are judged in the plane of degrees, with open rings closed. Spark expressions settle bad
-coordinates and prove about nine outlines in ten valid. Only the rest are sent on to the exact test,
-within the same task, so cleaning needs one scan and no shuffle.
+coordinates and prove nearly all valid outlines valid. Only those that are large or have edges in
+contact go on to the exact test, within the same task, so cleaning needs one scan and no shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundshift.functions import outline, topology
+from groundshift.functions import outline, topology, validity
 from groundshift.functions.sql import aggregate, append, append_fenced, lookup, replace, struct
 from groundshift.schema import require_columns
 
 COORDINATES = "geom.coordinates"
 
+# Screening compares edges in pairs, so larger outlines are left to the sweep of the exact test.
+MAX_SCREENED_VERTICES = 32
+
 # What cleaning does about each kind of problem.
 OUTCOMES = {
     "none": "kept",
@@ -31,7 +34,7 @@ def drop_empty_geometry(sites: DataFrame) -> DataFrame:
     return require_columns(sites, ["geom"]).where(outline.has_vertex(COORDINATES))
 
 
-def screen_outlines(sites: DataFrame) -> DataFrame:
+def screen_outlines(sites: DataFrame, max_vertices: int = MAX_SCREENED_VERTICES) -> DataFrame:
     """Non-empty sites with their ``_closed`` outline and, as ``_screened``, its problem.
 
     ``_screened`` is null where only the exact test can tell.
@@ -39,9 +42,8 @@ def screen_outlines(sites: DataFrame) -> DataFrame:
     closed = append(drop_empty_geometry(sites), {"_closed": outline.close_rings(COORDINATES)})
     problem = f"""CASE
         WHEN NOT {outline.in_degree_range("_closed")} THEN 'coordinates'
-        WHEN {outline.has_short_ring("_closed")} THEN 'degenerate'
-        WHEN size(_closed) > 1 OR size(_closed[0]) > 1 THEN NULL
-        WHEN forall(_closed[0], ring -> {outline.is_star_shaped("ring")}) THEN 'none'
+        WHEN {validity.has_short_ring("_closed")} THEN 'degenerate'
+        WHEN {validity.is_clearly_valid("_closed", max_vertices)} THEN 'none'
     END"""
     return append_fenced(closed, {"_screened": problem})
 
@@ -61,7 +63,7 @@ def replace_bad_geometry(sites: DataFrame) -> DataFrame:
         "nonfinite": outline.has_nonfinite(outline.vertices(COORDINATES)),
         "replaced": replaced,
     }
-    return replace(flagged, columns).drop("_degenerate", "_closed", "_screened")
+    return replace(flagged, columns, drop=["_degenerate", "_closed", "_screened"])
 
 
 def clean_outlines(sites: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ def clean_outlines(sites: DataFrame) -> DataFrame:
         WHEN 'topology' THEN {struct(kind="'MultiPolygon'", coordinates="_diagnosis.repaired")}
         ELSE {_PLACEHOLDER}
     END"""
-    cleaned = replace(diagnosed, {"geom": geom, "outcome": lookup("problem", OUTCOMES)})
-    return cleaned.drop("_diagnosis", "_closed", "_screened")
+    columns = {"geom": geom, "outcome": lookup("problem", OUTCOMES)}
+    return replace(diagnosed, columns, drop=["_diagnosis", "_closed", "_screened"])
 
 
 def count_outcomes(sites: DataFrame, *keys: str) -> DataFrame:

@@ -1,10 +1,7 @@
 """Features of the order and timing of a site's statuses.
 
-A run is a longest stretch of equal statuses in the timeline. It starts on its first date and lasts
-until the next run starts, so the last run has no length.
-
-The functions that return ``Columns`` each describe one family of features. Pass any of them to
-``add_sequence_features``.
+The functions that return ``Columns`` each describe one family of features, over the working columns
+of ``build_timeline``. Pass any of them to ``add_sequence_features``.
 """
 
 from collections.abc import Callable
@@ -12,62 +9,38 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from groundshift.functions.sql import Columns, append, array, literal, one_of, quote, struct
-from groundshift.functions.text import status_code, status_rank
-from groundshift.schema import STATUS_COLUMNS
+from groundshift.functions.sql import Columns, append, array, let, literal, one_of, quote, struct
 from groundshift.vocabulary import (
     ACTIVE_WORK_RANKS,
     PHASES,
+    SLOT_COUNT,
     SLOTS,
     STATUSES,
     UNKNOWN_STATUS,
     slug,
 )
 
-_LAST_RUN_START = "try_element_at(_run_starts, -1)"
-
-
-def _with_runs(timeline: DataFrame) -> DataFrame:
-    """Add the timeline as arrays, and ``_run_starts``, the places at which its runs start."""
-    starts = ["if(_entries > 0, 0, -1)"] + [
-        f"if(_entries > {place} AND _status{place} != _status{before}, {place}, -1)"
-        for before, place in pairwise(SLOTS)
-    ]
-    columns = {
-        "_statuses": f"slice({array(f'_status{place}' for place in SLOTS)}, 1, _entries)",
-        "_days": array(f"_day{place}" for place in SLOTS),
-        "_run_starts": f"array_remove({array(starts)}, -1)",
-    }
-    for place in SLOTS:
-        columns[f"_code{place}"] = status_code(f"_status{place}")
-        rank = status_rank(STATUS_COLUMNS[place])
-        columns[f"_rank{place}"] = f"if(_entries > {place}, {rank}, NULL)"
-    return append(timeline, columns)
-
 
 def _first_place(status: str) -> str:
-    """Where a status is first seen, counted from 1; 0 if never."""
-    return f"int(array_position(_statuses, {literal(status)}))"
-
+    """Where a status is first seen, from 0; -1 if nowhere. The place may be an undated one."""
+    return f"(int(array_position(_statuses, {literal(status)})) - 1)"
 
-def _run_start_day(run: int) -> str:
-    return f"get(_days, get(_run_starts, {run}))"
 
+def _first_date(status: str) -> str:
+    return f"get(_dates, {_first_place(status)})"
 
-def _run_status(run: int) -> str:
-    return f"get(_statuses, get(_run_starts, {run}))"
 
-
-def _in_finished_run(place: int, phase: str) -> str:
-    """Whether a timeline entry belongs to this phase and to a run that another one follows."""
-    codes = [STATUSES.index(status) for status in PHASES[phase]]
-    return f"({one_of(f'_code{place}', codes)} AND {place} < {_LAST_RUN_START})"
+def _days_in_phase(phase: str) -> str:
+    """The days of the finished runs in a phase; null if there is none."""
+    counts = f"run.run_days IS NOT NULL AND {one_of('run.status', PHASES[phase])}"
+    added = f"if({counts}, coalesce(days, 0) + run.run_days, days)"
+    return f"aggregate(_runs, int(NULL), (days, run) -> {added})"
 
 
 def status_flags() -> Columns:
     """One flag per sorted slot and listed status. Undated slots are flagged too."""
     return {
-        f"status_{slug(status)}_date{place}": f"tinyint(_code{place} = {code})"
+        f"status_{slug(status)}_date{place}": f"bit_get(_status_bits, {code * SLOT_COUNT + place})"
         for place in SLOTS
         for code, status in enumerate(STATUSES)
     }
@@ -75,62 +48,64 @@ def status_flags() -> Columns:
 
 def run_durations() -> Columns:
     """The number of runs, the days from the first run's start to the last's, and each step."""
-    steps = {
-        f"delta_days_{run}": f"coalesce({_run_start_day(run)} - {_run_start_day(before)}, 0)"
-        for before, run in pairwise(SLOTS)
-    }
+    last_start = "try_element_at(_runs, -1).started_on"
     return {
-        "timeline_len": "size(_run_starts)",
-        "total_duration_days": f"coalesce(get(_days, {_LAST_RUN_START}), 0)",
-        **steps,
+        "timeline_len": "size(_runs)",
+        "total_duration_days": f"coalesce(datediff({last_start}, get(_dates, 0)), 0)",
+        **{f"delta_days_{n + 1}": f"coalesce(get(_runs, {n}).run_days, 0)" for n in SLOTS[:-1]},
     }
 
 
 def days_to_status() -> Columns:
     """The days from the first observation to the first sight of each status; -1 if never seen."""
     return {
-        f"days_to_{slug(status)}": f"coalesce(get(_days, {_first_place(status)} - 1), -1)"
+        f"days_to_{slug(status)}": f"coalesce(datediff({_first_date(status)}, get(_dates, 0)), -1)"
         for status in STATUSES
     }
 
 
 def phase_durations() -> Columns:
     """The days spent in finished runs of each construction phase."""
-    return {
-        f"phase_days_{phase}": " + ".join(
-            f"if({_in_finished_run(place, phase)}, _day{after} - _day{place}, 0)"
-            for place, after in pairwise(SLOTS)
-        )
-        for phase in PHASES
-    }
+    return {f"phase_days_{phase}": f"coalesce({_days_in_phase(phase)}, 0)" for phase in PHASES}
 
 
 def prior_construction_flags() -> Columns:
     """Whether an earlier building was seen, and whether that was before the land was cleared."""
-    prior, cleared = _first_place("Prior Construction"), _first_place("Land Cleared")
+    prior, cleared = "Prior Construction", "Land Cleared"
+    both_seen = f"{_first_date(prior)} IS NOT NULL AND {_first_date(cleared)} IS NOT NULL"
     return {
-        "prior_construction_present": f"int({prior} > 0)",
-        "prior_construction_before_cleared": f"int({prior} > 0 AND {prior} < {cleared})",
+        "prior_construction_present": f"int({_first_date(prior)} IS NOT NULL)",
+        "prior_construction_before_cleared": (
+            f"int({both_seen} AND {_first_place(prior)} < {_first_place(cleared)})"
+        ),
     }
 
 
 def status_changes() -> Columns:
     """How often the status changed between observations, and the days each such step took."""
     steps = {
-        f"days_if_change_{place}_{after}": (
-            f"if(array_contains(_run_starts, {after}), _day{after} - _day{place}, 0)"
+        f"days_if_change_{a}_{b}": (
+            f"if(_entries > {b} AND get(_statuses, {a}) != get(_statuses, {b}),"
+            f" datediff(get(_dates, {b}), get(_dates, {a})), 0)"
         )
-        for place, after in pairwise(SLOTS)
+        for a, b in pairwise(SLOTS)
     }
-    return {"change_status_frequency": "greatest(size(_run_starts) - 1, 0)", **steps}
+    return {"change_status_frequency": "greatest(size(_runs) - 1, 0)", **steps}
 
 
 def transition_counts() -> Columns:
-    """How often each listed status is directly followed by each other one."""
+    """How often each listed status is directly followed by each other one.
+
+    That is the number of places that hold the first while the next is dated and holds the second.
+    """
+
+    def count(source: int, target: int) -> str:
+        here = f"shiftright(_status_bits, {source * SLOT_COUNT})"
+        after = f"shiftright(_status_bits, {target * SLOT_COUNT + 1})"
+        return f"bit_count({here} & {after} & _step_bits)" if source != target else "0"
+
     return {
-        f"tr_{slug(source)}_to_{slug(target)}": (
-            f"bit_count(shiftleft(_places{a}, 1) & _places{b})" if a != b else "0"
-        )
+        f"tr_{slug(source)}_to_{slug(target)}": count(a, b)
         for a, source in enumerate(STATUSES)
         for b, target in enumerate(STATUSES)
     }
@@ -141,25 +116,24 @@ def status_progress() -> Columns:
 
     Ranks go by the status as it was written, so a padded one ranks 0.
     """
-    ranks = [f"_rank{place}" for place in SLOTS]
-    work_days = ", ".join(
-        f"if({rank} >= {ACTIVE_WORK_RANKS.start} AND {rank} < {ACTIVE_WORK_RANKS.stop},"
-        f" _day{place}, NULL)"
-        for place, rank in enumerate(ranks)
-    )
+    active = f"rank >= {ACTIVE_WORK_RANKS.start} AND rank < {ACTIVE_WORK_RANKS.stop}"
+    work_dates = f"zip_with(_ranks, _dates, (rank, day) -> if({active}, day, NULL))"
+    span = let("datediff(array_max(work), array_min(work))", work=work_dates)
     return {
-        "work_duration_days": f"coalesce(greatest({work_days}) - least({work_days}), 0)",
-        "status_rank_max": f"greatest({', '.join(ranks)}, 0)",
-        "status_progression_delta": f"coalesce(coalesce({', '.join(ranks[::-1])}) - _rank0, 0)",
+        "work_duration_days": f"coalesce({span}, 0)",
+        "status_rank_max": "coalesce(array_max(_ranks), 0)",
+        "status_progression_delta": "coalesce(try_element_at(_ranks, -1) - get(_ranks, 0), 0)",
     }
 
 
 def observation_spread() -> Columns:
     """The number of distinct statuses, as they were written, and the mean gap between entries."""
-    written = array(f"coalesce({name}, {literal(UNKNOWN_STATUS)})" for name in STATUS_COLUMNS)
+    unknown = literal(UNKNOWN_STATUS)
+    written = f"transform(slice(_written, 1, _entries), status -> coalesce(status, {unknown}))"
+    span = "datediff(array_max(_dates), get(_dates, 0))"
     return {
-        "unique_status_count": f"size(array_distinct(slice({written}, 1, _entries)))",
-        "avg_days_between_status": "coalesce(array_max(_days) / greatest(_entries - 1, 1), 0D)",
+        "unique_status_count": f"size(array_distinct({written}))",
+        "avg_days_between_status": f"coalesce({span} / greatest(_entries - 1, 1), 0D)",
     }
 
 
@@ -176,36 +150,20 @@ ALL_FAMILIES = (
 )
 
 
+def sequence_features(*families: Callable[[], Columns]) -> Columns:
+    """The given feature families, or all of them."""
+    return {name: sql for family in families or ALL_FAMILIES for name, sql in family().items()}
+
+
 def add_sequence_features(timeline: DataFrame, *families: Callable[[], Columns]) -> DataFrame:
     """Add the given feature families, or all of them, to the output of ``build_timeline``."""
-    families = families or ALL_FAMILIES
-    staged = _with_runs(timeline)
-    if transition_counts in families:
-        # Bit k of ``_places<code>`` says whether timeline entry k has that status.
-        places = {
-            f"_places{code}": "(shiftleft(1, _entries) - 1) & ({})".format(
-                " | ".join(f"if(_code{place} = {code}, {1 << place}, 0)" for place in SLOTS)
-            )
-            for code in range(len(STATUSES))
-        }
-        staged = append(staged, places)
-    return append(staged, {name: sql for family in families for name, sql in family().items()})
+    return append(timeline, sequence_features(*families))
 
 
 def status_runs(timeline: DataFrame, *keep: str) -> DataFrame:
     """One row per run, beside the ``keep`` columns of its site. A last run has no ``run_days``."""
-    runs = _with_runs(timeline).selectExpr(
-        "*", "posexplode_outer(_run_starts) AS (run_pos, _start)"
-    )
-    next_start = "get(_run_starts, run_pos + 1)"
-    return runs.where("run_pos IS NOT NULL").selectExpr(
-        *map(quote, keep),
-        "run_pos",
-        "get(_statuses, _start) AS status",
-        "date_add(date0, get(_days, _start)) AS started_on",
-        f"coalesce({next_start}, _entries) - _start AS observation_count",
-        f"get(_days, {next_start}) - get(_days, _start) AS run_days",
-    )
+    runs = timeline.selectExpr(*map(quote, keep), "inline_outer(_runs)")
+    return runs.where("run_pos IS NOT NULL")
 
 
 def status_transitions(timeline: DataFrame, *keep: str) -> DataFrame:
@@ -213,42 +171,25 @@ def status_transitions(timeline: DataFrame, *keep: str) -> DataFrame:
 
     ``first_at_site`` marks one row per site and pair, so sites can be counted without a distinct.
     """
-
-    def transition(run: int) -> str:
-        source, target = _run_status(run), _run_status(run + 1)
-        repeats = (
-            f"({_run_status(earlier)} = {source} AND {_run_status(earlier + 1)} = {target})"
-            for earlier in range(run - 1)
-        )
-        return struct(
-            from_status=source,
-            to_status=target,
-            days=f"{_run_start_day(run + 1)} - {_run_start_day(run)}",
-            first_at_site=f"NOT ({' OR '.join(repeats) or 'false'})",
-        )
-
-    pairs = array(map(transition, SLOTS[:-1]))
-    rows = _with_runs(timeline).selectExpr(*map(quote, keep), f"inline({pairs})")
-    return rows.where("to_status IS NOT NULL")
+    seen_before = """exists(runs, other -> other.run_pos < n AND other.status = run.status
+        AND runs[other.run_pos + 1].status = runs[n + 1].status)"""
+    pair = struct(
+        from_status="run.status",
+        to_status="runs[n + 1].status",
+        days="run.run_days",
+        first_at_site=f"NOT {seen_before}",
+    )
+    pairs = f"transform(filter(runs, run -> run.run_days IS NOT NULL), (run, n) -> {pair})"
+    return timeline.selectExpr(*map(quote, keep), f"inline({let(pairs, runs='_runs')})")
 
 
 def finished_phases(timeline: DataFrame, *keep: str) -> DataFrame:
     """One row per site and ``phase`` in which it finished a run, with the total ``days``."""
-    phases = array(
-        struct(
-            phase=literal(phase),
-            days=days,
-            finished=" OR ".join(_in_finished_run(place, phase) for place in SLOTS[:-1]),
-        )
-        for phase, days in zip(PHASES, phase_durations().values())
-    )
-    rows = _with_runs(timeline).selectExpr(*map(quote, keep), f"inline({phases})")
-    return rows.where("finished").drop("finished")
+    phases = array(struct(phase=literal(phase), days=_days_in_phase(phase)) for phase in PHASES)
+    return timeline.selectExpr(*map(quote, keep), f"inline({phases})").where("days IS NOT NULL")
 
 
 def status_paths(timeline: DataFrame, *keep: str) -> DataFrame:
     """``status_path``, the runs' statuses joined by `` > ``, for each site that has a timeline."""
-    path = f"concat_ws(' > ', {', '.join(map(_run_status, SLOTS))})"
-    return _with_runs(timeline).selectExpr(
-        *map(quote, keep), f"explode(if(_entries > 0, array({path}), NULL)) AS status_path"
-    )
+    path = "if(_entries > 0, array(concat_ws(' > ', _runs.status)), NULL)"
+    return timeline.selectExpr(*map(quote, keep), f"explode({path}) AS status_path")

@@ -2,25 +2,69 @@
 
 A site arrives with five dates in no particular order. Every column family that ends in ``date0``
 to ``date4`` belongs to those dates and has to move with them.
+
+The steps here work on flat columns, one at a time. ``timeline`` runs the same expressions together
+and keeps the results in arrays.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from groundshift.functions.sql import append, array, named, quote, replace
+from groundshift.functions.sql import Columns, append, array, let, quote, replace, unpack
 from groundshift.functions.text import parse_date
 from groundshift.schema import DATE_COLUMNS, STATUS_COLUMNS, require_columns
 from groundshift.vocabulary import SLOT_COUNT, SLOTS
 
-SOURCE_SLOT_COLUMNS = tuple(f"_slot{place}" for place in SLOTS)
-
 _IMAGE_COLUMN = re.compile(r"(img_.*_date)([0-9]+)")
 
 # A day number after every real date, so that undated slots sort last.
 _AFTER_ALL_DATES = 10_000_000
 
 
+def parsed_dates(texts: str, strict: bool = False) -> str:
+    """An array of date texts as dates. A bad one gives null, or fails the job if ``strict``."""
+    day = parse_date("text")
+    if strict:
+        error = "raise_error(concat('date', slot, ' is not a day-month-year date: ', text))"
+        day = f"coalesce({day}, if(text IS NULL, NULL, {error}))"
+    return f"transform({texts}, (text, slot) -> {day})"
+
+
+def date_order(dates: str) -> str:
+    """The slots of an array of dates by date, undated ones last and ties in input order."""
+    key = f"coalesce(unix_date(day), {_AFTER_ALL_DATES}) * {SLOT_COUNT} + slot"
+    keys = f"sort_array(transform({dates}, (day, slot) -> {key}))"
+    return f"transform({keys}, key -> pmod(key, {SLOT_COUNT}))"
+
+
+def forward_filled(statuses: str, first_date: str) -> str:
+    """Sorted statuses, each null replaced by the status before it. Leading nulls stay.
+
+    A site without any date has no "before", so it is left alone.
+    """
+    earlier = ", ".join(f"get(known, place - {back})" for back in SLOTS[1:])
+    filled = f"transform(known, (status, place) -> coalesce(status, {earlier}))"
+    return let(f"if({first_date} IS NULL, known, {filled})", known=statuses)
+
+
+def null_count(values: str) -> str:
+    """The number of nulls in an array."""
+    return f"size(filter({values}, value -> value IS NULL))"
+
+
+def moved_families(columns: Sequence[str], order: str) -> Columns:
+    """Every complete five-slot family among ``columns``, rearranged by the array ``order``."""
+    moved = {}
+    for stem in (name[:-1] for name in columns if name.endswith("date0")):
+        family = [f"{stem}{slot}" for slot in SLOTS]
+        if set(family) <= set(columns):
+            values = array(map(quote, family))
+            moved |= {name: f"get({values}, get({order}, {k}))" for k, name in enumerate(family)}
+    return moved
+
+
 def renumbered(name: str) -> str:
     """A column's name after ``renumber_image_columns``."""
     match = _IMAGE_COLUMN.fullmatch(name)
@@ -33,65 +77,24 @@ def renumber_image_columns(sites: DataFrame) -> DataFrame:
 
 
 def parse_slot_dates(sites: DataFrame, strict: bool = False) -> DataFrame:
-    """Turn the five date texts into dates, and count those that name no day as ``unparsed_count``.
-
-    Such a text becomes null, or fails the job if ``strict`` is set.
-    """
-    require_columns(sites, DATE_COLUMNS)
-    parsed = append(sites, {f"_{name}": parse_date(name) for name in DATE_COLUMNS})
-    failed = {name: f"{name} IS NOT NULL AND _{name} IS NULL" for name in DATE_COLUMNS}
-    columns = {name: quote(name) for name in sites.columns}
-    for name in DATE_COLUMNS:
-        error = f"raise_error(concat('{name} is not a day-month-year date: ', {name}))"
-        columns[name] = f"if({failed[name]}, {error}, _{name})" if strict else f"_{name}"
-    columns["unparsed_count"] = " + ".join(f"int({test})" for test in failed.values())
-    return parsed.selectExpr(*named(columns))
-
-
-def _complete_families(columns: list[str]) -> list[list[str]]:
-    stems = [name[:-1] for name in columns if name.endswith("date0")]
-    families = [[f"{stem}{slot}" for slot in SLOTS] for stem in stems]
-    return [family for family in families if set(family) <= set(columns)]
+    """Turn the five date texts into dates, and count the bad ones as ``unparsed_count``."""
+    texts = array(DATE_COLUMNS)
+    parsed = append(require_columns(sites, DATE_COLUMNS), {"_dates": parsed_dates(texts, strict)})
+    lost = {"unparsed_count": f"{null_count('_dates')} - {null_count(texts)}"}
+    return replace(parsed, unpack("_dates", DATE_COLUMNS) | lost, drop=["_dates"])
 
 
 def sort_slots(sites: DataFrame) -> DataFrame:
-    """Order the slots by their parsed dates, undated ones last and ties in input order.
-
-    Every complete column family moves alike, and incomplete ones stay in place.
-    ``SOURCE_SLOT_COLUMNS`` are added to say which input slot went to each place.
-    """
+    """Order the slots by their parsed dates. Incomplete column families stay in place."""
     require_columns(sites, DATE_COLUMNS)
-    keys = (
-        f"coalesce(unix_date(date{slot}), {_AFTER_ALL_DATES}) * {SLOT_COUNT} + {slot}"
-        for slot in SLOTS
-    )
-    families = {f"_family{n}": names for n, names in enumerate(_complete_families(sites.columns))}
-    staged = append(
-        sites,
-        {"_order": f"sort_array({array(keys)})"}
-        | {packed: array(map(quote, names)) for packed, names in families.items()},
-    )
-    staged = append(
-        staged, {f"_slot{place}": f"pmod(_order[{place}], {SLOT_COUNT})" for place in SLOTS}
-    )
-    columns = {name: quote(name) for name in [*sites.columns, *SOURCE_SLOT_COLUMNS]}
-    for packed, names in families.items():
-        columns |= {name: f"get({packed}, _slot{place})" for place, name in enumerate(names)}
-    return staged.selectExpr(*named(columns))
+    ordered = append(sites, {"_order": date_order(array(DATE_COLUMNS))})
+    return replace(ordered, moved_families(sites.columns, "_order"), drop=["_order"])
 
 
 def forward_fill_status(sites: DataFrame) -> DataFrame:
-    """Give each null status of sorted slots the one before it, counting them as ``filled_count``.
-
-    Leading nulls stay. A site without any date has no "before", so it is left alone, and so is a
-    table that lacks some of the status columns.
-    """
-    if not set(STATUS_COLUMNS) <= set(sites.columns):
-        return append(sites, {"filled_count": "0"})
-    filled = {
-        name: f"if(date0 IS NULL, {name}, coalesce({', '.join(STATUS_COLUMNS[place::-1])}))"
-        for place, name in enumerate(STATUS_COLUMNS)
-        if place > 0
-    }
-    count = " + ".join(f"int({old} IS NULL AND {new} IS NOT NULL)" for old, new in filled.items())
-    return replace(sites, filled | {"filled_count": count})
+    """Fill the gaps in the statuses of sorted slots, and count them as ``filled_count``."""
+    require_columns(sites, DATE_COLUMNS + STATUS_COLUMNS)
+    statuses = array(STATUS_COLUMNS)
+    filled = append(sites, {"_filled": forward_filled(statuses, "date0")})
+    gained = {"filled_count": f"{null_count(statuses)} - {null_count('_filled')}"}
+    return replace(filled, unpack("_filled", STATUS_COLUMNS) | gained, drop=["_filled"])

@@ -1,51 +1,54 @@
-"""Features of how a site looks from above at each entry of its timeline."""
+"""Features of how a site looks from above, over the working columns of ``build_timeline``.
+
+Columns that end in ``_t1`` to ``_t5`` describe the first to fifth entry of the timeline.
+"""
 
 from pyspark.sql import DataFrame
 
 from groundshift.functions.colour import colour_indices
-from groundshift.functions.numbers import zero_if_missing
-from groundshift.functions.sql import append
-from groundshift.vocabulary import BANDS, SLOT_COUNT
+from groundshift.functions.sql import Columns, append
+from groundshift.vocabulary import BANDS, SLOTS
 
-INDICES = tuple(colour_indices())
-POSITIONS = range(1, SLOT_COUNT + 1)
 
-BAND_SERIES_COLUMNS = tuple(f"img_{band}_t{k}" for k in POSITIONS for band in BANDS)
-INDEX_SERIES_COLUMNS = tuple(f"{index}_t{k}" for k in POSITIONS for index in INDICES)
-SERIES_COLUMNS = tuple(sorted(BAND_SERIES_COLUMNS + INDEX_SERIES_COLUMNS, key=lambda n: n[-1]))
-DELTA_COLUMNS = tuple(f"delta_{index}" for index in INDICES)
+def _bands_at(place: int) -> Columns:
+    start = place * len(BANDS)
+    return {f"img_{band}": f"get(_known_bands, {at})" for at, band in enumerate(BANDS, start)}
 
 
-def add_band_series(timeline: DataFrame) -> DataFrame:
-    """Lay the band statistics out by timeline position. Missing values and positions are 0."""
-    series = {
-        f"img_{band}_t{k}": f"if(_entries >= {k}, {zero_if_missing(f'img_{band}_date{k - 1}')}, 0D)"
-        for k in POSITIONS
-        for band in BANDS
-    }
-    return append(timeline, series)
+def _indices_at(place: int) -> Columns:
+    return colour_indices(list(_bands_at(place).values()))
 
 
-def add_colour_indices(band_series: DataFrame) -> DataFrame:
-    """Add the five colour indices at each position of the band series."""
-    indices = {
-        f"{index}_t{k}": expression
-        for k in POSITIONS
-        for index, expression in colour_indices([f"img_{band}_t{k}" for band in BANDS]).items()
-    }
-    return append(band_series, indices)
+def _by_position(per_place: list[Columns]) -> Columns:
+    return {f"{name}_t{k + 1}": sql for k in SLOTS for name, sql in per_place[k].items()}
+
 
+def band_series() -> Columns:
+    """The band statistics by timeline position. Missing values and positions are 0."""
+    return _by_position([_bands_at(place) for place in SLOTS])
 
-def add_colour_deltas(indices: DataFrame) -> DataFrame:
-    """Add each index's change from the first entry to the last; 0 with fewer than two entries."""
 
-    def delta(index: str) -> str:
-        last = " ".join(f"WHEN {k} THEN {index}_t{k}" for k in POSITIONS[1:])
-        return f"if(_entries < 2, 0D, CASE _entries {last} END - {index}_t1)"
+def index_series() -> Columns:
+    """The five colour indices of the band series at each position."""
+    return _by_position([_indices_at(place) for place in SLOTS])
 
-    return append(indices, {f"delta_{index}": delta(index) for index in INDICES})
+
+def spectral_series() -> Columns:
+    """Both series, position by position."""
+    return _by_position([_bands_at(place) | _indices_at(place) for place in SLOTS])
+
+
+def index_deltas() -> Columns:
+    """Each index's change from the first entry to the last; 0 with fewer than two entries."""
+    width = len(BANDS)
+    start = f"(_entries - 1) * {width}"
+    last = colour_indices([f"get(_known_bands, {start} + {n})" for n in range(width)])
+    return {
+        f"delta_{index}": f"if(_entries < 2, 0D, ({last[index]}) - ({first}))"
+        for index, first in _indices_at(0).items()
+    }
 
 
 def add_spectral_features(timeline: DataFrame) -> DataFrame:
     """Add band series, colour indices and their deltas to the output of ``build_timeline``."""
-    return add_colour_deltas(add_colour_indices(add_band_series(timeline)))
+    return append(timeline, spectral_series() | index_deltas())

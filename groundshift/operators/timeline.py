@@ -1,60 +1,144 @@
-"""A site's timeline: its dated slots in date order, each with a status.
+"""A site's timeline: its dated slots in date order, each with a status and six band values.
 
-There are only five slots, so the timeline stays inside the site's row and everything derived from
-it is a projection, without any shuffle. Entry ``k`` of the timeline is sorted slot ``k``, as the
-undated slots come last.
+There are only five slots, so the timeline stays inside the site's row, as a few arrays, and all
+that is derived from it is a projection without any shuffle. Undated slots sort last, so entry ``k``
+of the timeline is the slot at place ``k``.
+
+A run is a longest stretch of equal statuses. It starts on its first date and lasts until the next
+run starts, so the last run has no length.
 """
 
 from pyspark.sql import DataFrame
 
-from groundshift.functions.sql import append, array, literal, quote, struct
-from groundshift.functions.text import strip
-from groundshift.operators.slots import (
-    forward_fill_status,
-    parse_slot_dates,
-    renumber_image_columns,
-    sort_slots,
+from groundshift.functions.numbers import zero_if_missing
+from groundshift.functions.sql import (
+    Columns,
+    append,
+    array,
+    let,
+    literal,
+    quote,
+    replace,
+    struct,
+    unpack,
+)
+from groundshift.functions.text import status_code, status_rank, strip
+from groundshift.operators.slots import date_order, forward_filled, null_count, parsed_dates
+from groundshift.schema import (
+    BAND_COLUMNS,
+    DATE_COLUMNS,
+    INPUT_BAND_COLUMNS,
+    SITE_PROPERTIES,
+    STATUS_COLUMNS,
+    require_columns,
 )
-from groundshift.schema import BAND_COLUMNS, DATE_COLUMNS, STATUS_COLUMNS
-from groundshift.vocabulary import BANDS, SLOTS, UNKNOWN_STATUS
+from groundshift.vocabulary import BANDS, SLOT_COUNT, UNKNOWN_STATUS
 
-_OPTIONAL_COLUMNS = dict.fromkeys(STATUS_COLUMNS, "string") | dict.fromkeys(BAND_COLUMNS, "double")
 
+def pack_slots(sites: DataFrame) -> DataFrame:
+    """Replace the 40 slot columns of arriving sites by three arrays. Absent ones count as null."""
+    present = set(require_columns(sites, DATE_COLUMNS).columns)
 
-def build_timeline(sites: DataFrame) -> DataFrame:
-    """Parse, sort and fill the slots of sites as they arrive; absent optional columns become null.
+    def packed(names: tuple[str, ...]) -> str:
+        values = array(name if name in present else "NULL" for name in names)
+        return f"CAST({values} AS ARRAY<{SITE_PROPERTIES[names[0]]}>)"
+
+    arrays = {
+        "_slot_dates": parsed_dates(packed(DATE_COLUMNS)),
+        "_slot_statuses": packed(STATUS_COLUMNS),
+        "_slot_bands": packed(INPUT_BAND_COLUMNS),
+    }
+    return replace(sites, arrays, drop=DATE_COLUMNS + STATUS_COLUMNS + INPUT_BAND_COLUMNS)
+
+
+def _runs() -> str:
+    differs = "place < _entries AND _statuses[place] IS DISTINCT FROM get(_statuses, place - 1)"
+    following = "get(starts, run + 1)"
+    run = struct(
+        run_pos="run",
+        status="_statuses[start]",
+        started_on="_dates[start]",
+        observation_count=f"coalesce({following}, _entries) - start",
+        run_days=f"datediff(get(_dates, {following}), _dates[start])",
+    )
+    starts = f"filter(sequence(0, {SLOT_COUNT - 1}), place -> {differs})"
+    return let(f"transform(starts, (start, run) -> {run})", starts=starts)
+
+
+def _status_bits() -> str:
+    bit = f"if(code < 0, 0L, shiftleft(1L, code * {SLOT_COUNT} + place))"
+    codes = f"transform(_statuses, status -> {status_code('status')})"
+    return f"aggregate(transform({codes}, (code, place) -> {bit}), 0L, (bits, bit) -> bits | bit)"
 
-    Adds the working columns that the sequence and spectral features read:
 
-    - ``_entries``, the number of dated slots;
-    - ``_status<k>``, the trimmed status at place ``k``, or ``Unknown``;
-    - ``_day<k>``, the days from the first entry to entry ``k``, null beyond the timeline.
+def order_slots(packed: DataFrame) -> DataFrame:
+    """Add the working columns that features read to the output of ``pack_slots``.
+
+    - ``_order``, ``_dates``: the input slot and the date at each place.
+    - ``_entries``: the number of dated slots.
+    - ``_written``: the status at each place, filled forward but otherwise as it was written.
+    - ``_statuses``: the same, trimmed, and ``Unknown`` where it is still null.
+    - ``_status_bits``: bit ``5 * code + place`` is set if that listed status is at that place.
+    - ``_step_bits``: bit ``place`` is set if the next place is dated.
+    - ``_ranks``, ``_runs``: the progress rank of each entry, and the runs.
+    - ``_bands``: the six band values of each place, one place after the other.
+    - ``_known_bands``: the same, with 0 for what is missing or undated.
+
+    Those that no later step reads are pruned from the plan.
     """
-    slots = forward_fill_status(sort_slots(parse_slot_dates(renumber_image_columns(sites))))
-    present = set(slots.columns)
-    columns = {
-        name: f"CAST(NULL AS {kind})"
-        for name, kind in _OPTIONAL_COLUMNS.items()
-        if name not in present
-    }
-    columns["_entries"] = " + ".join(f"int({name} IS NOT NULL)" for name in DATE_COLUMNS)
-    for place, name in enumerate(STATUS_COLUMNS):
-        status = strip(columns.get(name, name))
-        columns[f"_status{place}"] = f"coalesce({status}, {literal(UNKNOWN_STATUS)})"
-        columns[f"_day{place}"] = f"datediff(date{place}, date0)"
-    return append(slots, columns)
+    width = len(BANDS)
+    bands = f"flatten(transform(_order, slot -> slice(bands, slot * {width} + 1, {width})))"
+    statuses = let("transform(_order, slot -> raw[slot])", raw="_slot_statuses")
+    trimmed = f"coalesce({strip('status')}, {literal(UNKNOWN_STATUS)})"
+    known = f"transform(_bands, (value, at) -> if(at < dated, {zero_if_missing('value')}, 0D))"
+    steps = (
+        {
+            "_order": date_order("_slot_dates"),
+            "_dates": "array_sort(_slot_dates)",
+            "_entries": f"{SLOT_COUNT} - {null_count('_slot_dates')}",
+        },
+        {
+            "_written": forward_filled(statuses, "_dates[0]"),
+            "_bands": let(bands, bands="_slot_bands"),
+        },
+        {
+            "_statuses": f"transform(_written, status -> {trimmed})",
+            "_ranks": f"transform(slice(_written, 1, _entries), status -> {status_rank('status')})",
+            "_known_bands": let(known, dated=f"_entries * {width}"),
+        },
+        {
+            "_status_bits": _status_bits(),
+            "_step_bits": "shiftright(shiftleft(1L, _entries) - 1, 1)",
+            "_runs": _runs(),
+        },
+    )
+    for step in steps:
+        packed = append(packed, step)
+    return packed
+
+
+def build_timeline(sites: DataFrame) -> DataFrame:
+    """Parse, sort and fill the slots of sites as they arrive; see ``order_slots``."""
+    return order_slots(pack_slots(sites))
+
+
+def ordered_slot_columns() -> Columns:
+    """The sorted dates, filled statuses and renumbered image values of a timeline, flat again."""
+    return (
+        unpack("_dates", DATE_COLUMNS)
+        | unpack("_written", STATUS_COLUMNS)
+        | unpack("_bands", BAND_COLUMNS)
+    )
 
 
 def observations(timeline: DataFrame, *keep: str) -> DataFrame:
     """The long form: one row per timeline entry, beside the ``keep`` columns of its site."""
-    entries = (
-        struct(
-            obs_pos=str(place),
-            slot=f"_slot{place}",
-            observed_on=f"date{place}",
-            status=f"_status{place}",
-            **{band: f"img_{band}_date{place}" for band in BANDS},
-        )
-        for place in SLOTS
+    entries = "posexplode(slice(_dates, 1, _entries)) AS (obs_pos, observed_on)"
+    return timeline.selectExpr("*", entries).selectExpr(
+        *map(quote, keep),
+        "obs_pos",
+        "_order[obs_pos] AS slot",
+        "observed_on",
+        "_statuses[obs_pos] AS status",
+        *(f"_bands[obs_pos * {len(BANDS)} + {n}] AS {band}" for n, band in enumerate(BANDS)),
     )
-    return timeline.selectExpr(*map(quote, keep), f"inline(slice({array(entries)}, 1, _entries))")

@@ -73,12 +73,13 @@ def zone_of_extents(extents: DataFrame) -> int:
 def table_zone(sites: DataFrame) -> int:
     """The EPSG code of the one zone for a table of sites. Runs a job that reads only the outlines.
 
-    Screening leaves some outlines open, each of which counts either as it is or as the placeholder.
-    That puts the centre of the bounds between two corners. Nearly always both lie in one zone, and
-    the exact test is not needed.
+    Only the simplest outlines are judged at first. Each of the others counts either as it is or as
+    the placeholder, which puts the centre of the bounds between two corners. Nearly always both lie
+    in one zone; if not, all outlines are judged.
     """
-    screened = append(screen_outlines(sites), {"_points": "flatten(flatten(_closed))"})
-    boxes = screened.selectExpr("_screened", *named(outline.bounds("_points")))
+    screened = screen_outlines(sites, max_vertices=5)
+    points = screened.selectExpr("_screened", "flatten(flatten(_closed)) AS _points")
+    boxes = points.selectExpr("_screened", *named(outline.bounds("_points")))
 
     def bounds_with_origin(counted: str, placeholder: str) -> list[str]:
         return [
@@ -112,4 +113,5 @@ def to_wgs84(sites: DataFrame, epsg_column: str = "epsg") -> DataFrame:
     """
     ring = f"transform(ring, v -> {projection.to_degrees('v', epsg_column)})"
     geom = struct(kind="geom.kind", coordinates=outline.map_rings(COORDINATES, ring))
-    return replace(append_fenced(sites, {"_degrees": geom}), {"geom": "_degrees"}).drop("_degrees")
+    converted = append_fenced(sites, {"_degrees": geom})
+    return replace(converted, {"geom": "_degrees"}, drop=["_degrees"])

@@ -17,7 +17,7 @@ PHASE_OF_STATUS = "CASE {} END".format(
 )
 
 COLOUR_INDICES = {
-    "brightness": "0.299::DOUBLE * red_mean + 0.587::DOUBLE * green_mean + 0.114::DOUBLE * blue_mean",
+    "brightness": "0.299 * red_mean + 0.587 * green_mean + 0.114 * blue_mean",
     "texture": "(red_std + green_std + blue_std) / 3",
     "exg": "2 * green_mean - red_mean - blue_mean",
     "saturation": """(greatest(red_mean, green_mean, blue_mean)
@@ -86,7 +86,8 @@ pieces AS (
 ),
 tags AS (
     SELECT site_id, change_type, tag_source, {stripped("piece")} AS tag,
-        (row_number() OVER (PARTITION BY site_id, tag_source ORDER BY piece_pos) - 1)::INT AS tag_pos
+        (row_number() OVER (PARTITION BY site_id, tag_source ORDER BY piece_pos) - 1)::INT
+            AS tag_pos
     FROM pieces
     WHERE {stripped("piece")} <> ''
 )"""

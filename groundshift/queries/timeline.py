@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundshift.functions.sql import Columns, array
+from groundshift.functions.sql import Columns, array, named
 from groundshift.operators import sequence, slots, spectral, tags
 from groundshift.operators.timeline import build_timeline, observations
 from groundshift.schema import BAND_COLUMNS, DATE_COLUMNS, STATUS_COLUMNS
@@ -16,13 +16,7 @@ def _sites(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _family(spark: SparkSession, sf_dir: str, family: Callable[[], Columns]) -> DataFrame:
-    timeline = build_timeline(_sites(spark, sf_dir))
-    return sequence.add_sequence_features(timeline, family).selectExpr("site_id", *family())
-
-
-def _spectral(spark: SparkSession, sf_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    timeline = build_timeline(_sites(spark, sf_dir))
-    return spectral.add_spectral_features(timeline).selectExpr("site_id", *columns)
+    return build_timeline(_sites(spark, sf_dir)).selectExpr("site_id", *named(family()))
 
 
 def parse_slot_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,17 +96,17 @@ def observation_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def band_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each site's band statistics by timeline position."""
-    return _spectral(spark, sf_dir, spectral.BAND_SERIES_COLUMNS)
+    return _family(spark, sf_dir, spectral.band_series)
 
 
 def spectral_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each site's colour indices by timeline position."""
-    return _spectral(spark, sf_dir, spectral.INDEX_SERIES_COLUMNS)
+    return _family(spark, sf_dir, spectral.index_series)
 
 
 def spectral_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each site's colour indices changed from its first observation to its last."""
-    return _spectral(spark, sf_dir, spectral.DELTA_COLUMNS)
+    return _family(spark, sf_dir, spectral.index_deltas)
 
 
 def split_tags(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class File:
             document = None
         listed = member(document, "features")
         self.readable = isinstance(listed, list)
-        self.features = [Feature(self, *item) for item in enumerate(listed if self.readable else [])]
+        self.features = [Feature(self, *f) for f in enumerate(listed)] if self.readable else []
         required = {*DATE_COLUMNS, *TAG_COLUMNS, *["change_type"] * (self.dataset == "train")}
         self.missing = sorted(required.difference(*(f.properties for f in self.features)))
         self.declared_name = name = text(member(document, "crs", "properties", "name"))

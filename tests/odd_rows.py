@@ -76,7 +76,8 @@ _BODIES = [
     _PLAIN.replace("date0", "d\\u0061te0"),
     _PLAIN.replace("date0", "Date0"),
     collection(None, 7, [], {"properties": None}, {"properties": [1]}, feature()),
-    collection(feature(urban_type='NaN "Infinity" \\', img_red_mean_date1=nan, note=-inf), indent=2),
+    collection(feature(urban_type='NaN "Infinity" \\', img_red_mean_date1=nan, note=-inf)),
+    collection(feature(img_red_mean_date1=inf), feature(img_red_mean_date1=nan), indent=2),
     collection(feature(date0=5, date1=True, img_red_mean_date1="12", img_red_std_date1="NaN")),
     collection(feature(img_red_mean_date1=10**30, img_red_std_date1=1e-7), sort_keys=True),
     collection(feature(**{"a.b `c`": 1, "geo_code": 2, "nested": {"x": [1]}, "flag": False})),

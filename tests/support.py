@@ -106,17 +106,16 @@ def same(actual, expected, rel=1e-9, tolerance=1e-9):
 
 def assert_same_rows(actual, expected, rel=1e-9, tolerance=1e-9):
     """Equal rows with equal columns, in any order, and up to rounding in floating-point values."""
+    actual, expected = rows_of(actual), rows_of(expected)
+    inexact = {k for row in actual + expected for k in row if isinstance(row[k], float | list)}
 
-    def ordered(table):
-        def exact_values(row):
-            return [repr(v) for name, v in row.items() if name not in inexact]
-
-        return sorted(table, key=exact_values)
+    def exact_values(row):
+        return [repr(value) for name, value in row.items() if name not in inexact]
 
-    actual, expected = rows_of(actual), rows_of(expected)
-    inexact = {k for row in actual + expected for k, v in row.items() if isinstance(v, float | list)}
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(ordered(actual), ordered(expected)):
+    for got, wanted in zip(sorted(actual, key=exact_values), sorted(expected, key=exact_values)):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        wrong = {k: (v, wanted[k]) for k, v in got.items() if not same(v, wanted[k], rel, tolerance)}
-        assert not wrong, f"(actual, expected) in the row starting {list(got.values())[:3]}: {wrong}"
+        for name, value in got.items():
+            assert same(value, wanted[name], rel, tolerance), (
+                f"{name} is {value!r} instead of {wanted[name]!r} at {exact_values(got)[:3]}"
+            )

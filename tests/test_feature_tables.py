@@ -90,7 +90,7 @@ def test_packing_keeps_all_values_in_order(spark, tables, stored):
     packed = by_key(feature_tables.labelled_feature_table(spark, tables))
     assert set(packed) == set(stored)
     for site_id, row in packed.items():
-        flat = [v for value in row.values() for v in (value if isinstance(value, list) else [value])]
+        flat = [v for item in row.values() for v in (item if isinstance(item, list) else [item])]
         assert same(flat, list(stored[site_id].values()))
 
 

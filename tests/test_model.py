@@ -82,7 +82,10 @@ def test_models_use_the_published_folds(spark, tables, folded):
 def test_a_fold_is_predicted_without_its_own_labels(spark):
     """Each fold has a class of its own, which only a leak could get right."""
     leaky = spark.range(90).selectExpr(
-        "id AS site_id", "int(id % 3) AS label", "array(float(label)) AS features", "label + 1 AS fold"
+        "id AS site_id",
+        "int(id % 3) AS label",
+        "array(float(label)) AS features",
+        "label + 1 AS fold",
     )
     predicted = by_key(out_of_fold_predictions(leaky, TINY_FIT))
     assert len(predicted) == 90
@@ -160,8 +163,8 @@ def test_training_job_on_withheld_sites(spark, features, tmp_path):
     assert (len(report), len(cells)) == (10, 3 * 36)
     assert sum(cell.row_count for cell in cells) + result.unlabelled_count == train.count()
     assert report["weighted_f1"]["mean"] > 0.7
-    second = [(c.true_class, c.predicted_class) for c in cells for _ in range(c.row_count * (c.fold == 2))]
-    assert report["weighted_f1"]["fold_2"] == pytest.approx(weighted_f1(second))
+    second = Counter({(c.true_class, c.predicted_class): c.row_count for c in cells if c.fold == 2})
+    assert report["weighted_f1"]["fold_2"] == pytest.approx(weighted_f1(list(second.elements())))
 
     reloaded = SiteModel.load(spark, f"{output}/model").predict(test).drop("predicted_class")
     assert_same_rows(reloaded, result.predictions.select(*reloaded.columns), rel=0, tolerance=0)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from groundshift.operators.measures import add_planar_measures, measure_sites
-from groundshift.operators.outlines import clean_outlines, replace_bad_geometry
+from groundshift.operators.outlines import clean_outlines, replace_bad_geometry, screen_outlines
 from tests import brute_geometry as brute
 from tests.support import as_pairs, box, by_key, frame, geom, site
 
@@ -30,7 +30,7 @@ CASES = {
     "stray hole": ([[SHELL, box(11, 0, 12, 1)]], "topology", 2, 0, 101, 10),
     "hole across the shell": ([[SHELL, box(9, 1, 11, 2)]], "topology", 2, 0, 100, 14),
     "hole in a hole": ([[SHELL, box(1, 1, 9, 9), box(2, 2, 3, 3)]], "topology", 2, 1, 37, 10),
-    "hole cutting through": ([[SHELL, [(5, 0), (6, 5), (5, 10), (4, 5)]]], "topology", 2, 0, 90, 12),
+    "hole cutting apart": ([[SHELL, [(5, 0), (6, 5), (5, 10), (4, 5)]]], "topology", 2, 0, 90, 12),
     "overlapping parts": ([[box(0, 0, 2, 2)], [box(1, 1, 3, 3)]], "topology", 2, 0, 6, 14),
     "nested parts": ([[SHELL], [box(1, 1, 3, 3)]], "topology", 1, 1, 96, 5),
     "four nested parts": (
@@ -96,8 +96,9 @@ def test_random_outlines_follow_the_definitions(spark):
         if row["outcome"] != "replaced":
             rings = [ring for polygon in polygons for ring in polygon]
             area, centre = brute.region(rings)
-            measured = [row[c] for c in ("area_deg2", "boundary_deg", "centroid_lon", "centroid_lat")]
-            assert measured == pytest.approx([area, brute.boundary_length(rings), *centre])
+            assert row["area_deg2"] == pytest.approx(area)
+            assert row["boundary_deg"] == pytest.approx(brute.boundary_length(rings))
+            assert (row["centroid_lon"], row["centroid_lat"]) == pytest.approx(centre)
         if row["outcome"] == "repaired":
             repaired.append(as_pairs(row["geom"]))
             assert brute.problem(repaired[-1]) == "none", polygons
@@ -108,6 +109,27 @@ def test_random_outlines_follow_the_definitions(spark):
     assert {row["outcome"] for row in again.values()} == {"kept"}
 
 
+def test_screening_proves_exactly_the_valid_nestings(spark):
+    """Rings that keep clear of each other, dealt out over polygons in every order."""
+    rng = random.Random(11)
+
+    def triangle(x, size):
+        return [(x - size, -size), (x + size, -size / 2), (x, size)]
+
+    rings = [triangle(0, 40), triangle(-5, 6), triangle(-5, 3), triangle(-5, 1), triangle(9, 2)]
+    outlines = []
+    for _ in range(500):
+        polygons = []
+        for ring in rng.sample(rings, rng.randint(1, 5)):
+            if not polygons or rng.random() < 0.4:
+                polygons.append([])
+            polygons[-1].append(ring[:: rng.choice([1, -1])])
+        outlines.append(polygons)
+    screened = by_key(screen_outlines(_sites(spark, outlines)).select("site_id", "_screened"))
+    for n, polygons in enumerate(outlines):
+        assert (screened[n]["_screened"] or "topology") == brute.problem(polygons), polygons
+
+
 def test_huge_outlines_take_no_quadratic_time(spark):
     def circle(radius, corners=60_000):
         turns = [2 * math.pi * k / corners for k in range(corners)]

@@ -31,7 +31,8 @@ def _nodes(plan, name):
 
 
 def test_the_feature_table_is_one_scan_without_a_shuffle(spark, tables, plan_of):
-    plan = plan_of(site_features(table_source.read_table(spark, tables, "train_sites"), True, 32631))
+    sites = table_source.read_table(spark, tables, "train_sites")
+    plan = plan_of(site_features(sites, labelled=True, epsg=32631))
     counts = {name: _nodes(plan, name) for name in ("Scan", "Exchange", "BatchEvalPython")}
     assert counts == {"Scan": 1, "Exchange": 0, "BatchEvalPython": 0}
     assert _nodes(plan, "ArrowEvalPython") == 2
@@ -41,11 +42,11 @@ def test_the_feature_table_is_one_scan_without_a_shuffle(spark, tables, plan_of)
 @pytest.mark.parametrize(
     "query", [timeline.status_runs, timeline.transition_counts, timeline.status_progress]
 )
-def test_sequence_queries_stay_in_the_jvm_and_read_only_their_columns(spark, tables, plan_of, query):
+def test_sequences_stay_in_the_jvm_and_read_only_their_columns(spark, tables, plan_of, query):
     plan = plan_of(query(spark, tables))
     assert "Exchange" not in plan and "Python" not in plan
     assert "img_" not in plan and "geom" not in plan
-    assert plan.count("RLIKE") == 5
+    assert plan.count("regexp_replace") == 1
 
 
 def test_unselected_measures_are_not_computed(spark, tables, plan_of):

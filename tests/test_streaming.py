@@ -9,6 +9,7 @@ from groundshift.model.boosting import BoostingSettings
 from groundshift.operators.features import pack_features, site_features
 from groundshift.operators.revisions import winning_revisions
 from groundshift.queries import geometry, streams, streams_sql
+from groundshift.schema import DATASETS
 from groundshift.sources import geojson
 from groundshift.sources.tables import read_table, read_table_stream
 from groundshift.streaming import readings, scores, sites, transitions
@@ -67,7 +68,7 @@ def test_a_late_reading_undoes_a_transition(spark, tmp_path):
 
 
 def test_monthly_spectral(spark, tables, run_with_restart, run_sql):
-    areas = readings.site_areas(*(read_table(spark, tables, f"{d}_sites") for d in ("train", "test")))
+    areas = readings.site_areas(*(read_table(spark, tables, f"{name}_sites") for name in DATASETS))
     result = run_with_restart(
         "observation_feed", lambda feed, job: readings.track_monthly_spectral(feed, areas, job)
     )
@@ -83,7 +84,8 @@ def test_ingest(spark, tables, run_with_restart):
     ingested = run_with_restart("site_files", sites.ingest_files)
     at_once = geojson.triage(read_table(spark, tables, "site_files"))
     for view in (geojson.triaged_sites, geojson.quarantined_files):
-        assert sorted(map(repr, rows_of(view(ingested)))) == sorted(map(repr, rows_of(view(at_once))))
+        streamed, expected = (sorted(map(repr, rows_of(view(t)))) for t in (ingested, at_once))
+        assert streamed == expected
 
 
 def test_site_features(spark, tables, run_with_restart):
