@@ -11,6 +11,7 @@ from groundshift.model.boosting import BoostingSettings
 from groundshift.model.site_model import SiteModel
 from groundshift.plans import feature_tables, training
 from groundshift.session import build_session
+from groundshift.sources.geojson_files import read_train_and_test
 
 
 def _settings(options: argparse.Namespace) -> BoostingSettings:
@@ -42,7 +43,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = feature_tables.read_train_and_test(spark, options.train, options.test)
+    files = read_train_and_test(spark, options.train, options.test)
     result = training.files_to_submission(
         files, options.output, _settings(options), options.single_file
     )

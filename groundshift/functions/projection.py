@@ -7,7 +7,7 @@ Transverse Mercator follows Karney, "Transverse Mercator with an accuracy of a f
 import math
 from collections.abc import Sequence
 
-from groundshift.functions.sql import let, literal, one_of, struct
+from groundshift.functions.sql import Columns, let, literal, one_of, struct
 
 # The WGS84 ellipsoid and the UTM grid.
 SEMI_MAJOR_AXIS = 6378137.0
@@ -88,22 +88,24 @@ def utm_epsg(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
     return f"({base} WHEN false THEN {UTM_SOUTH_BASE} END + {zone})"
 
 
-def to_utm(vertex: str, epsg: str) -> str:
-    """A longitude and latitude as easting and northing in the UTM zone with code ``epsg``."""
+def utm_steps(vertex: str, epsg: str) -> Columns:
+    """The steps from degrees to ``easting`` and ``northing``. Each may read the ones before it."""
     e, radius = literal(_ECCENTRICITY), literal(_GRID_RADIUS)
     east, north = _shift_point(_TO_GRID)
-    metres = struct(
-        x=f"{literal(FALSE_EASTING)} + {radius} * {east}",
-        y=f"{_false_northing(epsg)} + {radius} * {north}",
-    )
-    return let(
-        metres,
-        lon=f"radians({vertex}.x - {_central_meridian(epsg)})",
-        sine=f"sin(radians({vertex}.y))",
-        isometric=f"atanh(sine) - {e} * atanh({e} * sine)",
-        eta="atanh(sin(lon) / cosh(isometric))",
-        xi="atan2(sinh(isometric), cos(lon))",
-    )
+    return {
+        "lon": f"radians({vertex}.x - {_central_meridian(epsg)})",
+        "sine": f"sin(radians({vertex}.y))",
+        "isometric": f"atanh(sine) - {e} * atanh({e} * sine)",
+        "eta": "atanh(sin(lon) / cosh(isometric))",
+        "xi": "atan2(sinh(isometric), cos(lon))",
+        "easting": f"{literal(FALSE_EASTING)} + {radius} * {east}",
+        "northing": f"{_false_northing(epsg)} + {radius} * {north}",
+    }
+
+
+def to_utm(vertex: str, epsg: str) -> str:
+    """A longitude and latitude as easting and northing in the UTM zone with code ``epsg``."""
+    return let(struct(x="easting", y="northing"), **utm_steps(vertex, epsg))
 
 
 def from_utm(vertex: str, epsg: str) -> str:

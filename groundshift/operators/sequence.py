@@ -69,15 +69,23 @@ def phase_durations() -> Columns:
     return {f"phase_days_{phase}": f"coalesce({_days_in_phase(phase)}, 0)" for phase in PHASES}
 
 
+def is_seen(status: str) -> str:
+    """Whether a status occurs in the timeline."""
+    return f"{_first_date(status)} IS NOT NULL"
+
+
+def is_seen_before(first: str, second: str) -> str:
+    """Whether two statuses both occur, and ``first`` does so first."""
+    in_order = f"{_first_place(first)} < {_first_place(second)}"
+    return f"{is_seen(first)} AND {is_seen(second)} AND {in_order}"
+
+
 def prior_construction_flags() -> Columns:
     """Whether an earlier building was seen, and whether that was before the land was cleared."""
-    prior, cleared = "Prior Construction", "Land Cleared"
-    both_seen = f"{_first_date(prior)} IS NOT NULL AND {_first_date(cleared)} IS NOT NULL"
+    prior = "Prior Construction"
     return {
-        "prior_construction_present": f"int({_first_date(prior)} IS NOT NULL)",
-        "prior_construction_before_cleared": (
-            f"int({both_seen} AND {_first_place(prior)} < {_first_place(cleared)})"
-        ),
+        "prior_construction_present": f"int({is_seen(prior)})",
+        "prior_construction_before_cleared": f"int({is_seen_before(prior, 'Land Cleared')})",
     }
 
 

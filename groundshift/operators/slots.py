@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from groundshift.functions.sql import Columns, append, array, let, quote, replace, unpack
+from groundshift.functions.sql import Columns, append, array, let, literal, quote, replace, unpack
 from groundshift.functions.text import parse_date
 from groundshift.schema import DATE_COLUMNS, STATUS_COLUMNS, require_columns
 from groundshift.vocabulary import SLOT_COUNT, SLOTS
@@ -23,11 +23,14 @@ _IMAGE_COLUMN = re.compile(r"(img_.*_date)([0-9]+)")
 _AFTER_ALL_DATES = 10_000_000
 
 
-def parsed_dates(texts: str, strict: bool = False) -> str:
-    """An array of date texts as dates. A bad one gives null, or fails the job if ``strict``."""
-    day = parse_date("text")
+def parsed_dates(texts: str, date_format: str | None = None, strict: bool = False) -> str:
+    """An array of date texts as dates. A bad one gives null, or fails the job if ``strict``.
+
+    The texts are day-month-year, unless ``date_format`` gives a Spark datetime pattern.
+    """
+    day = f"try_to_date(text, {literal(date_format)})" if date_format else parse_date("text")
     if strict:
-        error = "raise_error(concat('date', slot, ' is not a day-month-year date: ', text))"
+        error = "raise_error(concat('date', slot, ' is not a valid date: ', text))"
         day = f"coalesce({day}, if(text IS NULL, NULL, {error}))"
     return f"transform({texts}, (text, slot) -> {day})"
 
@@ -76,10 +79,13 @@ def renumber_image_columns(sites: DataFrame) -> DataFrame:
     return sites.toDF(*map(renumbered, sites.columns))
 
 
-def parse_slot_dates(sites: DataFrame, strict: bool = False) -> DataFrame:
+def parse_slot_dates(
+    sites: DataFrame, date_format: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn the five date texts into dates, and count the bad ones as ``unparsed_count``."""
+    require_columns(sites, DATE_COLUMNS)
     texts = array(DATE_COLUMNS)
-    parsed = append(require_columns(sites, DATE_COLUMNS), {"_dates": parsed_dates(texts, strict)})
+    parsed = append(sites, {"_dates": parsed_dates(texts, date_format, strict)})
     lost = {"unparsed_count": f"{null_count('_dates')} - {null_count(texts)}"}
     return replace(parsed, unpack("_dates", DATE_COLUMNS) | lost, drop=["_dates"])
 

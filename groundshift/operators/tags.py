@@ -1,5 +1,7 @@
 """Features of a site's surroundings, from its urban and geography tag lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from groundshift.functions.sql import Columns, append, array, literal, lookup, quote, struct
@@ -33,16 +35,23 @@ def _neighbourhood() -> Columns:
     }
 
 
-def _tag_flags() -> Columns:
+def _flags(tag_list: str, tags: Sequence[str], prefix: str) -> Columns:
     return {
-        f"{prefix}_{slug(tag)}": f"if(array_contains(_{prefix}_tags, {literal(tag)}), 1Y, 0Y)"
-        for prefix, tags in (("urban", URBAN_TAGS), ("geo", GEOGRAPHY_TAGS))
+        f"{prefix}_{slug(tag)}": f"if(array_contains({tag_list}, {literal(tag)}), 1Y, 0Y)"
         for tag in tags
     }
 
 
+_TAG_FLAGS = _flags("_urban_tags", URBAN_TAGS, "urban") | _flags("_geo_tags", GEOGRAPHY_TAGS, "geo")
+
 NEIGHBOURHOOD_COLUMNS = tuple(_neighbourhood())
-TAG_FLAG_COLUMNS = tuple(_tag_flags())
+TAG_FLAG_COLUMNS = tuple(_TAG_FLAGS)
+
+
+def add_tag_flags(sites: DataFrame, column: str, tags: Sequence[str], prefix: str) -> DataFrame:
+    """Add a flag ``<prefix>_<tag>`` for each of ``tags``, from any comma-separated ``column``."""
+    split = append(require_columns(sites, [column]), {"_tags": split_tags(quote(column))})
+    return append(split, _flags("_tags", tags, prefix)).drop("_tags")
 
 
 def add_tag_features(sites: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def add_tag_features(sites: DataFrame) -> DataFrame:
     """
     require_columns(sites, TAG_COLUMNS)
     lists = {"_urban_tags": split_tags("urban_type"), "_geo_tags": split_tags("geography_type")}
-    return append(append(sites, lists), _neighbourhood() | _tag_flags()).drop(*lists)
+    return append(append(sites, lists), _neighbourhood() | _TAG_FLAGS).drop(*lists)
 
 
 def tag_rows(sites: DataFrame, *keep: str, distinct: bool = False) -> DataFrame:

@@ -102,8 +102,10 @@ def table_zone(sites: DataFrame) -> int:
 def project_vertices(sites: DataFrame, epsg: int, *keep: str) -> DataFrame:
     """One row per stored vertex with its easting and northing. Replaced outlines give none."""
     points = vertex_rows(replace_bad_geometry(sites).where("NOT replaced"), *keep)
-    metres = f"inline(array({projection.to_utm('vertex', str(epsg))})) AS (easting, northing)"
-    return points.selectExpr("* EXCEPT (vertex)", f"{epsg} AS epsg", metres)
+    places = [name for name in points.columns if name != "vertex"]
+    for name, step in projection.utm_steps("vertex", str(epsg)).items():
+        points = append(points, {name: step})
+    return points.selectExpr(*places, f"{epsg} AS epsg", "easting", "northing")
 
 
 def to_wgs84(sites: DataFrame, epsg_column: str = "epsg") -> DataFrame:

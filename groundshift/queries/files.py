@@ -67,7 +67,7 @@ def reproject_declared_crs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inspected = geojson.inspect_files(_files(spark, sf_dir))
     features = geojson.read_geometry(geojson.feature_rows(inspected, "file_id", "dataset", "epsg"))
-    sites = geojson.with_site_outlines(features.drop("properties"))
+    sites = geojson.with_site_outlines(features)
     cleaned = measures.add_local_zone(clean_outlines(zones.to_wgs84(sites)))
     measured = append(
         measures.add_shape_features(cleaned, "local_epsg"),

@@ -7,6 +7,7 @@ from groundshift.functions.sql import append, named
 from groundshift.operators import adjacency, measures, outlines, zones
 from groundshift.operators.outlines import COORDINATES
 from groundshift.sources.tables import read_all_sites, read_table
+from groundshift.workspace import new_folder, store
 
 
 def _outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,9 +43,12 @@ def flag_invalid_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repair_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What cleaning did to each outline, and the parts and size, in degrees, of the result."""
-    columns = ("outcome", "polygon_count", "hole_count", "area_deg2", "boundary_deg")
-    return _planar(spark, sf_dir, *columns)
+    """Store the cleaned outlines, and say what was done to each and what it now consists of."""
+    cleaned = outlines.clean_outlines(_outlines(spark, sf_dir))
+    stored = store(cleaned, new_folder(spark, "clean-outlines"))
+    return measures.add_planar_measures(stored).select(
+        "site_id", "outcome", "polygon_count", "hole_count", "area_deg2", "boundary_deg"
+    )
 
 
 def replace_bad_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The queries over delivered files, against Python's JSON parser."""
 
+import json
 import math
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from groundshift.operators.features import pack_features, site_features
 from groundshift.queries import feature_tables, streams
 from groundshift.queries import files as queries
 from groundshift.schema import DATASETS
+from groundshift.sources import geojson, geojson_files
 from groundshift.sources.geojson import KNOWN_PROPERTIES
 from tests import brute_geometry
 from tests.brute_geojson import File, number
@@ -163,6 +165,27 @@ def test_select_model_features(spark, tables, files):
     assert [row["feature_group"] for row in listing] == groups
 
 
+def test_large_and_line_delimited_files_are_read_in_parallel(spark, tmp_path, monkeypatch):
+    lines = [json.dumps(feature(date0=str(n), img_red_std_date1=math.inf)) for n in range(300)]
+    crs = '"crs": { "type": "name", "properties": { "name": "EPSG:3857" } },'
+    head = ["{", '"type": "FeatureCollection",', '"name": "sites",', crs, '"features": [']
+    (tmp_path / "large.geojson").write_text("\n".join([*head, ",\n".join(lines), "]", "}"]))
+    (tmp_path / "small.geojsonl").write_text("\n".join([lines[0], "{cut off", lines[2]]))
+
+    def scan(session, name):
+        found = geojson_files.read_files(session, str(tmp_path / name), "test")
+        return geojson.scan_features(found)
+
+    read_whole = rows_of(scan(spark, "large.geojson"))
+    assert [(r["date0"], r["epsg"]) for r in read_whole] == [(str(n), 3857) for n in range(300)]
+
+    monkeypatch.setattr(geojson_files, "MAX_WHOLE_FILE_BYTES", 10_000)
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    assert_same_rows(scan(in_blocks, "large.geojson"), read_whole)
+    assert sorted(by_key(scan(in_blocks, "small.geojsonl"), "feature_pos")) == [0, 2]
+
+
 def test_projection_is_exact_far_from_the_central_meridian(spark):
     points = [(float(lon), float(lat)) for lon in range(-37, 44, 8) for lat in range(-80, 85, 10)]
     table = spark.createDataFrame(points, "x double, y double").selectExpr("struct(x, y) AS v")
