@@ -17,7 +17,7 @@ from groundshift.operators.components import connected_components, merge_labels,
 from groundshift.operators.outlines import COORDINATES, drop_empty_geometry
 from groundshift.operators.zones import BOUND_COLUMNS
 from groundshift.shipping import ship_with_jobs
-from groundshift.workspace import checkpoint
+from groundshift.workspace import checkpoint, store_step
 
 ship_with_jobs(__name__)
 
@@ -109,7 +109,7 @@ def _hub_ties(boxes: DataFrame, capacity: int) -> DataFrame:
         crowd = pieces.join(crowded, "cell")
         ties.append(crowd.where(_TOUCHES_HUB).selectExpr("site_id", "hub.site_id AS hub"))
         # Whatever touches a box inside the hub touches the hub too, and has just been tied to it.
-        pieces = checkpoint(_divide(crowd.where(f"NOT ({_INSIDE_HUB})")))
+        pieces = store_step(_divide(crowd.where(f"NOT ({_INSIDE_HUB})")))
     cells = reduce(DataFrame.unionByName, settled, pieces).groupBy("cell")
     local_ties = cells.applyInArrow(_tie_within_cell, "site_id bigint, hub bigint")
     return reduce(DataFrame.unionByName, ties, local_ties)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.shipping import ship_with_jobs
-from groundshift.workspace import checkpoint
+from groundshift.workspace import checkpoint, store_step
 
 ship_with_jobs(__name__)
 
@@ -33,7 +33,7 @@ def _finish(links: pa.Table) -> pa.Table:
 def relabel(table: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its component; nodes without one stay as they are.
 
-    With ``components`` checkpointed this is a plain join, whose hot keys Spark splits at run time.
+    With ``components`` stored this is a plain join, whose hot keys Spark splits at run time.
     """
     lookup = components.selectExpr(f"node AS {column}", "component AS _component")
     joined = table.join(lookup, column, "left")
@@ -50,14 +50,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     merges = []
     links = checkpoint(links.select("a", "b"))
     while links.count() > links_per_task:
-        merge = checkpoint(
+        merge = store_step(
             links.selectExpr("array(a, b) AS ends", "explode(array(a, b)) AS node")
             .selectExpr("node", "explode(ends) AS near")
             .groupBy("node")
             .agg(F.expr(f"min_by(near, xxhash64(near, {len(merges)})) AS component"))
         )
         merges.append(merge)
-        links = checkpoint(
+        links = store_step(
             relabel(relabel(links, "a", merge), "b", merge)
             .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -66,5 +66,5 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     remainder = links.groupBy(F.lit(True)).applyInArrow(_finish, "node bigint, component bigint")
     components = checkpoint(remainder)
     for merge in reversed(merges):
-        components = checkpoint(relabel(merge, "component", components))
+        components = store_step(relabel(merge, "component", components))
     return components

@@ -115,3 +115,18 @@ def log_loss(predictions: DataFrame, *keys: str) -> DataFrame:
     """The mean negative logarithm of the true class's probability, taken as it is."""
     loss = f"-ln(greatest(probabilities[true_class], {MIN_PROBABILITY}D))"
     return aggregate(predictions, keys, {"row_count": "count(*)", "log_loss": f"avg({loss})"})
+
+
+def calibration(predictions: DataFrame, *keys: str, bands: int = 10) -> DataFrame:
+    """How often predictions are right, by equal bands of the probability that they were given.
+
+    Where ``accuracy`` falls short of ``mean_confidence``, the model is surer than it should be.
+    """
+    confidence = "greatest(0D, least(array_max(probabilities), 1D))"
+    banded = append(predictions, {"band": f"least(int({confidence} * {bands}), {bands - 1})"})
+    columns = {
+        "row_count": "count(*)",
+        "mean_confidence": f"avg({confidence})",
+        "accuracy": "avg(int(predicted_class = true_class))",
+    }
+    return aggregate(banded, (*keys, "band"), columns)

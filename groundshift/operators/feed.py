@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from groundshift.functions.sql import append, array, literal, named, struct
 from groundshift.functions.text import status_phase, strip
 from groundshift.operators.ordering import look_back, sample_chunks
+from groundshift.schema import TAG_COLUMNS
 from groundshift.vocabulary import BANDS, SLOT_COUNT, SLOTS, UNKNOWN_STATUS
 
 # The order of a site's readings.
@@ -54,6 +55,12 @@ def latest_days_as_slots(feed: DataFrame) -> DataFrame:
     return sites.selectExpr("site_id", "observed_days", *named(columns))
 
 
+def watched_sites(feed: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``sites`` that have readings, as they stand now: their slots are their latest days."""
+    outlines_and_tags = sites.select("site_id", "geom", *TAG_COLUMNS)
+    return outlines_and_tags.join(latest_days_as_slots(feed).drop("observed_days"), "site_id")
+
+
 def history_runs(feed: DataFrame) -> DataFrame:
     """One row per run of equal statuses in each site's history. Repeated readings count once.
 

@@ -26,6 +26,10 @@ COLOUR_INDICES = {
     "exr": "1.4::DOUBLE * red_mean - green_mean",
 }
 
+# NaN is ruled out by name: DuckDB skips a range test that a Parquet file's statistics seem to
+# settle, and those leave NaN out.
+PLAUSIBLE_BANDS = " AND ".join(f"{band} BETWEEN 0 AND 255 AND NOT isnan({band})" for band in BANDS)
+
 _SLOT_ROWS = " UNION ALL ".join(
     f"""SELECT site_id, change_type, {slot} AS slot, date{slot} AS date_text,
         change_status_date{slot} AS raw_status,

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundshift.functions import outline
 from groundshift.model.matrix import feature_group, select_features
-from groundshift.operators.features import pack_features
+from groundshift.operators.features import pack_features, site_features
+from groundshift.operators.feed import watched_sites
 from groundshift.operators.outlines import COORDINATES
+from groundshift.operators.zones import table_zone
 from groundshift.plans.feature_tables import (
     FeatureTable,
     files_to_feature_tables,
     write_feature_table,
 )
 from groundshift.plans.upkeep import FeatureStore, SiteStore
-from groundshift.schema import DATASETS, LABEL, SITE_PROPERTIES
-from groundshift.sources.tables import read_table
+from groundshift.schema import DATASETS, LABEL, SITE_PROPERTIES, TAG_COLUMNS
+from groundshift.sources.tables import read_known_sites, read_table
 from groundshift.workspace import new_folder
 
 
@@ -43,6 +45,17 @@ def unlabelled_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_features(spark, sf_dir, "test")
 
 
+def watched_site_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed features of every watched site as of its latest readings, ready to classify anew.
+
+    They are measured in the training zone, so that a model of the training sites applies to them.
+    """
+    known = read_known_sites(spark, sf_dir, ["geom", *TAG_COLUMNS], spread=True)
+    sites = watched_sites(read_table(spark, sf_dir, "observation_feed"), known)
+    epsg = table_zone(read_table(spark, sf_dir, "train_sites", spread=True))
+    return pack_features(site_features(sites, labelled=False, epsg=epsg), "site_id")
+
+
 def geojson_to_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both feature tables from the delivered files, and return them packed, together."""
     train, test = (

@@ -4,6 +4,7 @@ from groundshift.queries.common_sql import (
     CLASS_LIST,
     COLOUR_INDICES,
     PHASE_OF_STATUS,
+    PLAUSIBLE_BANDS,
     READING_TABLES,
     STATUS_LIST,
     TAG_TABLES,
@@ -49,7 +50,7 @@ SPECTRAL_SIGNATURE_BY_STATUS = f"""WITH {TIMELINE_TABLES}
 SELECT status, count(*) AS observation_count,
     {", ".join(f"avg({value}) AS mean_{index}" for index, value in COLOUR_INDICES.items())}
 FROM timeline
-WHERE {" AND ".join(f"{band} BETWEEN 0 AND 255" for band in BANDS)}
+WHERE {PLAUSIBLE_BANDS}
 GROUP BY status"""
 
 STATUS_FORECAST = f"""WITH RECURSIVE {TIMELINE_TABLES},
@@ -144,3 +145,14 @@ FROM (
     SELECT *, lag(status) OVER (PARTITION BY site_id ORDER BY month_start) AS earlier FROM standing
 )
 GROUP BY ALL"""
+
+# What ``approx_active_sites`` estimates.
+EXACT_ACTIVE_SITES = f"""WITH {READING_TABLES}
+SELECT phase, coalesce(month, 'all') AS period, count(DISTINCT site_id) AS sites
+FROM (
+    SELECT site_id, {PHASE_OF_STATUS} AS phase, strftime(observed_at, '%Y-%m') AS month
+    FROM readings
+    WHERE change_status IS NOT NULL
+)
+WHERE phase IS NOT NULL
+GROUP BY GROUPING SETS ((phase, month), (phase))"""

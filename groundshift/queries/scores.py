@@ -59,6 +59,11 @@ def fold_log_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.log_loss(_held_out(spark, sf_dir), *_RUN_FOLD)
 
 
+def score_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each run's confidence can be taken at its word, all folds pooled."""
+    return evaluation.calibration(_held_out(spark, sf_dir), "run_name")
+
+
 def metrics_by_area(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each run does in each area, all folds pooled."""
     keys = ("run_name", "area_id")

@@ -45,6 +45,13 @@ SELECT run_name, fold, count(*) AS row_count,
 FROM judged
 GROUP BY ALL"""
 
+SCORE_CALIBRATION = f"""WITH {PREDICTION_TABLES}
+SELECT run_name, least(floor(confidence * 10), 9)::INT AS band, count(*) AS row_count,
+    avg(confidence) AS mean_confidence,
+    count(*) FILTER (predicted_class = true_class) / count(*) AS accuracy
+FROM (SELECT *, least(greatest(list_max(probabilities), 0), 1) AS confidence FROM judged)
+GROUP BY ALL"""
+
 METRICS_BY_AREA = f"""WITH {metric_tables("run_name, area_id")}
 SELECT run_name, area_id, area_name, province, row_count, accuracy, weighted_f1
 FROM metrics LEFT JOIN survey_areas USING (area_id)"""

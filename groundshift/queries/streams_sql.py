@@ -2,11 +2,11 @@
 
 from groundshift.queries.common_sql import (
     COLOUR_INDICES,
+    PLAUSIBLE_BANDS,
     READING_TABLES,
     STATUS_LIST,
     metric_tables,
 )
-from groundshift.vocabulary import BANDS
 
 STREAM_CURRENT_STATUS = f"""WITH {READING_TABLES}
 SELECT site_id, arg_max(status, (observed_at, observation_id)) AS status,
@@ -34,8 +34,7 @@ SELECT area_id, date_trunc('month', observed_at)::DATE AS month_start,
     avg({COLOUR_INDICES["texture"]}) AS mean_texture,
     avg({COLOUR_INDICES["exg"]}) AS mean_exg
 FROM (SELECT DISTINCT * FROM observation_feed) JOIN areas USING (site_id)
-WHERE area_id IS NOT NULL AND observed_at IS NOT NULL
-    AND {" AND ".join(f"{band} BETWEEN 0 AND 255" for band in BANDS)}
+WHERE area_id IS NOT NULL AND observed_at IS NOT NULL AND {PLAUSIBLE_BANDS}
 GROUP BY ALL"""
 
 STREAM_RUN_METRICS = f"WITH {metric_tables('run_name')} SELECT * FROM metrics"

@@ -52,6 +52,17 @@ def read_all_sites(
     return train.union(test)
 
 
+def read_known_sites(
+    spark: SparkSession, folder: str, columns: Sequence[str], spread: bool = False
+) -> DataFrame:
+    """One row of ``columns`` per ``site_id``: the training site, or else the test site."""
+    train, test = (
+        read_table(spark, folder, f"{dataset}_sites", spread).select("site_id", *columns)
+        for dataset in DATASETS
+    )
+    return train.union(test.join(train, "site_id", "left_anti"))
+
+
 def read_table_stream(
     spark: SparkSession, folder: str, name: str, spread: bool = False, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -3,15 +3,22 @@
 No watermark is set: a reading counts however late it is, and its id is remembered for good.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from groundshift.functions.colour import colour_indices, has_plausible_bands
 from groundshift.functions.sql import aggregate, literal, named
 from groundshift.operators.feed import OBSERVED_DAY, OBSERVED_MONTH, READING_ORDER, placed_readings
+from groundshift.shipping import ship_with_jobs
 from groundshift.sources.keyed_table import KeyedTable
 from groundshift.streaming.runner import StreamJob, start_batches
 from groundshift.vocabulary import UNKNOWN_STATUS
 
+ship_with_jobs(__name__)
+
 CURRENT_STATUS_SCHEMA = (
     "site_id bigint, status string, status_on date, first_seen_on date, last_seen_on date, "
     "observation_count bigint"
@@ -24,6 +31,20 @@ MONTHLY_SPECTRAL_SCHEMA = (
 _TRACKED_INDICES = ("brightness", "texture", "exg")
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["observation_id"], return_index=True)[1])
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """Each reading of a stream once.
+
+    On a stream Spark sends every copy of a row to the same task. So copies are first thinned out
+    where they are read, and a reading that is resent without end cannot overload one.
+    """
+    return readings.mapInArrow(_without_copies, readings.schema).dropDuplicates(["observation_id"])
+
+
 def track_current_status(feed: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep one row per site: its latest known status, and when and how often it was seen."""
     latest = f"max(if(status IS NULL, NULL, struct({', '.join(READING_ORDER)}, status)))"
@@ -35,19 +56,11 @@ def track_current_status(feed: DataFrame, folder: str, interval: str | None = No
         "observation_count": "count(*)",
     }
     readings = placed_readings(feed).select("site_id", *READING_ORDER, "status")
-    sites = aggregate(readings.dropDuplicates(["observation_id"]), ["site_id"], columns)
+    sites = aggregate(first_arrivals(readings), ["site_id"], columns)
     table = KeyedTable(feed.sparkSession, f"{folder}/table", ["site_id"], CURRENT_STATUS_SCHEMA)
     return StreamJob(start_batches(sites, "update", table.merge, folder, interval), table.read)
 
 
-def site_areas(*site_tables: DataFrame) -> DataFrame:
-    """``site_id`` and ``area_id``, from the first of the tables that holds each site."""
-    areas, *others = (table.select("site_id", "area_id") for table in site_tables)
-    for table in others:
-        areas = areas.union(table.join(areas, "site_id", "left_anti"))
-    return areas.where("area_id IS NOT NULL")
-
-
 def _pool_means(parts: DataFrame, *keys: str) -> DataFrame:
     means = {
         f"mean_{index}": f"sum(mean_{index} * observation_count) / sum(observation_count)"
@@ -57,24 +70,24 @@ def _pool_means(parts: DataFrame, *keys: str) -> DataFrame:
 
 
 def track_monthly_spectral(
-    feed: DataFrame, areas: DataFrame, folder: str, interval: str | None = None
+    feed: DataFrame, sites: DataFrame, folder: str, interval: str | None = None
 ) -> StreamJob:
-    """Keep the mean brightness, texture and excess green per area of ``site_areas`` and month.
+    """Keep the mean brightness, texture and excess green per area and month.
 
-    A batch is reduced to a row per site and month before it meets the areas, so a site with a huge
-    number of readings does not weigh on the join.
+    ``sites`` gives each site's area. A batch is reduced to a row per site and month before it meets
+    them, so a site with a huge number of readings does not weigh on the join.
     """
+    areas = sites.select("site_id", "area_id").where("area_id IS NOT NULL")
     formulas = colour_indices()
-    readings = (
-        feed.where(f"site_id IS NOT NULL AND observed_at IS NOT NULL AND {has_plausible_bands()}")
-        .selectExpr(
+    usable = placed_readings(feed).where(has_plausible_bands())
+    readings = first_arrivals(
+        usable.selectExpr(
             "observation_id",
             "site_id",
             f"{OBSERVED_MONTH} AS month_start",
             "1L AS observation_count",
             *named({f"mean_{index}": formulas[index] for index in _TRACKED_INDICES}),
         )
-        .dropDuplicates(["observation_id"])
     )
     keys = ["area_id", "month_start"]
     table = KeyedTable(feed.sparkSession, f"{folder}/table", keys, MONTHLY_SPECTRAL_SCHEMA)

@@ -8,11 +8,11 @@ Without an ``interval`` a job takes up what has arrived and then ends; with one,
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundshift.session import default_settings
-from groundshift.workspace import checkpoint, parquet_options
+from groundshift.workspace import checkpoint, is_local, parquet_options
 
 # No late row is ever dropped, so state grows with the data and has to be able to leave the heap.
 _STATE_ON_DISK = {
@@ -36,6 +36,12 @@ class StreamJob:
         return self.read()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens its own store; Spark's 200 are far too many for one machine."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | (one_per_core if is_local(spark) else {})
+
+
 def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
@@ -69,5 +75,5 @@ def start_batches(
         apply(checkpoint(batch), batch_id + 1)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    with default_settings(rows.sparkSession, _STATE_ON_DISK):
+    with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return _start(writer, folder, interval)

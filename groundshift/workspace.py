@@ -8,6 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder all executors can reach")
             folder = tempfile.mkdtemp(prefix="groundshift-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -52,6 +57,15 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def store_step(table: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for a step of a loop, but as Parquet so that its true size is known.
+
+    A checkpoint inherits its plan's size estimate. Repeated joins multiply that, until planning
+    with the enormous number takes longer than the job.
+    """
+    return store(table, new_folder(table.sparkSession, "step"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,7 +19,11 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -50,6 +54,6 @@ def run_sql(tables):
     """A function that runs a DuckDB statement over ``tables`` and returns its rows."""
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
-        connection.read_parquet(f"{tables}/{name}.parquet").create(name)
+        connection.read_parquet(f"{tables}/{name}.parquet").create_view(name)
     yield lambda statement: connection.sql(statement).to_arrow_table().to_pylist()
     connection.close()

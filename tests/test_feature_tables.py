@@ -17,7 +17,14 @@ from groundshift.operators.features import (
 from groundshift.operators.labels import encode_label
 from groundshift.plans.feature_tables import geojson_to_feature_tables, write_feature_table
 from groundshift.plans.upkeep import FeatureStore, SiteStore
-from groundshift.queries import feature_tables, geometry, learning, learning_sql, timeline_sql
+from groundshift.queries import (
+    feature_tables,
+    geometry,
+    learning,
+    learning_sql,
+    reports_sql,
+    timeline_sql,
+)
 from groundshift.schema import BAND_COLUMNS, INPUT_BAND_COLUMNS, STATUS_COLUMNS
 from groundshift.sources.tables import read_table
 from tests.odd_rows import collection, feature
@@ -101,6 +108,14 @@ def test_unlabelled_table_has_the_same_features(spark, tables, written):
     assert unlabelled.count() == learning.prediction_ids(spark, tables).dropna().count()
 
 
+def test_watched_sites_get_the_features_of_their_latest_days(spark, tables, rows, run_sql, written):
+    known = by_key(rows["test_sites"]) | by_key(rows["train_sites"])
+    latest = by_key(run_sql(reports_sql.FEED_TO_SLOTS))
+    sites = frame(spark, "test_sites", [known[key] | latest[key] for key in latest if key in known])
+    expected = pack_features(site_features(sites, False, written.epsg), "site_id")
+    assert_same_rows(feature_tables.watched_site_features(spark, tables), expected)
+
+
 @pytest.mark.parametrize("column", ["geom", "date3", "urban_type", "geography_type", "change_type"])
 def test_missing_required_columns_are_named(spark, tmp_path, column):
     with pytest.raises(ValueError, match=column):

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from groundshift.operators import adjacency
-from groundshift.operators.components import connected_components
+from groundshift.operators.components import connected_components, relabel
 from groundshift.operators.ordering import look_back, number_rows, sample_chunks
 from groundshift.operators.zones import BOUND_COLUMNS
+from groundshift.workspace import checkpoint
 from tests.support import assert_same_rows, rows_of
 
 
@@ -54,11 +55,27 @@ def test_rows_are_numbered_without_gaps(events):
 
 
 def test_a_long_chain_and_a_star_are_contracted(spark):
-    chain = spark.range(400).selectExpr("id AS a", "id + 1 AS b")
-    star = spark.range(1000, 1300).selectExpr("id AS a", "1150L AS b")
-    components = dict(connected_components(chain.union(star), links_per_task=20).collect())
-    assert sorted(Counter(components.values()).values()) == [300, 401]
-    assert components[0] == components[400] != components[1000]
+    chain = spark.range(40_000).selectExpr("id AS a", "id + 1 AS b")
+    star = spark.range(-300, 0).selectExpr("id AS a", "-150L AS b")
+    components = dict(connected_components(chain.union(star), links_per_task=2).collect())
+    assert sorted(Counter(components.values()).values()) == [300, 40_001]
+    assert components[0] == components[40_000] != components[-1]
+
+
+def test_the_join_on_a_giant_component_is_split(spark, capsys):
+    session = spark.newSession()
+    for key, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "20k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    members = session.range(0, 50_000, 1, 8).selectExpr("xxhash64(id)", "least(id, 99) AS hub")
+    components = checkpoint(session.range(100).selectExpr("id AS node", "id % 7 AS component"))
+    relabelled = relabel(members, "hub", components)
+    assert len(relabelled.collect()) == 50_000
+    relabelled.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def _awkward_boxes():

@@ -9,9 +9,8 @@ from groundshift.model.boosting import BoostingSettings
 from groundshift.operators.features import pack_features, site_features
 from groundshift.operators.revisions import winning_revisions
 from groundshift.queries import geometry, streams, streams_sql
-from groundshift.schema import DATASETS
 from groundshift.sources import geojson
-from groundshift.sources.tables import read_table, read_table_stream
+from groundshift.sources.tables import read_known_sites, read_table, read_table_stream
 from groundshift.streaming import readings, scores, sites, transitions
 from tests.support import assert_same_rows, reading, rows_of, write_table
 
@@ -68,7 +67,7 @@ def test_a_late_reading_undoes_a_transition(spark, tmp_path):
 
 
 def test_monthly_spectral(spark, tables, run_with_restart, run_sql):
-    areas = readings.site_areas(*(read_table(spark, tables, f"{name}_sites") for name in DATASETS))
+    areas = read_known_sites(spark, tables, ["area_id"])
     result = run_with_restart(
         "observation_feed", lambda feed, job: readings.track_monthly_spectral(feed, areas, job)
     )
