@@ -19,15 +19,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    """Deal a table with fewer row groups than the cluster has cores out over all cores.
+def spread_if_small(table: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal the table at ``path`` out over all cores, by ``keys`` or else by its first column.
 
-    A larger table is scanned in parallel anyway, and is not shuffled.
+    A table with at least a row group per core is scanned in parallel anyway, and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     if size_in_bytes(table.sparkSession, path) >= cores * ROW_GROUP_BYTES:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(cores, *(keys or table.columns[:1]))
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     if name not in SELF_DESCRIBING_TABLES:
         reader = reader.schema(TABLE_SCHEMAS[name])
     table = reader.parquet(path)
-    return _spread(table, path) if spread else table
+    return spread_if_small(table, path) if spread else table
 
 
 def read_all_sites(
@@ -74,4 +74,4 @@ def read_table_stream(
         .option("maxFileAge", "36500d")
         .parquet(table_path(folder, f"{{{name}}}"))
     )
-    return _spread(stream, table_path(folder, name)) if spread else stream
+    return spread_if_small(stream, table_path(folder, name)) if spread else stream

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How the names inside an output folder start: data files, run folders, markers and checksums.
+_OUTPUT_PREFIXES = ("part-", "run=", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
@@ -53,6 +56,7 @@ def parquet_options(table: DataFrame) -> dict[str, str]:
 
 def store(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` as Parquet, replacing an earlier output at ``path``, and read it back."""
+    require_replaceable(table.sparkSession, path)
     table.write.options(**parquet_options(table)).parquet(path, mode="overwrite")
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -85,6 +89,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output: a write would erase it."""
+    foreign = [name for name in child_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a job's output")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of a file, or of everything below a folder."""
     file_system, location = _locate(spark, path)

@@ -156,6 +156,7 @@ def test_geojson_paths_to_tables_and_a_rerun(spark, tmp_path):
     }
     assert [row.outcome for row in spark.read.parquet(paths[4]).collect()] == ["wrong_crs"]
 
+    # A made-up error message takes the place of the test file.
     (tmp_path / "test.geojson").write_text("export failed")
     geojson_to_feature_tables(spark, *paths)
     assert [spark.read.parquet(path).count() for path in paths[2:]] == [2, 0, 2]

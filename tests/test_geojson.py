@@ -170,6 +170,7 @@ def test_large_and_line_delimited_files_are_read_in_parallel(spark, tmp_path, mo
     crs = '"crs": { "type": "name", "properties": { "name": "EPSG:3857" } },'
     head = ["{", '"type": "FeatureCollection",', '"name": "sites",', crs, '"features": [']
     (tmp_path / "large.geojson").write_text("\n".join([*head, ",\n".join(lines), "]", "}"]))
+    # The middle line is corrupted on purpose.
     (tmp_path / "small.geojsonl").write_text("\n".join([lines[0], "{cut off", lines[2]]))
 
     def scan(session, name):

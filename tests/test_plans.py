@@ -77,3 +77,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    for rows in (3, 2):
+        assert workspace.store(spark.range(rows), str(tmp_path / "output")).count() == rows
+    (tmp_path / "notes.txt").write_text("keep me")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            workspace.store(spark.range(1), str(occupied))
