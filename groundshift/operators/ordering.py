@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.functions.sql import append, array, literal, named, replace
+from groundshift.functions.sql import aggregate, append, array, literal, named, replace
 
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
@@ -73,12 +73,10 @@ def number_rows(
     chunks = chunks or sample_chunks(table, order)
     keys = [*within, "_chunk"]
     chunked = append(table, {"_chunk": chunks.number})
-    groups = f"PARTITION BY {', '.join(within)}" if within else ""
-    offsets = (
-        chunked.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr(*keys, f"sum(_rows) OVER ({groups} ORDER BY _chunk) - _rows AS _offset")
-    )
+    # Without groups all chunks form one. Naming it spares a warning meant for large tables.
+    across = f"PARTITION BY {', '.join(within) or '_rows > 0'} ORDER BY _chunk"
+    sizes = aggregate(chunked, keys, {"_rows": "count(*)"})
+    offsets = sizes.selectExpr(*keys, f"sum(_rows) OVER ({across}) - _rows AS _offset")
     in_chunk = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     ranked = append(chunked, {"_rank": in_chunk}).join(offsets, keys)
     return append(ranked, {name: "_offset + _rank - 1"}).select(*table.columns, name)
@@ -95,7 +93,8 @@ def look_back(
     """Add each row's ``position`` from 0, its ``group_size`` and the ``previous`` non-null value.
 
     Meant for many groups of which a few may be huge. ``chunks`` must be sampled on ``within``
-    followed by ``order``. With ``reverse``, rows are taken from the last to the first.
+    followed by ``order``. With ``reverse``, rows are taken from the last to the first. The
+    ``_chunk`` column stays, so that a second call needs no further shuffle.
     """
     group, direction = ", ".join(within), " DESC" if reverse else ""
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -109,15 +108,9 @@ def look_back(
         "_all_rows": f"sum(_rows) OVER ({across} {whole})",
         "_value_before": f"last(_last, true) OVER ({across} {earlier})",
     }
-    carries = (
-        chunked.where(chunks.may_be_cut)
-        .groupBy(*within, "_chunk")
-        .agg(
-            F.expr("count(*) AS _rows"),
-            F.expr(f"{last_value} FILTER (WHERE {value} IS NOT NULL) AS _last"),
-        )
-        .selectExpr(*within, "_chunk", *named(carried))
-    )
+    summary = {"_rows": "count(*)", "_last": f"{last_value} FILTER (WHERE {value} IS NOT NULL)"}
+    cut_groups = aggregate(chunked.where(chunks.may_be_cut), [*within, "_chunk"], summary)
+    carries = cut_groups.selectExpr(*within, "_chunk", *named(carried))
 
     inside = f"PARTITION BY {group}, _chunk ORDER BY {', '.join(o + direction for o in order)}"
     local = {
@@ -131,4 +124,4 @@ def look_back(
         "previous": "coalesce(previous, _value_before)",
     }
     joined = append(chunked, local).join(carries, [*within, "_chunk"], "left")
-    return replace(joined, combined).drop(*carried)
+    return replace(joined, combined, drop=carried)

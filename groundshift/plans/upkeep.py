@@ -11,6 +11,7 @@ from groundshift.operators.outlines import COORDINATES
 from groundshift.operators.revisions import PRECEDENCE, winning_revisions
 from groundshift.operators.zones import site_extents, zone_of_extents
 from groundshift.sources.keyed_table import KeyedTable
+from groundshift.workspace import checkpoint
 
 # What the store records beside a site's content, with the values of a site never revised.
 _BOOKKEEPING = {
@@ -90,6 +91,8 @@ class FeatureStore:
             return None
         stored = self.sites.table.read(latest)
         changed = stored.where(f"load > {done}")
+        if done >= 0:
+            changed = checkpoint(changed.hint("rebalance"))
         revised = changed.where("NOT withdrawn").drop(*_BOOKKEEPING)
         removed = changed.where(f"withdrawn OR NOT {outline.has_vertex(COORDINATES)}")
 

@@ -18,6 +18,7 @@ from groundshift.operators.feed import OBSERVED_MONTH, READING_ORDER, placed_rea
 from groundshift.operators.ordering import look_back, sample_chunks
 from groundshift.sources.keyed_table import KeyedTable
 from groundshift.streaming.runner import StreamJob, start_batches
+from groundshift.workspace import checkpoint
 
 COUNT_SCHEMA = "from_status string, to_status string, transition_count bigint, site_count bigint"
 
@@ -33,7 +34,7 @@ def _summarize_months(readings: DataFrame) -> DataFrame:
     """Per site and month: the first and last status, and the at most 110 kinds of move between."""
     chunks = sample_chunks(readings, [*_SITE_MONTH, *READING_ORDER])
     pairs = aggregate(
-        look_back(readings.distinct(), "code", _SITE_MONTH, READING_ORDER, chunks),
+        look_back(readings, "code", _SITE_MONTH, READING_ORDER, chunks),
         [*_SITE_MONTH, "previous", "code"],
         {"times": "count(*)", "is_last": "bool_or(position = group_size - 1)"},
     )
@@ -76,18 +77,18 @@ def track_transitions(feed: DataFrame, folder: str, interval: str | None = None)
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        touched_months = [row.month for row in batch.select("month").distinct().collect()]
+        touched = checkpoint(batch.select(*_SITE_MONTH).distinct())
+        touched_months = [row.month for row in touched.select("month").distinct().collect()]
         if not touched_months or counts.version >= version:
             return
         # A batch that is repeated after a stop adds copies, and copies count once anyway.
         batch.write.partitionBy("month").parquet(history_path, mode="append")
         history = spark.read.schema(batch.schema).parquet(history_path)
-        affected = history.where(F.col("month").isin(touched_months)).join(
-            batch.select(*_SITE_MONTH).distinct(), _SITE_MONTH, "left_semi"
-        )
-        months.merge(_summarize_months(affected), version)
+        recent = history.where(F.col("month").isin(touched_months))
+        affected = recent.join(touched, _SITE_MONTH, "left_semi")
+        months.merge(_summarize_months(checkpoint(affected.distinct())), version)
 
-        sites = batch.select("site_id").distinct()
+        sites = touched.select("site_id").distinct()
         parts = (
             counts.read(version - 1)
             .union(_contribution(months.read(version - 1), sites, -1))
