@@ -82,10 +82,13 @@ def _false_northing(epsg: str) -> str:
 
 
 def utm_epsg(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
-    """The code of the UTM zone that holds the centre of some bounds. Borders go east and north."""
-    zone = f"least(int(floor((({min_lon} + {max_lon}) / 2 + 180) / 6)) + 1, 60)"
-    base = f"CASE ({min_lat} + {max_lat}) / 2 >= 0 WHEN true THEN {UTM_NORTH_BASE}"
-    return f"({base} WHEN false THEN {UTM_SOUTH_BASE} END + {zone})"
+    """The code of the UTM zone that holds the centre of some bounds; null for null bounds.
+
+    Borders go east and north, except at 180 degrees east.
+    """
+    strip = f"int(floor((({min_lon} + {max_lon}) / 2 + 180) / 6))"
+    zone = f"if({strip} = 60, 60, {strip} + 1)"
+    return f"(if({min_lat} + {max_lat} >= 0, {UTM_NORTH_BASE}, {UTM_SOUTH_BASE}) + {zone})"
 
 
 def utm_steps(vertex: str, epsg: str) -> Columns:

@@ -91,38 +91,56 @@ def _split_at_contacts(polygons: Polygons) -> Polygons | None:
     return [[split(ring) for ring in polygon] for polygon in polygons] if contacts else polygons
 
 
+def _counter_clockwise(hub: Point, ends: list[Point]) -> list[Point]:
+    """The far ends of the edges at ``hub`` by direction, starting just past due south."""
+
+    def compare(p: Point, q: Point) -> Rational:
+        return (p < hub) - (q < hub) or _turn(hub, q, p)
+
+    return sorted(ends, key=cmp_to_key(compare))
+
+
+def _simple_loops(walk: Ring) -> Iterator[Ring]:
+    """A closed walk, cut into loops wherever it comes back to a vertex."""
+    path, on_path = [], set()
+    for point in walk + walk[:1]:
+        if point in on_path:
+            start = path.index(point)
+            yield path[start:]
+            on_path.difference_update(path[start:])
+            del path[start:]
+        path.append(point)
+        on_path.add(point)
+
+
 def _boundary_loops(rings: list[Ring]) -> Iterator[Ring]:
-    """The simple loops that have the region inside an odd number of rings on their left."""
-    around = defaultdict(list)
-    for ring in rings:
-        for a, b in _edges(ring):
-            around[a].append(b)
-            around[b].append(a)
-    starts = {min(ring) for ring in rings}
-    for hub, ends in around.items():
-        if len(ends) > 2 or hub in starts:
-            ends.sort(key=cmp_to_key(lambda p, q, o=hub: (p < o) - (q < o) or _turn(o, q, p)))
-
-    # Going counter-clockwise around a vertex, the edges leave and arrive in turn.
+    """The simple loops that have the region inside an odd number of rings on their left.
+
+    Around a vertex, the boundary's edges leave and arrive in turn. So one known direction, at the
+    westernmost vertex, settles those of all edges that are connected to it.
+    """
+    neighbours = defaultdict(list)
+    for a, b in (edge for ring in rings for edge in _edges(ring)):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    around = {hub: _counter_clockwise(hub, ends) for hub, ends in neighbours.items()}
+
     walked, reached = set(), set()
-    for start in sorted(starts):
+    for start in sorted(min(ring) for ring in rings):
         if start in reached:
             continue
-        pending = [(start, around[start][sum(_edges_west_of(start, r) for r in rings) % 2])]
-        while pending:
-            a, b = pending.pop()
-            path = {a: None}
+        enclosed = sum(_edges_west_of(start, ring) for ring in rings) % 2
+        leaving = [(start, around[start][enclosed])]
+        while leaving:
+            (a, b), walk = leaving.pop(), []
             while (a, b) not in walked:
                 walked.add((a, b))
-                reached.add(b)
-                if b in path:
-                    yield [b, *reversed(list(iter(lambda p=path: p.popitem()[0], b)))]
-                path[b] = None
-                ends = around[b]
-                back = ends.index(a)
-                if len(ends) > 2:
-                    pending.append((b, ends[(back + 1) % len(ends)]))
+                walk.append(a)
+                ends, back = around[b], around[b].index(a)
+                leaving.append((b, ends[(back + 1) % len(ends)]))
                 a, b = b, ends[back - 1]
+            reached.update(walk)
+            yield from _simple_loops(walk)
 
 
 def _even_odd_polygons(rings: list[Ring]) -> Polygons:

@@ -36,8 +36,12 @@ def site_extents(sites: DataFrame, *keep: str) -> DataFrame:
     return points.selectExpr(*keep, "replaced", *named(outline.bounds("_points")))
 
 
-def _total_bounds(condition: str = "true") -> Columns:
-    return {name: f"{name[:3]}(if({condition}, {name}, NULL))" for name in BOUND_COLUMNS}
+def _total_bounds(counted: str = "true", as_origin: str = "false") -> Columns:
+    """Aggregates over the bounds of the ``counted`` sites, and over (0, 0) for some others."""
+    return {
+        name: f"{extreme}(CASE WHEN {counted} THEN {name} WHEN {as_origin} THEN 0D END)"
+        for name, extreme in zip(BOUND_COLUMNS, ("min", "min", "max", "max"))
+    }
 
 
 def estimate_utm_zone(extents: DataFrame, *keys: str) -> DataFrame:
@@ -80,18 +84,12 @@ def table_zone(sites: DataFrame) -> int:
     screened = screen_outlines(sites, max_vertices=5)
     points = screened.selectExpr("_screened", "flatten(flatten(_closed)) AS _points")
     boxes = points.selectExpr("_screened", *named(outline.bounds("_points")))
-
-    def bounds_with_origin(counted: str, placeholder: str) -> list[str]:
-        return [
-            f"{'least' if name.startswith('min') else 'greatest'}"
-            f"({total}, max(if({placeholder}, 0D, NULL)))"
-            for name, total in _total_bounds(counted).items()
-        ]
-
-    valid, replaced, in_doubt = "_screened = 'none'", "_screened != 'none'", "_screened IS NULL"
-    inner = bounds_with_origin(valid, replaced)
-    outer = bounds_with_origin(f"{valid} OR {in_doubt}", f"{replaced} OR {in_doubt}")
-    ((south_west, north_east),) = boxes.selectExpr(
+    # A site in doubt takes part twice: as it is, and as the placeholder.
+    fates = "if(_screened IS NULL, array(false, true), array(_screened != 'none'))"
+    cases = boxes.selectExpr("*", "_screened IS NOT NULL AS sure", f"explode({fates}) AS replaced")
+    inner = list(_total_bounds("sure AND NOT replaced", "sure AND replaced").values())
+    outer = list(_total_bounds("NOT replaced", "replaced").values())
+    ((south_west, north_east),) = cases.selectExpr(
         projection.utm_epsg(*outer[:2], *inner[2:]), projection.utm_epsg(*inner[:2], *outer[2:])
     ).collect()
     if south_west is not None and south_west == north_east:
