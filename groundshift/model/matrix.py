@@ -36,8 +36,8 @@ FEATURE_GROUPS = {
 # Any column that starts like this counts as a tag flag.
 TAG_FLAG_PREFIXES = ("urban_", "geo_")
 
-# The rank of an approximate decile is off by at most one part in this many.
-DECILE_ACCURACY = 1000
+# The size of a KLL quantile sketch. At this one, ranks are off by less than 0.1%.
+DECILE_SKETCH_SIZE = 4096
 
 # Spark keeps sketches in memory for this many groups per task, and sorts its input beyond that.
 _SKETCH_GROUPS = 127
@@ -143,11 +143,12 @@ def feature_deciles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     values = {f"value{k}": sanitize(f"get(_row, block + {k})") for k in range(width)}
     shares = array(literal(decile / 10) for decile in range(1, 10))
-    sketches = array(f"percentile_approx({name}, {shares}, {DECILE_ACCURACY})" for name in values)
+    sketches = array(f"kll_sketch_agg_double({name}, {DECILE_SKETCH_SIZE})" for name in values)
+    cuts = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares}))"
     return (
-        aggregate(append(blocks, values), ["block"], {"cuts": sketches})
-        .selectExpr("block", "posexplode(cuts) AS (k, cuts)")
-        .selectExpr(f"get({text_array(columns)}, block + k) AS column_name", "posexplode(cuts)")
+        aggregate(append(blocks, values), ["block"], {"sketches": sketches})
+        .selectExpr("block", "posexplode(sketches) AS (k, sketch)")
+        .selectExpr(f"get({text_array(columns)}, block + k) AS column_name", cuts)
         .where("column_name IS NOT NULL")
         .selectExpr("column_name", "pos + 1 AS decile", "col AS cut_value")
     )

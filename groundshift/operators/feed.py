@@ -7,7 +7,15 @@ day or month, or cut into chunks, before any window runs over a site.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundshift.functions.sql import append, array, literal, named, struct
+from groundshift.functions.sql import (
+    aggregate,
+    append,
+    append_fenced,
+    array,
+    literal,
+    named,
+    struct,
+)
 from groundshift.functions.text import status_phase, strip
 from groundshift.operators.ordering import look_back, sample_chunks
 from groundshift.schema import TAG_COLUMNS
@@ -132,14 +140,9 @@ def monthly_stock(feed: DataFrame) -> DataFrame:
 
 def active_sites(feed: DataFrame) -> DataFrame:
     """Estimated distinct sites per construction phase, for each month and for period ``all``."""
-    monthly = (
-        append(placed_readings(feed), {"phase": status_phase("status"), "month": OBSERVED_MONTH})
-        .groupBy("phase", "month")
-        .agg(F.hll_sketch_agg("site_id", SKETCH_BITS).alias("sites"))
-    )
-    periods = "if(phase IS NULL, NULL, array(date_format(month, 'yyyy-MM'), 'all'))"
-    return (
-        monthly.selectExpr("*", f"explode({periods}) AS period")
-        .groupBy("phase", "period")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sites)) AS approx_sites"))
-    )
+    keys = {"phase": status_phase("status"), "month": OBSERVED_MONTH}
+    readings = append_fenced(placed_readings(feed), keys).where("phase IS NOT NULL")
+    monthly = aggregate(readings, keys, {"sites": f"hll_sketch_agg(site_id, {SKETCH_BITS})"})
+    periods = "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period"
+    estimate = {"approx_sites": "hll_sketch_estimate(hll_union_agg(sites))"}
+    return aggregate(monthly.selectExpr("*", periods), ["phase", "period"], estimate)

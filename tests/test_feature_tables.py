@@ -234,6 +234,14 @@ def test_approx_feature_quantiles(spark, tables, written, stored):
             assert (values <= deciles[decile]).sum() >= (decile / 10 - 0.002) * len(values) - 1
 
 
+def test_deciles_stay_close_when_the_sketches_overflow(spark):
+    table = spark.range(0, 1_000_000, 1, 16).selectExpr("id AS rising", "7 AS constant")
+    cuts = {row[:2]: row[2] for row in matrix.feature_deciles(table, table.columns).collect()}
+    for decile in range(1, 10):
+        assert cuts["rising", decile] == pytest.approx(decile * 100_000, abs=2000)
+        assert cuts["constant", decile] == 7
+
+
 def _merged(sites, revisions):
     current = {row["site_id"]: row for row in sites}
     for row in sorted(revisions, key=lambda row: (row["revised_at"], row["revision_id"])):
