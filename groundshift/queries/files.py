@@ -17,7 +17,7 @@ def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _dataset_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = _files(spark, sf_dir).where(one_of("dataset", DATASETS))
-    return geojson.feature_rows(geojson.inspect_files(files), "file_id", "dataset")
+    return geojson.feature_rows(geojson.inspect_files(files), "dataset")
 
 
 def geojson_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def reproject_declared_crs(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaning, or ``unknown_crs``, with null measures, where the system is not supported.
     """
     inspected = geojson.inspect_files(_files(spark, sf_dir))
-    features = geojson.read_geometry(geojson.feature_rows(inspected, "file_id", "dataset", "epsg"))
+    features = geojson.read_geometry(geojson.feature_rows(inspected, "dataset", "epsg"))
     sites = geojson.with_site_outlines(features)
     cleaned = measures.add_local_zone(clean_outlines(zones.to_wgs84(sites)))
     measured = append(

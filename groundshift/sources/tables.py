@@ -19,15 +19,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def spread_if_small(table: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal the table at ``path`` out over all cores, by ``keys`` or else by its first column.
+def _input_bytes(table: DataFrame) -> int:
+    """The size of what ``table`` reads, as Spark has listed it. An unknown size counts as huge."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
-    A table with at least a row group per core is scanned in parallel anyway, and is not shuffled.
+
+def spread_if_small(table: DataFrame, *keys: str, input_bytes: int | None = None) -> DataFrame:
+    """Deal ``table`` out over all cores by ``keys``, if its input is too small to occupy them.
+
+    An input with at least a row group per core is read in parallel anyway, and is not shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if size_in_bytes(table.sparkSession, path) >= cores * ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, *(keys or table.columns[:1]))
+    size = _input_bytes(table) if input_bytes is None else input_bytes
+    return table.repartition(cores, *keys) if size < cores * ROW_GROUP_BYTES else table
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
@@ -36,7 +41,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     if name not in SELF_DESCRIBING_TABLES:
         reader = reader.schema(TABLE_SCHEMAS[name])
     table = reader.parquet(path)
-    return spread_if_small(table, path) if spread else table
+    return spread_if_small(table, table.columns[0]) if spread else table
 
 
 def read_all_sites(
@@ -74,4 +79,7 @@ def read_table_stream(
         .option("maxFileAge", "36500d")
         .parquet(table_path(folder, f"{{{name}}}"))
     )
-    return spread_if_small(stream, table_path(folder, name)) if spread else stream
+    if not spread:
+        return stream
+    backlog = size_in_bytes(spark, table_path(folder, name))
+    return spread_if_small(stream, stream.columns[0], input_bytes=backlog)

@@ -16,6 +16,7 @@ from groundshift.shipping import ship_with_jobs
 from groundshift.sources.keyed_table import KeyedTable
 from groundshift.streaming.runner import StreamJob, start_batches
 from groundshift.vocabulary import UNKNOWN_STATUS
+from groundshift.workspace import checkpoint
 
 ship_with_jobs(__name__)
 
@@ -77,7 +78,7 @@ def track_monthly_spectral(
     ``sites`` gives each site's area. A batch is reduced to a row per site and month before it meets
     them, so a site with a huge number of readings does not weigh on the join.
     """
-    areas = sites.select("site_id", "area_id").where("area_id IS NOT NULL")
+    areas = checkpoint(sites.select("site_id", "area_id").where("area_id IS NOT NULL"))
     formulas = colour_indices()
     usable = placed_readings(feed).where(has_plausible_bands())
     readings = first_arrivals(

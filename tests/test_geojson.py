@@ -178,7 +178,8 @@ def test_large_and_line_delimited_files_are_read_in_parallel(spark, tmp_path, mo
         return geojson.scan_features(found)
 
     read_whole = rows_of(scan(spark, "large.geojson"))
-    assert [(r["date0"], r["epsg"]) for r in read_whole] == [(str(n), 3857) for n in range(300)]
+    placed = sorted((row["feature_pos"], row["date0"], row["epsg"]) for row in read_whole)
+    assert placed == [(n, str(n), 3857) for n in range(300)]
 
     monkeypatch.setattr(geojson_files, "MAX_WHOLE_FILE_BYTES", 10_000)
     in_blocks = spark.newSession()

@@ -10,8 +10,10 @@ from groundshift.operators import adjacency
 from groundshift.operators.components import connected_components, relabel
 from groundshift.operators.ordering import look_back, number_rows, sample_chunks
 from groundshift.operators.zones import BOUND_COLUMNS
+from groundshift.sources import geojson
 from groundshift.workspace import checkpoint
-from tests.support import assert_same_rows, rows_of
+from tests.odd_rows import collection, feature, site_file
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +56,13 @@ def test_rows_are_numbered_without_gaps(events):
     assert number_rows(events.limit(0), "n", ["key", "id"]).count() == 0
 
 
+def test_the_features_of_one_large_file_are_shared_out(spark):
+    files = frame(spark, "site_files", [site_file(1, collection(*[feature()] * 400))])
+    tasks = geojson.scan_features(files).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 400
+    assert max(Counter(tasks).values()) < 150
+
+
 def test_a_long_chain_and_a_star_are_contracted(spark):
     chain = spark.range(40_000).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(-300, 0).selectExpr("id AS a", "-150L AS b")
