@@ -24,10 +24,11 @@ class Words:
 
 @dataclass(frozen=True)
 class PlacedWords(Words):
-    """Words with the code point of their text at which each starts, and before which it ends."""
+    """Words with their start and end in their text, in code points, and the character after."""
 
     starts: np.ndarray
     ends: np.ndarray
+    following: np.ndarray
 
 
 def split_at_spaces(texts: pa.Array) -> Words:
@@ -56,14 +57,14 @@ class LetterSplitter:
     """Splits texts into lower-case runs of letters of one script. A Han character is a word."""
 
     def __init__(self, keep_digits: bool = False):
-        self.scripts = script_numbers()
+        self._scripts = script_numbers()
         if keep_digits:
-            self.scripts[ord("0") : ord("9") + 1] = SCRIPTS.index("Latin")
+            self._scripts[ord("0") : ord("9") + 1] = SCRIPTS.index("Latin")
         self._lower = np.array([ord(chr(p).lower()[0]) for p in range(CODE_POINTS)], np.uint32)
 
     def __call__(self, texts: pa.Array) -> PlacedWords:
         points = code_points("\n".join(texts.to_pylist()) + "\n")
-        scripts = self.scripts.take(points, mode="clip")
+        scripts = self._scripts.take(points, mode="clip")
         starts, ends = self._runs(scripts)
 
         letters = self._lower.take(points[scripts > 0]).tobytes().decode("utf-32-le").encode()
@@ -74,7 +75,11 @@ class LetterSplitter:
         text_starts = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
         bounds = np.searchsorted(starts, text_starts)
         origins = np.repeat(text_starts[:-1], np.diff(bounds))
-        return PlacedWords(words, bounds, starts - origins, ends - origins)
+        return PlacedWords(words, bounds, starts - origins, ends - origins, points[ends])
+
+    def first_scripts(self, spaced: np.ndarray) -> np.ndarray:
+        """The script number of each word in the result of ``spaced_code_points``."""
+        return self._scripts.take(spaced[1:][spaced[:-1] == ord(" ")], mode="clip")
 
     @staticmethod
     def _runs(scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
