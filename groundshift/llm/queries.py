@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundshift.llm.bpe import encode_texts
+from groundshift.llm.decontamination import find_leaks, split_items
+from groundshift.llm.hamming_search import nearest_codes, sign_code
+from groundshift.llm.language import fit_languages, identify_languages
+from groundshift.llm.near_duplicates import near_duplicate_groups
+from groundshift.llm.personal_data import replace_personal_data
+from groundshift.llm.sampling import id_remainder
+from groundshift.llm.style_tree import extract_main_text
 from groundshift.llm.token_counts import count_tokens
 from groundshift.llm.token_files import read_token_files, write_token_files
 from groundshift.llm.tokenizer import tokenizer_file
+from groundshift.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from groundshift.sources.tables import table_path
 from groundshift.workspace import new_folder
 
@@ -14,6 +22,11 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 CONTEXT_TOKENS = 4096
+NEIGHBOURS = 10
+
+# Spark hides settings with "secret" in their name from its logs. The default is for trials only.
+SURROGATE_KEY_SETTING = "spark.groundshift.surrogates.secret"
+TRIAL_SURROGATE_KEY = "not a secret"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +34,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key that the session's surrogates for personal data are drawn from."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY).encode()
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
@@ -44,3 +62,57 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs, cache = read_corpus_table(spark, folder, "documents"), new_folder(spark, "token-counts")
     counts = count_tokens(docs, tokenizer_file(PIECE_TOKENIZER), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and spans, by profiles that never saw the held-out third."""
+    docs = read_corpus_table(spark, folder, "documents")
+    docs = docs.withColumn("held_out", id_remainder(3).eqNullSafe(1))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    spans = F.to_json("spans").alias("spans")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", spans)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = id_remainder(5).eqNullSafe(0)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of them."""
+    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs.select("doc_id", "text"), split_items(items)).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.to_json("leaks").alias("leaks"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth id, the ten embeddings whose signs differ least from its own."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    codes = vectors.select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where("vec_id % 100 = 0"), NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many there are."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_key(spark))
+    return replaced.select("doc_id", "text", F.size("surrogates").alias("n_replaced"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking those that share 80% of their four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), shingle_words=4)

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,3 +24,12 @@ def corpus_rows(corpus):
 def corpus_texts(corpus_rows):
     """The text of each sample document by its id, with null as empty."""
     return {row["doc_id"]: row["text"] or "" for row in corpus_rows("documents")}
+
+
+@pytest.fixture(scope="session")
+def corpus_sql(corpus):
+    """A function that runs a DuckDB statement over the sample tables and returns its rows."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{corpus}/{name}.parquet").create_view(name)
+        yield lambda statement: connection.sql(statement).fetchall()
