@@ -1,0 +1,66 @@
+"""Which edges of an outline may touch, found with array operations in floating point.
+
+Rounding can only add pairs, never lose one, so the exact test need look at these alone.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from groundshift.shipping import ship_with_jobs
+
+ship_with_jobs(__name__)
+
+_TOP_BOXES = 32
+_PAIRS_AT_ONCE = 1 << 16
+
+
+def _box_levels(edges: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The corners of the boxes around 1, 2, 4, ... consecutive edges.
+
+    The boxes are turned to the edges' main direction, or those of a slanted comb would all overlap.
+    """
+    points = edges @ [1, 1j]
+    points = points - points[0, 0]
+    points = points * np.exp(-0.5j * np.angle(np.square(points[:, 1] - points[:, 0]).sum()))
+    turned, slack = np.stack([points.real, points.imag], axis=-1), 1e-12 * np.abs(points).max()
+    levels = [(turned.min(axis=1) - slack, turned.max(axis=1) + slack)]
+    while len(levels[-1][0]) > _TOP_BOXES:
+        low, high = levels[-1]
+        pairs = np.arange(0, len(low), 2)
+        levels.append((np.minimum.reduceat(low, pairs), np.maximum.reduceat(high, pairs)))
+    return levels
+
+
+def overlapping_boxes(edges: np.ndarray) -> Iterator[np.ndarray]:
+    """In batches of bounded size, the pairs of edges whose boxes overlap."""
+    levels = _box_levels(edges)
+    pending = [(len(levels) - 1, np.argwhere(np.tri(len(levels[-1][0]), dtype=bool).T))]
+    while pending:
+        depth, pairs = pending.pop()
+        low, high = levels[depth]
+        pairs = pairs[(pairs[:, 0] <= pairs[:, 1] - (depth == 0)) & (pairs[:, 1] < len(low))]
+        pairs = pairs[(low[pairs] <= high[pairs[:, ::-1]]).all(axis=(1, 2))]
+        if depth == 0:
+            yield pairs
+            continue
+        halves = (2 * pairs[:, None] + [(0, 0), (0, 1), (1, 0), (1, 1)]).reshape(-1, 2)
+        starts = range(0, len(halves), _PAIRS_AT_ONCE)
+        pending += [(depth - 1, halves[start : start + _PAIRS_AT_ONCE]) for start in starts]
+
+
+def _sides(edges: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For both ends of each other edge: 1 if clearly left of the edge, -1 if clearly right, or 0."""
+    products = (edges[:, 1:] - edges[:, :1]) * (others - edges[:, :1])[..., ::-1]
+    turns = products[..., 0] - products[..., 1]
+    return np.sign(turns) * (np.abs(turns) > 1e-15 * np.abs(products).sum(axis=-1) + 1e-300)
+
+
+def possible_contacts(edges: np.ndarray) -> Iterator[list[int]]:
+    """The pairs that may share more than an end. ``edges`` holds two points of x and y for each."""
+    for pairs in overlapping_boxes(edges):
+        first, second = edges[pairs[:, 0]], edges[pairs[:, 1]]
+        sides = _sides(first, second)
+        apart = (sides.prod(axis=1) > 0) | (_sides(second, first).prod(axis=1) > 0)
+        share_an_end = (first[:, :, None] == second[:, None]).all(axis=3).any(axis=(1, 2))
+        yield from pairs[~apart & ~(share_an_end & sides.any(axis=1))].tolist()

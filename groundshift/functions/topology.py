@@ -4,32 +4,41 @@ Following a boundary through its crossings needs a loop, which expressions do no
 are scaled to whole numbers first and crossings kept as fractions, so no decision rests on rounding.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import cmp_to_key
+from itertools import count
 from numbers import Rational
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from groundshift.functions.edge_pairs import possible_contacts
 from groundshift.schema import POLYGONS_TYPE
 from groundshift.shipping import ship_with_jobs
 
 ship_with_jobs(__name__)
 
 Point = tuple[Rational, Rational]
+Edge = tuple[Point, Point]
 Ring = list[Point]
 Polygons = list[list[Ring]]
 
+# A repair is rounded to the nearest doubles this often. After that it is rounded to a grid that
+# starts as fine as doubles are at 180 degrees and grows coarser each time, so the loop must end.
+_FINE_ROUNDINGS = 4
+_FIRST_GRID = Fraction(1, 2**45)
+
 
 def _turn(a: Point, b: Point, c: Point) -> Rational:
     """Positive if ``c`` lies left of the line from ``a`` to ``b``, negative if right, else 0."""
     return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
 
 
-def _edges(ring: Ring) -> Iterator[tuple[Point, Point]]:
+def _edges(ring: Ring) -> Iterator[Edge]:
     return zip(ring, ring[1:] + ring[:1])
 
 
@@ -37,12 +46,12 @@ def _twice_area(ring: Ring) -> Rational:
     return sum(a[0] * b[1] - a[1] * b[0] for a, b in _edges(ring))
 
 
-def _edges_west_of(point: Point, ring: Ring) -> int:
-    """An odd count means that the point lies inside the ring."""
+def _edges_west_of(point: Point, edges: Iterable[Edge]) -> int:
+    """An odd count means that the edges enclose the point."""
     level = point[1]
     return sum(
         _turn(a, b, point) * (b[1] - a[1]) < 0
-        for a, b in _edges(ring)
+        for a, b in edges
         if (a[1] > level) != (b[1] > level)
     )
 
@@ -60,35 +69,29 @@ def _to_whole_numbers(outline: list) -> tuple[Polygons, int]:
     return [[convert(ring) for ring in polygon] for polygon in outline], scale
 
 
-def _split_at_contacts(polygons: Polygons) -> Polygons | None:
-    """Add a vertex wherever an edge is crossed or touched; ``None`` if the outline is degenerate.
-
-    Edges are swept from west to east, and only those whose boxes overlap are compared.
-    """
+def _split_at_contacts(polygons: Polygons, scale: int) -> tuple[Polygons, bool]:
+    """Add a vertex wherever an edge is crossed or touched, and tell if the outline is degenerate."""
     rings = [ring for polygon in polygons for ring in polygon]
-    if any(len(ring) < 3 for ring in rings):
-        return None
-    contacts, active = defaultdict(set), []
-    for a, b in sorted(min(edge, edge[::-1]) for ring in rings for edge in _edges(ring)):
-        south, north = sorted((a[1], b[1]))
-        active = [edge for edge in active if edge[1] > a]
-        for c, d, other_south, other_north in active:
-            if other_south > north or other_north < south:
-                continue
-            side_a, side_b = _turn(c, d, a), _turn(c, d, b)
-            if side_a == side_b == 0:
-                return None
-            if a == c or b == d or side_a * side_b > 0 or _turn(a, b, c) * _turn(a, b, d) > 0:
-                continue
-            point = tuple(Fraction(side_a * q - side_b * p, side_a - side_b) for p, q in zip(a, b))
-            for ends in ((a, b), (b, a), (c, d), (d, c)):
-                contacts[ends] |= {point}.difference(ends)
-        active.append((a, b, south, north))
+    edges = [edge for ring in rings for edge in _edges(ring)]
+    contacts, degenerate = defaultdict(set), any(len(ring) < 3 for ring in rings)
+    doubles = np.array([value / scale for edge in edges for point in edge for value in point])
+    for pair in possible_contacts(doubles.reshape(-1, 2, 2)) if edges else ():
+        (a, b), (c, d) = (sorted(edges[n]) for n in pair)
+        side_a, side_b = _turn(c, d, a), _turn(c, d, b)
+        if side_a == side_b == 0:
+            met = {max(a, c), min(b, d)} if max(a, c) < min(b, d) else set()
+            degenerate |= bool(met)
+        elif side_a * side_b > 0 or _turn(a, b, c) * _turn(a, b, d) > 0:
+            continue
+        else:
+            met = {tuple(Fraction(side_a * q - side_b * p, side_a - side_b) for p, q in zip(a, b))}
+        for ends in ((a, b), (b, a), (c, d), (d, c)):
+            contacts[ends] |= met.difference(ends)
 
     def split(ring: Ring) -> Ring:
         return [p for a, b in _edges(ring) for p in (a, *sorted(contacts[a, b], reverse=a > b))]
 
-    return [[split(ring) for ring in polygon] for polygon in polygons] if contacts else polygons
+    return [[split(ring) for ring in polygon] for polygon in polygons], degenerate
 
 
 def _counter_clockwise(hub: Point, ends: list[Point]) -> list[Point]:
@@ -113,23 +116,23 @@ def _simple_loops(walk: Ring) -> Iterator[Ring]:
         on_path.add(point)
 
 
-def _boundary_loops(rings: list[Ring]) -> Iterator[Ring]:
-    """The simple loops that have the region inside an odd number of rings on their left.
+def _boundary_loops(edges: list[Edge]) -> Iterator[Ring]:
+    """The simple loops that have the region which the edges enclose on their left.
 
     Around a vertex, the boundary's edges leave and arrive in turn. So one known direction, at the
     westernmost vertex, settles those of all edges that are connected to it.
     """
     neighbours = defaultdict(list)
-    for a, b in (edge for ring in rings for edge in _edges(ring)):
+    for a, b in edges:
         neighbours[a].append(b)
         neighbours[b].append(a)
     around = {hub: _counter_clockwise(hub, ends) for hub, ends in neighbours.items()}
 
     walked, reached = set(), set()
-    for start in sorted(min(ring) for ring in rings):
+    for start in sorted(around):
         if start in reached:
             continue
-        enclosed = sum(_edges_west_of(start, ring) for ring in rings) % 2
+        enclosed = _edges_west_of(start, edges) % 2
         leaving = [(start, around[start][enclosed])]
         while leaving:
             (a, b), walk = leaving.pop(), []
@@ -144,14 +147,19 @@ def _boundary_loops(rings: list[Ring]) -> Iterator[Ring]:
 
 
 def _even_odd_polygons(rings: list[Ring]) -> Polygons:
-    """The region inside an odd number of rings, each hole in the smallest shell around it."""
-    loops = sorted((_twice_area(loop), loop) for loop in _boundary_loops(rings))
+    """The region inside an odd number of rings, each hole in the smallest shell around it.
+
+    An edge that is run twice bounds nothing.
+    """
+    runs = Counter(min(edge, edge[::-1]) for ring in rings for edge in _edges(ring))
+    boundary = [edge for edge, times in runs.items() if times % 2]
+    loops = sorted((_twice_area(loop), loop) for loop in _boundary_loops(boundary))
     polygons = [[loop] for area, loop in loops if area > 0]
     for hole in (loop for area, loop in loops if area < 0):
         owners = polygons
         if len(polygons) > 1:
             probe = tuple(Fraction(p + q, 2) for p, q in zip(hole[0], hole[1]))
-            owners = [polygon for polygon in polygons if _edges_west_of(probe, polygon[0]) % 2]
+            owners = [owner for owner in polygons if _edges_west_of(probe, _edges(owner[0])) % 2]
         owners[0].append(hole)
     return polygons
 
@@ -162,30 +170,48 @@ def _layout(polygons: Polygons) -> list:
     return sorted((shell, sorted(holes)) for shell, *holes in keyed)
 
 
-def _diagnose(outline: list, attempts: int = 4) -> dict:
-    """The outline's ``problem`` and, where that is ``topology``, the ``repaired`` outline.
+def _retraced(polygons: Polygons) -> Polygons | None:
+    """The valid form of an outline that is split at its contacts; ``None`` if it has that already.
 
     A region has only one form as a valid multipolygon, so an outline is valid exactly if tracing
-    its region gives the same rings back. Crossings move a little when they are rounded to doubles,
-    so a repair is diagnosed in turn.
+    its region gives the same rings back.
     """
-    polygons, scale = _to_whole_numbers(outline)
-    polygons = _split_at_contacts(polygons)
-    if polygons is None:
-        return {"problem": "degenerate"}
     rings = [ring for polygon in polygons for ring in polygon]
-    if len(rings) == 1 and len(set(rings[0])) == len(rings[0]):
-        return {"problem": "none"}
+    if len(rings) == 1 and len(set(rings[0])) == len(rings[0]) >= 3:
+        return None
     traced = _even_odd_polygons(rings)
-    if _layout(traced) == _layout(polygons):
-        return {"problem": "none"}
+    return None if _layout(traced) == _layout(polygons) else traced
+
+
+def _to_doubles(polygons: Polygons, scale: int, grid: Fraction | None) -> list:
+    def rounded(whole: Rational) -> float:
+        value = Fraction(whole, scale)
+        return float(round(value / grid) * grid if grid else value)
+
+    return [
+        [[{"x": rounded(x), "y": rounded(y)} for x, y in ring + ring[:1]] for ring in polygon]
+        for polygon in polygons
+    ]
 
-    def to_doubles(ring: Ring) -> list:
-        return [{"x": float(x / scale), "y": float(y / scale)} for x, y in ring + ring[:1]]
 
-    repaired = [[to_doubles(ring) for ring in polygon] for polygon in traced]
-    again = _diagnose(repaired, attempts - 1) if attempts > 1 else {}
-    return {"problem": "topology", "repaired": again.get("repaired", repaired)}
+def _diagnose(outline: list) -> dict:
+    """The outline's ``problem`` and, where that is ``topology``, the ``repaired`` outline.
+
+    Rounding crossings to doubles can collapse a sliver or make new contacts, so a repair is traced
+    again until it is valid as it stands. An outline of which no area remains is degenerate.
+    """
+    for attempt in count():
+        whole, scale = _to_whole_numbers(outline)
+        polygons, degenerate = _split_at_contacts(whole, scale)
+        traced = [] if degenerate and not attempt else _retraced(polygons)
+        if traced is None and not attempt:
+            return {"problem": "none"}
+        if traced is None:
+            return {"problem": "topology", "repaired": _to_doubles(whole, scale, None)}
+        if not traced:
+            return {"problem": "degenerate"}
+        coarser = attempt - _FINE_ROUNDINGS
+        outline = _to_doubles(traced, scale, _FIRST_GRID * 4**coarser if coarser >= 0 else None)
 
 
 def diagnose(outline: Column) -> Column:
@@ -206,10 +232,7 @@ def is_degenerate(outline: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def find_degenerate(outlines: pa.Array) -> pa.Array:
-        found = (
-            bool(o) and _split_at_contacts(_to_whole_numbers(o)[0]) is None
-            for o in outlines.to_pylist()
-        )
+        found = (bool(o) and _split_at_contacts(*_to_whole_numbers(o))[1] for o in outlines.to_pylist())
         return pa.array(found, pa.bool_())
 
     return find_degenerate.asNondeterministic()(outline)

@@ -7,7 +7,7 @@ from groundshift.functions.sql import append, named
 from groundshift.operators import adjacency, measures, outlines, zones
 from groundshift.operators.outlines import COORDINATES
 from groundshift.sources.tables import read_all_sites, read_table
-from groundshift.workspace import new_folder, store
+from groundshift.workspace import new_folder, store, store_step
 
 
 def _outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,9 +127,9 @@ def max_radius(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def geometry_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 13 shape features of each site. The number of replaced outlines is logged."""
-    sites = _outlines(spark, sf_dir)
-    epsg = zones.zone_of_extents(zones.site_extents(sites))
-    return measures.measure_sites(sites, epsg).selectExpr("site_id", *measures.GEOMETRY_COLUMNS)
+    measured = store_step(_measured(spark, sf_dir, *measures.GEOMETRY_COLUMNS))
+    zones.report_replaced(measured.where("num_vertices = 0").count())
+    return measured
 
 
 def adjacent_site_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

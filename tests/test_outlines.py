@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from groundshift.functions.edge_pairs import overlapping_boxes, possible_contacts
 from groundshift.operators.measures import add_planar_measures, measure_sites
 from groundshift.operators.outlines import clean_outlines, replace_bad_geometry, screen_outlines
 from tests import brute_geometry as brute
@@ -109,6 +111,43 @@ def test_random_outlines_follow_the_definitions(spark):
     assert {row["outcome"] for row in again.values()} == {"kept"}
 
 
+def test_repairs_stay_valid_when_crossings_are_rounded(spark):
+    """Decimal ordinates are not doubles, so vertices that look aligned leave the thinnest slivers."""
+    rng = random.Random(3)
+    outlines = [[[[(10.0004, 1.0003), (10.0003, 1.0003), (10.0002, 1.0002), (10.0006, 1.0006)]]]]
+    for _ in range(4000):
+        lon, lat = rng.choice([(10, 1), (-122, 37), (0, 0), (179, -65)])
+        outlines.append(
+            [
+                [[(round(lon + x / 1e4, 4), round(lat + y / 1e4, 4)) for x, y in r] for r in polygon]
+                for polygon in _random_outline(rng)
+            ]
+        )
+    repairs = {n: row for n, row in _cleaned(spark, outlines).items() if row["outcome"] == "repaired"}
+    assert len(repairs) > 1000
+    assert (repairs[0]["polygon_count"], repairs[0]["num_vertices"]) == (1, 4)
+    for n, row in repairs.items():
+        area, _ = brute.region([ring for polygon in outlines[n] for ring in polygon])
+        assert row["area_deg2"] == pytest.approx(area, rel=1e-6, abs=1e-15)
+
+    repaired = [as_pairs(row["geom"]) for row in repairs.values()]
+    assert all(brute.problem(polygons) == "none" for polygons in repaired)
+    again = _cleaned(spark, repaired)
+    assert [as_pairs(again[n]["geom"]) for n in range(len(repaired))] == repaired
+    assert {row["outcome"] for row in again.values()} == {"kept"}
+
+
+@pytest.mark.parametrize("angle", [0, 0.7])
+def test_a_long_zigzag_takes_linear_work_and_no_exact_test(spark, angle):
+    teeth = np.array([*(k % 2 + 1j * k / 8000 for k in range(8001)), -1 + 1j, -1])
+    corners = 10 + 45j + 0.01 * np.exp(1j * angle) * teeth
+    ring = np.column_stack([corners.real, corners.imag])
+    edges = np.stack([ring, np.roll(ring, -1, axis=0)], axis=1)
+    assert sum(map(len, overlapping_boxes(edges))) < 3 * len(edges)
+    assert list(possible_contacts(edges)) == []
+    assert _cleaned(spark, [[[ring.tolist()]]])[0]["outcome"] == "kept"
+
+
 def test_screening_proves_exactly_the_valid_nestings(spark):
     """Rings that keep clear of each other, dealt out over polygons in every order."""
     rng = random.Random(11)
