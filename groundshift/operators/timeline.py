@@ -32,7 +32,7 @@ from groundshift.schema import (
     STATUS_COLUMNS,
     require_columns,
 )
-from groundshift.vocabulary import BANDS, SLOT_COUNT, UNKNOWN_STATUS
+from groundshift.vocabulary import BANDS, SLOT_COUNT, STATUSES, UNKNOWN_STATUS
 
 
 def pack_slots(sites: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def pack_slots(sites: DataFrame) -> DataFrame:
     return replace(sites, arrays, drop=DATE_COLUMNS + STATUS_COLUMNS + INPUT_BAND_COLUMNS)
 
 
-def _runs() -> str:
+def status_run_list(slot_count: str) -> str:
+    """The runs in the first ``_entries`` of ``_statuses``, by the ``_dates`` beside them."""
     differs = "place < _entries AND _statuses[place] IS DISTINCT FROM get(_statuses, place - 1)"
     following = "get(starts, run + 1)"
     run = struct(
@@ -61,11 +62,13 @@ def _runs() -> str:
         observation_count=f"coalesce({following}, _entries) - start",
         run_days=f"datediff(get(_dates, {following}), _dates[start])",
     )
-    starts = f"filter(sequence(0, {SLOT_COUNT - 1}), place -> {differs})"
+    starts = f"filter(sequence(0, {slot_count} - 1), place -> {differs})"
     return let(f"transform(starts, (start, run) -> {run})", starts=starts)
 
 
 def _status_bits() -> str:
+    if len(STATUSES) * SLOT_COUNT > 64:
+        raise ValueError("Too many statuses and slots for one word; use operators.histories")
     bit = f"if(code < 0, 0L, shiftleft(1L, code * {SLOT_COUNT} + place))"
     codes = f"transform(_statuses, status -> {status_code('status')})"
     return f"aggregate(transform({codes}, (code, place) -> {bit}), 0L, (bits, bit) -> bits | bit)"
@@ -109,7 +112,7 @@ def order_slots(packed: DataFrame) -> DataFrame:
         {
             "_status_bits": _status_bits(),
             "_step_bits": "shiftright(shiftleft(1L, _entries) - 1, 1)",
-            "_runs": _runs(),
+            "_runs": status_run_list(str(SLOT_COUNT)),
         },
     )
     for step in steps:

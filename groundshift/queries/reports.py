@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundshift.operators import feed, reports
+from groundshift.operators import feed, histories, reports
 from groundshift.operators.measures import measure_sites
 from groundshift.operators.timeline import build_timeline
 from groundshift.schema import LABEL
 from groundshift.sources.tables import read_table
+from groundshift.vocabulary import STATUSES
+
+# Watched sites also report these statuses, which the survey's own list lacks.
+WATCHED_STATUSES = (*STATUSES, "Demolition", "Flooded", "Déblayé")
 
 
 def _sites(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,3 +84,9 @@ def monthly_status_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_active_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many different sites were seen in each phase, by month and overall."""
     return feed.active_sites(read_table(spark, sf_dir, "observation_feed"))
+
+
+def history_sequence_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The status, sequence and progress features of each watched site, with a slot per day."""
+    slots = histories.daily_slots(read_table(spark, sf_dir, "observation_feed"))
+    return histories.history_features(slots, WATCHED_STATUSES)
