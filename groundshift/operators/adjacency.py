@@ -10,6 +10,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundshift.functions import outline
 from groundshift.functions.sql import aggregate, append, literal, named
@@ -67,6 +68,12 @@ def _crowded_cells(pieces: DataFrame, capacity: int, division: int) -> DataFrame
     return append(aggregate(pieces, ["cell"], summary).where(f"boxes > {capacity}"), steps)
 
 
+def _in_only_cell(pieces: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add the one row of the undivided plane as constants. A join would have just one key."""
+    summary = crowded.drop("cell").select(F.struct("*")).scalar()
+    return pieces.withColumn("_plane", summary).select(*pieces.columns, "_plane.*")
+
+
 def _divide(pieces: DataFrame) -> DataFrame:
     """Each box of a crowded cell, clipped to every cell of the finer grid that it reaches."""
     clipped = {"site_id": "site_id", "cell": "xxhash64(cell, at_lon, at_lat)"}
@@ -102,11 +109,12 @@ def _hub_ties(boxes: DataFrame, capacity: int) -> DataFrame:
     pieces = checkpoint(append(boxes, {"cell": "0L"}))
     settled, ties = [], []
     for division in range(MAX_DIVISIONS):
-        crowded = checkpoint(_crowded_cells(pieces, capacity, division))
+        crowded = store_step(_crowded_cells(pieces, capacity, division))
         if crowded.isEmpty():
             break
-        settled.append(pieces.join(crowded, "cell", "left_anti"))
-        crowd = pieces.join(crowded, "cell")
+        if division:
+            settled.append(pieces.join(crowded, "cell", "left_anti"))
+        crowd = pieces.join(crowded, "cell") if division else _in_only_cell(pieces, crowded)
         ties.append(crowd.where(_TOUCHES_HUB).selectExpr("site_id", "hub.site_id AS hub"))
         # Whatever touches a box inside the hub touches the hub too, and has just been tied to it.
         pieces = store_step(_divide(crowd.where(f"NOT ({_INSIDE_HUB})")))
@@ -122,7 +130,7 @@ def adjacent_groups(boxes: DataFrame, boxes_per_cell: int = BOXES_PER_CELL) -> D
     bridges = ties.join(homes, "site_id").where("hub != home").selectExpr("hub AS a", "home AS b")
     members = checkpoint(relabel(homes, "home", connected_components(bridges.distinct())))
     summary = {"group_id": "min(site_id)", "group_size": "count(*)"}
-    groups = checkpoint(aggregate(members, ["home"], summary))
+    groups = store_step(aggregate(members, ["home"], summary))
     return boxes.join(members.join(groups, "home"), "site_id", "left").selectExpr(
         "site_id",
         "coalesce(group_id, site_id) AS group_id",

@@ -4,8 +4,8 @@ A late reading may fall between two earlier ones and undo their transition, so t
 be kept. They are kept in tables rather than in per-site stream state, which a huge site would
 outgrow. A batch touches only what it can change:
 
-1. its readings join the ``history``, which is partitioned by month;
-2. each site-month that it touches is summarized afresh, in ``months``;
+1. its readings join the ``history``, which is partitioned by month and by a hash bucket of sites;
+2. each site-month that it touches is summarized afresh, in ``months``, in the same buckets;
 3. the touched sites' old contribution to the counts is swapped for their new one.
 """
 
@@ -18,15 +18,17 @@ from groundshift.operators.feed import OBSERVED_MONTH, READING_ORDER, placed_rea
 from groundshift.operators.ordering import look_back, sample_chunks
 from groundshift.sources.keyed_table import KeyedTable
 from groundshift.streaming.runner import StreamJob, start_batches
-from groundshift.workspace import checkpoint
+from groundshift.workspace import checkpoint, store_step
 
 COUNT_SCHEMA = "from_status string, to_status string, transition_count bigint, site_count bigint"
 
+SITE_BUCKETS = 8
+
 _STATUS_PAIR = ["from_status", "to_status"]
 _SITE_MONTH = ["site_id", "month"]
 _MONTH_SCHEMA = (
     "site_id bigint, month date, first_code int, last_code int, "
-    "moves array<struct<source: int, target: int, times: bigint>>"
+    "moves array<struct<source: int, target: int, times: bigint>>, bucket int"
 )
 
 
@@ -64,35 +66,42 @@ def _contribution(months: DataFrame, sites: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def track_transitions(feed: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
+def track_transitions(
+    feed: DataFrame, folder: str, interval: str | None = None, buckets: int = SITE_BUCKETS
+) -> StreamJob:
     """Keep, per pair of listed statuses, how often and at how many sites one follows the other.
 
-    A reading without a status repeats the one before it, so it can be left out.
+    A reading without a status repeats the one before it, so it can be left out. More ``buckets``
+    spare small batches more reading; a job's folder must keep the number that it started with.
     """
     spark, history_path = feed.sparkSession, f"{folder}/history"
-    months = KeyedTable(spark, f"{folder}/months", _SITE_MONTH, _MONTH_SCHEMA)
+    bucket = {"bucket": f"pmod(hash(site_id), {buckets})"}
+    months = KeyedTable(spark, f"{folder}/months", [*_SITE_MONTH, *bucket], _MONTH_SCHEMA, bucket)
     counts = KeyedTable(spark, f"{folder}/table", _STATUS_PAIR, COUNT_SCHEMA)
     readings = placed_readings(feed.where("change_status IS NOT NULL")).selectExpr(
         "site_id", *READING_ORDER, f"{status_code('status')} AS code", f"{OBSERVED_MONTH} AS month"
     )
 
     def apply(batch: DataFrame, version: int) -> None:
-        touched = checkpoint(batch.select(*_SITE_MONTH).distinct())
-        touched_months = [row.month for row in touched.select("month").distinct().collect()]
-        if not touched_months or counts.version >= version:
+        batch = append(batch, bucket)
+        touched = store_step(batch.select(*_SITE_MONTH, "bucket").distinct())
+        folders = touched.select("month", "bucket").distinct().collect()
+        if not folders or counts.version >= version:
             return
+        in_months = F.col("month").isin({row.month for row in folders})
+        in_buckets = F.col("bucket").isin({row.bucket for row in folders})
         # A batch that is repeated after a stop adds copies, and copies count once anyway.
-        batch.write.partitionBy("month").parquet(history_path, mode="append")
+        writer = batch.hint("rebalance", "month", "bucket").write.partitionBy("month", "bucket")
+        writer.parquet(history_path, mode="append")
         history = spark.read.schema(batch.schema).parquet(history_path)
-        recent = history.where(F.col("month").isin(touched_months))
-        affected = recent.join(touched, _SITE_MONTH, "left_semi")
-        months.merge(_summarize_months(checkpoint(affected.distinct())), version)
+        affected = history.where(in_months & in_buckets).join(touched, _SITE_MONTH, "left_semi")
+        months.merge(append(_summarize_months(checkpoint(affected.distinct())), bucket), version)
 
         sites = touched.select("site_id").distinct()
         parts = (
             counts.read(version - 1)
-            .union(_contribution(months.read(version - 1), sites, -1))
-            .union(_contribution(months.read(version), sites, 1))
+            .union(_contribution(months.read(version - 1).where(in_buckets), sites, -1))
+            .union(_contribution(months.read(version).where(in_buckets), sites, 1))
         )
         sums = {name: f"sum({name})" for name in ("transition_count", "site_count")}
         counts.replace(aggregate(parts, _STATUS_PAIR, sums).where("transition_count > 0"), version)

@@ -66,6 +66,23 @@ def test_a_late_reading_undoes_a_transition(spark, tmp_path):
     }
 
 
+def test_a_batch_of_one_site_reads_only_its_bucket(spark, tmp_path):
+    def deliver(part, *arrivals):
+        write_table(tmp_path / f"observation_feed.parquet/{part}", "observation_feed", arrivals)
+        feed = read_table_stream(spark, str(tmp_path), "observation_feed")
+        return transitions.track_transitions(feed, str(tmp_path / "job")).result().collect()
+
+    deliver(0, *(reading(n, n, 0, "Greenland") for n in range(40)))
+    own = spark.sql(f"SELECT pmod(hash(7L), {transitions.SITE_BUCKETS})").first()[0]
+    stored = tmp_path.glob("job/*/*/bucket=*/*.parquet")
+    others = [path for path in stored if path.parent.name != f"bucket={own}"]
+    assert {path.parents[2].name for path in others} == {"history", "months"}
+    # The other buckets are corrupted on purpose, so that reading one would fail.
+    for path in others:
+        path.write_text("not Parquet")
+    assert deliver(1, reading(99, 7, 1, "Operational")) == [("Greenland", "Operational", 1, 1)]
+
+
 def test_monthly_spectral(spark, tables, run_with_restart, run_sql):
     areas = read_known_sites(spark, tables, ["area_id"])
     result = run_with_restart(
