@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from groundshift.model.boosting import BoostingSettings
 from groundshift.model.site_model import SiteModel
-from groundshift.plans import feature_tables, training
+from groundshift.plans import deliveries, feature_tables, training
+from groundshift.plans.feature_tables import AS_SURVEYED, InputRules
+from groundshift.schema import DATASETS
 from groundshift.session import build_session
 from groundshift.sources.geojson_files import read_train_and_test
 
@@ -18,15 +20,18 @@ def _settings(options: argparse.Namespace) -> BoostingSettings:
     return BoostingSettings(**{f.name: getattr(options, f.name) for f in fields(BoostingSettings)})
 
 
+def _rules(options: argparse.Namespace) -> InputRules:
+    return InputRules(options.reproject, options.date_format, options.strict_dates)
+
+
 def _show(result: training.TrainingResult, output: str) -> None:
     result.report.orderBy("metric").show(truncate=False)
     print(f"Used {len(result.model.columns)} features; the submission is in {output}/submission")
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = feature_tables.geojson_to_feature_tables(
-        spark, options.train, options.test, options.train_out, options.test_out, options.quarantine
-    )
+    paths = options.train, options.test, options.train_out, options.test_out, options.quarantine
+    tables = feature_tables.geojson_to_feature_tables(spark, *paths, _rules(options))
     for dataset, table in tables.items():
         print(
             f"{dataset}: {table.rows.count()} rows, {len(table.rows.columns)} columns, "
@@ -45,7 +50,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     files = read_train_and_test(spark, options.train, options.test)
     result = training.files_to_submission(
-        files, options.output, _settings(options), options.single_file
+        files, options.output, _settings(options), options.single_file, _rules(options)
     )
     _show(result, options.output)
 
@@ -58,11 +63,26 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     training.write_predictions(model, features, options.output, options.single_file)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = options.model, options.files, options.output
+    deliveries.score_folder(spark, *paths, _rules(options), options.single_file)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    sites = deliveries.ingest_geojson(spark, options.file, options.dataset, options.output)
+    print(f"Stored {sites.count()} sites")
+
+
 def _parser() -> argparse.ArgumentParser:
-    def group() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+    def group(*parents) -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False, parents=parents)
+
+    rules = group()
+    rules.add_argument("--reproject", action="store_true", help="take other systems than WGS84")
+    rules.add_argument("--date-format", default=AS_SURVEYED.date_format, help="(%(default)s)")
+    rules.add_argument("--strict-dates", action="store_true", help="fail on an invalid date")
 
-    geojson = group()
+    geojson = group(rules)
     geojson.add_argument("--train", required=True, help="labelled GeoJSON: file, folder or pattern")
     geojson.add_argument("--test", required=True, help="GeoJSON of the sites to classify")
 
@@ -97,6 +117,15 @@ def _parser() -> argparse.ArgumentParser:
     predict = command("predict", _predict, "apply a saved model to a feature table", output)
     predict.add_argument("--model", required=True, help="the model folder of a training run")
     predict.add_argument("--features", required=True, help="the feature table to classify")
+
+    score = command("score", _score, "apply a saved model to GeoJSON files", rules, output)
+    score.add_argument("--model", required=True, help="the model folder of a training run")
+    score.add_argument("--files", required=True, help="GeoJSON: file, folder or pattern")
+
+    ingest = command("ingest", _ingest, "store one GeoJSON file of any size as a site table")
+    ingest.add_argument("--file", required=True, help="the GeoJSON file")
+    ingest.add_argument("--dataset", required=True, choices=DATASETS)
+    ingest.add_argument("--output", required=True, help="where to write the site table")
     return parser
 
 

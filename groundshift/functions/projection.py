@@ -22,8 +22,8 @@ UTM_NORTH_BASE = 32600
 UTM_SOUTH_BASE = 32700
 WORLD_MERCATOR = 3395
 WEB_MERCATOR_CODES = (3857, 3785, 900913)
-# Longitude and latitude on WGS84, or on ETRS89, NAD83 or GDA94, which lie within 2 m of it.
-DEGREE_CODES = (WGS84, 4258, 4269, 4283)
+# Longitude and latitude on WGS84, or on ETRS89, NAD83, GDA94 or SIRGAS 2000, all within 2 m of it.
+DEGREE_CODES = (WGS84, 4258, 4269, 4283, 4674)
 
 _ECCENTRICITY = math.sqrt(FLATTENING * (2 - FLATTENING))
 _N = FLATTENING / (2 - FLATTENING)

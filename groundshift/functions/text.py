@@ -21,6 +21,10 @@ WHITE_SPACE = (
 DATE_PATTERN = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+# The fields of a declared date format, with the digits that each stands for.
+DAY_MONTH_YEAR = "%d-%m-%Y"
+_DATE_FIELDS = {"%d": "(?<d>[0-9]{1,2})", "%m": "(?<m>[0-9]{1,2})", "%Y": "(?<y>[0-9]{4})"}
+
 
 def strip(text: str) -> str:
     """``text`` without outer Unicode white space; ``trim`` alone removes only blanks."""
@@ -36,6 +40,24 @@ def parse_date(text: str) -> str:
     return let(f"if({in_range}, day, NULL)", day=parsed)
 
 
+def date_format_pattern(date_format: str) -> str:
+    """The pattern for ``restate_date`` of a format in which all but the fields stands for itself.
+
+    A format that does not hold each field exactly once fits no text.
+    """
+    pattern = rf"replace({date_format}, '\\', '\\E\\\\\\Q')"
+    for field, digits in _DATE_FIELDS.items():
+        pattern = rf"replace({pattern}, '{field}', '\\E{digits}\\Q')"
+    usable = " AND ".join(f"regexp_count({date_format}, '{field}') = 1" for field in _DATE_FIELDS)
+    fitting = rf"if({usable}, concat('\\Q', {pattern}, '\\E'), '(?!)(?<d>)(?<m>)(?<y>)')"
+    return rf"concat('(?s)\\A(?:', {fitting}, '|.*)\\z')"
+
+
+def restate_date(text: str, pattern: str) -> str:
+    """A date text written as day-month-year. One that does not fit leaves only the hyphens."""
+    return f"regexp_replace({text}, {pattern}, concat('$', '{{d}}-$', '{{m}}-$', '{{y}}'))"
+
+
 def split_tags(text: str) -> str:
     """The tags in a comma-separated list, trimmed, with repeats and without blanks.
 

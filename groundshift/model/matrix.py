@@ -37,7 +37,7 @@ FEATURE_GROUPS = {
 TAG_FLAG_PREFIXES = ("urban_", "geo_")
 
 # The size of a KLL quantile sketch. At this one, ranks are off by less than 0.1%.
-DECILE_SKETCH_SIZE = 4096
+QUANTILE_SKETCH_SIZE = 4096
 
 # Spark keeps sketches in memory for this many groups per task, and sorts its input beyond that.
 _SKETCH_GROUPS = 127
@@ -54,9 +54,11 @@ def _numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
-def select_features(train: DataFrame, test: DataFrame | None = None) -> list[str]:
+def select_features(
+    train: DataFrame, test: DataFrame | None = None, ids: Sequence[str] = ID_COLUMNS
+) -> list[str]:
     """The model's columns, group by group: numeric in ``train``, present in ``test``, and no id."""
-    usable = set((train if test is None else test).columns) - {TARGET, *ID_COLUMNS}
+    usable = set((train if test is None else test).columns) - {TARGET, *ids}
     selected = [name for name in _numeric_columns(train) if name in usable]
     if not selected:
         raise ValueError("No feature was selected: the tables share no numeric column")
@@ -81,7 +83,8 @@ def require_finite(values: str, columns: Sequence[str]) -> str:
     return f"if({all_finite(values)}, {values}, {failure})"
 
 
-def _with_row(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_row``: the values of ``columns``, as one array of doubles."""
     return append(table, {"_row": f"CAST({array(map(quote, columns))} AS ARRAY<DOUBLE>)"})
 
 
@@ -91,7 +94,7 @@ def _with_sanitized_values(table: DataFrame, columns: Sequence[str]) -> DataFram
     clean = f"{all_finite('_row')} AND {largest} <= {literal(FEATURE_LIMIT)}"
     fixed = f"transform(_row, value -> {sanitize('value')})"
     checked = let(require_finite("fixed", columns), fixed=fixed)
-    return append(_with_row(table, columns), {"_values": f"if({clean}, _row, {checked})"})
+    return append(value_rows(table, columns), {"_values": f"if({clean}, _row, {checked})"})
 
 
 def sanitize_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,7 +118,7 @@ def labelled_matrix(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def finite_audit(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of ``columns``, how many values are missing, infinite or beyond the clip limit."""
-    values = _with_row(table, columns).selectExpr("posexplode_outer(_row) AS (place, value)")
+    values = value_rows(table, columns).selectExpr("posexplode_outer(_row) AS (place, value)")
     flawed = values.where(f"NOT coalesce(abs(value) <= {literal(FEATURE_LIMIT)}, false)")
     # One flawless value per column keeps the clean columns in the result.
     flawless = table.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id)", "0D")
@@ -131,24 +134,29 @@ def finite_audit(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_deciles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Approximate deciles of each of ``columns``, after sanitizing.
+def quantile_rows(rows: DataFrame, width: int, shares: Sequence[float]) -> DataFrame:
+    """For each ``place`` of ``value_rows``, the approximate ``cut_value`` at each share's ``pos``.
 
-    The columns are dealt into blocks that are few enough to be sketched without sorting, and whose
-    sketches merge in parallel.
+    Values are sanitized first. The places are dealt into blocks that are few enough to be sketched
+    without sorting, and whose sketches merge in parallel.
     """
-    width = math.ceil(len(columns) / _SKETCH_GROUPS)
-    blocks = _with_row(table, columns).selectExpr(
-        "_row", f"explode(sequence(0, {len(columns) - 1}, {width})) AS block"
-    )
-    values = {f"value{k}": sanitize(f"get(_row, block + {k})") for k in range(width)}
-    shares = array(literal(decile / 10) for decile in range(1, 10))
-    sketches = array(f"kll_sketch_agg_double({name}, {DECILE_SKETCH_SIZE})" for name in values)
-    cuts = f"posexplode(kll_sketch_get_quantile_double(sketch, {shares}))"
+    step = math.ceil(width / _SKETCH_GROUPS)
+    blocks = rows.selectExpr("_row", f"explode(sequence(0, {width - 1}, {step})) AS block")
+    values = {f"value{k}": sanitize(f"get(_row, block + {k})") for k in range(step)}
+    sketches = array(f"kll_sketch_agg_double({name}, {QUANTILE_SKETCH_SIZE})" for name in values)
+    cuts = f"posexplode(kll_sketch_get_quantile_double(sketch, {array(map(literal, shares))}))"
     return (
         aggregate(append(blocks, values), ["block"], {"sketches": sketches})
         .selectExpr("block", "posexplode(sketches) AS (k, sketch)")
-        .selectExpr(f"get({text_array(columns)}, block + k) AS column_name", cuts)
-        .where("column_name IS NOT NULL")
-        .selectExpr("column_name", "pos + 1 AS decile", "col AS cut_value")
+        .selectExpr("block + k AS place", cuts)
+        .where(f"place < {width}")
+        .withColumnRenamed("col", "cut_value")
+    )
+
+
+def feature_deciles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Approximate deciles of each of ``columns``, after sanitizing."""
+    shares = [decile / 10 for decile in range(1, 10)]
+    return quantile_rows(value_rows(table, columns), len(columns), shares).selectExpr(
+        f"{text_array(columns)}[place] AS column_name", "pos + 1 AS decile", "cut_value"
     )

@@ -1,8 +1,10 @@
 """The feature table: one flat row per site, with its ordered slots and all 279 features."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
-from groundshift.functions.sql import array, named, quote
+from groundshift.functions.sql import Columns, array, named, quote
 from groundshift.operators import sequence, spectral, tags, timeline
 from groundshift.operators.labels import encode_label
 from groundshift.operators.measures import GEOMETRY_COLUMNS, measure_sites
@@ -10,13 +12,13 @@ from groundshift.operators.slots import moved_families, renumbered
 from groundshift.schema import (
     BAND_COLUMNS,
     DATE_COLUMNS,
-    ID_COLUMNS,
     LABEL,
     SITE_PROPERTIES,
     STATUS_COLUMNS,
     TAG_COLUMNS,
     TARGET,
     require_columns,
+    row_ids,
 )
 
 _RUN_COUNT, _RUN_SPAN, *_RUN_STEPS = sequence.run_durations()
@@ -66,9 +68,6 @@ PACKED_COLUMNS = {
 
 _SLOT_COLUMNS = (*TAG_COLUMNS, *DATE_COLUMNS, *STATUS_COLUMNS, *BAND_COLUMNS)
 
-# Names that further input columns cannot have.
-RESERVED_NAMES = (*ID_COLUMNS, *_SLOT_COLUMNS, LABEL, TARGET, *FEATURE_COLUMNS)
-
 # Input columns that, like the outline itself, do not reach the feature table.
 _LEFT_OUT = ("index", "area_id")
 
@@ -83,17 +82,42 @@ def require_site_columns(sites: DataFrame, labelled: bool) -> DataFrame:
     return require_columns(sites, ["geom", *DATE_COLUMNS, *TAG_COLUMNS, *label])
 
 
-def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) -> DataFrame:
+def _free_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """The stored name of each further column: its own, with image columns numbered from 0.
+
+    Names ignore case. One that is taken, also by a column that comes earlier by code point, gets
+    the prefix ``property_`` until it is free.
+    """
+    used, chosen = {"", *map(str.lower, taken)}, {}
+    for name in sorted(names):
+        chosen[name] = renumbered(name)
+        while chosen[name].lower() in used:
+            chosen[name] = f"property_{chosen[name]}"
+        used.add(chosen[name].lower())
+    return chosen
+
+
+def site_features(
+    sites: DataFrame,
+    labelled: bool,
+    epsg: int | None = None,
+    further: Columns | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """The feature row of every site that has an outline. Values are not sanitized yet.
 
-    Ids come first and further input columns last. Only the UTM zone ties a row to the others: it
-    is the table's own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a
-    shuffle, and works on a stream as well. Rows stay narrow until the last projection.
+    Ids and ``keep`` come first. The ``further`` columns, by default all other input columns, come
+    last, in the order of their names. Only the UTM zone ties a row to the others: it is the table's
+    own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a shuffle, and works
+    on a stream as well. Rows stay narrow until the last projection.
     """
-    kept = [name for name in require_site_columns(sites, labelled).columns if name not in _LEFT_OUT]
-    known = [name for name in kept if name in {"geom", LABEL, *ID_COLUMNS, *SITE_PROPERTIES}]
+    ids = [*row_ids(require_site_columns(sites, labelled), required=False), *keep]
+    known = [name for name in sites.columns if name in {"geom", LABEL, *ids, *SITE_PROPERTIES}]
+    if further is None:
+        further = {name: quote(name) for name in sites.columns if name not in (*known, *_LEFT_OUT)}
+    stored = _free_names(further, taken=[*ids, *_standard_columns(labelled=True)])
     # Further columns travel under a prefix, so that they cannot clash with a working column.
-    further = {f"+{renumbered(name)}": quote(name) for name in kept if name not in known}
+    further = dict(sorted((f"+{stored[name]}", value) for name, value in further.items()))
     inputs = sites.selectExpr(*known, *named(further))
 
     table = (
@@ -109,7 +133,6 @@ def site_features(sites: DataFrame, labelled: bool, epsg: int | None = None) ->
         | spectral.index_deltas()
         | moved_families(list(further), "_order")
     )
-    ids = [name for name in known if name in ID_COLUMNS]
     columns = {
         name.removeprefix("+"): derived.get(name, quote(name))
         for name in (*ids, *_standard_columns(labelled), *further)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from groundshift.functions.sql import Columns, append, array, let, literal, quote, replace, unpack
-from groundshift.functions.text import parse_date
+from groundshift.functions.text import date_format_pattern, parse_date, restate_date
 from groundshift.schema import DATE_COLUMNS, STATUS_COLUMNS, require_columns
 from groundshift.vocabulary import SLOT_COUNT, SLOTS
 
@@ -90,6 +90,17 @@ def parse_slot_dates(
     return replace(parsed, unpack("_dates", DATE_COLUMNS) | lost, drop=["_dates"])
 
 
+def restate_slot_dates(sites: DataFrame, date_format: str) -> DataFrame:
+    """Rewrite the five date texts as day-month-year, and count the bad ones as ``unparsed_count``.
+
+    ``date_format`` is an expression for each row's format, made of ``%d``, ``%m`` and ``%Y``.
+    """
+    restated = f"transform({array(DATE_COLUMNS)}, text -> {restate_date('text', 'pattern')})"
+    texts = append(sites, {"_texts": let(restated, pattern=date_format_pattern(date_format))})
+    lost = {"unparsed_count": f"{null_count(parsed_dates('_texts'))} - {null_count('_texts')}"}
+    return replace(texts, unpack("_texts", DATE_COLUMNS) | lost, drop=["_texts"])
+
+
 def sort_slots(sites: DataFrame) -> DataFrame:
     """Order the slots by their parsed dates. Incomplete column families stay in place."""
     require_columns(sites, DATE_COLUMNS)

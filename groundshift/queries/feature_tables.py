@@ -11,14 +11,19 @@ from groundshift.operators.outlines import COORDINATES
 from groundshift.operators.zones import table_zone
 from groundshift.plans.feature_tables import (
     FeatureTable,
-    files_to_feature_tables,
+    InputRules,
+    LoadedSites,
+    load_sites,
     write_feature_table,
+    write_feature_tables,
 )
 from groundshift.plans.upkeep import FeatureStore, SiteStore
 from groundshift.schema import DATASETS, LABEL, SITE_PROPERTIES, TAG_COLUMNS
 from groundshift.sources.tables import read_known_sites, read_table
 from groundshift.workspace import new_folder
 
+_FILE_IDS = ["file_id", "feature_pos"]
+
 
 def _stored_features(spark: SparkSession, sf_dir: str, dataset: str) -> DataFrame:
     sites = read_table(spark, sf_dir, f"{dataset}_sites", spread=True)
@@ -26,13 +31,23 @@ def _stored_features(spark: SparkSession, sf_dir: str, dataset: str) -> DataFram
     return pack_features(write_feature_table(sites, path, dataset == "train").rows, "site_id")
 
 
+def _write_tables(loaded: LoadedSites) -> dict[str, FeatureTable]:
+    spark = loaded.sites.sparkSession
+    outputs = {dataset: new_folder(spark, f"{dataset}-features") for dataset in DATASETS}
+    return write_feature_tables(loaded, outputs, allow_empty=True)
+
+
 def _tables_from_files(spark: SparkSession, sf_dir: str) -> dict[str, FeatureTable]:
-    folder = new_folder(spark, "file-features")
-    return files_to_feature_tables(
-        read_table(spark, sf_dir, "site_files", spread=True),
-        {dataset: f"{folder}/{dataset}" for dataset in DATASETS},
-        f"{folder}/quarantine",
+    files = read_table(spark, sf_dir, "site_files", spread=True)
+    return _write_tables(load_sites(files, new_folder(spark, "quarantine")))
+
+
+def _packed_together(tables: dict[str, FeatureTable]) -> DataFrame:
+    train, test = (
+        pack_features(table.rows, *_FILE_IDS).selectExpr(f"'{name}' AS dataset", "*")
+        for name, table in tables.items()
     )
+    return train.unionByName(test, allowMissingColumns=True)
 
 
 def labelled_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,17 +73,28 @@ def watched_site_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def geojson_to_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write both feature tables from the delivered files, and return them packed, together."""
-    train, test = (
-        pack_features(table.rows, "file_id", "feature_pos").selectExpr(f"'{name}' AS dataset", "*")
-        for name, table in _tables_from_files(spark, sf_dir).items()
-    )
-    return train.unionByName(test, allowMissingColumns=True)
+    return _packed_together(_tables_from_files(spark, sf_dir))
+
+
+def partner_feature_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for files in their senders' own coordinate systems and date formats.
+
+    ``unparsed_count`` says how many of a site's date texts are not valid in its file's format.
+    """
+    files = read_table(spark, sf_dir, "partner_files", spread=True)
+    loaded = load_sites(files, new_folder(spark, "quarantine"), InputRules(reproject=True))
+    packed = _packed_together(_write_tables(loaded))
+    counted = packed.join(loaded.sites.select(*_FILE_IDS, "unparsed_count"), _FILE_IDS)
+    return counted.select(*packed.columns, "unparsed_count")
 
 
 def select_model_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The model's columns, with group and position, for the feature tables of the files."""
+    """The numeric columns that the files' feature tables share, with group and position.
+
+    A property named ``site_id`` or ``area_id`` is listed, but like any id it is left out of a fit.
+    """
     tables = _tables_from_files(spark, sf_dir)
-    columns = select_features(tables["train"].rows, tables["test"].rows)
+    columns = select_features(tables["train"].rows, tables["test"].rows, _FILE_IDS)
     listing = {
         "column_name": columns,
         "feature_group": [feature_group(name) for name in columns],

@@ -17,7 +17,7 @@ def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _dataset_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = _files(spark, sf_dir).where(one_of("dataset", DATASETS))
-    return geojson.feature_rows(geojson.inspect_files(files), "dataset")
+    return geojson.parse_files(files).features("true", "dataset")
 
 
 def geojson_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,14 +38,14 @@ def geojson_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each file can be read, and which of the required properties it lacks."""
-    return geojson.inspect_files(_files(spark, sf_dir)).select(
+    return geojson.parse_files(_files(spark, sf_dir)).files.select(
         "file_id", "readable", "feature_count", "missing_columns", "accepted"
     )
 
 
 def default_crs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each readable file's coordinate system, WGS84 where none is declared."""
-    readable = geojson.inspect_files(_files(spark, sf_dir)).where("readable")
+    readable = geojson.parse_files(_files(spark, sf_dir)).files.where("readable")
     return readable.select("file_id", "declared_name", "epsg", "defaulted")
 
 
@@ -65,8 +65,8 @@ def reproject_declared_crs(spark: SparkSession, sf_dir: str) -> DataFrame:
     Files come from anywhere, so each site is measured in its own UTM zone. ``outcome`` is that of
     cleaning, or ``unknown_crs``, with null measures, where the system is not supported.
     """
-    inspected = geojson.inspect_files(_files(spark, sf_dir))
-    features = geojson.read_geometry(geojson.feature_rows(inspected, "dataset", "epsg"))
+    parsed = geojson.parse_files(_files(spark, sf_dir))
+    features = geojson.read_geometry(parsed.features("true", "dataset", "epsg"))
     sites = geojson.with_site_outlines(features)
     cleaned = measures.add_local_zone(clean_outlines(zones.to_wgs84(sites)))
     measured = append(

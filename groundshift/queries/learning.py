@@ -1,7 +1,7 @@
 """Queries that prepare the learner's input, fit the classifier and judge it.
 
-Those that fit take ``settings``. By default they boost only briefly, to answer interactively; pass
-``BoostingSettings()`` for the full model, which is what the jobs in ``plans`` use.
+Those that fit take ``settings``. Without them they use the jobs' settings, with the number of
+boosting rounds that the session names in ``spark.groundshift.boosting.rounds``.
 """
 
 from functools import partial
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundshift.concurrency import side_by_side
 from groundshift.functions import outline
-from groundshift.model import folds, insight, matrix, validation
-from groundshift.model.boosting import BoostingSettings, Selection, fit_classifiers
+from groundshift.model import drift, folds, insight, matrix, validation
+from groundshift.model.boosting import BoostingSettings, Selection, fit_classifiers, training_matrix
 from groundshift.model.site_model import SiteModel
 from groundshift.operators import labels
 from groundshift.operators.features import site_features
@@ -22,9 +22,17 @@ from groundshift.plans.feature_tables import write_feature_table
 from groundshift.schema import DATASETS, INPUT_BAND_COLUMNS, LABEL, TARGET
 from groundshift.sources.tables import read_all_sites, read_table
 from groundshift.vocabulary import CLASS_COUNT
-from groundshift.workspace import checkpoint, new_folder
+from groundshift.workspace import new_folder
 
-QUICK_FIT = BoostingSettings(rounds=5)
+ROUNDS_SETTING = "spark.groundshift.boosting.rounds"
+
+# The default: where the held-out loss of ``boosting_loss_curve`` levels off on survey data.
+LEVELLED_ROUNDS = 30
+
+
+def run_settings(spark: SparkSession, given: BoostingSettings | None = None) -> BoostingSettings:
+    """The ``given`` settings, or else those of the session."""
+    return given or BoostingSettings(int(spark.conf.get(ROUNDS_SETTING, str(LEVELLED_ROUNDS))))
 
 
 def _sites(spark: SparkSession, sf_dir: str, dataset: str = "train") -> DataFrame:
@@ -37,7 +45,7 @@ def _train_features(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[s
 
 
 def _with_folds(table: DataFrame, columns: list[str]) -> DataFrame:
-    return checkpoint(folds.stratified_folds(checkpoint(matrix.labelled_matrix(table, columns))))
+    return training_matrix(table, columns, folds.FOLD_COUNT)
 
 
 def _encoded_sites_with_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,15 +93,23 @@ def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matrix.feature_deciles(*_train_features(spark, sf_dir))
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each model column, how far the test sites differ from the training sites."""
+    train, columns = _train_features(spark, sf_dir)
+    test = site_features(_sites(spark, sf_dir, "test"), labelled=False)
+    return drift.feature_drift(train, test, columns)
+
+
 def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled site's class code and single-precision feature vector."""
     return matrix.labelled_matrix(*_train_features(spark, sf_dir))
 
 
 def train_classifier(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Fit on all labelled sites, and give each test site's class probabilities."""
+    settings = run_settings(spark, settings)
     model, test = side_by_side(
         spark,
         [
@@ -106,51 +122,57 @@ def train_classifier(
 
 
 def feature_importance(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """The model columns, ranked by what they contribute to the classifier fitted on all sites."""
+    settings = run_settings(spark, settings)
     return insight.feature_importance(spark, SiteModel.fit(_sites(spark, sf_dir), settings))
 
 
 def out_of_fold_predictions(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Each labelled site's class as predicted by a model that never saw its fold."""
+    settings = run_settings(spark, settings)
     folded = _with_folds(*_train_features(spark, sf_dir))
     predictions = validation.out_of_fold_predictions(folded, settings)
     return predictions.select("site_id", "label", "fold", "predicted_class")
 
 
 def cross_validation_report(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Cross-validate, store the folds' confusion matrices and the report, and return the report."""
+    settings = run_settings(spark, settings)
     folded = _with_folds(*_train_features(spark, sf_dir))
     predictions = validation.out_of_fold_predictions(folded, settings)
     return validation.write_validation(predictions, new_folder(spark, "cross-validation"))
 
 
 def boosting_loss_curve(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Training and held-out log loss as trees are added."""
+    settings = run_settings(spark, settings)
     folded = _with_folds(*_train_features(spark, sf_dir))
     (classifier,) = fit_classifiers(folded, [Selection(insight.FITTED)], settings)
     return insight.loss_curve(folded, classifier)
 
 
 def feature_group_ablation(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """What geometry, tags, imagery and statuses are each worth to the held-out F1."""
+    settings = run_settings(spark, settings)
     table, columns = _train_features(spark, sf_dir)
     return insight.family_ablation(_with_folds(table, columns), columns, settings)
 
 
 def train_and_predict(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Store both feature tables, run the training job on them, and return its predictions."""
+    settings = run_settings(spark, settings)
     folder = new_folder(spark, "training")
     paths = {dataset: f"{folder}/{dataset}_features" for dataset in DATASETS}
     writes = [
@@ -163,9 +185,11 @@ def train_and_predict(
 
 
 def geojson_to_submission(
-    spark: SparkSession, sf_dir: str, settings: BoostingSettings = QUICK_FIT
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
 ) -> DataFrame:
     """Run both jobs on the delivered files, and return the numbered predictions."""
+    settings = run_settings(spark, settings)
     files = read_table(spark, sf_dir, "site_files", spread=True)
-    result = training.files_to_submission(files, new_folder(spark, "submission"), settings)
+    output = new_folder(spark, "submission")
+    result = training.files_to_submission(files, output, settings, allow_empty=True)
     return result.predictions.select("id", "file_id", "feature_pos", LABEL)

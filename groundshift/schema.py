@@ -39,6 +39,10 @@ _SITE_CONTENT = ", ".join(
     ]
 )
 
+_DELIVERED_FILE = (
+    "file_id bigint, file_name string, dataset string, arrived_at timestamp_ntz, body string"
+)
+
 TABLE_SCHEMAS = {
     "train_sites": f"site_id bigint, {_SITE_CONTENT}, {LABEL} string",
     "test_sites": f"site_id bigint, {_SITE_CONTENT}",
@@ -46,9 +50,8 @@ TABLE_SCHEMAS = {
         "revision_id bigint, site_id bigint, revised_at timestamp_ntz, arrived_at timestamp_ntz, "
         f"withdrawn boolean, {_SITE_CONTENT}, {LABEL} string"
     ),
-    "site_files": (
-        "file_id bigint, file_name string, dataset string, arrived_at timestamp_ntz, body string"
-    ),
+    "site_files": _DELIVERED_FILE,
+    "partner_files": f"{_DELIVERED_FILE}, date_format string",
     "observation_feed": (
         "observation_id bigint, site_id bigint, observed_at timestamp_ntz, "
         "arrived_at timestamp_ntz, change_status string, "
@@ -71,9 +74,14 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table
 
 
-def row_ids(table: DataFrame) -> list[str]:
-    """The columns that identify and order a table's sites: ``site_id``, or file and position."""
-    if "site_id" in table.columns:
-        return ["site_id"]
-    require_columns(table, ["file_id", "feature_pos"])
-    return ["file_id", "feature_pos"]
+def row_ids(table: DataFrame, required: bool = True) -> list[str]:
+    """The columns that identify and order a table's sites: file and position, or else ``site_id``.
+
+    In a table from files, ``site_id`` is a mere property that may be missing or repeat.
+    """
+    for ids in (["file_id", "feature_pos"], ["site_id"]):
+        if set(ids) <= set(table.columns):
+            return ids
+    if required:
+        raise ValueError("The table lacks required columns: site_id, or file_id and feature_pos")
+    return []

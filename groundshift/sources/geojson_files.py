@@ -1,82 +1,98 @@
-"""GeoJSON in a file system, as the table of files that ``geojson`` works on.
+"""GeoJSON in a file system, as the table of pieces that ``geojson`` works on.
 
-A collection is one JSON value, so one task has to read it whole. That does not do for large files,
-which are therefore read in parallel, line by line. They must hold one feature per line, as common
-GIS tools write collections and as newline-delimited GeoJSON always does.
+Every file is read the same way, whatever its size and layout. Spark splits it into records at its
+closing braces, which even a file of one line has plenty of, and tasks join their records into blocks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
 
-from groundshift.functions.sql import aggregate, literal, replace
-from groundshift.operators.ordering import Chunks, number_rows
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
-MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+from groundshift.functions.sql import append, literal, named, replace
+from groundshift.shipping import ship_with_jobs
+from groundshift.sources import json_pieces
+from groundshift.workspace import store_step
 
-# The part of a file that one task reads.
-_BLOCK = ["file_id", "block"]
+ship_with_jobs(__name__)
 
-_LINE_DELIMITED_NAME = r"\.(geojsonl|geojsons|jsonl|ndjson)$"
+# Files with these endings hold one feature per line, without a collection around them.
+_LINE_DELIMITED_NAME = r"\.(geojsonl|geojsons|jsonl|ndjson)(\.\w+)?$"
 
 # What may surround a feature on its line: white space, a comma, or the record separator.
 _LINE_PADDING = " \t,\x1e"
 
-# The lines of a collection that are not features: brackets, and its own members.
-_ENVELOPE_LINE = (
-    r'^(?:[{}\[\] ]*|"(?:type|name|crs|bbox|description|\w+_resolution)" *:.*|.*"features" *: *\[)$'
-)
-_CRS_MEMBER = r'"crs" *: *\{[^{}]*\{[^{}]*\}[^{}]*\}'
 
+def _records(spark: SparkSession, path: str, by_line: bool) -> DataFrame:
+    line = f"coalesce(concat(',', nullif(btrim(value, {literal(_LINE_PADDING)}), '')), '')"
+    columns = {
+        "file_name": "url_decode(replace(_metadata.file_path, '+', '%2B'))",
+        "file_size": "_metadata.file_size",
+        "by_line": str(by_line),
+        "split": "_metadata.file_block_start",
+        "body": f"binary({line})" if by_line else "binary(concat(value, '}'))",
+    }
+    text = spark.read.text(path, lineSep=None if by_line else "}", recursiveFileLookup=True)
+    chosen = f"(_metadata.file_name RLIKE {literal(_LINE_DELIMITED_NAME)}) = {by_line}"
+    return text.where(chosen).selectExpr(*named(columns))
 
-def _read_text(spark: SparkSession, path: str, dataset: str, whole: bool) -> DataFrame:
-    by_line = (
-        f"(_metadata.file_size > {MAX_WHOLE_FILE_BYTES}"
-        f" OR _metadata.file_name RLIKE {literal(_LINE_DELIMITED_NAME)})"
-    )
-    text = spark.read.text(path, wholetext=whole).where(f"NOT {by_line}" if whole else by_line)
-    return text.selectExpr(
-        f"xxhash64({literal(dataset)}, _metadata.file_path) AS file_id",
-        "_metadata.file_path AS file_name",
-        f"{literal(dataset)} AS dataset",
-        "if(startswith(value, string(X'EFBBBF')), substr(value, 2), value) AS body",
-        "_metadata.file_block_start AS block",
-    )
 
+def _join_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the records that a batch holds of one split of a file."""
+    for number, batch in enumerate(batches):
+        changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_name", "split"))
+        bounds = np.flatnonzero(np.pad(pc.or_(*changes), 1, constant_values=True))
+        bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["body"]), b"")
+        blocks = batch.drop_columns("body").take(bounds[:-1]).append_column("body", bodies)
+        yield blocks.append_column("batch", pa.repeat(number, len(blocks)))
 
-def _one_collection_per_line(lines: DataFrame) -> DataFrame:
-    """Each feature line as a collection of its own, with its file's system and its place there."""
-    lines = lines.selectExpr(
-        "*",
-        f"btrim(body, {literal(_LINE_PADDING)}) AS line",
-        f"line RLIKE {literal(_ENVELOPE_LINE)} AS is_envelope",
-    )
-    declared = f"nullif(regexp_extract(line, {literal(_CRS_MEMBER)}, 0), '')"
-    blocks = aggregate(lines, _BLOCK, {"crs": f"max(if(is_envelope, {declared}, NULL))"})
-    systems = replace(blocks, {"crs": "max(crs) OVER (PARTITION BY file_id)"})
-    features = lines.where("NOT is_envelope").selectExpr(
-        "* EXCEPT (body)", "monotonically_increasing_id() AS read_order"
-    )
-    numbered = number_rows(features, "place", ["read_order"], ["file_id"], Chunks("block"))
-    return numbered.join(systems, _BLOCK).selectExpr(
-        "file_id",
-        "file_name",
-        "dataset",
-        """concat('{', concat_ws(',', crs, '"features":['), line, ']}') AS body""",
-        "int(place) AS first_feature_pos",
-    )
+
+def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
+    records = _records(spark, path, by_line=False).union(_records(spark, path, by_line=True))
+    blocks = records.mapInArrow(_join_records, f"{records.schema.toDDL()}, batch bigint")
+    placed = append(blocks, {"block": "struct(split, batch)", "bytes": "length(body)"})
+    return store_step(json_pieces.add_block_effects(placed))
 
 
 def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The table of files for a GeoJSON file, a folder of them or a pattern.
+    """The table of pieces for a GeoJSON file, a folder of them or a pattern.
 
-    ``file_id`` is a hash of the dataset and the file's path, so it is the same in every run. A file
-    that is read by line gives a row per feature, and its lines are accepted or refused one by one.
-    Spark passes over files of zero bytes.
+    The files belong to ``dataset``, unless they lie in a folder named like ``dataset=train``.
+    ``file_id`` counts them from 0 in the order of their names, wherever the folder lies. Spark
+    passes over files of zero bytes.
     """
-    whole = _read_text(spark, path, dataset, whole=True)
-    by_line = _one_collection_per_line(_read_text(spark, path, dataset, whole=False))
-    return whole.selectExpr("* EXCEPT (block)", "0 AS first_feature_pos").unionByName(by_line)
+    blocks = _stored_blocks(spark, path)
+    in_name_order = "dense_rank() OVER (PARTITION BY bytes >= 0 ORDER BY file_name) - 1L"
+    states = json_pieces.add_block_states(append(blocks.drop("body"), {"file_id": in_name_order}))
+    # The last record got a brace that the file may lack. Sizes tell, with or without a byte order
+    # mark; for a compressed file the nesting must.
+    surplus = "sum(bytes) OVER (PARTITION BY file_id) - file_size"
+    ending = {
+        "is_last": "block = max(block) OVER (PARTITION BY file_id)",
+        "ends_in_brace": f"if({surplus} BETWEEN -3 AND 1, {surplus} IN (0, -3), level + rise >= 0)",
+    }
+    states = append(states, ending).select("file_name", "block", "file_id", "in_string", "level", *ending)
+    in_folder = "regexp_substr(file_name, '(?<=/dataset=)[^/]*(?=/)')"
+    columns = {
+        "dataset": f"coalesce({in_folder}, {literal(dataset)})",
+        "level": f"level + if(by_line, {json_pieces.IN_MEMBER_ARRAY}, 0)",
+        "body": """CASE
+            WHEN is_last AND by_line THEN concat(body, binary(']}'))
+            WHEN is_last AND NOT ends_in_brace THEN substr(body, 1, bytes - 1)
+            ELSE body
+        END""",
+    }
+    ready = blocks.join(store_step(states), ["file_name", "block"]).selectExpr(
+        "file_id", "file_name", "by_line", "block", "in_string", *named(columns)
+    )
+    opening = {"text": """if(by_line AND piece = 0, '{"features":', text)"""}
+    return replace(json_pieces.cut_blocks(ready), opening, drop=["by_line"])
 
 
 def read_train_and_test(spark: SparkSession, train: str, test: str) -> DataFrame:
-    """The table of files for training and test GeoJSON together."""
-    return read_files(spark, train, "train").union(read_files(spark, test, "test"))
+    """The table of pieces for both datasets. Training files get even ids, and test files odd."""
+    return replace(read_files(spark, train, "train"), {"file_id": "2 * file_id"}).union(
+        replace(read_files(spark, test, "test"), {"file_id": "2 * file_id + 1"})
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundshift.session import default_settings
-from groundshift.workspace import checkpoint, is_local, parquet_options
+from groundshift.workspace import checkpoint, child_names, is_finished, is_local, parquet_options
 
 # No late row is ever dropped, so state grows with the data and has to be able to leave the heap.
 _STATE_ON_DISK = {
@@ -77,3 +77,29 @@ def start_batches(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
         return _start(writer, folder, interval)
+
+
+def start_deriving(
+    rows: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    folder: str,
+    interval: str | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> StreamJob:
+    """Like ``start_appending``, for a step that runs jobs of its own. Each batch gets a folder."""
+    spark, path = rows.sparkSession, f"{folder}/table"
+
+    def apply(batch: DataFrame, version: int) -> None:
+        if not is_finished(spark, f"{path}/batch={version}"):
+            derived = derive(batch)
+            writer = derived.write.options(**parquet_options(derived)).partitionBy(*partition_by)
+            writer.parquet(f"{path}/batch={version}", mode="overwrite")
+
+    def read() -> DataFrame:
+        batches = (f"{path}/{name}" for name in child_names(spark, path))
+        filled = [b for b in batches if is_finished(spark, b) and len(child_names(spark, b)) > 1]
+        if not filled:
+            return derive(spark.createDataFrame([], rows.schema))
+        return spark.read.option("basePath", path).parquet(*filled).drop("batch")
+
+    return StreamJob(start_batches(rows, "append", apply, folder, interval), read)

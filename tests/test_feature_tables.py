@@ -158,8 +158,13 @@ def test_geojson_paths_to_tables_and_a_rerun(spark, tmp_path):
 
     # A made-up error message takes the place of the test file.
     (tmp_path / "test.geojson").write_text("export failed")
+    with pytest.raises(ValueError, match="No test file"):
+        geojson_to_feature_tables(spark, *paths)
+    assert [spark.read.parquet(path).count() for path in paths[2:]] == [2, 2, 2]
+
+    (tmp_path / "test.geojson").write_text(collection(feature()))
     geojson_to_feature_tables(spark, *paths)
-    assert [spark.read.parquet(path).count() for path in paths[2:]] == [2, 0, 2]
+    assert [spark.read.parquet(path).count() for path in paths[2:]] == [2, 1, 1]
 
 
 def test_model_columns_come_group_by_group(written):

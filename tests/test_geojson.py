@@ -1,5 +1,6 @@
 """The queries over delivered files, against Python's JSON parser."""
 
+import gzip
 import json
 import math
 from collections import defaultdict
@@ -7,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from groundshift.functions import projection
+from groundshift.functions.sql import literal
 from groundshift.model.matrix import select_features
 from groundshift.operators.features import pack_features, site_features
 from groundshift.queries import feature_tables, streams
@@ -16,7 +18,7 @@ from groundshift.sources import geojson, geojson_files
 from groundshift.sources.geojson import KNOWN_PROPERTIES
 from tests import brute_geometry
 from tests.brute_geojson import File, number
-from tests.odd_rows import collection, feature, site_file
+from tests.odd_rows import ODD_ROWS, collection, feature, site_file
 from tests.support import assert_same_rows, box, by_key, frame, rows_of, write_table
 
 
@@ -165,27 +167,82 @@ def test_select_model_features(spark, tables, files):
     assert [row["feature_group"] for row in listing] == groups
 
 
-def test_large_and_line_delimited_files_are_read_in_parallel(spark, tmp_path, monkeypatch):
-    lines = [json.dumps(feature(date0=str(n), img_red_std_date1=math.inf)) for n in range(300)]
-    crs = '"crs": { "type": "name", "properties": { "name": "EPSG:3857" } },'
-    head = ["{", '"type": "FeatureCollection",', '"name": "sites",', crs, '"features": [']
-    (tmp_path / "large.geojson").write_text("\n".join([*head, ",\n".join(lines), "]", "}"]))
+VERDICT = ["readable", "feature_count", "missing_columns", "declared_name", "epsg", "outcome"]
+
+
+def _layouts():
+    """One collection in several layouts. Two features lack a date, and the system comes last."""
+    features = [feature(date0=str(n), note='}]},"\\', img_red_std_date1=math.inf) for n in range(40)]
+    for lacking in features[3:5]:
+        del lacking["properties"]["date4"]
+    whole = {"bbox": [0, 0, 1, 1], "features": features, "links": [{"properties": {"a": 1}}]}
+    projected = whole | {"crs": {"properties": {"name": "EPSG:3857"}}}
+    by_line = '{"features": [\n' + ",\n".join(map(json.dumps, features)) + "\n]}\n"
+    return [json.dumps(whole), json.dumps(whole, indent=2), by_line, json.dumps(projected, indent=1)]
+
+
+def _assert_parsed_like_python(parsed, bodies):
+    files = [File(site_file(n, body)) for n, body in enumerate(bodies)]
+    verdicts = {row[0]: tuple(row[1:]) for row in parsed.files.select("file_id", *VERDICT).collect()}
+    assert len(verdicts) == len(files)
+    for file in files:
+        facts = len(file.features), ",".join(file.missing), file.declared_name, file.epsg
+        found = verdicts[file.file_id]
+        assert (found[0], found[-1]) == (file.readable, file.outcome), bodies[file.file_id]
+        assert not file.readable or found[1:-1] == facts
+    typed = geojson.read_properties(parsed.features("true")).drop("further_properties")
+    assert_same_rows(typed, [found.ids | found.typed for file in files for found in file.features])
+
+
+@pytest.mark.parametrize("split_bytes", ["1500", "128m"])
+def test_files_read_alike_in_any_layout_and_over_any_number_of_tasks(spark, tmp_path, split_bytes):
+    # These are cut off or miswritten on purpose.
+    broken = [_layouts()[0][:-1], _layouts()[0] + "}", '{"features": [1,]}', '{"features": [,]}']
+    broken += ['{"features": [], "bbox": [0 0]}', '[{"features": [1, 2], "a": 3}]']
+    twice = '{"features": [1], "f\\u0065atures": [2, 3]}'
+    bodies = [*_layouts(), *broken, twice, *(row["body"] for row in ODD_ROWS["site_files"])]
+    for n, body in enumerate(bodies):
+        encoding = "utf-8-sig" if n % 2 else "utf-8"
+        (tmp_path / f"{n:03d} a+b.geojson").write_text(body, encoding=encoding)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+
+    from_files = geojson.parse_files(geojson_files.read_files(session, str(tmp_path), "train"))
+    _assert_parsed_like_python(from_files, bodies)
+    table = frame(session, "site_files", [site_file(n, body) for n, body in enumerate(bodies)])
+    _assert_parsed_like_python(geojson.parse_files(table), bodies)
+    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_compressed_and_line_delimited_files_are_judged_as_a_whole_too(spark, tmp_path):
+    features = [feature(date0=str(n)) for n in range(30)]
+    lines, body = [json.dumps(found) for found in features], collection(*features)
+    (tmp_path / "a.geojsonl").write_text("\n\x1e".join(lines) + "\n\n")
+    (tmp_path / "b.geojson.gz").write_bytes(gzip.compress(body.encode()))
+    (tmp_path / "c.geojson.gz").write_bytes(gzip.compress(body.encode() + b"\n"))
     # The middle line is corrupted on purpose.
-    (tmp_path / "small.geojsonl").write_text("\n".join([lines[0], "{cut off", lines[2]]))
+    (tmp_path / "d.geojsonl").write_text("\n".join([lines[0], "{cut off", lines[2]]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    parsed = geojson.parse_files(geojson_files.read_files(session, str(tmp_path), "train"))
+    _assert_parsed_like_python(parsed, [body, body, body, "cut off"])
+
 
-    def scan(session, name):
-        found = geojson_files.read_files(session, str(tmp_path / name), "test")
-        return geojson.scan_features(found)
+def test_a_body_beyond_the_size_of_one_variant_is_readable(spark):
+    one = literal(json.dumps(feature(note="x" * 100_000)))
+    body = f"""concat('{{"features": [', repeat(concat({one}, ','), 1400 + int(id)), {one}, ']}}')"""
+    files = spark.range(1).selectExpr("id AS file_id", "'train' AS dataset", f"{body} AS body")
+    assert geojson.parse_files(files).files.select("outcome", "feature_count").first() == ("loaded", 1401)
 
-    read_whole = rows_of(scan(spark, "large.geojson"))
-    placed = sorted((row["feature_pos"], row["date0"], row["epsg"]) for row in read_whole)
-    assert placed == [(n, str(n), 3857) for n in range(300)]
 
-    monkeypatch.setattr(geojson_files, "MAX_WHOLE_FILE_BYTES", 10_000)
-    in_blocks = spark.newSession()
-    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "7000")
-    assert_same_rows(scan(in_blocks, "large.geojson"), read_whole)
-    assert sorted(by_key(scan(in_blocks, "small.geojsonl"), "feature_pos")) == [0, 2]
+def test_alignment_takes_any_number_of_names(spark, tmp_path):
+    body = collection(feature(**{f"p{n}": n for n in range(6000)}))
+    delivered = [site_file(n, body, dataset) for n, dataset in enumerate(DATASETS)]
+    write_table(tmp_path / "site_files.parquet", "site_files", delivered)
+    aligned = queries.align_features(spark, str(tmp_path)).where("column_name LIKE 'p%'")
+    assert dict(aligned.select("column_name", "feature_value").collect()) == {
+        f"p{n}": n for n in range(6000)
+    }
 
 
 def test_projection_is_exact_far_from_the_central_meridian(spark):

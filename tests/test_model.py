@@ -18,20 +18,14 @@ from groundshift.plans import training
 from groundshift.plans.feature_tables import write_feature_table
 from groundshift.plans.submissions import export_submissions
 from groundshift.queries import learning
-from groundshift.queries.learning import QUICK_FIT
 from groundshift.sources.submission import read_submission
 from groundshift.sources.tables import read_table
 from groundshift.workspace import checkpoint
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of, weighted_f1
 
 # For tests of the plumbing around the model, where its quality plays no role.
 TINY_FIT = BoostingSettings(rounds=2, depth=2)
-
-
-def weighted_f1(pairs):
-    true, predicted = Counter(t for t, _ in pairs), Counter(p for _, p in pairs)
-    hits = Counter(t for t, p in pairs if t == p)
-    return sum(n * 2 * hits[c] / (n + predicted[c]) for c, n in true.items()) / len(pairs)
+QUICK_FIT = BoostingSettings(rounds=5)
 
 
 def csv_lines(folder):

@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from groundshift import workspace
+from groundshift.model import boosting, validation
+from groundshift.operators import adjacency
 from groundshift.operators.features import site_features
 from groundshift.queries import geometry, learning, reports, scores, timeline
 from groundshift.sources import tables as table_source
@@ -67,9 +69,33 @@ def test_windows_over_rows_run_within_chunks(spark, tables, plan_of, query):
     assert windows and all("_chunk" in window for window in windows)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or ""
-    assert configured in workspace.new_folder(spark, "anything")
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_intermediate_results_go_to_the_configured_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert workspace.new_folder(session, "anything").startswith("hdfs:///shared/anything-")
+
+
+def test_the_first_division_of_the_plane_needs_no_join(spark, tables, plan_of, monkeypatch):
+    monkeypatch.setattr(adjacency, "MAX_DIVISIONS", 1)
+    boxes = adjacency.site_boxes(table_source.read_table(spark, tables, "train_sites"))
+    plan = plan_of(adjacency._hub_ties(boxes, capacity=100))
+    assert "Subquery" in plan and "Join" not in plan
+
+
+def test_the_folded_matrix_is_stored_once_for_all_fits(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        boosting, "checkpoint", lambda rows: stored.append(rows) or workspace.checkpoint(rows)
+    )
+    table = spark.range(60).selectExpr("id AS site_id", "id % 2 AS target_change_type", "id AS x")
+    folded = boosting.training_matrix(table, ["x"], folds=3)
+    settings = boosting.BoostingSettings(rounds=1, depth=1)
+    assert validation.out_of_fold_predictions(folded, settings).count() == 60
+    assert len(stored) == 1
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
