@@ -242,10 +242,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, unchanged, that ``near_duplicate_groups`` keeps; of a repeated id, one row."""
     groups = near_duplicate_groups(docs, shingle_words, threshold)
-    dropped = store_step(groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept"))
-    # Rows without an id are spread by their text, so that they do not meet in one task.
-    spread, copy = private_name(), private_name()
-    keyed = docs.withColumn(spread, F.expr("nvl2(doc_id, 0, xxhash64(text))"))
-    copies = F.row_number().over(Window.partitionBy("doc_id", spread).orderBy("text"))
-    single = keyed.withColumn(copy, copies).where(F.col("doc_id").isNull() | (F.col(copy) == 1))
-    return single.join(dropped, single["doc_id"] == dropped["doc_id"], "left_anti").drop(spread, copy)
+    key, gone, copy = private_name(), private_name(), private_name()
+    verdicts = groups.groupBy(F.col("doc_id").alias(gone)).agg(F.max("kept").alias("kept"))
+    dropped, has_id = store_step(verdicts.where("NOT kept")), F.col("doc_id").isNotNull()
+    # Rows without an id are spread by their text. The join and the window share one shuffle.
+    keyed = docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
+    kept = keyed.join(dropped, has_id & (F.col(key) == F.col(gone)), "left_anti")
+    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+    return numbered.where(~has_id | (F.col(copy) == 1)).drop(key, copy)
