@@ -50,7 +50,7 @@ def overlapping_boxes(edges: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _sides(edges: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For both ends of each other edge: 1 if clearly left of the edge, -1 if clearly right, or 0."""
+    """For both ends of each other edge: 1 if clearly left of the edge, -1 if right, else 0."""
     products = (edges[:, 1:] - edges[:, :1]) * (others - edges[:, :1])[..., ::-1]
     turns = products[..., 0] - products[..., 1]
     return np.sign(turns) * (np.abs(turns) > 1e-15 * np.abs(products).sum(axis=-1) + 1e-300)

@@ -70,7 +70,7 @@ def _to_whole_numbers(outline: list) -> tuple[Polygons, int]:
 
 
 def _split_at_contacts(polygons: Polygons, scale: int) -> tuple[Polygons, bool]:
-    """Add a vertex wherever an edge is crossed or touched, and tell if the outline is degenerate."""
+    """The outline with a vertex at every crossing and contact, and whether it is degenerate."""
     rings = [ring for polygon in polygons for ring in polygon]
     edges = [edge for ring in rings for edge in _edges(ring)]
     contacts, degenerate = defaultdict(set), any(len(ring) < 3 for ring in rings)
@@ -232,7 +232,8 @@ def is_degenerate(outline: Column) -> Column:
 
     @F.arrow_udf("boolean")
     def find_degenerate(outlines: pa.Array) -> pa.Array:
-        found = (bool(o) and _split_at_contacts(*_to_whole_numbers(o))[1] for o in outlines.to_pylist())
+        whole = (o and _to_whole_numbers(o) for o in outlines.to_pylist())
+        found = (bool(outline) and _split_at_contacts(*outline)[1] for outline in whole)
         return pa.array(found, pa.bool_())
 
     return find_degenerate.asNondeterministic()(outline)

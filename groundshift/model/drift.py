@@ -9,13 +9,15 @@ from groundshift.functions.sql import aggregate, append, array, literal, named,
 from groundshift.model.matrix import quantile_rows, value_rows
 from groundshift.workspace import store_step
 
-# Each table stands in by this many quantiles. With the sketch's error, shares are off by under 0.2%.
+# A table is summed up by this many quantiles. Its shares are then off by less than 0.2%.
 QUANTILES = 1000
 
 
 def _long_form(rows: DataFrame) -> DataFrame:
     values = rows.selectExpr("posexplode_outer(_row) AS (place, raw)")
-    return append(values, {"value": sanitize("raw"), "nonfinite": f"double(NOT {is_finite('raw')})"})
+    return append(
+        values, {"value": sanitize("raw"), "nonfinite": f"double(NOT {is_finite('raw')})"}
+    )
 
 
 def _distances(train: DataFrame, test: DataFrame, width: int) -> DataFrame:
@@ -40,13 +42,15 @@ def feature_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) ->
     train, test = (store_step(value_rows(table, columns).select("_row")) for table in (train, test))
     summary = {"nonfinite": "avg(nonfinite)", "low": "min(value)", "high": "max(value)"}
     known = sorted(aggregate(_long_form(train), ["place"], summary).collect())
-    trained = {name: f"double({array(literal(row[name]) for row in known)}[place])" for name in summary}
+    nonfinite, low, high = (
+        f"double({array(literal(row[name]) for row in known)}[place])" for name in summary
+    )
     shares = {
         "test_nonfinite_share": "avg(nonfinite)",
-        "outside_share": f"avg(double(value NOT BETWEEN {trained['low']} AND {trained['high']}))",
+        "outside_share": f"avg(double(value NOT BETWEEN {low} AND {high}))",
     }
     tested = aggregate(_long_form(test).where(f"place < {len(known)}"), ["place"], shares)
-    names = {"column_name": f"{text_array(columns)}[place]", "train_nonfinite_share": trained["nonfinite"]}
+    names = {"column_name": f"{text_array(columns)}[place]", "train_nonfinite_share": nonfinite}
     return tested.join(_distances(train, test, len(columns)), "place").selectExpr(
         *named(names), "test_nonfinite_share", "distance", "outside_share"
     )

@@ -108,8 +108,8 @@ def site_features(
 
     Ids and ``keep`` come first. The ``further`` columns, by default all other input columns, come
     last, in the order of their names. Only the UTM zone ties a row to the others: it is the table's
-    own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a shuffle, and works
-    on a stream as well. Rows stay narrow until the last projection.
+    own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a shuffle, and
+    works on a stream as well. Rows stay narrow until the last projection.
     """
     ids = [*row_ids(require_site_columns(sites, labelled), required=False), *keep]
     known = [name for name in sites.columns if name in {"geom", LABEL, *ids, *SITE_PROPERTIES}]

@@ -14,7 +14,7 @@ from groundshift.schema import require_columns
 
 COORDINATES = "geom.coordinates"
 
-# Screening compares edges in pairs, so larger outlines are left to ``edge_pairs``, which prunes them.
+# Screening compares edges in pairs, so larger outlines are left to the search in ``edge_pairs``.
 MAX_SCREENED_VERTICES = 32
 
 # What cleaning does about each kind of problem.

@@ -26,8 +26,8 @@ from groundshift.workspace import new_folder
 
 ROUNDS_SETTING = "spark.groundshift.boosting.rounds"
 
-# The default: where the held-out loss of ``boosting_loss_curve`` levels off on survey data.
-LEVELLED_ROUNDS = 30
+# The default. From here on a round gains under 0.2% of the held-out loss in ``boosting_loss_curve``.
+LEVELLED_ROUNDS = 40
 
 
 def run_settings(spark: SparkSession, given: BoostingSettings | None = None) -> BoostingSettings:

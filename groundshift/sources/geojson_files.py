@@ -1,7 +1,8 @@
 """GeoJSON in a file system, as the table of pieces that ``geojson`` works on.
 
 Every file is read the same way, whatever its size and layout. Spark splits it into records at its
-closing braces, which even a file of one line has plenty of, and tasks join their records into blocks.
+closing braces, which even a file of one line has plenty of, and tasks join their records into
+blocks.
 """
 
 from collections.abc import Iterator
@@ -73,7 +74,8 @@ def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
         "is_last": "block = max(block) OVER (PARTITION BY file_id)",
         "ends_in_brace": f"if({surplus} BETWEEN -3 AND 1, {surplus} IN (0, -3), level + rise >= 0)",
     }
-    states = append(states, ending).select("file_name", "block", "file_id", "in_string", "level", *ending)
+    place = ["file_name", "block"]
+    states = states.selectExpr(*place, "file_id", "in_string", "level", *named(ending))
     in_folder = "regexp_substr(file_name, '(?<=/dataset=)[^/]*(?=/)')"
     columns = {
         "dataset": f"coalesce({in_folder}, {literal(dataset)})",
@@ -84,7 +86,7 @@ def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
             ELSE body
         END""",
     }
-    ready = blocks.join(store_step(states), ["file_name", "block"]).selectExpr(
+    ready = blocks.join(store_step(states), place).selectExpr(
         "file_id", "file_name", "by_line", "block", "in_string", *named(columns)
     )
     opening = {"text": """if(by_line AND piece = 0, '{"features":', text)"""}

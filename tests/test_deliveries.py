@@ -25,10 +25,14 @@ from tests.support import assert_same_rows, box, frame, geom, revision, rows_of,
 
 
 def _day(text, date_format):
-    fields = {"%d": "(?P<day>[0-9]{1,2})", "%m": "(?P<month>[0-9]{1,2})", "%Y": "(?P<year>[0-9]{4})"}
+    fields = {
+        "%d": "(?P<day>[0-9]{1,2})", "%m": "(?P<month>[0-9]{1,2})", "%Y": "(?P<year>[0-9]{4})"
+    }
     if text is None or any(date_format.count(field) != 1 for field in fields):
         return None
-    pattern = "".join(fields.get(part, re.escape(part)) for part in re.split("(%[dmY])", date_format))
+    pattern = "".join(
+        fields.get(part, re.escape(part)) for part in re.split("(%[dmY])", date_format)
+    )
     try:
         day = date(**{name: int(n) for name, n in re.fullmatch(pattern, text).groupdict().items()})
     except (AttributeError, ValueError):
@@ -43,15 +47,17 @@ def _train_table(spark, folder, bodies, rules=InputRules()):
 
 
 def test_declared_date_formats_are_taken_literally(spark):
-    formats = ["%Y-%m-%d", "%d.%m.%Y", "%d%m%Y", r"(%m)\E%d*$%Y\\", "%d-%d-%Y", "%d-%m-%y", "", "iso"]
+    formats = [
+        "%Y-%m-%d", "%d.%m.%Y", "%d%m%Y", r"(%m)\E%d*$%Y\\", "%d-%d-%Y", "%d-%m-%y", "", "iso"
+    ]
     texts = ["2020-2-29", "2021-02-29", "1.2.2020", "1x2x2020", "01022020", r"(3)\E4*$1999\\"]
     texts += ["1.2.1677", "1.2.2020\n", "1-1-2020", "", None]
     pairs = [(text, date_format) for text in texts for date_format in formats]
     rows = [site(n, [text], urban_type=date_format) for n, (text, date_format) in enumerate(pairs)]
     restated = restate_slot_dates(frame(spark, "train_sites", rows), "urban_type")
-    parsed = parse_slot_dates(restated.withColumnRenamed("unparsed_count", "lost")).orderBy("site_id")
+    parsed = parse_slot_dates(restated.withColumnRenamed("unparsed_count", "lost"))
     expected = [(_day(*pair), int(pair[0] is not None and not _day(*pair))) for pair in pairs]
-    assert parsed.select("date0", "lost").collect() == expected
+    assert parsed.orderBy("site_id").select("date0", "lost").collect() == expected
     assert sum(day is not None for day, _ in expected) == 4
 
 
@@ -79,7 +85,9 @@ def test_partner_feature_tables(spark, tables, rows):
         for found in (found for found in file.features if usable and found.has_position):
             texts = [found.typed[name] for name in DATE_COLUMNS if found.typed[name] is not None]
             days = sorted(filter(None, (_day(text, date_format) for text in texts)))
-            counts = {"slot_dates": (days + [None] * 5)[:5], "unparsed_count": len(texts) - len(days)}
+            counts = {
+                "slot_dates": (days + [None] * 5)[:5], "unparsed_count": len(texts) - len(days)
+            }
             expected.append({"dataset": file.dataset, **found.ids, **counts})
     result = feature_tables.partner_feature_tables(spark, tables)
     assert_same_rows(result.select(*expected[0]), expected)
@@ -149,11 +157,14 @@ def test_a_run_does_not_depend_on_its_folder_and_its_model_serves_later(spark, t
     # A made-up error message lies among the files.
     (folder / "test/failed.geojson").write_text("export failed")
     score_folder(spark, f"{folder}/out/model", f"{folder}/test", f"{tmp_path}/scored")
-    assert sorted(read_submission(spark, f"{tmp_path}/scored/submission").collect()) == in_name_order
+    submission = read_submission(spark, f"{tmp_path}/scored/submission")
+    assert sorted(submission.collect()) == in_name_order
     assert spark.read.parquet(f"{tmp_path}/scored/quarantine").first().outcome == "unreadable"
 
     revised = revision(1, 9, 0, geom=geom([box(2, 48, 2.01, 48.01)]))
     write_table(tmp_path / "site_revisions.parquet", "site_revisions", [revised])
     revisions = read_table_stream(spark, str(tmp_path), "site_revisions")
-    job = track_predictions(revisions, SiteModel.load(spark, f"{folder}/out/model"), f"{tmp_path}/job")
+    job = track_predictions(
+        revisions, SiteModel.load(spark, f"{folder}/out/model"), f"{tmp_path}/job"
+    )
     assert job.result().collect() == [(9, 1, 4)]

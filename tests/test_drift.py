@@ -20,7 +20,9 @@ def test_drift_of_every_model_column(spark, tables):
     for name, row in found.items():
         raw = [table[name].to_numpy().astype(float) for table in features]
         train, test = (np.sort(np.where(np.isfinite(v), v, 0).clip(-1e12, 1e12)) for v in raw)
-        below = [np.searchsorted(v, np.append(train, test), "right") / len(v) for v in (train, test)]
+        below = [
+            np.searchsorted(v, np.append(train, test), "right") / len(v) for v in (train, test)
+        ]
         exact = [*(np.mean(~np.isfinite(v)) for v in raw), np.mean((test < train[0]) | (test > train[-1]))]
         shares = [row[f"{kind}_share"] for kind in ("train_nonfinite", "test_nonfinite", "outside")]
         assert shares == pytest.approx(exact), name
@@ -30,7 +32,9 @@ def test_drift_of_every_model_column(spark, tables):
 def test_distances_hold_beyond_the_size_of_a_sketch_and_empty_tables_give_nothing(spark):
     train = spark.range(200_000).selectExpr("id AS shifted", "id % 2 AS flag", "-0.0D AS zero")
     test = spark.range(200_000).selectExpr("id + 50000 AS shifted", "1 AS flag", "0.0D AS zero")
-    found = dict(feature_drift(train, test, train.columns).select("column_name", "distance").collect())
+    found = dict(
+        feature_drift(train, test, train.columns).select("column_name", "distance").collect()
+    )
     assert found == pytest.approx({"shifted": 0.25, "flag": 0.5, "zero": 0}, abs=0.005)
     assert feature_drift(train.limit(0), test, train.columns).collect() == []
     assert feature_drift(train, test.limit(0), train.columns).collect() == []

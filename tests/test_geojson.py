@@ -172,18 +172,24 @@ VERDICT = ["readable", "feature_count", "missing_columns", "declared_name", "eps
 
 def _layouts():
     """One collection in several layouts. Two features lack a date, and the system comes last."""
-    features = [feature(date0=str(n), note='}]},"\\', img_red_std_date1=math.inf) for n in range(40)]
+    features = [
+        feature(date0=str(n), note='}]},"\\', img_red_std_date1=math.inf) for n in range(40)
+    ]
     for lacking in features[3:5]:
         del lacking["properties"]["date4"]
     whole = {"bbox": [0, 0, 1, 1], "features": features, "links": [{"properties": {"a": 1}}]}
     projected = whole | {"crs": {"properties": {"name": "EPSG:3857"}}}
     by_line = '{"features": [\n' + ",\n".join(map(json.dumps, features)) + "\n]}\n"
-    return [json.dumps(whole), json.dumps(whole, indent=2), by_line, json.dumps(projected, indent=1)]
+    return [
+        json.dumps(whole), json.dumps(whole, indent=2), by_line, json.dumps(projected, indent=1)
+    ]
 
 
 def _assert_parsed_like_python(parsed, bodies):
     files = [File(site_file(n, body)) for n, body in enumerate(bodies)]
-    verdicts = {row[0]: tuple(row[1:]) for row in parsed.files.select("file_id", *VERDICT).collect()}
+    verdicts = {
+        row[0]: tuple(row[1:]) for row in parsed.files.select("file_id", *VERDICT).collect()
+    }
     assert len(verdicts) == len(files)
     for file in files:
         facts = len(file.features), ",".join(file.missing), file.declared_name, file.epsg
@@ -230,9 +236,11 @@ def test_compressed_and_line_delimited_files_are_judged_as_a_whole_too(spark, tm
 
 def test_a_body_beyond_the_size_of_one_variant_is_readable(spark):
     one = literal(json.dumps(feature(note="x" * 100_000)))
-    body = f"""concat('{{"features": [', repeat(concat({one}, ','), 1400 + int(id)), {one}, ']}}')"""
+    many = f"repeat(concat({one}, ','), 1400 + int(id))"
+    body = f"""concat('{{"features": [', {many}, {one}, ']}}')"""
     files = spark.range(1).selectExpr("id AS file_id", "'train' AS dataset", f"{body} AS body")
-    assert geojson.parse_files(files).files.select("outcome", "feature_count").first() == ("loaded", 1401)
+    judged = geojson.parse_files(files).files
+    assert judged.select("outcome", "feature_count").first() == ("loaded", 1401)
 
 
 def test_alignment_takes_any_number_of_names(spark, tmp_path):

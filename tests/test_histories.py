@@ -46,7 +46,9 @@ def brute_force(site_id, days, written, listed):
 
 
 def test_whole_histories_equal_brute_force(spark, tables, rows):
-    placed = [row for row in rows["observation_feed"] if None not in (row["site_id"], row["observed_at"])]
+    placed = [
+        row for row in rows["observation_feed"] if None not in (row["site_id"], row["observed_at"])
+    ]
     by_day = defaultdict(dict)
     for row in sorted(placed, key=lambda row: (row["observed_at"], row["observation_id"])):
         by_day[row["site_id"]][row["observed_at"].date()] = row["change_status"]
@@ -72,4 +74,6 @@ def test_more_slots_and_statuses_than_fit_one_word(spark):
     row |= {f"change_status_date{8 - n}": status for n, status in enumerate(written)}
     slots = wide_slots(spark.createDataFrame([{"site_id": 1, **row}]), 9)
     for statuses in (listed, []):
-        assert_same_rows(history_features(slots, statuses), [brute_force(1, days, written, statuses)])
+        assert_same_rows(
+            history_features(slots, statuses), [brute_force(1, days, written, statuses)]
+        )

@@ -112,7 +112,7 @@ def test_random_outlines_follow_the_definitions(spark):
 
 
 def test_repairs_stay_valid_when_crossings_are_rounded(spark):
-    """Decimal ordinates are not doubles, so vertices that look aligned leave the thinnest slivers."""
+    """Decimal ordinates are not doubles, so vertices that look aligned leave thin slivers."""
     rng = random.Random(3)
     outlines = [[[[(10.0004, 1.0003), (10.0003, 1.0003), (10.0002, 1.0002), (10.0006, 1.0006)]]]]
     for _ in range(4000):
@@ -123,7 +123,9 @@ def test_repairs_stay_valid_when_crossings_are_rounded(spark):
                 for polygon in _random_outline(rng)
             ]
         )
-    repairs = {n: row for n, row in _cleaned(spark, outlines).items() if row["outcome"] == "repaired"}
+    repairs = {
+        n: row for n, row in _cleaned(spark, outlines).items() if row["outcome"] == "repaired"
+    }
     assert len(repairs) > 1000
     assert (repairs[0]["polygon_count"], repairs[0]["num_vertices"]) == (1, 4)
     for n, row in repairs.items():
