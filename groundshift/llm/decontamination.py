@@ -93,7 +93,7 @@ def _analyse_items(items: DataFrame) -> DataFrame:
 
 def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
     """The BM25 weight of each ``term`` in each ``item``, as a share of the item's own score."""
-    occurrences = items.select("item", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    occurrences = items.selectExpr("item", "size(terms) AS size", "explode(terms) AS term")
     counted = occurrences.groupBy("item", "size", "term").agg(F.count("*").alias("tf"))
     spread = store_step(counted.groupBy("term").agg(F.count("*").alias("df")))
     idf = F.log(1 + (n_items - F.col("df") + 0.5) / (F.col("df") + 0.5))
@@ -204,7 +204,9 @@ def find_leaks(
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds no item."""
     leaks = private_name()
     return find_leaks(docs, items, rules, leaks).where(F.size(leaks) == 0).drop(leaks)

@@ -1,10 +1,10 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
 A code is cut into m segments of 16 bits, each with its own table. Two codes that differ in at most
-``m * r + j`` bits differ in at most ``r`` bits in one of the first ``j + 1`` segments, or in at most
-``r - 1`` in a later one. So the search widens one segment's radius at a time, and a query is done
-once k verified codes lie within the distance covered so far (Norouzi, Punjani and Fleet, "Fast exact
-search in Hamming space with multi-index hashing", 2014).
+``m * r + j`` bits differ in at most ``r`` bits in one of the first ``j + 1`` segments, or in at
+most ``r - 1`` in a later one. So the search widens one segment's radius at a time, and a query is
+done once k verified codes lie within the distance covered so far (Norouzi, Punjani and Fleet, "Fast
+exact search in Hamming space with multi-index hashing", 2014).
 """
 
 from collections.abc import Iterator
@@ -125,9 +125,9 @@ def nearest_codes(
     very common code spreads evenly. Each task searches one shard for one block of queries, exactly,
     and the shards' results are merged. Neither table is collected or broadcast.
 
-    Ties go to the lower id, and a query that is among the codes finds itself. Only codes of the same
-    length are compared; with fewer than ``k``, all are returned. Rows with a null id or a null or
-    empty code take no part, and a repeated row counts once. Queries that share an id share one
+    Ties go to the lower id, and a query that is among the codes finds itself. Only codes of the
+    same length are compared; with fewer than ``k``, all are returned. Rows with a null id or a null
+    or empty code take no part, and a repeated row counts once. Queries that share an id share one
     list. If either table is empty, so is the result. Other columns are ignored.
     """
     if k < 1:

@@ -1,4 +1,4 @@
-"""A web page as nested layout elements and the blocks of text in them. Broken markup is tolerated."""
+"""A web page, however broken its markup, as nested layout elements and their blocks of text."""
 
 import html
 import re
@@ -12,7 +12,9 @@ LAYOUT_TAGS = frozenset(
     "address article aside blockquote center details dialog div dl fieldset figure footer form "
     "header main menu nav ol section table td th tr ul".split()
 )
-TEXT_BLOCK_TAGS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
+TEXT_BLOCK_TAGS = frozenset(
+    "caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split()
+)
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav object select svg template".split()

@@ -3,12 +3,13 @@
 A shingle's hash picks one of 256 buckets by its first bits. Each bucket keeps its lowest hash as a
 16-bit register: a flag, 5 bits for the count of leading zeros, and the 10 bits after the first one.
 An empty bucket borrows the register of another, in an order of its own, and sets the flag; so short
-texts fill all bands too (Shrivastava, "Optimal densification for fast and accurate minwise hashing").
+texts fill all bands too (Shrivastava, "Optimal densification for fast and accurate minwise
+hashing").
 """
 
-import math
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -135,10 +136,10 @@ class Banding:
 
     @classmethod
     def for_threshold(cls, threshold: float) -> "Banding":
-        """The strictest banding, of up to five rows, that keeps to the accepted chance of a miss."""
+        """The strictest banding, of up to five rows, that misses pairs no more than is accepted."""
         for rows in range(5, 0, -1):
             bands, hit = REGISTERS // rows, threshold**rows
-            exactly = (math.comb(bands, n) * hit**n * (1 - hit) ** (bands - n) for n in range(bands))
+            exactly = (comb(bands, n) * hit**n * (1 - hit) ** (bands - n) for n in range(bands))
             if min_shared := sum(at_most <= _MISS_CHANCE for at_most in accumulate(exactly)):
                 return cls(threshold, rows, min_shared)
         raise ValueError(f"A similarity of {threshold} is too low for sketches to find")

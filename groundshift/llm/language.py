@@ -1,7 +1,8 @@
 """Language identification for texts that may mix languages.
 
 A word's script rules out the languages that are not written in it. The others are scored by the
-word's character n-grams, and a Viterbi pass with a penalty for switching turns the scores into spans.
+word's character n-grams, and a Viterbi pass with a penalty for switching turns the scores into
+spans.
 """
 
 from collections.abc import Iterator
@@ -151,6 +152,7 @@ class _Identifier:
         share = support.max(axis=1) / np.maximum(sum_within(letters, bounds), 1)
 
         has_letter = pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
+        language = self._names.take(support.argmax(axis=1))
         spans = as_structs(
             start=split.starts[firsts],
             end=split.ends[word_bounds[1:] - 1],
@@ -158,7 +160,7 @@ class _Identifier:
             confidence=confidence,
         )
         return as_structs(
-            lang_pred=pc.if_else(has_letter, self._names.take(support.argmax(axis=1)), UNDETERMINED),
+            lang_pred=pc.if_else(has_letter, language, UNDETERMINED),
             score=pc.if_else(has_letter, np.minimum(share, 1), 0.0),
             spans=as_lists(spans, bounds),
         )
@@ -169,10 +171,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``spans``, from the whole ``text`` alone. No shuffle.
 
-    A span runs from code point ``start`` to before ``end``; a new one costs ``switch_penalty`` nats.
-    ``lang_pred`` is the language with the most letters, each weighted by its span's confidence, and
-    ``score`` is that weight as a share of all letters. Ties, and texts in a script that no language
-    uses, go to the commonest language.
+    A span runs from code point ``start`` to before ``end``; a new one costs ``switch_penalty``
+    nats. ``lang_pred`` is the language with the most letters, each weighted by its span's
+    confidence, and ``score`` is that weight as a share of all letters. Ties, and texts in a script
+    that no language uses, go to the commonest language.
 
     A text that is null or has no letter is ``und`` with score 0. Every row stays, also a repeated
     one, with its other columns; those named like the added ones are replaced. No rows give no rows.

@@ -199,12 +199,13 @@ def near_duplicate_groups(
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Documents are linked if the Jaccard similarity of their sets of shingles, over the whole texts,
-    is ``threshold`` or more. ``component_id`` is the lowest id reachable by links, and that document
-    is ``kept``. No link is false. About one in a million of those right at the threshold is missed.
+    is ``threshold`` or more. ``component_id`` is the lowest id reachable by links, and that
+    document is ``kept``. No link is false. About one in a million of those right at the threshold
+    is missed.
 
-    A text that is null or has no word is linked with nothing; a short one is a single shingle. A row
-    without an id is linked with nothing, has no component and is kept. Repeated rows get the same
-    result each. No rows give no rows. Other columns are ignored.
+    A text that is null or has no word is linked with nothing; a short one is a single shingle. A
+    row without an id is linked with nothing, has no component and is kept. Repeated rows get the
+    same result each. No rows give no rows. Other columns are ignored.
     """
     banding = Banding.for_threshold(threshold)
     comparison = _Comparison(shingle_words, banding, PerWorker(docs.sparkSession, Sketcher))

@@ -112,8 +112,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, output: str = "surrogates
     """Rewrite each whole ``text``, and add or replace ``output``: where the surrogates stand in it.
 
     The kinds are in ``entities.PATTERNS``, and names. Throughout the corpus an entity gets the same
-    surrogate, however it is spaced or capitalized, and different entities get different ones. Only a
-    given name can become a value that is real elsewhere in the corpus. Keep ``key`` secret.
+    surrogate, however it is spaced or capitalized, and different entities get different ones. Only
+    a given name can become a value that is real elsewhere in the corpus. Keep ``key`` secret.
 
     A text without personal data stays as it is, also if null or empty. Every row stays, also a
     repeated one, with its other columns. No rows give no rows.

@@ -78,8 +78,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = id_remainder(5).eqNullSafe(0)
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

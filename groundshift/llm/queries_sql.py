@@ -2,14 +2,16 @@
 
 NEAREST_EMBEDDINGS = """
 WITH codes AS (
-    SELECT vec_id, list_transform(embedding, lambda v: coalesce(v > 0 AND NOT isnan(v), false)) AS bits
+    SELECT vec_id,
+        list_transform(embedding, lambda v: coalesce(v > 0 AND NOT isnan(v), false)) AS bits
     FROM embeddings WHERE len(embedding) > 0
 ), pairs AS (
     SELECT q.vec_id AS query_id, c.vec_id,
         len(list_filter(list_zip(q.bits, c.bits), lambda pair: pair[1] != pair[2])) AS distance
     FROM codes q JOIN codes c ON len(q.bits) = len(c.bits) WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS INT) AS rank,
+SELECT query_id,
+    CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS INT) AS rank,
     vec_id, distance
 FROM pairs QUALIFY rank <= 10
 """
@@ -21,7 +23,8 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
     FROM split
 ), shingles AS (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (

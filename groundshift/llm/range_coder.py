@@ -1,7 +1,7 @@
 """An adaptive, context-mixing range coder for one block of token ids.
 
-The block is cut into lanes of consecutive ids. Each lane has its own coder, and all lanes advance in
-step and share one model, so a step is a few array operations however many lanes there are. The
+The block is cut into lanes of consecutive ids. Each lane has its own coder, and all lanes advance
+in step and share one model, so a step is a few array operations however many lanes there are. The
 model starts empty in every block.
 """
 

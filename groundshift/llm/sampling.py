@@ -12,8 +12,8 @@ def id_remainder(divisor: int) -> Column:
 def sample_each_class(texts: DataFrame, label: str, sizes: dict, limit: int) -> DataFrame:
     """At most ``limit`` rows of each class in ``sizes``, picked by a hash of their ``text``.
 
-    ``sizes`` holds each class's number of rows, so most rows are set aside before the shuffle. Equal
-    texts of a class count once.
+    ``sizes`` holds each class's number of rows, so most rows are set aside before the shuffle.
+    Equal texts of a class count once.
     """
     rates = (F.lit(value) for name, size in sizes.items() for value in (name, limit / size))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40

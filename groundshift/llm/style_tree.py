@@ -5,9 +5,9 @@ looks and reads the same on page after page, which entropy measures (Yi, Liu and
 noisy information in web pages for data mining", 2003). Branches that are unimportant throughout are
 cut from every page.
 
-Entropy cannot expose what changes with each page, such as comments and rotating adverts, nor anything
-on a host with very few pages. So markup has a say too: an element that is named as furniture, or lies
-outside a marked article, has no importance whatever it holds.
+Entropy cannot expose what changes with each page, such as comments and rotating adverts, nor
+anything on a host with very few pages. So markup has a say too: an element that is named as
+furniture, or lies outside a marked article, has no importance whatever it holds.
 """
 
 import math
@@ -96,7 +96,7 @@ def _merged_elements(pages: DataFrame) -> DataFrame:
         .where(F.col("pages") >= MIN_PAGES)
     )
     sites = elements.where("depth = 0").select("host", F.col("pages").alias("site_pages"))
-    return elements.join(sites, "host").where(F.col("pages") >= MIN_PAGE_SHARE * F.col("site_pages"))
+    return elements.join(sites, "host").where(f"pages >= {MIN_PAGE_SHARE} * site_pages")
 
 
 def _weigh_site(elements: pa.Table) -> pa.Table:
@@ -130,7 +130,7 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
 
 
 def _wrappers(outline: Outline) -> set[Element]:
-    """Elements that only seem furniture, like ``<form>``, as the page's one article lies in them."""
+    """Elements that only seem furniture, like ``<form>``, but hold the page's one article."""
     outermost = [e for e in outline.elements if e.is_article and not e.parent.in_article]
     wrappers, element = set(), outermost[0].parent if len(outermost) == 1 else None
     while element:

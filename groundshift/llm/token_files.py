@@ -160,11 +160,11 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
-    """Decode and check every block: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``token_ids``.
+    """Each document's ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and ``token_ids``.
 
     ``start`` counts the ids of all documents before, and ``ids_crc32`` is over the document's ids
-    as little-endian uint32. Without ``with_ids``, the decoded ids are not handed on to Spark. A
-    damaged block fails the job.
+    as little-endian uint32. Every block is decoded and checked, and a damaged one fails the
+    job. Without ``with_ids``, the decoded ids are not handed on to Spark.
     """
     address = full_path(spark, folder)
 

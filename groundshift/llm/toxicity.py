@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from groundshift.llm.arrays import as_lists, bounds_of, owners_of
 from groundshift.llm.batches import PerWorker, map_texts, whole_text
-from groundshift.llm.sampling import sample_each_class
 from groundshift.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from groundshift.llm.toxic_sentences import clean_sentences, find_cues, readings, toxic_sentences
 from groundshift.llm.words import LetterSplitter, WordMemo
@@ -158,7 +157,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
 
 
 def _without_near_copies(texts: DataFrame) -> DataFrame:
-    """One text per label and lowest hash of a word pair, lest copies pass their words off as cues."""
+    """One text per label and lowest hash of a word pair, lest the words of copies become cues."""
     lowest_hash = "array_min(transform(words, (word, n) -> xxhash64(word, get(words, n + 1))))"
     split = texts.withColumn("words", F.split(F.lower("text"), r"\s+"))
     return split.groupBy("toxic", F.expr(lowest_hash)).agg(F.min("text").alias("text"))
@@ -171,11 +170,11 @@ def fit_toxicity(
     sentences_per_class: int = SENTENCES_PER_CLASS,
     landmarks: int = LANDMARKS,
 ) -> ToxicityModel:
-    """Learn from the sentences or longer texts in ``docs`` that ``labels`` marks as ``toxic`` or not.
+    """Learn from the sentences or longer texts in ``docs`` for which ``labels`` has ``toxic``.
 
     The fit reads at most ``texts_per_class`` whole texts of each label, and collects at most
-    ``sentences_per_class`` sentences of bounded length from them. ``landmarks`` words, up to half of
-    them insults and the rest their closest harmless words, span the kernel's approximation.
+    ``sentences_per_class`` sentences of bounded length from them. ``landmarks`` words, up to half
+    of them insults and the rest their closest harmless words, span the kernel's approximation.
 
     Null labels, and labels without a document, are left out. Copies count once. Without both labels
     every text gets the same score, which is low unless all labels are toxic.

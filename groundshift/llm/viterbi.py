@@ -5,7 +5,9 @@ import numpy as np
 _LANE_STEPS = 64
 
 
-def _advance(scores: np.ndarray, goes_on: np.ndarray, state: np.ndarray, penalty: int) -> np.ndarray:
+def _advance(
+    scores: np.ndarray, goes_on: np.ndarray, state: np.ndarray, penalty: int
+) -> np.ndarray:
     behind = np.empty(scores.shape, scores.dtype)
     for step, step_scores in enumerate(np.ascontiguousarray(scores)):
         state = np.maximum(state, -penalty) * goes_on[step] + step_scores

@@ -1,8 +1,8 @@
 """An inverted index that finds every item whose score reaches a threshold.
 
 The search is block-max WAND (Ding and Suel, "Faster top-k document retrieval using block-max
-indexes", 2011) with a fixed threshold: items are skipped while the highest impacts of the terms, and
-then of the blocks of postings in which they could lie, do not add up to it.
+indexes", 2011) with a fixed threshold: items are skipped while the highest impacts of the terms,
+and then of the blocks of postings in which they could lie, do not add up to it.
 """
 
 import math
@@ -19,7 +19,9 @@ BLOCK_POSTINGS = 64
 class _Cursor:
     """A place in the postings of one term."""
 
-    def __init__(self, items: memoryview, impacts: memoryview, block_peaks: memoryview, peak: float):
+    def __init__(
+        self, items: memoryview, impacts: memoryview, block_peaks: memoryview, peak: float
+    ):
         self._items, self._impacts, self._block_peaks = items, impacts, block_peaks
         self._place, self.item, self.peak = 0, items[0], peak
 

@@ -16,7 +16,7 @@ MAX_WORD_LETTERS = 64
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts; those of text ``n`` lie from ``bounds[n]`` to ``bounds[n + 1]``."""
+    """The words of several texts in a row, and the ``bounds`` between the texts."""
 
     words: pa.Array
     bounds: np.ndarray

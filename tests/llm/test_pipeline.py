@@ -10,7 +10,8 @@ ITEM = prose(500, 30)
 
 def write_tables(spark, folder, docs, labels, items):
     documents(spark, docs).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
@@ -22,7 +23,9 @@ def test_every_stage_takes_effect_and_clean_or_odd_rows_pass(spark, tmp_path):
     private = (300, f"{prose(300, 60)} jo@example.org")
     doomed = [(301, clean[0][1] + " more"), (302, f"{prose(302, 60)} {ITEM}")]
     labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in clean[:50] + toxic[:15]]
-    write_tables(spark, tmp_path, [*ODD_DOCS, *clean, *toxic, private, *doomed], labels, [(1, ITEM)])
+    write_tables(
+        spark, tmp_path, [*ODD_DOCS, *clean, *toxic, private, *doomed], labels, [(1, ITEM)]
+    )
 
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     unchanged = [(row.doc_id, row.text) for row in found if row.doc_id != 300]

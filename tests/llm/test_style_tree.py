@@ -9,7 +9,9 @@ from tests.llm.support import in_any_order, prose, with_clashing_columns
 
 
 def pages_table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, url string, html string")
+    )
 
 
 def unmarked_page(n):
@@ -33,7 +35,9 @@ def test_the_tree_alone_finds_the_template_of_each_host(spark):
 
 
 def test_importance_is_one_minus_the_entropy(spark):
-    rows = [(n, "//a.example", f"<div>same</div><div>{n % 2}</div><div>{n}</div>") for n in range(4)]
+    rows = [
+        (n, "//a.example", f"<div>same</div><div>{n % 2}</div><div>{n}</div>") for n in range(4)
+    ]
     leaves = build_style_trees(pages_table(spark, rows)).where("depth = 1").collect()
     assert sorted(row.importance for row in leaves) == pytest.approx([0, 0.9 * 0.5, 0.9])
 
