@@ -8,7 +8,8 @@ from typing import NamedTuple
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Claire Elizabeth Emily Emma
         Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucia Margaret Maria
-        Marie Mary Monika Olivia Patricia Petra Priya Sabine Sarah Sofia Sophie Susan Ursula""".split(),
+        Marie Mary Monika Olivia Patricia Petra Priya Sabine Sarah Sofia Sophie Susan
+        Ursula""".split(),
     ("Latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego François George
         Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Marco Matthew Michael
         Miguel Paul Peter Pierre Rajesh Richard Robert Stefan Steven Thomas William

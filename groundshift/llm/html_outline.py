@@ -44,6 +44,9 @@ _MARKUP = re.compile(
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+
+# Classes that tell an element's state or topic rather than its part, like "has-sidebar".
+_INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -75,7 +78,7 @@ def _names(attributes: str) -> tuple[list[str], bool]:
     values = {name: a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.findall("[a-z]+", named), hidden
+    return re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", named)), hidden
 
 
 class _Reader:
@@ -138,7 +141,7 @@ class _Reader:
         label = ".".join([tag, *names])
         parent.style.append(label)
         parent.children_by_label[label] = count = parent.children_by_label.get(label, 0) + 1
-        is_article = not is_furniture and (tag in ("article", "main") or "article" in names[-1:])
+        is_article = not is_furniture and (tag in ("article", "main") or names == ["article"])
         element = Element(
             key=xxh64_intdigest(f"{label} {count}".encode(), parent.key) >> 1,
             parent=parent,

@@ -49,9 +49,10 @@ def test_importance_is_one_minus_the_entropy(spark):
         ('<title>t</title><script>x="</p>"</script><!-- <p>c --><p title="a>b">x', "x"),
         ("<header>h</header><nav>n</nav>x<aside>a</aside><form>f</form><footer>f</footer>", "x"),
         ("<div>out</div><article><header><h1>h</h1></header><p>x</article>out", "h\nx"),
-        ("<main>x<div id='comments'><article>c</article></div><p class=notice>n<p>y</main>", "x\ny"),
+        ("<main>x<div id=comments><article>c</article></div><p class=notice>n<p>y</main>", "x\ny"),
         ("<p>a <span class='ad'>b <span>c</span> d</span> e<svg/> f<p hidden>g", "a e f"),
         ("<form><div class='has-sidebar'><main>x</main><div>s</div></div></form>", "x"),
+        ("<div class='post has-comments tag-social'>x</div><div class=next-article>y", "x\ny"),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table></div>c", "a\nb\nc"),
         ("<nav>n</nav><article></article><footer>f", ""),
         ("x<script>never closed", "x"),
