@@ -26,7 +26,7 @@ from groundshift.workspace import new_folder
 
 ROUNDS_SETTING = "spark.groundshift.boosting.rounds"
 
-# The default. From here on a round gains under 0.2% of the held-out loss in ``boosting_loss_curve``.
+# The default. By ``boosting_loss_curve``, later rounds each gain under 0.2% of the held-out loss.
 LEVELLED_ROUNDS = 40
 
 

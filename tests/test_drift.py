@@ -23,7 +23,8 @@ def test_drift_of_every_model_column(spark, tables):
         below = [
             np.searchsorted(v, np.append(train, test), "right") / len(v) for v in (train, test)
         ]
-        exact = [*(np.mean(~np.isfinite(v)) for v in raw), np.mean((test < train[0]) | (test > train[-1]))]
+        outside = (test < train[0]) | (test > train[-1])
+        exact = [*(np.mean(~np.isfinite(v)) for v in raw), outside.mean()]
         shares = [row[f"{kind}_share"] for kind in ("train_nonfinite", "test_nonfinite", "outside")]
         assert shares == pytest.approx(exact), name
         assert row["distance"] == pytest.approx(np.abs(below[0] - below[1]).max(), abs=0.005), name

@@ -119,7 +119,7 @@ def test_repairs_stay_valid_when_crossings_are_rounded(spark):
         lon, lat = rng.choice([(10, 1), (-122, 37), (0, 0), (179, -65)])
         outlines.append(
             [
-                [[(round(lon + x / 1e4, 4), round(lat + y / 1e4, 4)) for x, y in r] for r in polygon]
+                [np.round(np.divide(ring, 1e4) + (lon, lat), 4).tolist() for ring in polygon]
                 for polygon in _random_outline(rng)
             ]
         )
@@ -129,7 +129,7 @@ def test_repairs_stay_valid_when_crossings_are_rounded(spark):
     assert len(repairs) > 1000
     assert (repairs[0]["polygon_count"], repairs[0]["num_vertices"]) == (1, 4)
     for n, row in repairs.items():
-        area, _ = brute.region([ring for polygon in outlines[n] for ring in polygon])
+        area, _ = brute.region([list(map(tuple, r)) for polygon in outlines[n] for r in polygon])
         assert row["area_deg2"] == pytest.approx(area, rel=1e-6, abs=1e-15)
 
     repaired = [as_pairs(row["geom"]) for row in repairs.values()]
