@@ -6,8 +6,10 @@ Candidate pairs are never listed, since a large group of near copies has too man
    any other are done.
 2. The rest are dealt into packs of bounded size, by the lowest node in their buckets. A task checks
    the candidates within one pack, and reports only links that join two groups.
-3. Where a bucket still holds several groups in several packs, its nodes outside the largest group
-   visit those packs. After that, every candidate pair is checked or already connected.
+3. A bucket is still open if it holds several groups in several packs. Each group there sends one
+   delegate to the bucket's largest group. That joins up a mass of near copies at linear cost.
+4. The nodes that are then still outside the largest group of a bucket visit all its packs. After
+   that, every candidate pair has been checked or is connected anyway.
 """
 
 import hashlib
@@ -17,6 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +38,11 @@ from groundshift.workspace import store_step
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# A pack holds about this many shingles. A document counts for 512 more, so at most 512 fit.
-PACK_SHINGLES = 1 << 18
-_DOCUMENT_SHINGLES = 512
+# A pack holds about this much text. A document counts for 4 KB more, so at most 512 fit.
+PACK_BYTES = 1 << 21
+_DOCUMENT_BYTES = 1 << 12
+
+_PACKS_PER_LIST = 1024
 
 
 def _overlaps(sets: ShingleSets, one: int, others: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -65,13 +70,17 @@ class _Comparison:
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(sets.bounds),
+                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                     "digest": [digest.digest() for digest in digests],
                     "registers": [row.tobytes() for row in self.sketcher.get()(sets)],
                 }
             )
 
-    def links(self, pack: pa.Table, among_residents: bool) -> Iterator[tuple[int, int]]:
-        """Pairs of groups that a confirmed link joins, leaving out those joined already."""
+    def links(self, pack: pa.Table) -> Iterator[tuple[int, int]]:
+        """Pairs of groups that a confirmed link joins, leaving out those joined already.
+
+        Visitors are compared with the residents. Without visitors, residents are with each other.
+        """
         pack = pack.sort_by([("visits", "ascending"), ("node", "ascending")])
         texts, groups = pack["text"].combine_chunks(), pack["group"].to_numpy().copy()
         residents = len(pack) - np.count_nonzero(pack["visits"])
@@ -81,7 +90,7 @@ class _Comparison:
         sizes, marks = np.diff(sets.bounds), np.zeros(sets.values.max(initial=0) + 1, bool)
         part, whole = Fraction(self.banding.threshold).limit_denominator().as_integer_ratio()
 
-        for one in range(1 if among_residents else residents, len(pack)):
+        for one in range(residents if residents < len(pack) else 1, len(pack)):
             others = np.flatnonzero(groups[: min(one, residents)] != groups[one])
             others = others[(bands[others] == bands[one]).sum(axis=1) >= self.banding.min_shared]
             if not len(others) or not sizes[one]:
@@ -122,79 +131,116 @@ def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
-def _pack(candidates: DataFrame, pack_shingles: int) -> DataFrame:
-    """Add each node's ``pack``, and the ``envoy`` that visits all packs of its anchor."""
-    packs = F.ceil(F.sum("weight") / pack_shingles).alias("packs")
-    anchors = store_step(candidates.groupBy("anchor").agg(packs, F.min("node").alias("envoy")))
-    packed = candidates.join(anchors, "anchor")
-    return packed.withColumn("pack", F.xxhash64("anchor", _part("packs"))).drop("anchor", "packs")
+def _split_by_weight(rows: DataFrame, key: str, parts: str, pack_bytes: int) -> DataFrame:
+    """For each ``key``, the number of ``parts`` of a pack's size that its rows fill."""
+    return store_step(rows.groupBy(key).agg(F.ceil(F.sum("weight") / pack_bytes).alias(parts)))
+
 
+def _pack(candidates: DataFrame, pack_bytes: int) -> DataFrame:
+    """The members: each candidate with its ``pack``, and in a ``group`` of its own."""
+    packed = candidates.join(_split_by_weight(candidates, "anchor", "packs", pack_bytes), "anchor")
+    pack = F.xxhash64("anchor", _part("packs")).alias("pack")
+    return packed.select("node", "weight", "buckets", pack, F.col("node").alias("group"))
 
-def _open_visits(packed: DataFrame) -> DataFrame:
-    """The packs that each node must visit to meet all candidates outside its group and its pack."""
-    placed = packed.select("node", "group", "pack", F.explode("buckets").alias("bucket"))
-    cells = store_step(placed.groupBy("bucket", "group", "pack").count())
-    first, last = F.min("pack").alias("first"), F.max("pack").alias("last")
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """Each member of each open ``bucket``, with the ``largest`` group there and its first pack."""
+    placed = members.select("node", "weight", "group", "pack", F.explode("buckets").alias("bucket"))
     open_buckets = store_step(
-        cells.groupBy("bucket", "group")
-        .agg(F.sum("count").alias("size"), first, last)
+        placed.groupBy("bucket", "group")
+        .agg(F.count("*").alias("size"), F.min("pack").alias("pack"), F.max("pack").alias("last"))
         .groupBy("bucket")
         .agg(
-            F.expr("max_by(group, struct(size, group)) AS largest"),
-            F.expr("count(*) > 1 AND min(first) < max(last) AS is_open"),
+            F.max(F.struct("size", "group", "pack")).alias("largest"),
+            F.expr("count(*) > 1 AND min(pack) < max(last) AS is_open"),
         )
         .where("is_open")
     )
-    hosts = store_step(
-        cells.join(open_buckets, "bucket")
-        .groupBy("bucket", F.col("pack").alias("host"))
-        .agg(F.expr("bool_or(group = largest) AS holds_largest"))
+    return store_step(placed.join(open_buckets.drop("is_open"), "bucket"))
+
+
+def _delegate_visits(placed: DataFrame) -> DataFrame:
+    """One visit to a bucket's largest group from each other group with several members there."""
+    return (
+        placed.where("group != largest.group")
+        .groupBy("bucket", "group", F.col("largest.pack").alias("host"))
+        .agg(F.count("*").alias("size"), F.min(F.struct("node", "weight")).alias("delegate"))
+        .where("size > 1")
+        .selectExpr("delegate.*", "host AS pack")
+        .distinct()
     )
-    outsiders = store_step(placed.join(open_buckets, "bucket").where("group != largest"))
-    # Two outsiders need to meet only once, so the one in the higher pack travels.
-    needed = "host < pack OR (host > pack AND holds_largest)"
-    return outsiders.join(hosts, "bucket").where(needed).selectExpr("node", "host AS pack")
 
 
-def _merged_groups(
-    packed: DataFrame,
-    visits: DataFrame,
-    comparison: _Comparison,
-    pack_shingles: int,
-    among_residents: bool,
-) -> DataFrame:
-    """Check the visits, and map each group (``node``) that merges to the lowest (``component``).
+def _remaining_visits(placed: DataFrame) -> DataFrame:
+    """The packs that each node must visit to meet all candidates outside its group and its pack.
 
-    A pack's visitors come in shifts of a pack's size, and its residents attend each shift.
+    A bucket's packs travel as lists of bounded length, so that a pack which a node shares many
+    buckets with still gives one row.
     """
-    visits = store_step(visits.distinct().join(packed.select("node", "weight").distinct(), "node"))
-    shifts = F.ceil(F.sum("weight") / pack_shingles).alias("shifts")
-    visited = store_step(visits.groupBy("pack").agg(shifts))
-    person = "node", "group", "text"
+    holds_largest = F.expr("bool_or(group = largest.group) AS holds_largest")
+    hosts = store_step(placed.groupBy("bucket", "pack").agg(holds_largest))
+    most_packs = hosts.groupBy("bucket").count().agg(F.max("count")).first()[0]
+    part = F.pmod("pack", F.lit(-(-most_packs // _PACKS_PER_LIST))).alias("part")
+    listed = F.collect_list(F.struct("pack", "holds_largest")).alias("hosts")
+    # Two outsiders need to meet only once, so the one in the higher pack travels.
+    needed = "filter(hosts, h -> h.pack < pack OR (h.pack > pack AND h.holds_largest)).pack"
+    return (
+        placed.where("group != largest.group")
+        .join(store_step(hosts.groupBy("bucket", part).agg(listed)), "bucket")
+        .groupBy("node", "weight", "part")
+        .agg(F.expr(f"array_distinct(flatten(collect_list({needed}))) AS packs"))
+        .selectExpr("node", "weight", "explode(packs) AS pack")
+    )
+
+
+def _meetings(members: DataFrame, visits: DataFrame, pack_bytes: int) -> DataFrame:
+    """Who attends: a pack's visitors come in shifts of a pack's size, and its residents to each."""
+    visited = _split_by_weight(visits, "pack", "shifts", pack_bytes)
     visitors = (
         visits.join(visited, "pack")
-        .join(packed.select(*person), "node")
-        .select("pack", _part("shifts").alias("shift"), *person, F.lit(True).alias("visits"))
+        .join(members.select("node", "group"), "node")
+        .select("pack", _part("shifts").alias("shift"), "node", "group", F.expr("true AS visits"))
     )
-    attended = packed.join(visited, "pack", "left" if among_residents else "inner")
-    every_shift = F.expr("explode(sequence(0, coalesce(shifts, 1) - 1))")
-    residents = attended.select("pack", every_shift, *person, F.lit(False))
+    every_shift = "explode(sequence(0, shifts - 1))"
+    residents = members.join(visited, "pack")
+    return visitors.union(residents.selectExpr("pack", every_shift, "node", "group", "false"))
+
+
+def _merged_groups(attending: DataFrame, comparison: _Comparison) -> DataFrame:
+    """Check each meeting, and map each group (``node``) that merges to the lowest ``component``."""
 
     def check(pack: pa.Table) -> pa.Table:
-        a, b = np.array(list(comparison.links(pack, among_residents)), np.int64).reshape(-1, 2).T
+        a, b = np.array(list(comparison.links(pack)), np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    links = visitors.union(residents).groupBy("pack", "shift").applyInArrow(check, "a long, b long")
+    links = attending.groupBy("pack", "shift").applyInArrow(check, "a long, b long")
     components = connected_components(store_step(links))
     lowest = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
     return store_step(relabel(components, "component", store_step(lowest)))
 
 
+def _merges(
+    members: DataFrame, texts: DataFrame, comparison: _Comparison, pack_bytes: int
+) -> Iterator[DataFrame]:
+    """The renamings of groups that the steps within and between packs find, one after another."""
+    at_home = members.selectExpr("pack", "0L AS shift", "node", "group", "false AS visits")
+    merge = _merged_groups(at_home.join(texts, "node"), comparison)
+    yield merge
+    for plan_visits in (_delegate_visits, _remaining_visits):
+        members = store_step(relabel(members, "group", merge))
+        placed = _in_open_buckets(members)
+        if placed.isEmpty():
+            return
+        attending = _meetings(members, store_step(plan_visits(placed)), pack_bytes)
+        merge = _merged_groups(attending.join(texts, "node"), comparison)
+        yield merge
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    pack_shingles: int = PACK_SHINGLES,
+    pack_bytes: int = PACK_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -210,31 +256,24 @@ def near_duplicate_groups(
     banding = Banding.for_threshold(threshold)
     comparison = _Comparison(shingle_words, banding, PerWorker(docs.sparkSession, Sketcher))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketch = "doc_id long, n_shingles long, digest binary, registers binary"
+    sketch = "doc_id long, n_shingles long, n_bytes long, digest binary, registers binary"
     sketches = store_step(texts.mapInArrow(comparison.sketch, sketch))
     nodes = store_step(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
         .agg(
             F.min("doc_id").alias("node"),
-            (F.first("n_shingles") + _DOCUMENT_SHINGLES).alias("weight"),
+            (F.min_by("n_bytes", "doc_id") + _DOCUMENT_BYTES).alias("weight"),
             F.first("registers").alias("registers"),
         )
     )
-    packs = _pack(store_step(_candidates(nodes, banding)), pack_shingles)
-    packed = store_step(packs.join(texts.withColumnRenamed("doc_id", "node"), "node"))
-    packed = packed.withColumn("group", F.col("node"))
-
-    envoys = packed.selectExpr("envoy AS node", "pack").subtract(packed.select("node", "pack"))
-    within = _merged_groups(packed, envoys, comparison, pack_shingles, among_residents=True)
-    packed = relabel(packed, "group", within)
-    visits = _open_visits(packed)
-    across = _merged_groups(packed, visits, comparison, pack_shingles, among_residents=False)
-
-    members = sketches.join(nodes.select("digest", "node"), "digest", "left").selectExpr(
+    members = store_step(_pack(store_step(_candidates(nodes, banding)), pack_bytes))
+    needed = store_step(texts.toDF("node", "text").join(members, "node", "left_semi"))
+    grouped = sketches.join(nodes.select("digest", "node"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "nvl2(doc_id, coalesce(node, doc_id), NULL) AS component_id"
     )
-    grouped = relabel(relabel(members, "component_id", within), "component_id", across)
+    for merge in _merges(members, needed, comparison, pack_bytes):
+        grouped = relabel(grouped, "component_id", merge)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

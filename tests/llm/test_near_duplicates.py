@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from groundshift.llm import queries, queries_sql
+from groundshift.llm import near_duplicates, queries, queries_sql
 from groundshift.llm.hyperminhash import Sketcher, estimate_jaccard, hashed_shingles
 from groundshift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_DOCS, documents, in_any_order, prose
@@ -46,13 +46,20 @@ def hard_cases():
     return ODD_DOCS + list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize(("length", "pack_shingles"), [(4, 8000), (5, 1 << 18)])
-def test_groups_equal_brute_force_however_they_are_packed(spark, length, pack_shingles):
+@pytest.mark.parametrize(("length", "pack_bytes"), [(4, 60_000), (5, 1 << 21)])
+def test_groups_equal_brute_force_however_they_are_packed(spark, length, pack_bytes):
     rows = hard_cases()
-    found = near_duplicate_groups(documents(spark, rows), length, pack_shingles=pack_shingles)
+    found = near_duplicate_groups(documents(spark, rows), length, pack_bytes=pack_bytes)
     assert in_any_order(found.collect()) == in_any_order(brute_force(rows, length))
 
 
+def test_a_mass_of_near_copies_joins_up_without_visiting_every_pack(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_remaining_visits", None)
+    rows = [(n, f"{prose(40, 200)} copy {n}") for n in range(600)]
+    found = near_duplicate_groups(documents(spark, rows), pack_bytes=100_000)
+    assert found.groupBy("component_id").count().collect() == [(0, 600)]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, ODD_DOCS)
     expected = {tuple(row) for row in docs.collect() if row.doc_id != 9}
