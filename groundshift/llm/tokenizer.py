@@ -1,6 +1,9 @@
 """Applying a trained tokenizer file of the ``tokenizers`` library to Arrow columns."""
 
 import os
+import re
+import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,10 @@ TOKEN_IDS = pa.list_(pa.int32())
 # How much text to encode at once. Larger slices repeat more words, and need little memory here.
 ENCODING_SLICE_BYTES = 2 << 20
 
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 500
+
+# Most words are Latin letters, perhaps followed by punctuation that starts no contraction.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:;?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,6 +32,67 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encode_whole(library: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [found.ids for found in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two pieces per word: its letters in lower case and its marks, or all of it and nothing."""
+    plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    stems = pc.if_else(plain, pc.ascii_rtrim(words, string.punctuation), words)
+    offsets = np.repeat(bounds_of(pc.binary_length(words).to_numpy()), 2)[:-1].astype(np.int32)
+    offsets[1::2] += pc.binary_length(stems).to_numpy()
+    content = pc.if_else(plain, pc.ascii_lower(words), words).buffers()[2]
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), content)
+
+
+class _WordEncoder:
+    """Has the library encode each distinct word once, if the tokenizer keeps words apart."""
+
+    @staticmethod
+    def suits(library: Tokenizer) -> bool:
+        """Whether the tokenizer marks word ends, drops spacing and case, and splits off marks."""
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        together, *apart = _encode_whole(library, [" aB.,# \t\n\v\f\r c ", "ab", ".,#", "c"])
+        return (
+            bool(getattr(library.model, "end_of_word_suffix", None))
+            and all(re.fullmatch(rf"\S*[^\s{_LETTERS}{_MARKS}]\S*", token) for token in added)
+            and together == sum(apart, [])
+        )
+
+    def __init__(self, library: Tokenizer, tokens: pa.Array):
+        ends_word = pc.ends_with(tokens, library.model.end_of_word_suffix).fill_null(False)
+        self._library, self._ends_word = library, np.asarray(ends_word)
+        self._piece_ids = WordMemo(self._encode_pieces)
+
+    def _encode_any(self, pieces: list[str]) -> pa.ListArray:
+        encoding = self._library.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(pieces))
+        return as_lists(np.array(encoding.ids, np.int32), bounds_of(sizes))
+
+    def _encode_stems(self, stems: list[str]) -> pa.ListArray:
+        """Twice as fast as ``_encode_any``: the word-end tokens show where each stem ends."""
+        ids = np.array(_encode_whole(self._library, [" ".join(stems)])[0], np.int32)
+        bounds = np.flatnonzero(np.append(True, self._ends_word[ids]))
+        return as_lists(ids, bounds) if len(bounds) == len(stems) + 1 else self._encode_any(stems)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        is_stem, encoded = np.asarray(pc.match_substring_regex(pieces, f"^[{_LETTERS}]+$")), []
+        for chosen, encode in ((~is_stem, self._encode_any), (is_stem, self._encode_stems)):
+            calls = batched(pieces.filter(chosen).to_pylist(), _WORDS_PER_CALL)
+            encoded += [encode(list(call)) for call in calls]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_stem, kind="stable")))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        split = split_at_spaces(texts)
+        if not len(split.words):
+            return as_lists(np.zeros(0, np.int32), split.bounds)
+        words = pc.dictionary_encode(split.words)
+        by_piece = self._piece_ids(_stems_and_marks(words.dictionary))
+        by_word = as_lists(by_piece.values, by_piece.offsets.to_numpy()[::2]).take(words.indices)
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[split.bounds])
+
+
 class BpeTokenizer:
     """Encodes without added special tokens, truncation or padding, and decodes every token."""
 
@@ -37,39 +104,14 @@ class BpeTokenizer:
         self._library.no_padding()
         size = max(self._library.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._library.id_to_token, range(size)), pa.string())
-        self.ignores_spacing = self._ignores_spacing()
-        self._word_ids = WordMemo(self._encode_words)
-
-    def _ignores_spacing(self) -> bool:
-        """Whether white space only parts words, so that each word can be encoded by itself."""
-        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        spaced, first, second = self._encode_whole([" a \t\n\v\f\r b ", "a", "b"])
-        return (
-            bool(getattr(self._library.model, "end_of_word_suffix", None))
-            and all(token.split() == [token] for token in added)
-            and spaced == first + second
-        )
-
-    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some)))
-        return as_lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+        self.ignores_spacing = _WordEncoder.suits(self._library)
+        self._by_words = _WordEncoder(self._library, self._tokens) if self.ignores_spacing else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        if not self.ignores_spacing:
-            return pa.array(self._encode_whole(texts.to_pylist()), TOKEN_IDS)
-        split = split_at_spaces(texts)
-        by_word = self._word_ids(split.words)
-        return as_lists(by_word.values, by_word.offsets.to_numpy()[split.bounds])
+        if self._by_words:
+            return self._by_words(texts)
+        return pa.array(_encode_whole(self._library, texts.to_pylist()), TOKEN_IDS)
 
     def encode_placed(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of one text, and the code point at which each token starts."""

@@ -1,19 +1,21 @@
 import hashlib
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from groundshift.llm import queries
 from groundshift.llm.bpe import decode_ids, encode_texts
-from groundshift.llm.tokenizer import tokenizer_file
+from groundshift.llm.tokenizer import BpeTokenizer, tokenizer_file
 from tests.llm.support import ODD_DOCS, documents, in_any_order
 
 # Pieces whose encoding depends on what stands beside them.
 TRICKY = [
-    *("a", "aa", "ab", "the", "ing", "'s", "'", "'ll", "7", "!", ".", " ", "  ", "\n", " "),
-    *("<|endoftext|>", "<|", "|>", "é", "̕" * 150, "́", "한"),
-    *("İ", "Σ", "漢", "🙂", "a" * 300, "!" * 200, " " * 300),
+    *("a", "aa", "Ab", "the", "ing", "'s", "'", "'ll", "7", "!", ".", " ", "  ", "\n", " "),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "é", "̕" * 150, "́"),
+    *("한", "É", "ß", "İ", "Σ", "漢", "🙂", "a" * 300, "!" * 200, " " * 300),
 ]
 
 
@@ -41,6 +43,14 @@ def test_any_tree_gives_the_encoding_of_the_whole_text(spark, name, leaf_chars):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    path, pick = tokenizer_file("word_bpe_49k.json"), random.Random(1)
+    characters = [*TRICKY[:-3], *map(chr, range(0x250)), *" " * 100]
+    texts = ["".join(pick.choices(characters, k=pick.randrange(30))) for _ in range(20_000)]
+    expected = [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(texts)]
+    assert BpeTokenizer(Path(path).read_bytes()).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_byte_level_ids_decode_to_the_original_text(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     decoded = decode_ids(encode_texts(documents(spark, ODD_DOCS), path), path).collect()
