@@ -166,6 +166,17 @@ _LEAKS = """array<struct<item_id: long, score: double,
     question_overlap: double, answer_overlap: double>>"""
 
 
+def _shard_count(items: DataFrame, n_terms: int, terms_per_shard: int) -> int:
+    """Enough shards that none holds over ``terms_per_shard`` besides its longest item."""
+    shards, load = -(-n_terms // terms_per_shard), F.expr("sum(size(terms)) - max(size(terms))")
+    while shards > 1:
+        loads = items.groupBy(F.pmod("item", F.lit(shards))).agg(load.alias("load"))
+        if loads.where(F.col("load") > terms_per_shard).isEmpty():
+            break
+        shards += -(-shards // 4)
+    return shards
+
+
 def _shard_leaks(items: DataFrame, postings: DataFrame, rules: LeakRules) -> Column:
     shard = items.toArrow(), postings.toArrow()
     return map_texts(PerWorker(items.sparkSession, lambda: _LeakFinder(*shard, rules)), _LEAKS)
@@ -182,7 +193,7 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``. A leak has the item's id, its best
     ``score``, and its ``question_overlap`` and ``answer_overlap``, which are 0 for an empty part.
-    Term statistics cover all items. The index is cut into shards of about ``terms_per_shard``, each
+    Term statistics cover all items. The index is cut into shards of up to ``terms_per_shard``, each
     of which takes one pass over the documents without a shuffle; the result does not depend on it.
 
     Null texts, questions and answers are empty. Texts and items of under three words match nothing.
@@ -195,7 +206,7 @@ def find_leaks(
     if not n_items:
         return found
     postings = store_step(_postings(analysed, n_items, n_terms / n_items))
-    shards = -(-n_terms // terms_per_shard)
+    shards = _shard_count(analysed, n_terms, terms_per_shard)
     for shard in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == shard
         found = store_step(found) if shard else found

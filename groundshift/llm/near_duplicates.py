@@ -251,7 +251,8 @@ def near_duplicate_groups(
 
     A text that is null or has no word is linked with nothing; a short one is a single shingle. A
     row without an id is linked with nothing, has no component and is kept. Repeated rows get the
-    same result each. No rows give no rows. Other columns are ignored.
+    same result each, and different texts under one id may join their groups. No rows give no rows.
+    Other columns are ignored.
     """
     banding = Banding.for_threshold(threshold)
     comparison = _Comparison(shingle_words, banding, PerWorker(docs.sparkSession, Sketcher))
