@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tested under."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks of ``default_settings``, in any thread, rely on each session's setting just now.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -33,11 +39,17 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Within the block, use these values for the SQL settings that the session has not set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

@@ -6,6 +6,7 @@ blocks.
 """
 
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundshift.functions.sql import append, literal, named, replace
 from groundshift.shipping import ship_with_jobs
 from groundshift.sources import json_pieces
-from groundshift.workspace import store_step
+from groundshift.workspace import full_path, store_step
 
 ship_with_jobs(__name__)
 
@@ -57,10 +58,17 @@ def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
     return store_step(json_pieces.add_block_effects(placed))
 
 
+def _dataset_of_subfolder(spark: SparkSession, path: str) -> str:
+    """The name in a folder ``dataset=<name>`` between ``path`` and the file; null without one."""
+    depth = urlparse(full_path(spark, path)).path.count("/")
+    pattern = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}(?=/).*/dataset=([^/]+)/"
+    return f"nullif(regexp_extract(file_name, {literal(pattern)}), '')"
+
+
 def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """The table of pieces for a GeoJSON file, a folder of them or a pattern.
 
-    The files belong to ``dataset``, unless they lie in a folder named like ``dataset=train``.
+    The files belong to ``dataset``, unless they lie in a subfolder named like ``dataset=train``.
     ``file_id`` counts them from 0 in the order of their names, wherever the folder lies. Spark
     passes over files of zero bytes.
     """
@@ -76,9 +84,8 @@ def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     }
     place = ["file_name", "block"]
     states = states.selectExpr(*place, "file_id", "in_string", "level", *named(ending))
-    in_folder = "regexp_substr(file_name, '(?<=/dataset=)[^/]*(?=/)')"
     columns = {
-        "dataset": f"coalesce({in_folder}, {literal(dataset)})",
+        "dataset": f"coalesce({_dataset_of_subfolder(spark, path)}, {literal(dataset)})",
         "level": f"level + if(by_line, {json_pieces.IN_MEMBER_ARRAY}, 0)",
         "body": """CASE
             WHEN is_last AND by_line THEN concat(body, binary(']}'))

@@ -58,7 +58,9 @@ def track_current_status(feed: DataFrame, folder: str, interval: str | None = No
     }
     readings = placed_readings(feed).select("site_id", *READING_ORDER, "status")
     sites = aggregate(first_arrivals(readings), ["site_id"], columns)
-    table = KeyedTable(feed.sparkSession, f"{folder}/table", ["site_id"], CURRENT_STATUS_SCHEMA)
+    table = KeyedTable(
+        feed.sparkSession, f"{folder}/table", ["site_id"], CURRENT_STATUS_SCHEMA, owned=True
+    )
     return StreamJob(start_batches(sites, "update", table.merge, folder, interval), table.read)
 
 
@@ -91,7 +93,9 @@ def track_monthly_spectral(
         )
     )
     keys = ["area_id", "month_start"]
-    table = KeyedTable(feed.sparkSession, f"{folder}/table", keys, MONTHLY_SPECTRAL_SCHEMA)
+    table = KeyedTable(
+        feed.sparkSession, f"{folder}/table", keys, MONTHLY_SPECTRAL_SCHEMA, owned=True
+    )
 
     def apply(batch: DataFrame, version: int) -> None:
         arrived = _pool_means(batch, "site_id", "month_start").join(areas, "site_id")

@@ -5,6 +5,7 @@ Without an ``interval`` a job takes up what has arrived and then ends; with one,
 ``"1 minute"``, it keeps running.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -89,15 +90,18 @@ def start_deriving(
     """Like ``start_appending``, for a step that runs jobs of its own. Each batch gets a folder."""
     spark, path = rows.sparkSession, f"{folder}/table"
 
+    def finished(prefix: str) -> list[str]:
+        names = (name for name in child_names(spark, path) if name.startswith(prefix))
+        return [f"{path}/{name}" for name in names if is_finished(spark, f"{path}/{name}")]
+
     def apply(batch: DataFrame, version: int) -> None:
-        if not is_finished(spark, f"{path}/batch={version}"):
+        if not finished(f"batch={version}-"):
             derived = derive(batch)
             writer = derived.write.options(**parquet_options(derived)).partitionBy(*partition_by)
-            writer.parquet(f"{path}/batch={version}", mode="overwrite")
+            writer.parquet(f"{path}/batch={version}-{uuid.uuid4().hex[:8]}")
 
     def read() -> DataFrame:
-        batches = (f"{path}/{name}" for name in child_names(spark, path))
-        filled = [b for b in batches if is_finished(spark, b) and len(child_names(spark, b)) > 1]
+        filled = [part for part in finished("batch=") if child_names(spark, part) != ["_SUCCESS"]]
         if not filled:
             return derive(spark.createDataFrame([], rows.schema))
         return spark.read.option("basePath", path).parquet(*filled).drop("batch")

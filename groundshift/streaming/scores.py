@@ -14,7 +14,9 @@ RUN_METRICS_SCHEMA = "run_name string, row_count bigint, " + ", ".join(
 def track_run_metrics(scores: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Keep one row of metrics per run, all folds pooled. The state is 36 counts per run."""
     counts = evaluation.confusion_counts(evaluation.held_out_predictions(scores), "run_name")
-    table = KeyedTable(scores.sparkSession, f"{folder}/table", ["run_name"], RUN_METRICS_SCHEMA)
+    table = KeyedTable(
+        scores.sparkSession, f"{folder}/table", ["run_name"], RUN_METRICS_SCHEMA, owned=True
+    )
 
     def apply(all_counts: DataFrame, version: int) -> None:
         table.replace(evaluation.overall_metrics(all_counts, "run_name"), version)

@@ -76,8 +76,10 @@ def track_transitions(
     """
     spark, history_path = feed.sparkSession, f"{folder}/history"
     bucket = {"bucket": f"pmod(hash(site_id), {buckets})"}
-    months = KeyedTable(spark, f"{folder}/months", [*_SITE_MONTH, *bucket], _MONTH_SCHEMA, bucket)
-    counts = KeyedTable(spark, f"{folder}/table", _STATUS_PAIR, COUNT_SCHEMA)
+    months = KeyedTable(
+        spark, f"{folder}/months", [*_SITE_MONTH, "bucket"], _MONTH_SCHEMA, ["bucket"], owned=True
+    )
+    counts = KeyedTable(spark, f"{folder}/table", _STATUS_PAIR, COUNT_SCHEMA, owned=True)
     readings = placed_readings(feed.where("change_status IS NOT NULL")).selectExpr(
         "site_id", *READING_ORDER, f"{status_code('status')} AS code", f"{OBSERVED_MONTH} AS month"
     )

@@ -143,7 +143,7 @@ def _squares(sizes):
 def test_a_run_does_not_depend_on_its_folder_and_its_model_serves_later(spark, tmp_path):
     sizes = {"B": [0.01], "a": [0.001, 0.01], "a b": [0.001], "é": [0.001]}
     in_name_order, results = [(0, 4), (1, 2), (2, 2), (3, 4), (4, 2)], []
-    for folder in (tmp_path / "here", tmp_path / "some/where else"):
+    for folder in (tmp_path / "here", tmp_path / "dataset=other/where else"):
         for dataset, repeats in (("train", 8), ("test", 1)):
             (folder / dataset).mkdir(parents=True)
             for name, its_sizes in sizes.items():
