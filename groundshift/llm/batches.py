@@ -1,5 +1,6 @@
 """Running Python over a column of texts, on Arrow batches and in bounded memory."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # How much text is worked on at once. Working memory is some thirty times this, or the longest text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # What a row counts for besides its text, so that slices of tiny texts stay small too.
 _ROW_BYTES = 256
@@ -30,6 +31,8 @@ class PerWorker[T]:
     def get(self) -> T:
         slot = self._slot.value
         if "built" not in slot:
+            # A worker is reused, and what it built for earlier jobs may linger in reference cycles.
+            gc.collect()
             slot["built"] = cloudpickle.loads(slot["build"])()
         return slot["built"]
 
