@@ -18,9 +18,20 @@ from groundshift.llm.tokenizer import tokenizer_file
 from groundshift.llm.toxicity import drop_toxic, fit_toxicity
 from groundshift.workspace import new_folder, store
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size itself.
+
+    Each task holds a few batches outside the heap. Stages are lazy, so the setting has to stay.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the table ``labels``, calls toxic."""
+    _prefer_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
@@ -46,6 +57,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids``, their number, and the text that they decode to."""
+    _prefer_small_batches(spark)
     encoded = encode_texts(docs, tokenizer_file(WORD_TOKENIZER), decode=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
