@@ -100,4 +100,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
         n_tokens = map_texts(PerWorker(spark, counting.build_counter), "long")
         counted = unseen.select(*_CACHE_KEY, n_tokens.alias("n_tokens")).distinct()
         counted.write.partitionBy("tokenizer_digest").parquet(cache_path, mode="append")
-    return digests.join(cached(), _CACHE_KEY).select("doc_id", "n_bytes", "n_tokens")
+    # With the counts stored this is a plain join, whose hot keys Spark splits at run time.
+    counts = store_step(cached().join(distinct, _CACHE_KEY, "left_semi"))
+    return digests.join(counts, _CACHE_KEY).select("doc_id", "n_bytes", "n_tokens")
