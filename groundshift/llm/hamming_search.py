@@ -149,7 +149,10 @@ def nearest_codes(
 
     held = _dealt(codes, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
     asked = _dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
-    cells = held.unionByName(asked).groupBy("shard", "block", F.octet_length("code"))
+    # Codes are small beside the work on them, so Spark must not merge the tasks by their size.
+    tasks = max(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    spread = held.unionByName(asked).repartition(tasks, "shard", "block")
+    cells = spread.groupBy("shard", "block", F.octet_length("code"))
     found = cells.applyInArrow(search, "query_id long, vec_id long, distance long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
