@@ -29,9 +29,9 @@ SURROGATE_KEY_SETTING = "spark.groundshift.surrogates.secret"
 TRIAL_SURROGATE_KEY = "not a secret"
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(sf_dir, name))
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -39,9 +39,9 @@ def surrogate_key(spark: SparkSession) -> bytes:
     return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY).encode()
 
 
-def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, tokenizer_file(WORD_TOKENIZER), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -50,41 +50,41 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from compressed token files."""
-    docs, output = read_corpus_table(spark, folder, "documents"), new_folder(spark, "tokens")
+    docs, output = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "tokens")
     write_token_files(docs, output, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     return read_token_files(spark, output, with_ids=False)
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. The cache is new."""
-    docs, cache = read_corpus_table(spark, folder, "documents"), new_folder(spark, "token-counts")
+    docs, cache = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "token-counts")
     counts = count_tokens(docs, tokenizer_file(PIECE_TOKENIZER), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language and spans, by profiles that never saw the held-out third."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     docs = docs.withColumn("held_out", id_remainder(3).eqNullSafe(1))
     identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
     spans = F.to_json("spans").alias("spans")
     return identified.select("doc_id", "held_out", "lang_pred", "score", spans)
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
-    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     held_out = id_remainder(5).eqNullSafe(0)
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how much of them."""
-    docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, items = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs.select("doc_id", "text"), split_items(items)).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -93,26 +93,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth id, the ten embeddings whose signs differ least from its own."""
-    vectors = read_corpus_table(spark, folder, "embeddings")
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
     codes = vectors.select("vec_id", sign_code("embedding").alias("code"))
     return nearest_codes(codes, codes.where("vec_id % 100 = 0"), NEIGHBOURS)
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
-    texts = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    texts = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many there are."""
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
     replaced = replace_personal_data(docs, surrogate_key(spark))
     return replaced.select("doc_id", "text", F.size("surrogates").alias("n_replaced"))
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, linking those that share 80% of their four-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), shingle_words=4)
+    return near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), shingle_words=4)
