@@ -128,9 +128,9 @@ def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
 class WordMemo:
     """Remembers what ``compute`` gave for each word, and starts afresh beyond ``max_bytes``."""
 
-    _SLOT_BITS = 22
+    _SLOT_BITS = 23
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
         self._compute, self._max_bytes = compute, max_bytes
         self._forget()
 
