@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts
@@ -22,7 +22,8 @@ from groundshift.workspace import store_step
 MAX_SENTENCE_WORDS = 32
 
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
-_CUE_LENGTHS = (3, 4, 5, 6, 8)
+_OPENING_LENGTH = 2
+_CUE_LENGTHS = (_OPENING_LENGTH, 3, 4, 5, 6, 8)
 _MAX_CUES = 50_000
 _MIN_CUE_LIFT = 5
 _SENTENCES_PER_TEXT = 5
@@ -30,6 +31,9 @@ _SENTENCES_PER_TEXT = 5
 # The log-likelihood ratio from which a cue is hardly chance, even among thousands of candidates.
 _CONVINCING_EVIDENCE = 7.0
 
+# The words of one text are not independent: they can make a cue convincing, but texts rank it.
+_MAX_BY_FORMS = 3 * _CONVINCING_EVIDENCE
+
 
 def readings(split: PlacedWords) -> tuple[pa.Array, np.ndarray]:
     """All words, then those spelled with gaps (``w-or.d``, ``w o r d``), with their first part."""
@@ -66,33 +70,77 @@ def _starts_of(words: pa.Array) -> Iterator[pa.Array]:
     return (pc.utf8_slice_codeunits(ended, 0, length) for length in _CUE_LENGTHS)
 
 
+def _count_starts(split: PlacedWords, toxic: np.ndarray) -> pa.RecordBatch:
+    """Per start of a word, the ``texts`` that have it and their distinct words: its ``forms``.
+
+    ``peak`` is the most forms that any one toxic text has.
+    """
+    words, owners = pc.dictionary_encode(split.words), owners_of(np.diff(split.bounds))
+    uses = np.sort(words.indices.to_numpy().astype(np.int64) * len(toxic) + owners)
+    word, text = np.divmod(uses[run_starts(uses)], len(toxic))
+    cues = pc.dictionary_encode(pa.concat_arrays(_starts_of(words.dictionary)))
+    starts = cues.indices.to_numpy().astype(np.int64).reshape(len(_CUE_LENGTHS), -1)[:, word]
+    # A short word has the same start at several lengths.
+    distinct = np.diff(starts, axis=0, prepend=-1) != 0
+    pairs, forms = np.unique((starts * len(toxic) + text)[distinct], return_counts=True)
+    cue, text = np.divmod(pairs, len(toxic))
+    firsts, is_toxic = np.flatnonzero(run_starts(cue)), toxic[text].astype(np.int64)
+    return pa.record_batch(
+        {
+            "cue": cues.dictionary,
+            "texts": np.bincount(cue),
+            "toxic_texts": np.add.reduceat(is_toxic, firsts),
+            "forms": np.add.reduceat(forms, firsts),
+            "toxic_forms": np.add.reduceat(forms * is_toxic, firsts),
+            "peak": np.maximum.reduceat(forms * is_toxic, firsts),
+        }
+    )
+
+
+def _evidence(unit: str, share: Column) -> Column:
+    """The log-likelihood ratio against a toxic ``share`` of ``unit``; 0 unless far above it."""
+    hits, total = F.col(f"toxic_{unit}"), F.col(unit)
+    ratio = sum(
+        F.coalesce(seen * F.log(F.try_divide(seen, total * expected)), F.lit(0.0))
+        for seen, expected in ((hits, share), (total - hits, 1 - share))
+    )
+    return F.when(hits * (1 - share) > _MIN_CUE_LIFT * (total - hits) * share, ratio).otherwise(0)
+
+
 def find_cues(sample: DataFrame) -> pa.Table:
-    """The strongest ``cue``s of the ``toxic`` texts, with their ``evidence``."""
+    """The strongest ``cue``s of the ``toxic`` texts, with their ``evidence``.
+
+    A cue stands out by the texts that have it, or by how many different words it starts in them.
+    The latter finds an inflected insult from a handful of texts. It is measured against all words
+    with the same first two letters, so that neither a text's length nor its language counts. No
+    toxic text counts for more than all others together, so a single one makes no cue.
+    """
     splitter = PerWorker(sample.sparkSession, LetterSplitter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            split, toxic = splitter.get()(batch["text"]), np.asarray(batch["toxic"])
-            words, texts = pc.dictionary_encode(split.words), owners_of(np.diff(split.bounds))
-            cues = pc.dictionary_encode(pa.concat_arrays(_starts_of(words.dictionary)))
-            by_word = cues.indices.to_numpy().astype(np.int64).reshape(len(_CUE_LENGTHS), -1)
-            pairs = np.sort((by_word[:, words.indices.to_numpy()] * len(batch) + texts).ravel())
-            cue, text = np.divmod(pairs[run_starts(pairs)], len(batch))
-            hits = np.bincount(cue[toxic[text]], minlength=len(cues.dictionary))
-            yield pa.record_batch({"cue": cues.dictionary, "hits": hits, "texts": np.bincount(cue)})
-
-    share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    hits, misses, texts = F.col("hits"), F.col("texts") - F.col("hits"), F.col("texts")
-    evidence = sum(
-        F.coalesce(seen * F.log(F.try_divide(seen, texts * expected)), F.lit(0.0))
-        for seen, expected in ((hits, share), (misses, 1 - share))
+            yield _count_starts(splitter.get()(batch["text"]), np.asarray(batch["toxic"]))
+
+    summed = ("texts", "toxic_texts", "forms", "toxic_forms")
+    schema = "cue string, texts long, toxic_texts long, forms long, toxic_forms long, peak long"
+    counts = store_step(
+        sample.mapInArrow(count, schema)
+        .groupBy("cue")
+        .agg(*(F.sum(name).alias(name) for name in summed), F.max("peak").alias("peak"))
+    )
+    usual = counts.where(F.length("cue") == _OPENING_LENGTH).selectExpr(
+        "cue AS opening", "toxic_forms / forms AS usual_share"
     )
+    share = F.lit(sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0)
+    by_forms = F.least(_evidence("forms", F.greatest(share, "usual_share")), F.lit(_MAX_BY_FORMS))
+    evidence = F.greatest(_evidence("texts", share), by_forms)
+    excess = F.expr("greatest(2 * peak - toxic_forms, 0)")
     return (
-        sample.mapInArrow(count, "cue string, hits long, texts long")
-        .groupBy("cue")
-        .agg(F.sum("hits").alias("hits"), F.sum("texts").alias("texts"))
-        .where(hits * (1 - share) > _MIN_CUE_LIFT * misses * share)
+        counts.withColumns({name: F.col(name) - excess for name in ("forms", "toxic_forms")})
+        .withColumn("opening", F.substring("cue", 1, _OPENING_LENGTH))
+        .join(store_step(usual), "opening")
         .select("cue", evidence.alias("evidence"))
+        .where("evidence > 0")
         .orderBy(F.desc("evidence"), "cue")
         .limit(_MAX_CUES)
         .toArrow()
