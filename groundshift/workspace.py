@@ -5,10 +5,14 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# How the names inside an output folder start: data files, run folders, markers and checksums.
-_OUTPUT_PREFIXES = ("part-", "run=", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+# An empty file that tells a job's output from any other table, and Spark's folder of an open write.
+_OWN_MARKER = "_GROUNDSHIFT"
+_UNFINISHED = "_temporary"
+
+# How the names inside an output folder start, after the dot that a checksum has before them.
+_OUTPUT_PREFIXES = ("part-", "run=", "_SUCCESS", _UNFINISHED, _OWN_MARKER)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -56,8 +60,8 @@ def parquet_options(table: DataFrame) -> dict[str, str]:
 
 def store(table: DataFrame, path: str) -> DataFrame:
     """Write ``table`` as Parquet, replacing an earlier output at ``path``, and read it back."""
-    require_replaceable(table.sparkSession, path)
-    table.write.options(**parquet_options(table)).parquet(path, mode="overwrite")
+    writer = table.write.format("parquet").options(**parquet_options(table))
+    write_output(table.sparkSession, writer, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -67,7 +71,9 @@ def store_step(table: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. Repeated joins multiply that, until planning
     with the enormous number takes longer than the job.
     """
-    return store(table, new_folder(table.sparkSession, "step"))
+    path = new_folder(table.sparkSession, "step")
+    table.write.options(**parquet_options(table)).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -96,12 +102,25 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output: a write would erase it."""
-    foreign = [name for name in child_names(spark, path) if not name.startswith(_OUTPUT_PREFIXES)]
+    """Refuse a path that holds anything but a job's earlier output, or a write that broke off.
+
+    A table that another program wrote has no marker, so it is refused like any other file.
+    """
+    names = child_names(spark, path)
+    expected = _OUTPUT_PREFIXES if _OWN_MARKER in names else _UNFINISHED
+    foreign = [name for name in names if not name.removeprefix(".").startswith(expected)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a job's output")
 
 
+def write_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a job's output at ``path``, in place of an earlier one, and mark it as such."""
+    require_replaceable(spark, path)
+    writer.save(path, mode="overwrite")
+    file_system, marker = _locate(spark, f"{path}/{_OWN_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of a file, or of everything below a folder."""
     file_system, location = _locate(spark, path)

@@ -112,3 +112,16 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path):
     for occupied in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError, match="notes.txt"):
             workspace.store(spark.range(1), str(occupied))
+
+
+def test_another_programs_table_is_never_replaced(spark, tmp_path):
+    theirs = str(tmp_path / "theirs")
+    spark.range(5).write.parquet(theirs)
+    with pytest.raises(FileExistsError):
+        workspace.store(spark.range(1), theirs)
+    assert spark.read.parquet(theirs).count() == 5
+
+
+def test_a_write_that_broke_off_is_replaced(spark, tmp_path):
+    (tmp_path / "_temporary/0").mkdir(parents=True)
+    assert workspace.store(spark.range(2), str(tmp_path)).count() == 2
