@@ -16,17 +16,20 @@ from groundshift.llm.personal_data import replace_personal_data
 from groundshift.llm.queries import WORD_TOKENIZER, read_corpus_table, surrogate_key
 from groundshift.llm.tokenizer import tokenizer_file
 from groundshift.llm.toxicity import drop_toxic, fit_toxicity
+from groundshift.session import default_settings
 from groundshift.workspace import new_folder, store
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "8m"
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Send texts to Python 8 MB at a time, unless the session has chosen a size itself.
 
-    Each task holds a few batches outside the heap. Stages are lazy, so the setting has to stay.
+    Each task holds a few batches outside the heap. A stage is lazy, so the setting outlasts its
+    call; ``run`` takes it back at the end.
     """
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "8m"))
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
+    with default_settings(spark, {_BATCH_BYTES_SETTING: _BATCH_BYTES}):
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name))
     return docs
