@@ -64,8 +64,8 @@ class Block:
     @classmethod
     def from_bytes(cls, stored: bytes) -> "Block":
         """Raises ``ValueError`` if the bytes, or the ids that they give, fail their checksum."""
-        body = stored[_SEAL_BYTES :]
-        if stored[: _SEAL_BYTES] != struct.pack(_SEAL, _MAGIC, zlib.crc32(body)):
+        body = stored[_SEAL_BYTES:]
+        if stored[:_SEAL_BYTES] != struct.pack(_SEAL, _MAGIC, zlib.crc32(body)):
             raise ValueError("A token block is damaged: its bytes fail their checksum")
         n_docs, n_ids, vocabulary, list_bytes, _, checksum = struct.unpack_from(_HEADER, body)
         listed = zlib.decompress(body[_HEADER_BYTES : _HEADER_BYTES + list_bytes])

@@ -37,9 +37,10 @@ def test_every_stage_takes_effect_and_clean_or_odd_rows_pass(spark, tmp_path):
     assert {(row.score, row.kept, row["a.b"]) for row in found} == {("theirs",) * 3}
 
 
-def test_empty_tables_give_no_rows(spark, tmp_path):
+def test_empty_tables_give_no_rows_and_the_session_keeps_its_settings(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
 @pytest.mark.parametrize("name", ["decontamination", "personal_data"])
