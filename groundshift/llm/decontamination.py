@@ -3,8 +3,10 @@
 The items go into a BM25 index whose terms are runs of three words, whatever their case and
 punctuation. Every passage of every document is a query against it. Each item that is retrieved is
 then verified, by how much of its question and of its answer stands in and around that passage.
+An item's threshold is a score that every leak of it must reach, so retrieval loses none.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,19 +31,18 @@ PASSAGE_TERMS = 2 * PASSAGE_STRIDE
 TERMS_PER_SHARD = 1_000_000
 
 _K1, _B = 1.2, 0.75
+_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When an item counts as leaked.
 
-    It is retrieved if a passage reaches ``min_score``, a share of the BM25 score that the item, or
-    64 words of a longer one, would get itself. It is verified if ``min_overlap`` of its question's
-    or its answer's words are found, and ``min_words`` in all (or all that it has); or if
-    ``verbatim_words`` of it are found in a row.
+    It does if ``min_overlap`` of its question's or its answer's words are found in and around a
+    passage, and ``min_words`` in all (or all that it has); or if ``verbatim_words`` of it are found
+    in a row.
     """
 
-    min_score: float = 0.2
     min_overlap: float = 0.5
     min_words: int = 10
     verbatim_words: int = 13
@@ -91,8 +92,23 @@ def _analyse_items(items: DataFrame) -> DataFrame:
     return analysed.where("size(terms) > 0").distinct().withColumn("item", F.xxhash64("*"))
 
 
-def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
-    """The BM25 weight of each ``term`` in each ``item``, as a share of the item's own score."""
+def _fewest_terms(size: Column, rules: LeakRules) -> Column:
+    """How many of an item's ``size`` terms some passage must hold, wherever the item is leaked.
+
+    The found words need not be in a row, so each term may bring three of its own. They may also be
+    spread over all the passages that it takes to cover one passage and its surroundings.
+    """
+    words = F.least(size + TERM_WORDS - 1, F.lit(rules.min_words))
+    terms = F.least(F.ceil(words / TERM_WORDS), F.lit(rules.verbatim_words - TERM_WORDS + 1))
+    passages = F.ceil(size / PASSAGE_STRIDE) + 1
+    return F.greatest(F.ceil(terms / passages), F.lit(1))
+
+
+def _postings(items: DataFrame, n_items: int, mean_terms: float, rules: LeakRules) -> DataFrame:
+    """The BM25 weight of each ``term`` in each ``item``, as a share of the item's own score.
+
+    ``threshold`` is what the fewest terms of a leak would score if all were the item's weakest.
+    """
     occurrences = items.selectExpr("item", "size(terms) AS size", "explode(terms) AS term")
     counted = occurrences.groupBy("item", "size", "term").agg(F.count("*").alias("tf"))
     spread = store_step(counted.groupBy("term").agg(F.count("*").alias("df")))
@@ -101,7 +117,10 @@ def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
     weight = idf * F.col("tf") * (_K1 + 1) / (F.col("tf") + damping)
     own_score = F.sum(weight).over(Window.partitionBy("item"))
     impact = weight / own_score * F.greatest(F.col("size") / PASSAGE_STRIDE, F.lit(1))
-    return counted.join(spread, "term").select("item", "term", impact.alias("impact"))
+    impacts = counted.join(spread, "term").withColumn("impact", impact)
+    weakest = F.min(F.col("impact") / F.col("tf")).over(Window.partitionBy("item"))
+    threshold = weakest * _fewest_terms(F.col("size"), rules) * (1 - _ROUNDING_MARGIN)
+    return impacts.select("item", "term", "impact", threshold.alias("threshold"))
 
 
 class _LeakFinder:
@@ -113,7 +132,11 @@ class _LeakFinder:
         self._question_words = items["question_words"].to_numpy()
         numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         terms = postings["term"].to_numpy().view(np.uint64)
-        self._index = ImpactIndex(terms, numbers, postings["impact"].to_numpy())
+        self._thresholds = np.ones(len(items))
+        self._thresholds[numbers] = postings["threshold"].to_numpy()
+        # Impacts count in units of their item's threshold, so that one search serves all items.
+        impacts = postings["impact"].to_numpy() / self._thresholds[numbers]
+        self._index = ImpactIndex(terms, numbers, impacts)
         self._rules, self._splitter = rules, LetterSplitter(keep_digits=True)
 
     def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
@@ -125,15 +148,17 @@ class _LeakFinder:
         places, entries = self._index.look_up(terms)
         firsts, lasts = np.searchsorted(places, starts), np.searchsorted(places, ends)
         # WAND's first test, for all passages at once: most have no pivot at all.
-        peaks = np.append(0, np.cumsum(self._index.peaks[entries]))
-        for n in np.flatnonzero(peaks[lasts] - peaks[firsts] >= self._rules.min_score - 1e-9):
-            for found in self._index.search(entries[firsts[n] : lasts[n]], self._rules.min_score):
-                yield int(texts[n]), int(starts[n]), *found
+        peaks = np.append(0, np.cumsum(np.minimum(self._index.peaks[entries], 1)))
+        for n in np.flatnonzero(peaks[lasts] - peaks[firsts] >= 1 - _ROUNDING_MARGIN):
+            text, start = int(texts[n]), int(starts[n] - bounds[texts[n]])
+            for item, score in self._index.search(entries[firsts[n] : lasts[n]], 1):
+                yield text, start, item, score * self._thresholds[item]
 
-    def _verify(self, item: int, text_terms: np.ndarray, start: int) -> tuple | None:
+    def _verify(self, item: int, text_terms: np.ndarray, start: int, pad: int = 0) -> tuple | None:
         """The found share of the item's question and of its answer, if that makes it a leak."""
         wanted, rules = self._terms[item].values.to_numpy().view(np.uint64), self._rules
-        nearby = text_terms[max(start - len(wanted), 0) : start + PASSAGE_TERMS + len(wanted)]
+        around = len(wanted) + pad
+        nearby = text_terms[max(start - around, 0) : start + PASSAGE_TERMS + around]
         shared = np.isin(wanted, nearby)
         found = np.convolve(shared, np.ones(TERM_WORDS)) > 0
         parts = np.split(found, [self._question_words[item]])
@@ -143,14 +168,30 @@ class _LeakFinder:
         leaked = verbatim or (substantial and max(overlaps) >= rules.min_overlap)
         return overlaps if leaked else None
 
+    def _best_leak(self, item: int, text_terms: np.ndarray, scores: dict) -> tuple | None:
+        """The score and overlaps of a leak, given the ``scores`` of retrieved passages by start."""
+        starts = sorted(scores, key=scores.get, reverse=True)
+        for start in starts:
+            if overlaps := self._verify(item, text_terms, start):
+                return scores[start], *overlaps
+        # Scattered pieces may all lie around a neighbour that holds too few to be retrieved itself.
+        reach = -(-len(self._terms[item]) // PASSAGE_STRIDE) * PASSAGE_STRIDE
+        for start in starts:
+            if self._verify(item, text_terms, start, pad=reach):
+                end = min(start + reach + 1, len(text_terms))
+                for neighbour in range(max(start - reach, 0), end, PASSAGE_STRIDE):
+                    if overlaps := self._verify(item, text_terms, neighbour):
+                        return scores[start], *overlaps
+        return None
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         terms, bounds = _terms(self._splitter, texts)
-        best = {}
+        retrieved, best = defaultdict(dict), {}
         for text, start, item, score in self._retrieve(terms, bounds):
-            first, end = bounds[text : text + 2]
-            if score > best.get((text, item), (0,))[0]:
-                if overlaps := self._verify(item, terms[first:end], start - first):
-                    best[text, item] = score, *overlaps
+            retrieved[text, item][start] = score
+        for (text, item), scores in retrieved.items():
+            if leak := self._best_leak(item, terms[bounds[text] : bounds[text + 1]], scores):
+                best[text, item] = leak
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         score, question, answer = np.array(list(best.values()), np.float64).reshape(-1, 3).T
         leaks = as_structs(
@@ -205,7 +246,7 @@ def find_leaks(
     found = docs.withColumn(output, F.array().cast(_LEAKS))
     if not n_items:
         return found
-    postings = store_step(_postings(analysed, n_items, n_terms / n_items))
+    postings = store_step(_postings(analysed, n_items, n_terms / n_items, rules))
     shards = _shard_count(analysed, n_terms, terms_per_shard)
     for shard in range(shards):
         in_shard = F.pmod("item", F.lit(shards)) == shard
