@@ -13,6 +13,7 @@ furniture, or lies outside a marked article, has no importance whatever it holds
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,19 +26,22 @@ from groundshift.workspace import store_step
 
 NOISE_BELOW = 0.4
 
-# An element is part of a site's style if it is on this many of its pages, and on this share. So a
-# site's tree has at most twenty times the elements of its average page, however many pages it has.
+# An element is part of a site's style if it is on this many of its pages.
 MIN_PAGES = 3
-MIN_PAGE_SHARE = 0.05
+
+# Up to this many noisy elements go with every page of their host. With more, a page gets its own.
+_SHARED_NOISE = 1000
 
 # The more styles an element has, the more their variety counts against what lies below it.
 _ATTENUATION = 0.9
 
 _NODE = ["host", "node", "parent", "depth"]
+_WEIGHTS = ["importance", "branch_importance", "branch_idle"]
 _SIGHTINGS = pa.schema(
     [("host", pa.string())]
     + [(name, pa.int64()) for name in ("node", "parent", "depth", "feature")]
-    + [("is_style", pa.bool_()), ("pages", pa.int64()), ("chars", pa.int64())]
+    + [("is_style", pa.bool_())]
+    + [(name, pa.int64()) for name in ("pages", "chars", "first_page")]
 )
 
 
@@ -64,27 +68,34 @@ def _features(outline: Outline) -> Iterator[tuple[Element, str, bool, int]]:
 
 def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "html"):
-        pages, chars = Counter(), Counter()
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        pages, chars, first_pages = Counter(), Counter(), {}
+        markup = batch["html"].to_pylist()
+        digests = (xxh64_intdigest(page.encode()) >> 1 for page in markup)
+        for digest, host, page in sorted(zip(digests, batch["host"].to_pylist(), markup)):
             for element, value, is_style, size in _features(read_outline(page)):
                 feature, parent = xxh64_intdigest(value.encode()) >> 1, element.parent or element
                 key = host, element.key, parent.key, element.depth, feature, is_style
                 pages[key] += 1
                 chars[key] += size
-        columns = [*zip(*pages), pages.values(), chars.values()]
+                first_pages.setdefault(key, digest)
+        columns = [*zip(*pages), pages.values(), chars.values(), first_pages.values()]
         yield pa.record_batch([list(column) for column in columns], schema=_SIGHTINGS)
 
 
 def _merged_elements(pages: DataFrame) -> DataFrame:
-    """Per element of a site's style, the sums that its two entropies are made of."""
+    """Per element of a site's style, the sums that its two entropies are made of.
+
+    ``first_page`` is the lowest hash of a page that has the element.
+    """
     sightings = """host string, node long, parent long, depth long, feature long,
-        is_style boolean, pages long, chars long"""
-    elements = store_step(
+        is_style boolean, pages long, chars long, first_page long"""
+    first_page = F.min("first_page").alias("first_page")
+    return store_step(
         pages.where("host != ''")
         .select("host", "html")
         .mapInArrow(_sight, sightings)
         .groupBy(*_NODE, "is_style", "feature")
-        .agg(F.sum("pages").alias("seen"), F.sum("chars").alias("chars"))
+        .agg(F.sum("pages").alias("seen"), F.sum("chars").alias("chars"), first_page)
         .groupBy(*_NODE)
         .agg(
             F.expr("sum(if(is_style, seen, 0)) AS pages"),
@@ -92,41 +103,81 @@ def _merged_elements(pages: DataFrame) -> DataFrame:
             F.expr("sum(if(is_style, seen * ln(seen), 0)) AS style_repetition"),
             F.expr("sum(if(is_style, chars, 0)) AS branch_chars"),
             F.expr("sum(if(is_style, 0, chars * ln(seen))) AS text_repetition"),
+            first_page,
         )
         .where(F.col("pages") >= MIN_PAGES)
     )
-    sites = elements.where("depth = 0").select("host", F.col("pages").alias("site_pages"))
-    return elements.join(sites, "host").where(f"pages >= {MIN_PAGE_SHARE} * site_pages")
 
 
-def _weigh_site(elements: pa.Table) -> pa.Table:
-    """Go up one site's tree, combining each element's entropies with what lies below it."""
-    idle_chars, peak_below, rows = defaultdict(float), defaultdict(float), []
-    for element in elements.sort_by([("depth", "descending"), ("node", "ascending")]).to_pylist():
+def _weigh_ready(elements: pa.Table) -> pa.Table:
+    """Go up a part of a tree, combining each element's entropies with what lies below it.
+
+    An element that is still ``waiting`` for a child in another part gets null weights.
+    """
+    elements = elements.sort_by([("depth", "descending"), ("node", "ascending")])
+    idle_chars, peak_below, weighed, rows = defaultdict(float), defaultdict(float), Counter(), []
+    for element in elements.to_pylist():
         node, pages, chars = element["node"], element["pages"], element["branch_chars"]
+        if weighed[node] < element["waiting"]:
+            rows.append((None, None, None))
+            continue
         # A block that n of the m pages show has the entropy log n / log m, to the base m.
-        idle = idle_chars[node] + element["text_repetition"] / math.log(pages)
+        repeated = element["text_repetition"] / math.log(pages)
+        idle = element["idle_below"] + idle_chars[node] + repeated
         content = 1 - idle / chars if chars else 0.0
         presentation = 1 - element["style_repetition"] / (pages * math.log(pages))
         weight = _ATTENUATION ** element["styles"]
         importance = max((1 - weight) * presentation + weight * content, 0.0)
-        peak = max(importance, peak_below[node])
-        idle_chars[element["parent"]] += (1 - max(importance, content)) * chars
+        peak = max(importance, element["peak_below"], peak_below[node])
+        branch_idle = (1 - max(importance, content)) * chars
+        idle_chars[element["parent"]] += branch_idle
         peak_below[element["parent"]] = max(peak_below[element["parent"]], peak)
-        place = {name: element[name] for name in (*_NODE, "pages")}
-        rows.append({**place, "importance": importance, "branch_importance": peak})
-    return pa.Table.from_pylist(rows)
+        weighed[element["parent"]] += 1
+        rows.append((importance, peak, branch_idle))
+    for name, values in zip(_WEIGHTS, zip(*rows)):
+        elements = elements.append_column(name, pa.array(values, pa.float64()))
+    return elements
+
+
+def _by_parent(elements: DataFrame, *totals: str) -> DataFrame:
+    children = elements.where("depth > 0").groupBy("host", "parent")
+    return children.agg(*map(F.expr, totals)).withColumnRenamed("parent", "node")
+
+
+def _pass_upwards(weighed: DataFrame, pending: DataFrame) -> DataFrame:
+    """The ``pending`` elements, with what their newly ``weighed`` children add to them."""
+    totals = "count(*) AS children", "sum(branch_idle) AS idle", "max(branch_importance) AS peak"
+    updated = {
+        "waiting": F.expr("waiting - coalesce(children, 0)"),
+        "idle_below": F.expr("idle_below + coalesce(idle, 0)"),
+        "peak_below": F.greatest("peak_below", "peak"),
+    }
+    joined = pending.join(_by_parent(weighed, *totals), ["host", "node"], "left")
+    return joined.withColumns(updated).select(pending.columns)
 
 
 def build_style_trees(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` and layout element (``node``) that many of the host's pages have.
+    """One row per ``host`` and layout element (``node``) that three or more of its pages have.
 
     ``importance``, from 0 to 1, blends the variety of the element's styles with the share of its
     text that does not repeat. ``branch_importance`` is the highest at or below the element.
+
+    Elements with the same first page are weighed together, so no group outgrows a page. From a leaf
+    to the root the first page changes about log(pages) times, however deep the tree. Each change
+    takes one more pass.
     """
-    trees = """host string, node long, parent long, depth long, pages long,
-        importance double, branch_importance double"""
-    return _merged_elements(_with_host(pages)).groupBy("host").applyInArrow(_weigh_site, trees)
+    elements = _merged_elements(_with_host(pages))
+    pending = elements.join(_by_parent(elements, "count(*) AS waiting"), ["host", "node"], "left")
+    pending = pending.fillna({"waiting": 0}).selectExpr("*", "0D AS idle_below", "0D AS peak_below")
+    columns = pending.dtypes + [(name, "double") for name in _WEIGHTS]
+    schema, trees = ", ".join(map(" ".join, columns)), []
+    while True:
+        step = store_step(pending.groupBy("host", "first_page").applyInArrow(_weigh_ready, schema))
+        weighed, pending = step.where("importance IS NOT NULL"), step.where("importance IS NULL")
+        trees.append(weighed.select(*_NODE, "pages", "importance", "branch_importance"))
+        if pending.isEmpty():
+            return reduce(DataFrame.union, trees)
+        pending = _pass_upwards(weighed, pending.drop(*_WEIGHTS))
 
 
 def _wrappers(outline: Outline) -> set[Element]:
@@ -158,6 +209,30 @@ def main_text(page: str, noise: set[int]) -> str:
     return "\n".join(text for _, text in blocks)
 
 
+def _with_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
+    """Add ``noise``: a list with all the page's noisy nodes that does not grow with the host."""
+    listed = F.collect_list("node").alias("noise")
+    sizes = noise.groupBy("host").count()
+    varied = store_step(sizes.where(F.col("count") > _SHARED_NOISE).select("host"))
+    by_host = store_step(noise.join(varied, "host", "left_anti").groupBy("host").agg(listed))
+    known = pages.join(by_host, "host", "left")
+    if varied.isEmpty():
+        return known
+
+    @F.arrow_udf("array<long>")
+    def nodes_of(html: pa.Array) -> pa.Array:
+        nodes = [[element.key for element in read_outline(p.as_py()).elements] for p in html]
+        return pa.array(nodes, pa.list_(pa.int64()))
+
+    layout = ["host", "layout"]
+    others = pages.join(varied, "host", "left_semi").withColumn("nodes", nodes_of("html"))
+    others = others.withColumn("layout", F.xxhash64("nodes"))
+    present = others.select(*layout, F.explode_outer("nodes").alias("node")).distinct()
+    by_layout = store_step(present.join(noise, ["host", "node"]).groupBy(*layout).agg(listed))
+    others = others.join(by_layout, layout, "left").select(known.columns)
+    return known.join(varied, "host", "left_anti").unionByName(others)
+
+
 def extract_main_text(
     pages: DataFrame, trees: DataFrame | None = None, noise_below: float = NOISE_BELOW
 ) -> DataFrame:
@@ -172,12 +247,11 @@ def extract_main_text(
     """
     trees = build_style_trees(pages) if trees is None else trees
     unimportant = trees.where(F.col("branch_importance") < noise_below)
-    templates = store_step(unimportant.groupBy("host").agg(F.collect_list("node").alias("noise")))
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, noise: pa.Array) -> pa.Array:
         texts = (main_text(p.as_py(), set(nodes.as_py() or ())) for p, nodes in zip(html, noise))
         return pa.array(texts, pa.string())
 
-    known = _with_host(pages).join(templates, "host", "left")
+    known = _with_noise(_with_host(pages), store_step(unimportant.select("host", "node")))
     return known.select("page_id", "url", extract("html", "noise").alias("text"))

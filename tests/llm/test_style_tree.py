@@ -1,9 +1,12 @@
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from groundshift.llm import queries
+from groundshift.llm.html_outline import read_outline
 from groundshift.llm.style_tree import build_style_trees, extract_main_text, main_text
 from tests.llm.support import in_any_order, prose, with_clashing_columns
 
@@ -34,6 +37,58 @@ def test_the_tree_alone_finds_the_template_of_each_host(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def section_page(section, n):
+    """Like ``unmarked_page``, within a wrapper that only the pages of its section have."""
+    page, text = unmarked_page(n)
+    name = "".join("bcdfghjklm"[int(digit)] for digit in str(section))
+    return f"<div class={name}>{page}</div>", text
+
+
+@pytest.mark.parametrize("sizes", [[300, 12], [12] * 300], ids=["minority", "many"])
+def test_every_section_of_a_large_host_loses_its_own_template(spark, sizes):
+    sections = [section for section, size in enumerate(sizes) for _ in range(size)]
+    pages = [("//large.example", *section_page(section, n)) for n, section in enumerate(sections)]
+    pages += [("//small.example", *unmarked_page(n)) for n in range(12)]
+    rows = [(n, url, page) for n, (url, page, _) in enumerate(pages)]
+    found = sorted(extract_main_text(pages_table(spark, rows)).collect())
+    assert [row.page_id for row in found] == list(range(len(pages)))
+    assert sum(row.text != text for row, (_, _, text) in zip(found, pages)) == 0
+
+
+def importance_by_definition(pages):
+    """Each element's importance, from one tree in memory. Every element must be on three pages."""
+    styles, texts, children = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
+    for outline in map(read_outline, pages):
+        for element in outline.elements:
+            styles[element.key][tuple(element.style)] += 1
+            children[element.parent and element.parent.key].add(element.key)
+        for element, text in set(outline.blocks):
+            texts[element.key][text] += 1
+    chars, fresh, found = {}, {}, {}
+    for node, looks in reversed(styles.items()):
+        count, own, below = looks.total(), texts[node].items(), children[node]
+        chars[node] = sum(len(text) * n for text, n in own) + sum(map(chars.get, below))
+        new = sum(len(text) * n * (1 - math.log(n, count)) for text, n in own)
+        content = (new + sum(map(fresh.get, below))) / max(chars[node], 1)
+        variety = -sum(n / count * math.log(n / count, count) for n in looks.values())
+        found[node] = variety + 0.9 ** len(looks) * (content - variety)
+        fresh[node] = max(found[node], content) * chars[node]
+    return found
+
+
+def test_rare_and_deep_branches_count_towards_their_parents(spark):
+    pages = ["<div></div>" * n + f"<div><div>Menu {n}" for n in range(30)]
+    pages.append("<section>" * 2000 + "Small print")
+    rows = [(n, "//a.example", f"<div>{page}<p>{n}") for n, page in enumerate(pages * 3)]
+    tree = build_style_trees(pages_table(spark, rows)).collect()
+    expected = importance_by_definition(page for _, _, page in rows)
+    assert len(tree) == len(expected)
+    assert {row.node: row.importance for row in tree} == pytest.approx(expected)
+    for row in sorted(tree, key=lambda row: -row.depth):
+        assert row.branch_importance == pytest.approx(expected[row.node])
+        expected[row.parent] = max(expected[row.parent], expected[row.node])
+
+
 def test_importance_is_one_minus_the_entropy(spark):
     rows = [
         (n, "//a.example", f"<div>same</div><div>{n % 2}</div><div>{n}</div>") for n in range(4)
