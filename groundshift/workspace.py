@@ -7,6 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from groundshift.session import default_settings
+
+# Once a step is stored, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # An empty file that tells a job's output from any other table, and Spark's folder of an open write.
 _OWN_MARKER = "_GROUNDSHIFT"
 _UNFINISHED = "_temporary"
@@ -71,11 +76,33 @@ def store_step(table: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. Repeated joins multiply that, until planning
     with the enormous number takes longer than the job.
     """
-    path = new_folder(table.sparkSession, "step")
+    return _written(table, new_folder(table.sparkSession, "step"))
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
     table.write.options(**parquet_options(table)).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+class Scratch:
+    """Steps that are needed only inside a ``with`` block. Their folder is removed when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, folder = _locate(self._spark, self._folder)
+        file_system.delete(folder, True)
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like ``store_step``. The shuffle files that ``table`` took are freed at once."""
+        with default_settings(table.sparkSession, _FREE_SHUFFLES):
+            return _written(table, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
