@@ -9,6 +9,7 @@ from groundshift.llm.hamming_search import nearest_codes, sign_code
 from groundshift.llm.language import fit_languages, identify_languages
 from groundshift.llm.near_duplicates import near_duplicate_groups
 from groundshift.llm.personal_data import replace_personal_data
+from groundshift.llm.repeated_spans import remove_repeated_spans
 from groundshift.llm.sampling import id_remainder
 from groundshift.llm.style_tree import extract_main_text
 from groundshift.llm.token_counts import count_tokens
@@ -116,3 +117,12 @@ def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, linking those that share 80% of their four-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words repeat 20 earlier ones, and a digest of the others."""
+    docs = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D\x20]{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_spans(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
