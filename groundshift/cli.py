@@ -9,15 +9,18 @@ from pyspark.sql import SparkSession
 
 from groundshift.model.boosting import BoostingSettings
 from groundshift.model.site_model import SiteModel
-from groundshift.plans import deliveries, feature_tables, training
+from groundshift.model.softmax import SoftmaxSettings, fit_softmax_trees
+from groundshift.model.tree_table import TreeTable
+from groundshift.plans import deliveries, feature_tables, folder_sync, training, tuning
 from groundshift.plans.feature_tables import AS_SURVEYED, InputRules
 from groundshift.schema import DATASETS
 from groundshift.session import build_session
 from groundshift.sources.geojson_files import read_train_and_test
+from groundshift.workspace import is_finished
 
 
-def _settings(options: argparse.Namespace) -> BoostingSettings:
-    return BoostingSettings(**{f.name: getattr(options, f.name) for f in fields(BoostingSettings)})
+def _settings(options: argparse.Namespace, kind: type = BoostingSettings) -> BoostingSettings:
+    return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
 def _rules(options: argparse.Namespace) -> InputRules:
@@ -55,8 +58,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(result, options.output)
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    searched = {"depth": options.depths, "learning_rate": options.learning_rates}
+    candidates = tuning.candidate_grid(_settings(options), **searched)
+    result = tuning.tune_classifier(spark.read.parquet(options.train), candidates, options.output)
+    result.report.select(*searched, "mean", "std", "chosen").orderBy(*searched).show(len(candidates))
+
+
+def _softmax(spark: SparkSession, options: argparse.Namespace) -> None:
+    train, settings = spark.read.parquet(options.train), _settings(options, SoftmaxSettings)
+    fit_softmax_trees(train, settings, feature_tables.stored_zone(train)).save(options.output)
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    model = SiteModel.load(spark, options.model)
+    kind = TreeTable if is_finished(spark, f"{options.model}/nodes") else SiteModel
+    model = kind.load(spark, options.model)
     if model is None:
         raise SystemExit(f"No saved model at {options.model}")
     features = spark.read.parquet(options.features)
@@ -73,6 +89,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Stored {sites.count()} sites")
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    choices = options.dataset, options.trust_times
+    files = folder_sync.sync_folder(spark, options.files, options.output, *choices)
+    files.groupBy("change", "outcome").count().orderBy("change", "outcome").show()
+
+
 def _parser() -> argparse.ArgumentParser:
     def group(*parents) -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False, parents=parents)
@@ -90,10 +112,15 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder for the results")
     output.add_argument("--single-file", action="store_true", help="write just one CSV part file")
 
-    boosting = group()
-    for field in fields(BoostingSettings):
-        flag = "--" + field.name.replace("_", "-")
-        boosting.add_argument(flag, type=field.type, default=field.default, help="(%(default)s)")
+    boosting, softmax = group(), group()
+    for flags, kind in ((boosting, BoostingSettings), (softmax, SoftmaxSettings)):
+        for field in fields(kind):
+            flag = "--" + field.name.replace("_", "-")
+            flags.add_argument(flag, type=field.type, default=field.default, help="(%(default)s)")
+
+    fitting = group()
+    fitting.add_argument("--train", required=True, help="the training feature table")
+    fitting.add_argument("--output", required=True, help="folder for the results")
 
     parser = argparse.ArgumentParser(prog="groundshift", description="Land-change analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -114,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("run", _run, "do both, resuming from finished tables", geojson, output, boosting)
 
+    tune = command("tune", _tune, "search settings and save the best model", fitting, boosting)
+    tune.add_argument("--depths", type=int, nargs="+", default=[4, 7])
+    tune.add_argument("--learning-rates", type=float, nargs="+", default=[0.1, 0.2])
+
+    command("softmax", _softmax, "fit all classes jointly, as a table of nodes", fitting, softmax)
+
     predict = command("predict", _predict, "apply a saved model to a feature table", output)
     predict.add_argument("--model", required=True, help="the model folder of a training run")
     predict.add_argument("--features", required=True, help="the feature table to classify")
@@ -126,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--file", required=True, help="the GeoJSON file")
     ingest.add_argument("--dataset", required=True, choices=DATASETS)
     ingest.add_argument("--output", required=True, help="where to write the site table")
+
+    sync = command("sync", _sync, "keep a site table in step with a folder of GeoJSON files")
+    sync.add_argument("--files", required=True, help="the folder that the files are delivered to")
+    sync.add_argument("--output", required=True, help="where the sites and the manifest are kept")
+    sync.add_argument("--dataset", choices=DATASETS, help="(the name of each file's subfolder)")
+    sync.add_argument("--trust-times", action="store_true", help="hash only the touched files")
     return parser
 
 

@@ -3,7 +3,7 @@
 Spark orders NaN above infinity, so one comparison rules out both.
 """
 
-from groundshift.functions.sql import literal
+from groundshift.functions.sql import let, literal
 
 INFINITY = "double('Infinity')"
 
@@ -35,3 +35,13 @@ def sanitize(value: str, limit: float = FEATURE_LIMIT) -> str:
 def argmax(values: str) -> str:
     """The position, from 0, of an array's highest value. Ties take the lowest position."""
     return f"int(array_position({values}, array_max({values}))) - 1"
+
+
+def softmax(scores: str) -> str:
+    """An array of scores as probabilities that add up to 1."""
+    return let(
+        "transform(odds, own -> own / total)",
+        top=f"array_max({scores})",
+        odds=f"transform({scores}, score -> exp(score - top))",
+        total="aggregate(odds, 0D, (so_far, own) -> so_far + own)",
+    )

@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
 
 from groundshift.functions.numbers import FEATURE_LIMIT, INFINITY, all_finite, is_finite, sanitize
 from groundshift.functions.sql import (
@@ -18,23 +17,8 @@ from groundshift.functions.sql import (
     text_array,
     unpack,
 )
-from groundshift.operators import features, tags
-from groundshift.operators.measures import GEOMETRY_COLUMNS
-from groundshift.schema import ID_COLUMNS, TARGET, require_columns
-
-# Feature groups in model order, with their standard columns. A column goes to its first match.
-FEATURE_GROUPS = {
-    "geometry": GEOMETRY_COLUMNS,
-    "tag_flags": tags.TAG_FLAG_COLUMNS,
-    "neighbourhood": tags.NEIGHBOURHOOD_COLUMNS,
-    "spectral": features.SPECTRAL_COLUMNS,
-    "time": features.TIME_COLUMNS,
-    "status_flags": features.STATUS_FLAG_COLUMNS,
-    "other": (),
-}
-
-# Any column that starts like this counts as a tag flag.
-TAG_FLAG_PREFIXES = ("urban_", "geo_")
+from groundshift.model.feature_index import FeatureIndex, has_other_properties, numeric_columns
+from groundshift.schema import ID_COLUMNS, OTHER_PROPERTIES, TARGET, require_columns, row_ids
 
 # The size of a KLL quantile sketch. At this one, ranks are off by less than 0.1%.
 QUANTILE_SKETCH_SIZE = 4096
@@ -43,31 +27,9 @@ QUANTILE_SKETCH_SIZE = 4096
 _SKETCH_GROUPS = 127
 
 
-def feature_group(column: str) -> str:
-    """The group of ``FEATURE_GROUPS`` that a column belongs to."""
-    if column.startswith(TAG_FLAG_PREFIXES):
-        return "tag_flags"
-    return next((group for group, names in FEATURE_GROUPS.items() if column in names), "other")
-
-
-def _numeric_columns(table: DataFrame) -> list[str]:
-    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-
-
-def select_features(
-    train: DataFrame, test: DataFrame | None = None, ids: Sequence[str] = ID_COLUMNS
-) -> list[str]:
-    """The model's columns, group by group: numeric in ``train``, present in ``test``, and no id."""
-    usable = set((train if test is None else test).columns) - {TARGET, *ids}
-    selected = [name for name in _numeric_columns(train) if name in usable]
-    if not selected:
-        raise ValueError("No feature was selected: the tables share no numeric column")
-    return sorted(selected, key=lambda name: list(FEATURE_GROUPS).index(feature_group(name)))
-
-
 def align_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``table`` with all of ``columns`` as numbers: 0 where it lacks one, null for mere text."""
-    present, numeric = set(table.columns), set(_numeric_columns(table))
+    present, numeric = set(table.columns), set(numeric_columns(table))
     fixes = {
         name: f"try_cast(string({quote(name)}) AS DOUBLE)" if name in present else "0D"
         for name in columns
@@ -103,10 +65,43 @@ def sanitize_features(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return replace(sanitized, unpack("_values", columns), drop=["_row", "_values"])
 
 
+def _with_mapped_values(table: DataFrame, index: FeatureIndex) -> DataFrame:
+    """Add ``_mapped``: the place and sanitized value of the model's columns in the row's map."""
+    if not has_other_properties(table):
+        return append(table, {"_mapped": "NULL"})
+    ids = row_ids(table)
+    entries = table.selectExpr(*ids, f"explode({OTHER_PROPERTIES}) AS (column_name, entry)")
+    numbers = append(entries, {"number": "coalesce(entry.number, try_cast(entry.text AS DOUBLE))"})
+    listed = {"_mapped": f"collect_list(struct(column_pos AS at, {sanitize('number')} AS value))"}
+    return table.join(aggregate(numbers.join(index.rows, "column_name"), ids, listed), ids, "left")
+
+
+def _with_indexed_values(table: DataFrame, index: FeatureIndex) -> DataFrame:
+    """Add ``_values`` from flat and mapped columns alike. Those that the table lacks are 0."""
+    flat = table.drop(OTHER_PROPERTIES) if has_other_properties(table) else table
+    places = index.places(flat.columns)
+    if len(places) == len(index):
+        return _with_sanitized_values(align_features(table, list(places)), list(places))
+    aligned = align_features(_with_mapped_values(table, index), list(places))
+    own = f"""zip_with(CAST({array(map(str, places.values()))} AS ARRAY<INT>), _values,
+        (at, value) -> named_struct('at', at, 'value', value))"""
+    end = f"array(named_struct('at', {len(index)}, 'value', 0D))"
+    gap = "array_repeat(0D, entry.at - coalesce(get(entries, n - 1).at, -1) - 1)"
+    spread = let(
+        f"flatten(transform(entries, (entry, n) -> array_append({gap}, entry.value)))",
+        entries=f"sort_array(concat({own}, coalesce(_mapped, array()), {end}))",
+    )
+    sanitized = _with_sanitized_values(aligned, list(places))
+    return replace(sanitized, {"_values": f"slice({spread}, 1, {len(index)})"})
+
+
 def assemble_features(table: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """The ids, the ``keep`` expressions and ``features``: ``columns`` sanitized, as floats."""
     ids = [name for name in table.columns if name in ID_COLUMNS]
-    sanitized = _with_sanitized_values(align_features(table, columns), columns)
+    if isinstance(columns, FeatureIndex):
+        sanitized = _with_indexed_values(table, columns)
+    else:
+        sanitized = _with_sanitized_values(align_features(table, columns), columns)
     return sanitized.selectExpr(*ids, *keep, "CAST(_values AS ARRAY<FLOAT>) AS features")
 
 

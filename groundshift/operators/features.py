@@ -1,9 +1,10 @@
 """The feature table: one flat row per site, with its ordered slots and all 279 features."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from groundshift.functions.names import free_names
 from groundshift.functions.sql import Columns, array, named, quote
 from groundshift.operators import sequence, spectral, tags, timeline
 from groundshift.operators.labels import encode_label
@@ -76,25 +77,19 @@ def _standard_columns(labelled: bool) -> tuple[str, ...]:
     return _SLOT_COLUMNS + ((LABEL, TARGET) if labelled else ()) + FEATURE_COLUMNS
 
 
+STANDARD_NAMES = frozenset(_standard_columns(labelled=True))
+
+
 def require_site_columns(sites: DataFrame, labelled: bool) -> DataFrame:
     """Refuse a table without geometry, the five dates, both tag lists and, if labelled, a label."""
     label = [LABEL] if labelled else []
     return require_columns(sites, ["geom", *DATE_COLUMNS, *TAG_COLUMNS, *label])
 
 
-def _free_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    """The stored name of each further column: its own, with image columns numbered from 0.
-
-    Names ignore case. One that is taken, also by a column that comes earlier by code point, gets
-    the prefix ``property_`` until it is free.
-    """
-    used, chosen = {"", *map(str.lower, taken)}, {}
-    for name in sorted(names):
-        chosen[name] = renumbered(name)
-        while chosen[name].lower() in used:
-            chosen[name] = f"property_{chosen[name]}"
-        used.add(chosen[name].lower())
-    return chosen
+def _own_further_columns(sites: DataFrame, known: Sequence[str], ids: Sequence[str]) -> Columns:
+    names = [name for name in sites.columns if name not in (*known, *_LEFT_OUT)]
+    stored = free_names(names, STANDARD_NAMES | {name.lower() for name in ids})
+    return {stored[name]: quote(name) for name in names}
 
 
 def site_features(
@@ -106,18 +101,17 @@ def site_features(
 ) -> DataFrame:
     """The feature row of every site that has an outline. Values are not sanitized yet.
 
-    Ids and ``keep`` come first. The ``further`` columns, by default all other input columns, come
-    last, in the order of their names. Only the UTM zone ties a row to the others: it is the table's
-    own unless ``epsg`` fixes it. With a fixed zone the plan is one pass without a shuffle, and
-    works on a stream as well. Rows stay narrow until the last projection.
+    Ids and ``keep`` come first. The other input columns come last, in the order of their names, and
+    complete slot families move with their dates. ``further`` gives finished columns in their place.
+    Only the UTM zone ties a row to the others: it is the table's own unless ``epsg`` fixes it. With
+    a fixed zone the plan is one pass without a shuffle, and works on a stream as well.
     """
     ids = [*row_ids(require_site_columns(sites, labelled), required=False), *keep]
     known = [name for name in sites.columns if name in {"geom", LABEL, *ids, *SITE_PROPERTIES}]
-    if further is None:
-        further = {name: quote(name) for name in sites.columns if name not in (*known, *_LEFT_OUT)}
-    stored = _free_names(further, taken=[*ids, *_standard_columns(labelled=True)])
+    finished = further is not None
+    further = further if finished else _own_further_columns(sites, known, ids)
     # Further columns travel under a prefix, so that they cannot clash with a working column.
-    further = dict(sorted((f"+{stored[name]}", value) for name, value in further.items()))
+    further = dict(sorted((f"+{name}", value) for name, value in further.items()))
     inputs = sites.selectExpr(*known, *named(further))
 
     table = (
@@ -131,7 +125,7 @@ def site_features(
         | sequence.sequence_features()
         | spectral.spectral_series()
         | spectral.index_deltas()
-        | moved_families(list(further), "_order")
+        | moved_families([] if finished else list(further), "_order")
     )
     columns = {
         name.removeprefix("+"): derived.get(name, quote(name))

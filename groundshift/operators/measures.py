@@ -1,5 +1,7 @@
 """Size and shape of cleaned outlines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from groundshift.functions.hull import hull_measures
 from groundshift.functions.sql import append, append_fenced, struct
 from groundshift.operators.outlines import COORDINATES, clean_outlines
 from groundshift.operators.zones import table_zone
+from groundshift.workspace import observe_count
 
 # A placeholder is measured as an outline without polygons, for which every measure is 0.
 _SHAPE = f"if(outcome = 'replaced', array(), {COORDINATES})"
@@ -100,3 +103,8 @@ def add_zone_distortion(cleaned: DataFrame, table_epsg: int) -> DataFrame:
 def measure_sites(sites: DataFrame, epsg: int | None = None) -> DataFrame:
     """Clean the outlines and add the shape features, by default in the table's own zone."""
     return add_shape_features(clean_outlines(sites), epsg or table_zone(sites))
+
+
+def observe_replaced(measured: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``observe_count`` for the placeholders among measured sites, which alone have no vertex."""
+    return observe_count(measured, "num_vertices = 0")

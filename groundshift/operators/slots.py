@@ -7,18 +7,16 @@ The steps here work on flat columns, one at a time. ``timeline`` runs the same e
 and keeps the results in arrays.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from groundshift.functions.names import renumbered
 from groundshift.functions.sql import Columns, append, array, let, literal, quote, replace, unpack
 from groundshift.functions.text import date_format_pattern, parse_date, restate_date
 from groundshift.schema import DATE_COLUMNS, STATUS_COLUMNS, require_columns
 from groundshift.vocabulary import SLOT_COUNT, SLOTS
 
-_IMAGE_COLUMN = re.compile(r"(img_.*_date)([0-9]+)")
-
 # A day number after every real date, so that undated slots sort last.
 _AFTER_ALL_DATES = 10_000_000
 
@@ -68,12 +66,6 @@ def moved_families(columns: Sequence[str], order: str) -> Columns:
     return moved
 
 
-def renumbered(name: str) -> str:
-    """A column's name after ``renumber_image_columns``."""
-    match = _IMAGE_COLUMN.fullmatch(name)
-    return f"{match[1]}{int(match[2]) - 1}" if match else name
-
-
 def renumber_image_columns(sites: DataFrame) -> DataFrame:
     """Number the ``img_*_date<n>`` columns from 0, like the dates. Apply it once, on arrival."""
     return sites.toDF(*map(renumbered, sites.columns))

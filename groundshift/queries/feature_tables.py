@@ -1,10 +1,9 @@
 """Queries that build and maintain stored tables in the shared folder, and read them back."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from groundshift.functions import outline
-from groundshift.model.matrix import feature_group, select_features
+from groundshift.model.feature_index import index_rows, select_features
 from groundshift.operators.features import pack_features, site_features
 from groundshift.operators.feed import watched_sites
 from groundshift.operators.outlines import COORDINATES
@@ -94,13 +93,7 @@ def select_model_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     A property named ``site_id`` or ``area_id`` is listed, but like any id it is left out of a fit.
     """
     tables = _tables_from_files(spark, sf_dir)
-    columns = select_features(tables["train"].rows, tables["test"].rows, _FILE_IDS)
-    listing = {
-        "column_name": columns,
-        "feature_group": [feature_group(name) for name in columns],
-        "column_pos": pa.array(range(len(columns)), pa.int32()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    return index_rows(spark, select_features(tables["train"].rows, tables["test"].rows, _FILE_IDS))
 
 
 def merge_site_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:

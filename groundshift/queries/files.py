@@ -66,8 +66,7 @@ def reproject_declared_crs(spark: SparkSession, sf_dir: str) -> DataFrame:
     cleaning, or ``unknown_crs``, with null measures, where the system is not supported.
     """
     parsed = geojson.parse_files(_files(spark, sf_dir))
-    features = geojson.read_geometry(parsed.features("true", "dataset", "epsg"))
-    sites = geojson.with_site_outlines(features)
+    sites = geojson.with_site_outlines(parsed.features("true", "dataset", "epsg"))
     cleaned = measures.add_local_zone(clean_outlines(zones.to_wgs84(sites)))
     measured = append(
         measures.add_shape_features(cleaned, "local_epsg"),

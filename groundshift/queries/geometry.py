@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundshift.functions import outline
 from groundshift.functions.sql import append, named
-from groundshift.operators import adjacency, measures, outlines, zones
+from groundshift.operators import adjacency, measures, neighbours, outlines, overlaps, zones
+from groundshift.operators.labels import encode_label
 from groundshift.operators.outlines import COORDINATES
+from groundshift.schema import DATASETS, TARGET
 from groundshift.sources.tables import read_all_sites, read_table
 from groundshift.workspace import new_folder, store, store_step
 
@@ -127,11 +129,56 @@ def max_radius(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def geometry_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 13 shape features of each site. The number of replaced outlines is logged."""
-    measured = store_step(_measured(spark, sf_dir, *measures.GEOMETRY_COLUMNS))
-    zones.report_replaced(measured.where("num_vertices = 0").count())
-    return measured
+    measured = _measured(spark, sf_dir, *measures.GEOMETRY_COLUMNS)
+    observed, replaced = measures.observe_replaced(measured)
+    stored = store_step(observed)
+    zones.report_replaced(replaced())
+    return stored
 
 
 def adjacent_site_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contiguous developments: groups of sites chained by touching bounding boxes."""
     return adjacency.adjacent_groups(adjacency.site_boxes(_outlines(spark, sf_dir)))
+
+
+def _pooled_outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outlines of both site tables. ``is_test`` sorts the training sites first."""
+    train, test = (read_table(spark, sf_dir, f"{name}_sites", spread=True) for name in DATASETS)
+    labelled = encode_label(train).selectExpr(
+        "false AS is_test", "site_id", f"int({TARGET}) AS class_code", "geom"
+    )
+    return labelled.union(test.selectExpr("true", "site_id", "NULL", "geom"))
+
+
+def _dataset(site: str) -> str:
+    return f"if({site}.is_test, 'test', 'train')"
+
+
+def overlapping_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land that is mapped twice: each pair of sites that share area, and if their classes differ."""
+    sites = _pooled_outlines(spark, sf_dir)
+    return overlaps.overlapping_pairs(sites, *sites.drop("geom").columns).selectExpr(
+        f"{_dataset('a')} AS dataset_a",
+        "a.site_id AS site_id_a",
+        f"{_dataset('b')} AS dataset_b",
+        "b.site_id AS site_id_b",
+        "share_a",
+        "share_b",
+        "union_share",
+        "a.class_code != b.class_code AS labels_conflict",
+    )
+
+
+def nearest_labelled_sites(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFrame:
+    """For every training and test site, the ``k`` nearest training sites that have a class."""
+    sites = _pooled_outlines(spark, sf_dir)
+    centres = store_step(neighbours.site_centres(sites, *sites.drop("geom").columns))
+    labelled = centres.where("class_code IS NOT NULL")
+    return neighbours.nearest_neighbours(centres, labelled, k).selectExpr(
+        f"{_dataset('site')} AS dataset",
+        "site.site_id",
+        "neighbour_rank",
+        "neighbour.site_id AS neighbour_id",
+        "neighbour.class_code AS neighbour_class",
+        "distance_m",
+    )

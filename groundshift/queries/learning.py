@@ -4,6 +4,7 @@ Those that fit take ``settings``. Without them they use the jobs' settings, with
 boosting rounds that the session names in ``spark.groundshift.boosting.rounds``.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from groundshift.concurrency import side_by_side
 from groundshift.functions import outline
 from groundshift.model import drift, folds, insight, matrix, validation
 from groundshift.model.boosting import BoostingSettings, Selection, fit_classifiers, training_matrix
+from groundshift.model.feature_index import select_features
 from groundshift.model.site_model import SiteModel
+from groundshift.model.softmax import SoftmaxSettings, fit_softmax_trees
+from groundshift.model.tree_table import TreeTable
 from groundshift.operators import labels
 from groundshift.operators.features import site_features
 from groundshift.operators.ordering import number_rows, sample_chunks
 from groundshift.operators.outlines import COORDINATES, drop_empty_geometry
-from groundshift.plans import training
+from groundshift.operators.zones import table_zone
+from groundshift.plans import training, tuning
 from groundshift.plans.feature_tables import write_feature_table
 from groundshift.schema import DATASETS, INPUT_BAND_COLUMNS, LABEL, TARGET
 from groundshift.sources.tables import read_all_sites, read_table
@@ -29,6 +34,9 @@ ROUNDS_SETTING = "spark.groundshift.boosting.rounds"
 # The default. By ``boosting_loss_curve``, later rounds each gain under 0.2% of the held-out loss.
 LEVELLED_ROUNDS = 40
 
+# The settings that are tried by default, in every combination.
+SEARCHED_SETTINGS = {"depth": (4, 7), "learning_rate": (0.1, 0.2)}
+
 
 def run_settings(spark: SparkSession, given: BoostingSettings | None = None) -> BoostingSettings:
     """The ``given`` settings, or else those of the session."""
@@ -41,7 +49,7 @@ def _sites(spark: SparkSession, sf_dir: str, dataset: str = "train") -> DataFram
 
 def _train_features(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
     table = site_features(_sites(spark, sf_dir), labelled=True)
-    return table, matrix.select_features(table)
+    return table, select_features(table)
 
 
 def _with_folds(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -193,3 +201,26 @@ def geojson_to_submission(
     output = new_folder(spark, "submission")
     result = training.files_to_submission(files, output, settings, allow_empty=True)
     return result.predictions.select("id", "file_id", "feature_pos", LABEL)
+
+
+def tune_classifier(
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
+) -> DataFrame:
+    """Cross-validate the ``SEARCHED_SETTINGS``, save the best model, and return the comparison."""
+    folder = new_folder(spark, "tuning")
+    train = write_feature_table(_sites(spark, sf_dir), f"{folder}/train_features", labelled=True)
+    candidates = tuning.candidate_grid(run_settings(spark, settings), **SEARCHED_SETTINGS)
+    scores = (f"fold_{fold}" for fold in range(1, folds.FOLD_COUNT + 1))
+    named = "int(depth) AS max_depth", "learning_rate", "int(rounds) AS rounds"
+    report = tuning.tune_classifier(train.rows, candidates, folder).report
+    return report.selectExpr(*named, *scores, "mean", "std", "chosen")
+
+
+def softmax_tree_model(
+    spark: SparkSession, sf_dir: str, settings: BoostingSettings | None = None
+) -> DataFrame:
+    """Fit all classes under one softmax loss, save the model, and return its table of nodes."""
+    sites, path = _sites(spark, sf_dir), new_folder(spark, "softmax-model")
+    epsg, settings = table_zone(sites), SoftmaxSettings(**asdict(run_settings(spark, settings)))
+    fit_softmax_trees(site_features(sites, True, epsg), settings, epsg).save(path)
+    return TreeTable.load(spark, path).nodes

@@ -14,6 +14,9 @@ TARGET = "target_change_type"
 # Columns that name or number a row. They are never model features.
 ID_COLUMNS = ("site_id", "area_id", "file_id", "feature_pos")
 
+# The map in a feature table that holds the further properties without a column of their own.
+OTHER_PROPERTIES = "other_properties"
+
 TAG_COLUMNS = ("urban_type", "geography_type")
 DATE_COLUMNS = tuple(f"date{slot}" for slot in SLOTS)
 STATUS_COLUMNS = tuple(f"change_status_date{slot}" for slot in SLOTS)

@@ -1,91 +1,95 @@
-"""GeoJSON in a file system, as the table of pieces that ``geojson`` works on.
+"""GeoJSON in a file system, as the table of files that ``geojson`` works on.
 
-Every file is read the same way, whatever its size and layout. Spark splits it into records at its
-closing braces, which even a file of one line has plenty of, and tasks join their records into
-blocks.
+A small file becomes one row with its whole body. Any other is read in parallel, whatever its size
+and layout: Spark splits it into records at its closing braces, which even a file of one line has
+plenty of, tasks join their records into blocks, and the blocks are cut into pieces.
 """
 
+import itertools
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundshift.functions.sql import append, literal, named, replace
+from groundshift.functions.sql import aggregate, append, literal, named, replace
 from groundshift.shipping import ship_with_jobs
 from groundshift.sources import json_pieces
+from groundshift.sources.geojson import IS_PIECE
+from groundshift.sources.manifest import list_files, scan_files
 from groundshift.workspace import full_path, store_step
 
 ship_with_jobs(__name__)
 
-# Files with these endings hold one feature per line, without a collection around them.
-_LINE_DELIMITED_NAME = r"\.(geojsonl|geojsons|jsonl|ndjson)(\.\w+)?$"
+# A file of up to this size is read whole by one task.
+WHOLE_FILE_BYTES = 8 << 20
+
+# Files with the first endings hold one feature per line, and Spark unpacks those with the second.
+_BY_LINE = "file_name RLIKE " + literal(r"\.(geojsonl|geojsons|jsonl|ndjson)(\.\w+)?$")
+_COMPRESSED = "file_name RLIKE " + literal(r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$")
 
 # What may surround a feature on its line: white space, a comma, or the record separator.
 _LINE_PADDING = " \t,\x1e"
 
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+
+# A large file's digest is its bytes, read as one number, modulo this prime.
+_DIGEST_MODULUS = 10**38 + 133
+
 
-def _records(spark: SparkSession, path: str, by_line: bool) -> DataFrame:
+def _union(*tables: DataFrame | None) -> DataFrame | None:
+    present = [table for table in tables if table is not None]
+    return reduce(lambda a, b: a.unionByName(b, True), present) if present else None
+
+
+def _records(manifest: DataFrame, by_line: bool, compressed: bool) -> DataFrame | None:
+    """A corrupt archive gives what can be unpacked of it, which is no complete collection."""
     line = f"coalesce(concat(',', nullif(btrim(value, {literal(_LINE_PADDING)}), '')), '')"
     columns = {
-        "file_name": "url_decode(replace(_metadata.file_path, '+', '%2B'))",
         "file_size": "_metadata.file_size",
         "by_line": str(by_line),
         "split": "_metadata.file_block_start",
         "body": f"binary({line})" if by_line else "binary(concat(value, '}'))",
     }
-    text = spark.read.text(path, lineSep=None if by_line else "}", recursiveFileLookup=True)
-    chosen = f"(_metadata.file_name RLIKE {literal(_LINE_DELIMITED_NAME)}) = {by_line}"
-    return text.where(chosen).selectExpr(*named(columns))
+    options = {} if by_line else {"lineSep": "}", "ignoreCorruptFiles": compressed}
+    chosen = manifest.where(f"({_COMPRESSED}) = {compressed}")
+    return scan_files(chosen, "text", *named(columns), **options)
 
 
 def _join_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for the records that a batch holds of one split of a file."""
     for number, batch in enumerate(batches):
-        changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_name", "split"))
+        changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_id", "split"))
         bounds = np.flatnonzero(np.pad(pc.or_(*changes), 1, constant_values=True))
         bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["body"]), b"")
         blocks = batch.drop_columns("body").take(bounds[:-1]).append_column("body", bodies)
         yield blocks.append_column("batch", pa.repeat(number, len(blocks)))
 
 
-def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
-    records = _records(spark, path, by_line=False).union(_records(spark, path, by_line=True))
+def _blocks(records: DataFrame) -> DataFrame:
+    records = records.drop("file_name")
     blocks = records.mapInArrow(_join_records, f"{records.schema.toDDL()}, batch bigint")
-    placed = append(blocks, {"block": "struct(split, batch)", "bytes": "length(body)"})
-    return store_step(json_pieces.add_block_effects(placed))
-
+    return append(blocks, {"block": "struct(split, batch)", "bytes": "length(body)"})
 
-def _dataset_of_subfolder(spark: SparkSession, path: str) -> str:
-    """The name in a folder ``dataset=<name>`` between ``path`` and the file; null without one."""
-    depth = urlparse(full_path(spark, path)).path.count("/")
-    pattern = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}(?=/).*/dataset=([^/]+)/"
-    return f"nullif(regexp_extract(file_name, {literal(pattern)}), '')"
 
-
-def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """The table of pieces for a GeoJSON file, a folder of them or a pattern.
-
-    The files belong to ``dataset``, unless they lie in a subfolder named like ``dataset=train``.
-    ``file_id`` counts them from 0 in the order of their names, wherever the folder lies. Spark
-    passes over files of zero bytes.
-    """
-    blocks = _stored_blocks(spark, path)
-    in_name_order = "dense_rank() OVER (PARTITION BY bytes >= 0 ORDER BY file_name) - 1L"
-    states = json_pieces.add_block_states(append(blocks.drop("body"), {"file_id": in_name_order}))
+def _pieces(blocks: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The pieces of stored blocks that know their effects."""
+    states = json_pieces.add_block_states(blocks.drop("body"))
     # The last record got a brace that the file may lack. Sizes tell, with or without a byte order
     # mark; for a compressed file the nesting must.
     surplus = "sum(bytes) OVER (PARTITION BY file_id) - file_size"
     ending = {
         "is_last": "block = max(block) OVER (PARTITION BY file_id)",
-        "ends_in_brace": f"if({surplus} BETWEEN -3 AND 1, {surplus} IN (0, -3), level + rise >= 0)",
+        "ends_in_brace": f"if({_COMPRESSED}, level + rise >= 0, {surplus} IN (0, -3))",
     }
-    place = ["file_name", "block"]
-    states = states.selectExpr(*place, "file_id", "in_string", "level", *named(ending))
+    place = ["file_id", "block"]
+    states = states.join(manifest.select("file_id", "file_name"), "file_id")
+    states = states.selectExpr(*place, "file_name", "in_string", "level", *named(ending))
     columns = {
-        "dataset": f"coalesce({_dataset_of_subfolder(spark, path)}, {literal(dataset)})",
         "level": f"level + if(by_line, {json_pieces.IN_MEMBER_ARRAY}, 0)",
         "body": """CASE
             WHEN is_last AND by_line THEN concat(body, binary(']}'))
@@ -96,12 +100,86 @@ def read_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     ready = blocks.join(store_step(states), place).selectExpr(
         "file_id", "file_name", "by_line", "block", "in_string", *named(columns)
     )
-    opening = {"text": """if(by_line AND piece = 0, '{"features":', text)"""}
+    opening = {"text": """if(by_line AND piece = 0, '{"features":', text)""", IS_PIECE: "true"}
     return replace(json_pieces.cut_blocks(ready), opening, drop=["by_line"])
 
 
+def read_listed(manifest: DataFrame, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The table of files for a manifest, still without ``dataset``. It has every listed file.
+
+    A file that no reader gave anything for, such as an empty one, gets a null body.
+    """
+    is_whole = f"byte_count <= {whole_bytes} AND NOT {_BY_LINE} AND NOT {_COMPRESSED}"
+    start = f"if(substr(content, 1, 3) = {_BYTE_ORDER_MARK}, 4, 1)"
+    body = f"string(substr(content, {start})) AS body"
+    bodies = scan_files(manifest.where(is_whole), "binaryFile", body)
+
+    others, kinds = manifest.where(f"NOT ({is_whole})"), itertools.product([False, True], repeat=2)
+    blocks = pieces = None
+    if records := _union(*(_records(others.where(f"({_BY_LINE}) = {k[0]}"), *k) for k in kinds)):
+        blocks = store_step(json_pieces.add_block_effects(_blocks(records)))
+        pieces = _pieces(blocks, manifest)
+
+    unread = manifest.selectExpr("file_id", "file_name", "string(NULL) AS body")
+    for read in filter(None, [bodies, blocks]):
+        unread = unread.join(read.select("file_id"), "file_id", "left_anti")
+    return _union(unread, bodies, pieces)
+
+
+def _dataset_of_subfolder(spark: SparkSession, path: str) -> str:
+    """The name in a folder ``dataset=<name>`` between ``path`` and the file; null without one."""
+    depth = urlparse(full_path(spark, path)).path.count("/")
+    pattern = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}(?=/).*/dataset=([^/]+)/"
+    return f"nullif(regexp_extract(file_name, {literal(pattern)}), '')"
+
+
+def read_files(
+    spark: SparkSession, path: str, dataset: str, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The table of files for a GeoJSON file, a folder of them or a pattern. No file is passed over.
+
+    The files belong to ``dataset``, unless they lie in a subfolder named like ``dataset=train``.
+    ``file_id`` counts them from 0 in the order of their names, wherever the folder lies.
+    """
+    chosen = f"coalesce({_dataset_of_subfolder(spark, path)}, {literal(dataset)})"
+    return append(read_listed(list_files(spark, path), whole_bytes), {"dataset": chosen})
+
+
 def read_train_and_test(spark: SparkSession, train: str, test: str) -> DataFrame:
-    """The table of pieces for both datasets. Training files get even ids, and test files odd."""
-    return replace(read_files(spark, train, "train"), {"file_id": "2 * file_id"}).union(
-        replace(read_files(spark, test, "test"), {"file_id": "2 * file_id + 1"})
+    """The table of files for both datasets. Training files get even ids, and test files odd."""
+    return _union(
+        replace(read_files(spark, train, "train"), {"file_id": "2 * file_id"}),
+        replace(read_files(spark, test, "test"), {"file_id": "2 * file_id + 1"}),
     )
+
+
+def _block_remainders(bodies: pa.Array) -> pa.Array:
+    return pa.array([str(int.from_bytes(body.as_py()) % _DIGEST_MODULUS) for body in bodies])
+
+
+def _file_remainders(files: pa.Array) -> pa.Array:
+    def extended(total: int, block: dict) -> int:
+        shifted = total * pow(256, block["bytes"], _DIGEST_MODULUS)
+        return (shifted + int(block["remainder"])) % _DIGEST_MODULUS
+
+    return pa.array([str(reduce(extended, blocks.as_py(), 0)) for blocks in files])
+
+
+def add_digests(manifest: DataFrame, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Add a ``digest`` of each file's bytes, to be compared between files of equal size.
+
+    That is the SHA-256 of a small file. A large one gets a remainder, which can be worked out block
+    by block in parallel and does not depend on where the blocks end.
+    """
+    small = f"byte_count <= {whole_bytes}"
+    digests = scan_files(manifest.where(small), "binaryFile", "sha2(content, 256) AS digest")
+    large = manifest.where(f"NOT {small}")
+    if records := _union(*(_records(large, False, compressed) for compressed in (False, True))):
+        of_block, of_file = (F.arrow_udf(f, "string") for f in (_block_remainders, _file_remainders))
+        blocks = _blocks(records).withColumn("remainder", of_block("body"))
+        listed = {"blocks": "sort_array(collect_list(struct(block, bytes, remainder)))"}
+        files = aggregate(blocks, ["file_id"], listed)
+        digests = _union(digests, files.withColumn("digest", of_file("blocks")))
+    if digests is None:
+        return append(manifest, {"digest": "string(NULL)"})
+    return manifest.join(digests.select("file_id", "digest"), "file_id", "left")

@@ -1,11 +1,15 @@
-"""Shared storage for intermediate results, so that jobs survive the loss of an executor."""
+"""Shared storage for steps that survive the loss of an executor, and outputs that replace safely."""
 
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from groundshift.session import default_settings
 
@@ -17,7 +21,9 @@ _OWN_MARKER = "_GROUNDSHIFT"
 _UNFINISHED = "_temporary"
 
 # How the names inside an output folder start, after the dot that a checksum has before them.
-_OUTPUT_PREFIXES = ("part-", "run=", "_SUCCESS", _UNFINISHED, _OWN_MARKER)
+_TABLE_PREFIXES = ("part-", "run=", "_SUCCESS")
+_MODEL_PREFIXES = ("metadata", "stages", "data", "nodes", "columns")
+_OUTPUT_PREFIXES = (*_TABLE_PREFIXES, *_MODEL_PREFIXES, _UNFINISHED, _OWN_MARKER)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -70,6 +76,13 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def observe_count(table: DataFrame, condition: str = "true") -> tuple[DataFrame, Callable[[], int]]:
+    """``table``, and a function that tells after its write how many rows met the condition."""
+    observation = Observation()
+    observed = table.observe(observation, F.expr(f"count_if({condition}) AS rows"))
+    return observed, lambda: observation.get["rows"]
+
+
 def store_step(table: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for a step of a loop, but as Parquet so that its true size is known.
 
@@ -88,41 +101,54 @@ class Scratch:
     """Steps that are needed only inside a ``with`` block. Their folder is removed when it ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._folder = spark, new_folder(spark, "scratch")
+        self._spark, self._folder, self._steps = spark, new_folder(spark, "scratch"), []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        file_system, folder = _locate(self._spark, self._folder)
-        file_system.delete(folder, True)
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = locate(self._spark, own_path)
+        file_system.delete(location, True)
 
     def store(self, table: DataFrame) -> DataFrame:
         """Like ``store_step``. The shuffle files that ``table`` took are freed at once."""
+        self._steps.append(path := f"{self._folder}/{uuid.uuid4().hex}")
         with default_settings(table.sparkSession, _FREE_SHUFFLES):
-            return _written(table, f"{self._folder}/{uuid.uuid4().hex}")
+            return _written(table, path)
+
+    def advance(self, table: DataFrame) -> DataFrame:
+        """Store the next state of a loop, and then remove all earlier steps."""
+        earlier, self._steps = self._steps, []
+        stored = self.store(table)
+        for path in earlier:
+            self._remove(path)
+        return stored
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` lies on, and the path as an object of the JVM."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` as Spark understands it, with the scheme and host of its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
-    file_system, marker = _locate(spark, f"{path}/_SUCCESS")
+    file_system, marker = locate(spark, f"{path}/_SUCCESS")
     return file_system.exists(marker)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
-    file_system, folder = _locate(spark, path)
+    file_system, folder = locate(spark, path)
     if not file_system.exists(folder):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(folder))
@@ -140,15 +166,52 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a job's output")
 
 
-def write_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save a job's output at ``path``, in place of an earlier one, and mark it as such."""
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``publishing`` has put a complete output at ``path``."""
+    file_system, marker = locate(spark, f"{path}/{_OWN_MARKER}")
+    return file_system.exists(marker)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write an output to, which takes the place of ``path`` once the block is done.
+
+    Until then an earlier output stays as it is, and if the block fails only the new one is removed.
+    The earlier output is never deleted: it becomes a hidden sibling ``.<name>.replaced-<time>``.
+    """
     require_replaceable(spark, path)
-    writer.save(path, mode="overwrite")
-    file_system, marker = _locate(spark, f"{path}/{_OWN_MARKER}")
-    file_system.createNewFile(marker)
+    file_system, target = locate(spark, path)
+    parent, _, name = file_system.makeQualified(target).toString().rpartition("/")
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    aside, replaced = (f"{parent}/.{name}.{state}-{stamp}" for state in ("pending", "replaced"))
+    try:
+        yield f"{aside}/new"
+        file_system.createNewFile(locate(spark, f"{aside}/new/{_OWN_MARKER}")[1])
+        if had_earlier := file_system.exists(target):
+            _rename(spark, path, replaced)
+        try:
+            _rename(spark, f"{aside}/new", path)
+        except Exception:
+            if had_earlier:
+                _rename(spark, replaced, path)
+            raise
+    finally:
+        file_system.delete(locate(spark, aside)[1], True)
+
+
+def write_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    """Save a job's output beside ``path``, and swap it in for an earlier one when it is complete."""
+    with publishing(spark, path) as new:
+        writer.save(new)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of a file, or of everything below a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -139,7 +139,7 @@ def region(rings):
                 piece = (high - low) * (right - left) * weight / 6
                 area, moment_x = area + piece, moment_x + piece * x
                 moment_y += piece * (low + high) / 2
-    return area, (x0 + moment_x / area, y0 + moment_y / area)
+    return area, (x0 + moment_x / area, y0 + moment_y / area) if area else None
 
 
 def boundary_length(rings):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from groundshift.model.boosting import BoostingSettings
-from groundshift.model.matrix import select_features
+from groundshift.model.feature_index import select_features
 from groundshift.model.site_model import SiteModel
 from groundshift.operators.slots import parse_slot_dates, restate_slot_dates
 from groundshift.plans.deliveries import ingest_geojson, score_folder
@@ -118,8 +118,12 @@ def test_a_file_of_junk_keys_neither_stops_the_job_nor_is_lost(spark, tmp_path):
     junk = collection(feature(**{f"key {n}": n for n in range(12_000)}))
     table = _train_table(spark, tmp_path, [collection(*[feature(storeys=2)] * 2), junk])
     assert table.columns[325:] == ["other_properties", "storeys"]
-    kept = table.selectExpr("file_id", "size(json_object_keys(other_properties))")
-    assert sorted(kept.collect()) == [(0, 0), (0, 0), (1, 12_000)]
+    kept = "size(other_properties)", "other_properties['key 11999'].number"
+    assert sorted(table.selectExpr("file_id", *kept).collect()) == [
+        (0, 0, None),
+        (0, 0, None),
+        (1, 12_000, 11_999),
+    ]
 
 
 def test_ingest_keeps_every_feature_and_refuses_a_bad_file_before_replacing(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from groundshift.model import matrix
+from groundshift.model.feature_index import select_features
 from groundshift.operators.features import (
     FEATURE_COLUMNS,
     PACKED_COLUMNS,
@@ -168,7 +169,7 @@ def test_geojson_paths_to_tables_and_a_rerun(spark, tmp_path):
 
 
 def test_model_columns_come_group_by_group(written):
-    columns = matrix.select_features(written.rows)
+    columns = select_features(written.rows)
     assert sorted(columns) == sorted(FEATURE_COLUMNS + BAND_COLUMNS)
     assert [columns[at] for at in (0, 13, 14, 30, 36, 91, 96, 224, 229, 279)] == [
         "area_sqm",
@@ -183,11 +184,11 @@ def test_model_columns_come_group_by_group(written):
         "img_red_mean_date0",
     ]
     with pytest.raises(ValueError, match="No feature"):
-        matrix.select_features(written.rows, written.rows.select("site_id", "urban_type"))
+        select_features(written.rows, written.rows.select("site_id", "urban_type"))
 
 
 def test_assemble_features(spark, tables, written, stored):
-    columns = matrix.select_features(written.rows)
+    columns = select_features(written.rows)
     expected = [
         {
             "site_id": site_id,
@@ -215,7 +216,7 @@ def test_remaining_non_finite_values_are_named(spark):
 
 def test_finite_audit(spark, tables, written, stored):
     expected = []
-    for name in matrix.select_features(written.rows):
+    for name in select_features(written.rows):
         values = np.array([row[name] for row in stored.values()], dtype=float)
         counts = {
             "missing_count": int(np.isnan(values).sum()),
@@ -230,7 +231,7 @@ def test_finite_audit(spark, tables, written, stored):
 def test_approx_feature_quantiles(spark, tables, written, stored):
     cuts = rows_of(learning.approx_feature_quantiles(spark, tables))
     assert len(cuts) == 309 * 9
-    for name in matrix.select_features(written.rows):
+    for name in select_features(written.rows):
         values = np.array([_sanitized(row[name]) for row in stored.values()])
         deciles = {row["decile"]: row["cut_value"] for row in cuts if row["column_name"] == name}
         for decile in range(1, 10):

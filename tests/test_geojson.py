@@ -8,8 +8,8 @@ from collections import defaultdict
 import pytest
 
 from groundshift.functions import projection
-from groundshift.functions.sql import literal
-from groundshift.model.matrix import select_features
+from groundshift.functions.sql import literal, replace
+from groundshift.model.feature_index import select_features
 from groundshift.operators.features import pack_features, site_features
 from groundshift.queries import feature_tables, streams
 from groundshift.queries import files as queries
@@ -196,12 +196,15 @@ def _assert_parsed_like_python(parsed, bodies):
         found = verdicts[file.file_id]
         assert (found[0], found[-1]) == (file.readable, file.outcome), bodies[file.file_id]
         assert not file.readable or found[1:-1] == facts
-    typed = geojson.read_properties(parsed.features("true")).drop("further_properties")
+    typed = geojson.read_properties(parsed.features("true"))
+    typed = typed.select("file_id", "feature_pos", *KNOWN_PROPERTIES)
     assert_same_rows(typed, [found.ids | found.typed for file in files for found in file.features])
 
 
-@pytest.mark.parametrize("split_bytes", ["1500", "128m"])
-def test_files_read_alike_in_any_layout_and_over_any_number_of_tasks(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "whole_bytes"), [("1500", 0), ("128m", 400)])
+def test_files_read_alike_in_any_layout_and_over_any_number_of_tasks(
+    spark, tmp_path, split_bytes, whole_bytes
+):
     # These are cut off or miswritten on purpose.
     broken = [_layouts()[0][:-1], _layouts()[0] + "}", '{"features": [1,]}', '{"features": [,]}']
     broken += ['{"features": [], "bbox": [0 0]}', '[{"features": [1, 2], "a": 3}]']
@@ -213,8 +216,8 @@ def test_files_read_alike_in_any_layout_and_over_any_number_of_tasks(spark, tmp_
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
 
-    from_files = geojson.parse_files(geojson_files.read_files(session, str(tmp_path), "train"))
-    _assert_parsed_like_python(from_files, bodies)
+    from_files = geojson_files.read_files(session, str(tmp_path), "train", whole_bytes)
+    _assert_parsed_like_python(geojson.parse_files(from_files), bodies)
     table = frame(session, "site_files", [site_file(n, body) for n, body in enumerate(bodies)])
     _assert_parsed_like_python(geojson.parse_files(table), bodies)
     assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
@@ -243,6 +246,49 @@ def test_a_body_beyond_the_size_of_one_variant_is_readable(spark):
     assert judged.select("outcome", "feature_count").first() == ("loaded", 1401)
 
 
+def _beyond_the_first_parser():
+    """Valid files with a text, a key, a number and a nesting that Spark's parser refuses."""
+    small, marked = feature(date0="small"), collection(feature(date0="large", odd="@"), feature())
+    return [
+        collection(small, feature(urban_type="x" * 21_000_000), small),
+        collection(small, feature(**{"k" * 60_000: 1})),
+        marked.replace('"@"', "0." + "3" * 2000),
+        marked.replace('"@"', "[" * 1200 + "]" * 1200),
+        json.dumps({"k" * 60_000: 1, **json.loads(collection(small, crs="EPSG:3857"))}),
+        # This one is cut off on purpose.
+        collection(small, feature(**{"k" * 60_000: 1}))[:-4] + "]}",
+    ]
+
+
+def test_what_is_too_large_for_the_first_parser_is_still_readable(spark, tmp_path):
+    bodies = _beyond_the_first_parser()
+    delivered = [site_file(n, body) for n, body in enumerate(bodies)]
+    write_table(tmp_path / "site_files.parquet", "site_files", delivered)
+    table = spark.read.parquet(str(tmp_path / "site_files.parquet"))
+    _assert_parsed_like_python(geojson.parse_files(table), bodies)
+
+    for n, body in enumerate(bodies):
+        (tmp_path / f"{n}.geojson").write_text(body)
+    pieces = geojson_files.read_files(spark, f"{tmp_path}/*.geojson", "train", whole_bytes=0)
+    _assert_parsed_like_python(geojson.parse_files(pieces), bodies)
+
+
+def test_both_parsers_give_the_same_features(spark, tables):
+    files = spark.read.parquet(f"{tables}/site_files.parquet")
+    refused = f"""regexp_replace(body, '^(\\\\s*[{{])', '$1"{"k" * 60_000}": 0,')"""
+    first, second = (
+        geojson.scan_features(table).orderBy("file_id", "feature_pos").collect()
+        for table in (files, replace(files, {"body": refused}))
+    )
+
+    def comparable(row):
+        further = sorted((name, *value[:2]) for name, value in row.further_properties.items())
+        texts = {k: v.text for k, v in sorted(row.further_properties.items()) if v.number is None}
+        return repr((row[:-1], further, texts))
+
+    assert first and list(map(comparable, first)) == list(map(comparable, second))
+
+
 def test_alignment_takes_any_number_of_names(spark, tmp_path):
     body = collection(feature(**{f"p{n}": n for n in range(6000)}))
     delivered = [site_file(n, body, dataset) for n, dataset in enumerate(DATASETS)]

@@ -9,8 +9,9 @@ import pytest
 
 from groundshift.model import insight
 from groundshift.model.boosting import BoostingSettings, Selection, fit_classifier, fit_classifiers
+from groundshift.model.feature_index import select_features
 from groundshift.model.folds import stratified_folds
-from groundshift.model.matrix import labelled_matrix, select_features
+from groundshift.model.matrix import labelled_matrix
 from groundshift.model.site_model import SiteModel
 from groundshift.model.validation import out_of_fold_predictions
 from groundshift.operators import evaluation

@@ -9,7 +9,7 @@ from groundshift import workspace
 from groundshift.model import boosting, validation
 from groundshift.operators import adjacency
 from groundshift.operators.features import site_features
-from groundshift.queries import geometry, learning, reports, scores, timeline
+from groundshift.queries import files, geometry, learning, reports, scores, timeline
 from groundshift.sources import tables as table_source
 
 
@@ -51,6 +51,14 @@ def test_sequences_stay_in_the_jvm_and_read_only_their_columns(spark, tables, pl
     assert plan.count("regexp_replace") == 1
 
 
+@pytest.mark.parametrize("query", [files.geojson_scan, files.require_columns, files.default_crs])
+def test_bodies_are_judged_where_they_are_read(spark, tables, plan_of, query):
+    plan = plan_of(query(spark, tables))
+    assert (_nodes(plan, "Scan"), _nodes(plan, "Exchange")) == (1, 0)
+    assert "site_files.parquet" in plan and _nodes(plan, "ArrowEvalPython") == 1
+    assert ("coordinates" in plan.split("ArrowEvalPython")[-1]) == (query is files.geojson_scan)
+
+
 def test_unselected_measures_are_not_computed(spark, tables, plan_of):
     plan = plan_of(geometry.bbox_extent(spark, tables))
     assert "measure_hulls" not in plan and "twice_area" not in plan and "date0" not in plan
