@@ -1,4 +1,4 @@
-"""Exact validity test and repair for the few outlines that Spark's own screening leaves open.
+"""Retracing the few outlines whose edges Spark has found to cross or touch, or to nest wrongly.
 
 Following a boundary through its crossings needs a loop, which expressions do not have. Doubles
 are scaled to whole numbers first and crossings kept as fractions, so no decision rests on rounding.
@@ -10,13 +10,13 @@ from fractions import Fraction
 from functools import cmp_to_key
 from itertools import count
 from numbers import Rational
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundshift.functions.edge_pairs import possible_contacts
 from groundshift.schema import POLYGONS_TYPE
 from groundshift.shipping import ship_with_jobs
 
@@ -24,6 +24,7 @@ ship_with_jobs(__name__)
 
 Point = tuple[Rational, Rational]
 Edge = tuple[Point, Point]
+Pair = tuple[int, int]
 Ring = list[Point]
 Polygons = list[list[Ring]]
 
@@ -69,13 +70,14 @@ def _to_whole_numbers(outline: list) -> tuple[Polygons, int]:
     return [[convert(ring) for ring in polygon] for polygon in outline], scale
 
 
-def _split_at_contacts(polygons: Polygons, scale: int) -> tuple[Polygons, bool]:
-    """The outline with a vertex at every crossing and contact, and whether it is degenerate."""
-    rings = [ring for polygon in polygons for ring in polygon]
-    edges = [edge for ring in rings for edge in _edges(ring)]
-    contacts, degenerate = defaultdict(set), any(len(ring) < 3 for ring in rings)
-    doubles = np.array([value / scale for edge in edges for point in edge for value in point])
-    for pair in possible_contacts(doubles.reshape(-1, 2, 2)) if edges else ():
+def _all_edges(polygons: Polygons) -> list[Edge]:
+    return [edge for polygon in polygons for ring in polygon for edge in _edges(ring)]
+
+
+def _split_at_contacts(polygons: Polygons, pairs: Iterable[Pair]) -> tuple[Polygons, bool]:
+    """The outline with a vertex wherever these edges meet, and whether two share a stretch."""
+    edges, contacts, degenerate = _all_edges(polygons), defaultdict(set), False
+    for pair in pairs:
         (a, b), (c, d) = (sorted(edges[n]) for n in pair)
         side_a, side_b = _turn(c, d, a), _turn(c, d, b)
         if side_a == side_b == 0:
@@ -194,15 +196,26 @@ def _to_doubles(polygons: Polygons, scale: int, grid: Fraction | None) -> list:
     ]
 
 
-def _diagnose(outline: list) -> dict:
+def _pairs_after_rounding(rounded: Polygons, scale: int, exact: set[tuple]) -> Iterator[Pair]:
+    """Each edge that is not among the ``exact`` ones, with those whose boxes it now overlaps."""
+    doubles = [tuple(value / scale for value in a + b) for a, b in _all_edges(rounded)]
+    ends = np.reshape(doubles, (-1, 2, 2))
+    low, high, others = ends.min(axis=1), ends.max(axis=1), np.ones(len(ends), bool)
+    for moved in (n for n, edge in enumerate(doubles) if edge not in exact):
+        others[moved] = False
+        near = others & ((low <= high[moved]) & (high >= low[moved])).all(axis=1)
+        yield from ((moved, other) for other in np.flatnonzero(near).tolist())
+
+
+def _repair(outline: list, pairs: Iterable[Pair]) -> dict:
     """The outline's ``problem`` and, where that is ``topology``, the ``repaired`` outline.
 
     Rounding crossings to doubles can collapse a sliver or make new contacts, so a repair is traced
     again until it is valid as it stands. An outline of which no area remains is degenerate.
     """
+    whole, scale = _to_whole_numbers(outline)
     for attempt in count():
-        whole, scale = _to_whole_numbers(outline)
-        polygons, degenerate = _split_at_contacts(whole, scale)
+        polygons, degenerate = _split_at_contacts(whole, pairs)
         traced = [] if degenerate and not attempt else _retraced(polygons)
         if traced is None and not attempt:
             return {"problem": "none"}
@@ -210,30 +223,22 @@ def _diagnose(outline: list) -> dict:
             return {"problem": "topology", "repaired": _to_doubles(whole, scale, None)}
         if not traced:
             return {"problem": "degenerate"}
+        exact = {tuple(Fraction(value, scale) for value in a + b) for a, b in _all_edges(traced)}
         coarser = attempt - _FINE_ROUNDINGS
-        outline = _to_doubles(traced, scale, _FIRST_GRID * 4**coarser if coarser >= 0 else None)
+        grid = _FIRST_GRID * 4**coarser if coarser >= 0 else None
+        whole, scale = _to_whole_numbers(_to_doubles(traced, scale, grid))
+        pairs = _pairs_after_rounding(whole, scale, exact)
 
 
-def diagnose(outline: Column) -> Column:
-    """``struct<problem, repaired>`` of an outline with finite vertices; null for a null outline."""
+def retrace(outline: Column, contacts: Column) -> Column:
+    """``struct<problem, repaired>`` of an outline, given its ``contacts``; null for a null one."""
     vertex = pa.struct({"x": pa.float64(), "y": pa.float64()})
     result = pa.struct({"problem": pa.string(), "repaired": pa.list_(pa.list_(pa.list_(vertex)))})
 
     @F.arrow_udf(f"struct<problem: string, repaired: {POLYGONS_TYPE}>")
-    def diagnose_outlines(outlines: pa.Array) -> pa.Array:
-        return pa.array([o and _diagnose(o) for o in outlines.to_pylist()], result)
+    def retrace_outlines(outlines: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(outlines.to_pylist(), found.to_pylist())
+        return pa.array([o and _repair(o, map(itemgetter("a", "b"), c)) for o, c in rows], result)
 
     # Marked so that the optimizer does not copy the call into every expression that reads it.
-    return diagnose_outlines.asNondeterministic()(outline)
-
-
-def is_degenerate(outline: Column) -> Column:
-    """The cheap half of ``diagnose``: whether a ring has collapsed or two edges share a stretch."""
-
-    @F.arrow_udf("boolean")
-    def find_degenerate(outlines: pa.Array) -> pa.Array:
-        whole = (o and _to_whole_numbers(o) for o in outlines.to_pylist())
-        found = (bool(outline) and _split_at_contacts(*outline)[1] for outline in whole)
-        return pa.array(found, pa.bool_())
-
-    return find_degenerate.asNondeterministic()(outline)
+    return retrace_outlines.asNondeterministic()(outline, contacts)

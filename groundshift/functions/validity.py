@@ -1,19 +1,22 @@
 """The validity test for outlines whose edges keep clear of each other, as an expression.
 
 Edges count as apart only by a margin far above rounding error. So true is always right, and false
-means no more than that the outline needs the exact test in ``topology``.
+means no more than that the outline needs the search in ``contacts``.
 """
 
 from groundshift.functions.outline import extent
 from groundshift.functions.sql import let, struct
 
+ARE_NEIGHBOURS = "e.ring = f.ring AND e.polygon = f.polygon AND f.at - e.at IN (1, e.sides - 1)"
+"""Whether the edge ``e`` and the later edge ``f`` follow each other in a ring."""
+
 
 def has_short_ring(polygons: str) -> str:
     """Whether one of an outline's closed rings has too few entries to enclose anything."""
     return f"exists({polygons}, polygon -> exists(polygon, ring -> ring IS NULL OR size(ring) < 4))"
 
 
-def _edges(polygons: str) -> str:
+def edge_list(polygons: str) -> str:
     """All edges in order, each with its ends, its ring, its place there and the ring's length."""
     edge = struct(
         x="ring[at].x",
@@ -30,7 +33,7 @@ def _edges(polygons: str) -> str:
         (polygon, polygon_pos) -> transform(polygon, (ring, ring_pos) -> {of_ring}))))"""
 
 
-def _side(edge: str, x: str, y: str) -> str:
+def side_of_edge(edge: str, x: str, y: str) -> str:
     """Positive if the point lies left of the edge's line, negative if right."""
     e = edge
     return f"(({e}.to_x - {e}.x) * ({y} - {e}.y) - ({e}.to_y - {e}.y) * ({x} - {e}.x))"
@@ -38,8 +41,8 @@ def _side(edge: str, x: str, y: str) -> str:
 
 def _beside(edge: str, other: str) -> str:
     """Whether all of ``other`` lies clearly on one side of the edge's line."""
-    start = _side(edge, f"{other}.x", f"{other}.y")
-    end = _side(edge, f"{other}.to_x", f"{other}.to_y")
+    start = side_of_edge(edge, f"{other}.x", f"{other}.y")
+    end = side_of_edge(edge, f"{other}.to_x", f"{other}.to_y")
     return f"{start} * {end} > margin"
 
 
@@ -48,31 +51,31 @@ def _edges_keep_clear() -> str:
 
     A ring that doubles back also touches itself elsewhere, unless it is a flat triangle.
     """
-    neighbours = "e.ring = f.ring AND e.polygon = f.polygon AND f.at - e.at IN (1, e.sides - 1)"
-    not_flat = f"e.sides > 3 OR f.at = 2 OR pow({_side('e', 'f.to_x', 'f.to_y')}, 2) > margin"
-    clear = f"if({neighbours}, {not_flat}, {_beside('e', 'f')} OR {_beside('f', 'e')})"
+    turn = side_of_edge("e", "f.to_x", "f.to_y")
+    not_flat = f"e.sides > 3 OR f.at = 2 OR pow({turn}, 2) > margin"
+    clear = f"if({ARE_NEIGHBOURS}, {not_flat}, {_beside('e', 'f')} OR {_beside('f', 'e')})"
     later = "slice(edges, n + 2, size(edges))"
     return f"array_min(transform(edges, (e, n) -> forall({later}, f -> {clear})))"
 
 
-def _rings_nest_properly() -> str:
+def rings_nest_properly() -> str:
     """Whether each hole, and no shell, lies in its own polygon, and no ring in another polygon.
 
     A ray from each ring's first vertex counts the other rings' edges: bit 1 is the parity of those
     of its own polygon, and bit 2 of all others.
     """
     hit = f"""(e.y > f.y) != (e.to_y > f.y) AND (e.ring != f.ring OR e.polygon != f.polygon)
-        AND ({_side("e", "f.x", "f.y")} > 0) = (e.to_y > e.y)"""
+        AND ({side_of_edge("e", "f.x", "f.y")} > 0) = (e.to_y > e.y)"""
     flip = "parity ^ if(e.polygon = f.polygon, 1, 2)"
     parity = f"aggregate(edges, 0, (parity, e) -> if({hit}, {flip}, parity))"
-    return f"forall(edges, f -> f.at > 0 OR {parity} = least(f.ring, 1))"
+    single_ring = "edges[0].sides = size(edges)"
+    return f"({single_ring} OR forall(edges, f -> f.at > 0 OR {parity} = least(f.ring, 1)))"
 
 
 def is_clearly_valid(polygons: str, max_vertices: int) -> str:
     """Whether an outline with finite vertices and closed rings is small and provably valid."""
     margin = f"1e-12D * pow({extent('points', 'x')} + {extent('points', 'y')}, 4) + 1e-200D"
-    single_ring = "edges[0].sides = size(edges)"
-    valid = f"{_edges_keep_clear()} AND ({single_ring} OR {_rings_nest_properly()})"
-    tested = let(valid, margin=margin, edges=_edges(polygons))
+    valid = f"{_edges_keep_clear()} AND {rings_nest_properly()}"
+    tested = let(valid, margin=margin, edges=edge_list(polygons))
     small = f"size(points) <= {max_vertices}"
     return let(f"{small} AND {tested}", points=f"flatten(flatten({polygons}))")

@@ -1,20 +1,20 @@
 """Cleaning site outlines: dropping empty ones, testing validity, repairing and replacing.
 
-Outlines are judged in the plane of degrees, with open rings closed. Spark expressions settle bad
-coordinates and prove nearly all valid outlines valid. Only those that are large or have edges in
-contact go on to the exact test, within the same task, so cleaning needs one scan and no shuffle.
+Outlines are judged in the plane of degrees, with open rings closed. Spark expressions find the
+edges in contact and name the problem of an outline of any size. Python only retraces those that
+need a repair or whose edges touch, within the same task, so cleaning is one scan with no shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundshift.functions import outline, topology, validity
+from groundshift.functions import contacts, outline, topology, validity
 from groundshift.functions.sql import aggregate, append, append_fenced, lookup, replace, struct
 from groundshift.schema import require_columns
 
 COORDINATES = "geom.coordinates"
 
-# Screening compares edges in pairs, so larger outlines are left to the search in ``edge_pairs``.
+# Screening compares edges in pairs, so larger outlines are left to the search in ``contacts``.
 MAX_SCREENED_VERTICES = 32
 
 # What cleaning does about each kind of problem.
@@ -26,7 +26,7 @@ OUTCOMES = {
 }
 
 _PLACEHOLDER = struct(kind="'Point'", coordinates=outline.PLACEHOLDER)
-_SUSPECT = "if(_screened IS NULL, _closed, NULL)"
+_WORKING_COLUMNS = ("_closed", "_screened", "_found", "_traced")
 
 
 def drop_empty_geometry(sites: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_empty_geometry(sites: DataFrame) -> DataFrame:
 def screen_outlines(sites: DataFrame, max_vertices: int = MAX_SCREENED_VERTICES) -> DataFrame:
     """Non-empty sites with their ``_closed`` outline and, as ``_screened``, its problem.
 
-    ``_screened`` is null where only the exact test can tell.
+    ``_screened`` is null where the contacts have to be searched.
     """
     closed = append(drop_empty_geometry(sites), {"_closed": outline.close_rings(COORDINATES)})
     problem = f"""CASE
@@ -48,6 +48,28 @@ def screen_outlines(sites: DataFrame, max_vertices: int = MAX_SCREENED_VERTICES)
     return append_fenced(closed, {"_screened": problem})
 
 
+def find_contacts(sites: DataFrame) -> DataFrame:
+    """``screen_outlines``, then what ``contacts.inspect_outline`` has ``_found`` in the rest.
+
+    After that, ``_screened`` is null only where edges touch or all but touch.
+    """
+    found = f"if(_screened IS NULL, {contacts.inspect_outline('_closed')}, NULL)"
+    inspected = append_fenced(screen_outlines(sites), {"_found": found})
+    return replace(inspected, {"_screened": "coalesce(_screened, _found.problem)"})
+
+
+def _judged(sites: DataFrame, retraced: str) -> DataFrame:
+    """Add each outline's ``problem``, and the ``_traced`` form of those that meet the condition."""
+    chosen = (F.expr(f"if({retraced}, {value}, NULL)") for value in ("_closed", "_found.contacts"))
+    traced = find_contacts(sites).withColumn("_traced", topology.retrace(*chosen))
+    return append(traced, {"problem": "coalesce(_traced.problem, _screened)"})
+
+
+def flag_outlines(sites: DataFrame) -> DataFrame:
+    """Add ``problem``, the first fault that applies, to the sites with a vertex. Repairs nothing."""
+    return _judged(sites, "_screened IS NULL").drop(*_WORKING_COLUMNS)
+
+
 def replace_bad_geometry(sites: DataFrame) -> DataFrame:
     """Swap outlines that are beyond repair for the point (0, 0), and leave the others as stored.
 
@@ -55,15 +77,13 @@ def replace_bad_geometry(sites: DataFrame) -> DataFrame:
     distinct vertices, or two edges that share a stretch. Sites without a vertex are dropped.
     Adds the flags ``nonfinite`` and ``replaced``.
     """
-    degenerate = topology.is_degenerate(F.expr(_SUSPECT))
-    flagged = screen_outlines(sites).withColumn("_degenerate", degenerate)
-    replaced = "coalesce(_screened != 'none', _degenerate)"
+    replaced = "problem IN ('coordinates', 'degenerate')"
     columns = {
         "geom": f"if({replaced}, {_PLACEHOLDER}, geom)",
         "nonfinite": outline.has_nonfinite(outline.vertices(COORDINATES)),
         "replaced": replaced,
     }
-    return replace(flagged, columns, drop=["_degenerate", "_closed", "_screened"])
+    return replace(flag_outlines(sites), columns, drop=["problem"])
 
 
 def clean_outlines(sites: DataFrame) -> DataFrame:
@@ -73,18 +93,14 @@ def clean_outlines(sites: DataFrame) -> DataFrame:
     of the site's rings, so a bow-tie becomes two triangles. Adds ``problem``, the first fault that
     applies, and ``outcome``; see ``OUTCOMES``.
     """
-    diagnosis = topology.diagnose(F.expr(_SUSPECT))
-    diagnosed = append(
-        screen_outlines(sites).withColumn("_diagnosis", diagnosis),
-        {"problem": "coalesce(_screened, _diagnosis.problem)"},
-    )
+    judged = _judged(sites, "_screened IS NULL OR _screened = 'topology'")
     geom = f"""CASE problem
         WHEN 'none' THEN {struct(kind="geom.kind", coordinates="_closed")}
-        WHEN 'topology' THEN {struct(kind="'MultiPolygon'", coordinates="_diagnosis.repaired")}
+        WHEN 'topology' THEN {struct(kind="'MultiPolygon'", coordinates="_traced.repaired")}
         ELSE {_PLACEHOLDER}
     END"""
     columns = {"geom": geom, "outcome": lookup("problem", OUTCOMES)}
-    return replace(diagnosed, columns, drop=["_diagnosis", "_closed", "_screened"])
+    return replace(judged, columns, drop=_WORKING_COLUMNS)
 
 
 def count_outcomes(sites: DataFrame, *keys: str) -> DataFrame:

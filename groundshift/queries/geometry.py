@@ -40,8 +40,8 @@ def drop_empty_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flag_invalid_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each outline is valid and, if not, its kind of fault."""
-    cleaned = outlines.clean_outlines(_outlines(spark, sf_dir))
-    return cleaned.selectExpr("site_id", "problem = 'none' AS is_valid", "problem")
+    flagged = outlines.flag_outlines(_outlines(spark, sf_dir))
+    return flagged.selectExpr("site_id", "problem = 'none' AS is_valid", "problem")
 
 
 def repair_geometry(spark: SparkSession, sf_dir: str) -> DataFrame:

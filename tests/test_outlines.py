@@ -6,9 +6,17 @@ import random
 import numpy as np
 import pytest
 
-from groundshift.functions.edge_pairs import overlapping_boxes, possible_contacts
+from groundshift.functions import contacts
+from groundshift.functions.sql import let
+from groundshift.functions.validity import edge_list
 from groundshift.operators.measures import add_planar_measures, measure_sites
-from groundshift.operators.outlines import clean_outlines, replace_bad_geometry, screen_outlines
+from groundshift.operators.outlines import (
+    clean_outlines,
+    find_contacts,
+    flag_outlines,
+    replace_bad_geometry,
+    screen_outlines,
+)
 from tests import brute_geometry as brute
 from tests.support import as_pairs, box, by_key, frame, geom, site
 
@@ -144,12 +152,50 @@ def test_a_long_zigzag_takes_linear_work_and_no_exact_test(spark, angle):
     teeth = np.array([*(k % 2 + 1j * k / 8000 for k in range(8001)), -1 + 1j, -1])
     corners = 10 + 45j + 0.01 * np.exp(1j * angle) * teeth
     ring = np.column_stack([corners.real, corners.imag])
-    edges = np.stack([ring, np.roll(ring, -1, axis=0)], axis=1)
-    assert sum(map(len, overlapping_boxes(edges))) < 3 * len(edges)
-    assert list(possible_contacts(edges)) == []
+    found = find_contacts(_sites(spark, [[[ring.tolist()]]]))
+    near = f"flatten(transform(element_at(levels, -1), o -> {contacts._later_boxes_near('o')}))"
+    compared = let(f"size({near})", edges=edge_list("_closed"), levels=contacts._box_levels())
+    pairs, (problem, touching) = found.selectExpr(compared, "_found").first()
+    assert pairs < 3 * len(ring) and (problem, touching) == ("none", [])
     assert _cleaned(spark, [[[ring.tolist()]]])[0]["outcome"] == "kept"
 
 
+def _wavy_ring(rng, x, radius):
+    """A ring of many vertices, some of them repeated, that may cross itself."""
+    turns = sorted(rng.uniform(0, 2 * math.pi) for _ in range(rng.randint(17, 70)))
+    ring = [(x + radius * math.cos(t), radius * math.sin(t) * rng.uniform(0.9, 1)) for t in turns]
+    a, b = rng.sample(range(len(ring)), 2)
+    fault = rng.choice(["none"] * 5 + ["swap", "spike"])
+    if fault == "swap":
+        ring[a], ring[b] = ring[b], ring[a]
+    return ring[: a + 1] + [(x, 0.1)] * (fault == "spike") + ring[a:]
+
+
+def test_spark_alone_judges_outlines_of_any_size_whose_edges_do_not_touch(spark):
+    rng = random.Random(5)
+    places = [(0, 8), (0, 5), (0, 2), (6, 4), (20, 3)]
+    outlines = []
+    for _ in range(120):
+        rings = [_wavy_ring(rng, *place) for place in places if rng.random() < 0.45]
+        rings = rings or [_wavy_ring(rng, 0, 1)]
+        cut = rng.randint(1, len(rings))
+        outlines.append([polygon for polygon in (rings[:cut], rings[cut:]) if polygon])
+    found = by_key(find_contacts(_sites(spark, outlines)).select("site_id", "_screened"))
+    problems = [found[n]["_screened"] for n in range(len(outlines))]
+    assert problems == [brute.problem(polygons) for polygons in outlines]
+    assert all(problems.count(problem) > 10 for problem in ("none", "topology", "degenerate"))
+
+
+def test_what_spark_finds_is_certain_among_coincidences(spark):
+    rng = random.Random(9)
+    outlines = [_random_outline(rng) for _ in range(1200)]
+    sites = _sites(spark, outlines)
+    found, flagged = by_key(find_contacts(sites)), by_key(flag_outlines(sites))
+    for n, polygons in enumerate(outlines):
+        assert flagged[n]["problem"] == brute.problem(polygons), polygons
+        assert found[n]["_screened"] in (None, flagged[n]["problem"])
+
+
 def test_screening_proves_exactly_the_valid_nestings(spark):
     """Rings that keep clear of each other, dealt out over polygons in every order."""
     rng = random.Random(11)
