@@ -19,6 +19,7 @@ from groundshift.functions.point_tree import PointTree, reached_boxes, search_tr
 from groundshift.functions.sql import aggregate, append, literal, named
 from groundshift.operators.measures import add_planar_measures
 from groundshift.operators.outlines import clean_outlines
+from groundshift.session import shuffle_tasks
 from groundshift.shipping import ship_with_jobs
 from groundshift.workspace import store_step
 
@@ -107,10 +108,11 @@ def _meet(visits: DataFrame, residents: DataFrame, k: int, per_cell: int) -> Dat
     """Search each cell for its visitors. A cell with many is copied, and they are dealt out."""
     shares = F.broadcast(aggregate(visits, ["cell"], {"shares": f"ceil(count(*) / {per_cell})"}))
     dealt = append(visits.join(shares, "cell"), {"share": "pmod(xxhash64(site), shares)"})
-    copied = residents.join(shares, "cell").selectExpr("*", "explode(sequence(0, shares - 1)) share")
-    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["cell", "share"]
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (dealt, copied))
+    copied = append(residents.join(shares, "cell"), {"share": "explode(sequence(0, shares - 1))"})
+    tasks, keys = shuffle_tasks(visits.sparkSession), ["cell", "share"]
+    left, right = (
+        side.drop("shares").repartition(tasks, *keys).groupBy(*keys) for side in (dealt, copied)
+    )
     pair = [visits.select("site").schema.toDDL(), residents.select("neighbour").schema.toDDL()]
     return left.cogroup(right).applyInArrow(
         lambda visitors, homes: _search_cell(k, visitors, homes), ", ".join([*pair, "angle double"])

@@ -11,12 +11,17 @@ from groundshift.operators.ordering import chunk_count
 MIN_ROWS_PER_SALT = 256
 
 
-def join_salted(many: DataFrame, few: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+def join_salted(
+    many: DataFrame, few: DataFrame, key: str, sizes: DataFrame, strategy: str | None = None
+) -> DataFrame:
     """The inner join on ``key``, with the rows that ``many`` has of a hot key dealt over tasks.
 
     ``sizes`` gives the number of ``rows`` in ``many`` per key, and may leave out rare keys. A key
     is hot if it has more than one chunk's share of the rows, so the list of hot keys, which is
     broadcast, is shorter than ``chunk_count``. Their rows in ``few`` are copied for each share.
+
+    Name a join ``strategy`` if a side is exploded: Spark judges its size by the rows before that,
+    and might broadcast it.
     """
     total = sizes.agg(F.sum("rows")).first()[0] or 0
     share = max(math.ceil(total / chunk_count(many.sparkSession)), MIN_ROWS_PER_SALT)
@@ -25,4 +30,5 @@ def join_salted(many: DataFrame, few: DataFrame, key: str, sizes: DataFrame) ->
     dealt, copied = (side.join(F.broadcast(hot), key, "left") for side in (many, few))
     dealt = dealt.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = dealt.hint(strategy) if strategy else dealt
     return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")

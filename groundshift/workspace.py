@@ -163,7 +163,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     expected = _OUTPUT_PREFIXES if _OWN_MARKER in names else _UNFINISHED
     foreign = [name for name in names if not name.removeprefix(".").startswith(expected)]
     if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a job's output")
+        raise FileExistsError(f"{path} holds {', '.join(foreign[:3])}: not a job's output")
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
