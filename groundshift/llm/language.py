@@ -101,7 +101,8 @@ def fit_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -
     """
     texts = docs.select("lang", whole_text().alias("text"))
     labelled = texts.where("lang IS NOT NULL AND text != ''")
-    commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    distinct = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    commonest = distinct.orderBy(F.desc("texts"), "lang")
     sizes = dict(commonest.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")

@@ -1,5 +1,7 @@
 """Choosing rows to learn from and rows to hold out, the same ones in every run."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,13 @@ def id_remainder(divisor: int) -> Column:
 
 
 def sample_each_class(texts: DataFrame, label: str, sizes: dict, limit: int) -> DataFrame:
-    """At most ``limit`` rows of each class in ``sizes``, picked by a hash of their ``text``.
+    """Up to ``limit`` distinct texts of each class in ``sizes``, picked by their hash.
 
-    ``sizes`` holds each class's number of rows, so most rows are set aside before the shuffle.
-    Equal texts of a class count once.
+    ``sizes`` holds each class's number of distinct texts, so most are set aside before the shuffle.
     """
-    rates = (F.lit(value) for name, size in sizes.items() for value in (name, limit / size))
+    # So many more are drawn that chance does not leave a class short.
+    enough = limit + 5 * math.sqrt(limit) + 10
+    rates = (F.lit(value) for name, size in sizes.items() for value in (name, enough / size))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
     drawn = texts.select(label, "text").where(draw < F.create_map(*rates)[F.col(label)]).distinct()
     rank = F.row_number().over(Window.partitionBy(label).orderBy(draw))

@@ -1,4 +1,7 @@
+import re
 import zlib
+from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -6,6 +9,7 @@ import pytest
 
 from groundshift.llm import queries
 from groundshift.llm.language import fit_languages, identify_languages
+from groundshift.llm.sampling import sample_each_class
 from groundshift.llm.viterbi import best_spans
 from tests.llm.support import ODD_DOCS, SYLLABLES, documents, prose, with_clashing_columns
 
@@ -77,3 +81,47 @@ def test_query_is_right_on_held_out_documents(spark, corpus, corpus_rows):
     assert all(0 <= row.score <= 1 for row in found)
     judged = [row for row in found if row.held_out and langs[row.doc_id] and row.lang_pred != "und"]
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in judged]) > 0.96
+
+
+def test_copies_do_not_thin_out_the_sample(spark):
+    copies = spark.range(200_000).selectExpr("'x' AS lang", "concat('ab', least(id, 1000)) AS text")
+    copies = copies.selectExpr("lang", "translate(text, '0123456789', 'cdefghijkl') AS text")
+    learned, expected = fit_languages(copies), fit_languages(copies.distinct())
+    assert np.array_equal(learned.gram_scores, expected.gram_scores)
+    counts = [sample_each_class(copies, "lang", {"x": 1001}, n).count() for n in (5000, 300)]
+    assert counts == [1001, 300]
+
+
+def test_query_agrees_with_a_plain_model_of_unhashed_grams(spark, corpus, corpus_rows):
+    def words_of(text):
+        return re.findall(r"[^\W\d_]{1,64}", (text or "").lower())
+
+    def grams(word):
+        marked = f" {word} "
+        return [marked[n : n + k] for k in (1, 2, 3, 4) for n in range(len(marked) - max(k, 2) + 1)]
+
+    rows = corpus_rows("documents")
+    learned = {(r["lang"], r["text"]) for r in rows if zlib.crc32(b"%d" % r["doc_id"]) % 3 != 1}
+    counts = {lang: Counter() for lang, _ in learned if lang}
+    for lang, text in (pair for pair in learned if pair[0]):
+        counts[lang].update(gram for word in words_of(text) for gram in grams(word))
+    totals = np.array([[count.total()] for count in counts.values()])
+
+    @cache
+    def word_scores(word):
+        seen = np.array([[count[gram] for gram in grams(word)] for count in counts.values()])
+        nats = np.log(seen / totals + 1e-7).sum(axis=1)
+        return np.maximum((nats - nats.max()) / 4, -8)
+
+    def language(text):
+        best, letters = np.zeros(len(counts)), np.zeros((len(counts), len(counts)))
+        for word in words_of(text):
+            letters[best < best.max() - 12] = letters[best.argmax()]
+            letters += np.eye(len(counts)) * len(word)
+            best = np.maximum(best, best.max() - 12) + word_scores(word)
+        return list(counts)[letters[best.argmax()].argmax()] if letters.any() else "und"
+
+    found = {row.doc_id: row for row in queries.document_languages(spark, corpus).collect()}
+    differing = [r["doc_id"] for r in rows if language(r["text"]) != found[r["doc_id"]].lang_pred]
+    # Hashing and rounding may only tip a text that is in doubt anyway.
+    assert len(differing) < len(rows) / 100 and all(found[key].score < 0.7 for key in differing)
