@@ -27,6 +27,7 @@ from groundshift.llm.batches import (
     whole_text,
 )
 from groundshift.llm.tokenizer import ENCODING_SLICE_BYTES, TOKEN_IDS, BpeTokenizer, share_tokenizer
+from groundshift.session import shuffle_tasks
 from groundshift.workspace import store_step
 
 LEAF_CHARS = 32_768
@@ -127,7 +128,8 @@ def _encoded_leaves(
             yield with_ids.append_column("positions", pa.array(positions, TOKEN_IDS))
 
     leaf = "digest string, start long, text string"
-    spread = texts.mapInArrow(split, leaf).repartition("digest", "start")
+    tasks = shuffle_tasks(texts.sparkSession)
+    spread = texts.mapInArrow(split, leaf).repartition(tasks, "digest", "start")
     return spread.mapInArrow(encode, f"{leaf}, ids array<int>, positions array<int>")
 
 
