@@ -1,11 +1,12 @@
-"""A subsequence kernel on words, and a support vector machine on its Nyström approximation.
+"""A subsequence kernel on strings, and a support vector machine on its Nyström approximation.
 
-Two words are alike to the extent that they share three characters in the same order, word
-boundaries included. Each character skipped in between lowers the weight of a match (Lodhi et al.,
-"Text classification using string kernels", 2002). The kernel of a word with itself is 1.
+The strings, called words here, hold no space. Two are alike to the extent that they share three
+characters in the same order, their start and end included. Each character skipped in between lowers
+the weight of a match (Lodhi et al., "Text classification using string kernels", 2002). The kernel
+of a word with itself is 1.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,19 +25,32 @@ _HASH_BITS = 48
 
 _NEWTON_STEPS = 30
 
+# A screen tells this many characters apart. Its table has an entry for every three of them.
+_SCREEN_CHARACTERS = 127
 
-def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, hash and weight of each distinct subsequence. Each word's weights have length 1."""
+
+def _triples(words: pa.Array) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """The word, the characters skipped, and the three code points as one number, 21 bits each."""
     points, owners = spaced_code_points(words)
-    points, found = points.astype(np.uint64), []
+    points = points.astype(np.uint64)
     for skipped in range(MAX_SKIPPED + 1):
         span = skipped + 2
         first = np.flatnonzero(owners[:-span] == owners[span - 1 : -1])
-        ends = points[first] << 42 | points[first + span]
-        place = owners[first].view(np.uint64) << _HASH_BITS + 4 | skipped
+        ends, word = points[first] << 42 | points[first + span], owners[first].view(np.uint64)
         for middle in range(1, span):
-            hashes = (ends | points[first + middle] << 21) * GOLDEN_GAMMA >> 64 - _HASH_BITS
-            found.append(place | hashes << 4)
+            yield word, skipped, ends | points[first + middle] << 21
+
+
+def _hash(triples: np.ndarray) -> np.ndarray:
+    return triples * GOLDEN_GAMMA >> 64 - _HASH_BITS
+
+
+def _subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word, hash and weight of each distinct subsequence. Each word's weights have length 1."""
+    found = [
+        word << _HASH_BITS + 4 | _hash(triples) << 4 | skipped
+        for word, skipped, triples in _triples(words)
+    ]
     packed = np.sort(np.concatenate(found))
     starts = np.flatnonzero(run_starts(packed >> 4))
     decays = GAP_DECAY ** np.arange(MAX_SKIPPED + 1)
@@ -87,10 +101,19 @@ class Landmarks:
         """Each word's highest kernel with a landmark."""
         return np.concatenate([self.kernel(some).max(axis=1) for _, some in _in_parts(words)])
 
+    def _entry_weights(self, coefficients: np.ndarray) -> np.ndarray:
+        return sum_within(self._weights * coefficients[self._landmark], self._bounds)
+
+    def subsequence_weights(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The landmarks' subsequences as rows of code points, and their weighted sum for each."""
+        triples = np.unique(np.concatenate([found for *_, found in _triples(self.words)]))
+        entries = np.searchsorted(self._hashes, _hash(triples).view(np.int64))
+        points = triples.view(np.int64)[:, None] >> [42, 21, 0] & (1 << 21) - 1
+        return points, self._entry_weights(coefficients)[entries]
+
     def weighted_kernel(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``kernel(words) @ coefficients``, at a cost that does not grow with the landmarks."""
-        by_entry = sum_within(self._weights * coefficients[self._landmark], self._bounds)
-        values = np.empty(len(words))
+        by_entry, values = self._entry_weights(coefficients), np.empty(len(words))
         for part, some in _in_parts(words):
             word, entries, weights = self._shared(some)
             values[part] = np.bincount(word, weights * by_entry[entries], len(some))
@@ -109,6 +132,52 @@ class KernelMachine:
         return self.landmarks.weighted_kernel(words, self.coefficients) + self.bias
 
 
+class StretchScreen:
+    """Rules out, in constant time each, the stretches of a text whose margin is not above 0.
+
+    A margin is a sum over subsequences, divided by a norm that is least if none of them repeats.
+    Running sums along the text give the former, and a stretch's length bounds the latter.
+    """
+
+    def __init__(self, machine: KernelMachine):
+        points, weights = machine.landmarks.subsequence_weights(machine.coefficients)
+        alphabet, self._bias = np.unique(points), machine.bias
+        self._base = min(len(alphabet), _SCREEN_CHARACTERS) + 1
+        self._codes = np.zeros(alphabet[-1] + 2, np.int32)
+        self._codes[alphabet] = np.arange(len(alphabet)) % _SCREEN_CHARACTERS + 1
+        self._table = np.zeros(self._base**3, np.float32)
+        # Where characters share a code, only the weights above 0 are sure to give an upper bound.
+        weights = weights if len(alphabet) <= _SCREEN_CHARACTERS else weights.clip(0)
+        np.add.at(self._table, self._codes[points] @ self._base ** np.arange(3)[::-1], weights)
+
+    def _weight(self, span: list[np.ndarray]) -> np.ndarray:
+        """Of the subsequences that run from the first to the last of these codes."""
+        ends = span[0] * self._base**2 + span[-1]
+        found = sum(self._table.take(ends + middle * self._base) for middle in span[1:-1])
+        return found * GAP_DECAY ** (len(span) - 3)
+
+    def over(self, points: np.ndarray, cuts: np.ndarray) -> Callable[..., np.ndarray]:
+        """A test of whether the ``points`` between two of the ``cuts`` may have a positive margin."""
+        reach, space = MAX_SKIPPED + 2, self._codes[ord(" ")]
+        codes = np.pad(self._codes.take(points, mode="clip"), (0, reach))
+        after, before = ([codes[cuts + n] for n in ns] for ns in (range(reach), range(-reach, 0)))
+        opening, closing = np.zeros((2, len(cuts)))
+        for span in range(2, reach + 1):
+            inner = np.zeros(len(points) + 1)
+            inner[1:] = self._weight([codes[n : n + len(points)] for n in range(span + 1)])
+            np.cumsum(inner, out=inner)
+            opening += self._weight([space, *after[:span]]) - inner[cuts]
+            closing += self._weight([*before[-span:], space]) + inner.take(cuts - span, mode="clip")
+
+        def may_be_positive(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            sizes = cuts[end] - cuts[first]
+            squares = ((n + 1) * GAP_DECAY ** (2 * n) * (sizes - n) for n in range(MAX_SKIPPED + 1))
+            needed = -self._bias * np.sqrt(np.abs(sum(squares))) - 1e-3
+            return (sizes < reach) | (np.maximum(opening[first] + closing[end], 0) >= needed)
+
+        return may_be_positive
+
+
 def fit_machine(
     landmarks: Landmarks, words: pa.Array, signs: np.ndarray, costs: np.ndarray
 ) -> KernelMachine:

@@ -1,8 +1,11 @@
 """Labelled sentences for the toxicity classifier, out of texts that are labelled as a whole.
 
 Every sentence of a clean text is clean. Of a toxic text, only the sentences are taken that hold a
-cue: a start of a word that is far more common in toxic texts than in clean ones. A text that is a
-single sentence thus keeps its own label.
+cue: a start of a word, or two words in a row, that are far more common in toxic texts than in clean
+ones. A text that is a single sentence thus keeps its own label.
+
+A sentence is read through windows: each word, each two neighbours, and each stretch of what is
+spelled with gaps (``w-or.d``, ``w o r d``). A window is its letters without what stands between.
 """
 
 from collections.abc import Iterator
@@ -16,17 +19,23 @@ from pyspark.sql import functions as F
 from groundshift.llm.arrays import as_lists, bounds_of, owners_of, ranges, run_starts
 from groundshift.llm.batches import PerWorker, sliced
 from groundshift.llm.string_kernel import Landmarks
-from groundshift.llm.words import MAX_WORD_LETTERS, LetterSplitter, PlacedWords, WordMemo
+from groundshift.llm.words import LetterSplitter, PlacedWords, WordMemo
 from groundshift.workspace import store_step
 
+CUES = 50_000
+SENTENCES_PER_TEXT = 5
+
+# A longer sentence is learned from as several.
 MAX_SENTENCE_WORDS = 32
 
+# Windows start at every part of a gapped run, however long, and grow to this many letters or more.
+GAPPED_WINDOW_LETTERS = 24
+
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 _OPENING_LENGTH = 2
 _CUE_LENGTHS = (_OPENING_LENGTH, 3, 4, 5, 6, 8)
-_MAX_CUES = 50_000
 _MIN_CUE_LIFT = 5
-_SENTENCES_PER_TEXT = 5
+_SENTENCES = "words array<string>, lead string, rating double"
 
 # The log-likelihood ratio from which a cue is hardly chance, even among thousands of candidates.
 _CONVINCING_EVIDENCE = 7.0
@@ -35,33 +44,48 @@ _CONVINCING_EVIDENCE = 7.0
 _MAX_BY_FORMS = 3 * _CONVINCING_EVIDENCE
 
 
-def readings(split: PlacedWords) -> tuple[pa.Array, np.ndarray]:
-    """All words, then those spelled with gaps (``w-or.d``, ``w o r d``), with their first part."""
-    sizes, gaps = split.ends - split.starts, split.starts[1:] - split.ends[:-1]
-    punctuated = (gaps <= 1) & (split.following[:-1] > ord(" "))
-    lettered = (gaps <= 3) & (sizes[:-1] == 1) & (sizes[1:] == 1)
-    joins_previous = np.zeros(len(sizes) + 1, bool)
-    joins_previous[1:-1] = punctuated | lettered
-    joins_previous[split.bounds] = False
-    firsts, lasts = np.flatnonzero(np.diff(joins_previous)).reshape(-1, 2).T
-    letters = bounds_of(sizes)
-    fits = letters[lasts + 1] - letters[firsts] <= MAX_WORD_LETTERS
-    firsts, parts = firsts[fits], (lasts - firsts + 1)[fits]
-    joined = pc.binary_join(as_lists(split.words.take(ranges(firsts, parts)), bounds_of(parts)), "")
-    return pa.concat_arrays([split.words, joined]), np.concatenate([np.arange(len(sizes)), firsts])
-
-
-def _rated_sentences(split: PlacedWords, rate: WordMemo) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Each sentence's ``words``, the highest rated first, and that ``rating``; also its text."""
-    opens = np.append(True, np.isin(split.following, _SENTENCE_ENDS))
-    opens[split.bounds] = True
+def _goes_on(split: PlacedWords) -> np.ndarray:
+    """Flags the words that another follows within their sentence."""
+    flags = ~np.isin(split.following, _SENTENCE_ENDS)
+    flags[split.bounds[split.bounds > 0] - 1] = False
+    return flags
+
+
+def joined(words: pa.Array, firsts: np.ndarray, parts: int, between: str = "") -> pa.Array:
+    """The windows of ``parts`` words from each of the ``firsts``."""
+    return pc.binary_join_element_wise(*(words.take(firsts + n) for n in range(parts)), between)
+
+
+def wide_windows(split: PlacedWords) -> Iterator[tuple[np.ndarray, int]]:
+    """The first words of all windows of two parts, then of three and so on, with that number."""
+    sizes, gaps = split.ends - split.starts, np.roll(split.starts, -1) - split.ends
+    punctuated = (gaps <= 1) & (split.following > ord(" "))
+    gapped = punctuated | ((gaps <= 3) & (sizes == 1) & (np.roll(sizes, -1) == 1))
+    gapped[split.bounds[split.bounds > 0] - 1] = False
+    yield np.flatnonzero(gapped | _goes_on(split)), 2
+    firsts, letters = np.flatnonzero(gapped), bounds_of(sizes)
+    for parts in range(2, GAPPED_WINDOW_LETTERS):
+        has_room = letters[firsts + parts] - letters[firsts] < GAPPED_WINDOW_LETTERS
+        firsts = firsts[has_room & gapped[firsts + parts - 1]]
+        if len(firsts):
+            yield firsts, parts + 1
+
+
+def _rated_sentences(
+    split: PlacedWords, ratings: np.ndarray, pair_ratings: np.ndarray | float = -np.inf
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Each sentence's ``words``, its best rated window as ``lead``, and that ``rating``.
+
+    Also gives the text of each sentence. A pair's rating stands at the place of its first word.
+    """
+    opens = np.append(True, ~_goes_on(split))
     opens = ranges(0, np.diff(np.flatnonzero(opens))) % MAX_SENTENCE_WORDS == 0
-    words, places = readings(split)
-    sentences, ratings = np.cumsum(opens)[places], rate(words).to_numpy().astype(np.float64)
-    order = np.lexsort((-ratings, sentences))
-    firsts = np.flatnonzero(run_starts(sentences[order]))
-    lists = as_lists(words.take(order), np.append(firsts, len(order)))
-    rated = pa.record_batch({"words": lists, "rating": ratings[order[firsts]]})
+    best, firsts = np.maximum(ratings, pair_ratings).astype(np.float64), np.flatnonzero(opens)
+    leads = np.lexsort((-best, np.cumsum(opens)))[firsts]
+    parts = 1 + (best > ratings)[leads]
+    lead = pc.binary_join(as_lists(split.words.take(ranges(leads, parts)), bounds_of(parts)), "")
+    words = as_lists(split.words, np.append(firsts, len(opens)))
+    rated = pa.record_batch({"words": words, "lead": lead, "rating": best[leads]})
     return rated, owners_of(np.diff(split.bounds))[opens]
 
 
@@ -97,6 +121,19 @@ def _count_starts(split: PlacedWords, toxic: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _count_pairs(split: PlacedWords, toxic: np.ndarray) -> pa.RecordBatch:
+    """Like ``_count_starts``, for two words in a row, which have no forms."""
+    firsts = np.flatnonzero(_goes_on(split))
+    pairs = pc.dictionary_encode(joined(split.words, firsts, 2, " "))
+    owners = owners_of(np.diff(split.bounds))[firsts]
+    uses = np.sort(pairs.indices.to_numpy().astype(np.int64) * len(toxic) + owners)
+    pair, text = np.divmod(uses[run_starts(uses)], len(toxic))
+    texts = np.bincount(pair)
+    counts = {"texts": texts, "toxic_texts": np.bincount(pair[toxic[text]], minlength=len(texts))}
+    no_forms = dict.fromkeys(["forms", "toxic_forms", "peak"], np.zeros_like(texts))
+    return pa.record_batch({"cue": pairs.dictionary, **counts, **no_forms})
+
+
 def _evidence(unit: str, share: Column) -> Column:
     """The log-likelihood ratio against a toxic ``share`` of ``unit``; 0 unless far above it."""
     hits, total = F.col(f"toxic_{unit}"), F.col(unit)
@@ -107,19 +144,21 @@ def _evidence(unit: str, share: Column) -> Column:
     return F.when(hits * (1 - share) > _MIN_CUE_LIFT * (total - hits) * share, ratio).otherwise(0)
 
 
-def find_cues(sample: DataFrame) -> pa.Table:
-    """The strongest ``cue``s of the ``toxic`` texts, with their ``evidence``.
+def find_cues(sample: DataFrame, limit: int = CUES) -> pa.Table:
+    """The ``limit`` strongest ``cue``s of the ``toxic`` texts, with their ``evidence``.
 
     A cue stands out by the texts that have it, or by how many different words it starts in them.
     The latter finds an inflected insult from a handful of texts. It is measured against all words
     with the same first two letters, so that neither a text's length nor its language counts. No
-    toxic text counts for more than all others together, so a single one makes no cue.
+    toxic text counts for more than all others together, so a single one makes no cue. There
+    are so many pairs of words that theirs counts only beyond what would be convincing for a word.
     """
     splitter = PerWorker(sample.sparkSession, LetterSplitter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield _count_starts(splitter.get()(batch["text"]), np.asarray(batch["toxic"]))
+            split, toxic = splitter.get()(batch["text"]), np.asarray(batch["toxic"])
+            yield from (_count_starts(split, toxic), _count_pairs(split, toxic))
 
     summed = ("texts", "toxic_texts", "forms", "toxic_forms")
     schema = "cue string, texts long, toxic_texts long, forms long, toxic_forms long, peak long"
@@ -127,13 +166,15 @@ def find_cues(sample: DataFrame) -> pa.Table:
         sample.mapInArrow(count, schema)
         .groupBy("cue")
         .agg(*(F.sum(name).alias(name) for name in summed), F.max("peak").alias("peak"))
+        .where("toxic_texts > 0")
     )
     usual = counts.where(F.length("cue") == _OPENING_LENGTH).selectExpr(
         "cue AS opening", "toxic_forms / forms AS usual_share"
     )
     share = F.lit(sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0)
     by_forms = F.least(_evidence("forms", F.greatest(share, "usual_share")), F.lit(_MAX_BY_FORMS))
-    evidence = F.greatest(_evidence("texts", share), by_forms)
+    discount = F.when(F.col("cue").rlike(" ."), _CONVINCING_EVIDENCE).otherwise(0)
+    evidence = F.greatest(_evidence("texts", share), by_forms) - discount
     excess = F.expr("greatest(2 * peak - toxic_forms, 0)")
     return (
         counts.withColumns({name: F.col(name) - excess for name in ("forms", "toxic_forms")})
@@ -142,17 +183,23 @@ def find_cues(sample: DataFrame) -> pa.Table:
         .select("cue", evidence.alias("evidence"))
         .where("evidence > 0")
         .orderBy(F.desc("evidence"), "cue")
-        .limit(_MAX_CUES)
+        .limit(limit)
         .toArrow()
     )
 
 
-def _hashed_choice(sentences: DataFrame, limit: int) -> DataFrame:
-    return sentences.select("words").distinct().orderBy(F.xxhash64("words")).limit(limit)
+def _hashed_choice(sentences: DataFrame, limit: int) -> pa.Table:
+    distinct = sentences.select("words", "lead").distinct()
+    return distinct.orderBy(F.xxhash64("words", "lead")).limit(limit).toArrow()
+
 
+def toxic_sentences(
+    sample: DataFrame, cues: pa.Table, limit: int, per_text: int = SENTENCES_PER_TEXT
+) -> pa.Table:
+    """Up to ``limit`` sentences that explain the toxic texts, and up to ``per_text`` from each.
 
-def toxic_sentences(sample: DataFrame, cues: pa.Table, limit: int) -> pa.ListArray:
-    """Up to ``limit`` sentences that explain the toxic texts, each led by its strongest word."""
+    A sentence has its ``words`` and, as its ``lead``, the window with the strongest cue.
+    """
     names, evidence = cues["cue"].combine_chunks(), np.append(cues["evidence"].to_numpy(), 0)
     enough = min(_CONVINCING_EVIDENCE, evidence.max() / 2)
 
@@ -164,20 +211,23 @@ def toxic_sentences(sample: DataFrame, cues: pa.Table, limit: int) -> pa.ListArr
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            split, rate = tools.get()
-            sentences, texts = _rated_sentences(split(batch["text"]), rate)
+            splitter, rate = tools.get()
+            split = splitter(batch["text"])
+            firsts, by_pair = np.flatnonzero(_goes_on(split)), np.zeros(len(split.words))
+            cue = pc.index_in(joined(split.words, firsts, 2, " "), names).fill_null(-1)
+            by_pair[firsts] = evidence[cue.to_numpy()]
+            sentences, texts = _rated_sentences(split, rate(split.words).to_numpy(), by_pair)
             order = np.lexsort((-sentences["rating"].to_numpy(), texts))
             ratings, rank = sentences["rating"].to_numpy()[order], ranges(0, np.bincount(texts))
             best_of_text = ratings[np.arange(len(order)) - rank]
             strong = (ratings > enough) & (ratings >= best_of_text / 3)
-            yield sentences.take(order[strong & (rank < _SENTENCES_PER_TEXT)])
+            yield sentences.take(order[strong & (rank < per_text)])
 
-    explained = sample.where("toxic").mapInArrow(explain, "words array<string>, rating double")
-    return _hashed_choice(explained, limit).toArrow()["words"].combine_chunks()
+    return _hashed_choice(sample.where("toxic").mapInArrow(explain, _SENTENCES), limit)
 
 
-def clean_sentences(sample: DataFrame, insults: Landmarks, limit: int) -> pa.ListArray:
-    """Up to ``limit`` clean sentences, each led by its word that is most like one of ``insults``.
+def clean_sentences(sample: DataFrame, insults: Landmarks, limit: int) -> pa.Table:
+    """Up to ``limit`` clean sentences, whose ``lead`` is the word most like one of ``insults``.
 
     Half are picked by hash, and half for the words that come closest.
     """
@@ -189,16 +239,16 @@ def clean_sentences(sample: DataFrame, insults: Landmarks, limit: int) -> pa.Lis
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            split, rate = tools.get()
-            yield _rated_sentences(split(batch["text"]), rate)[0]
+            splitter, rate = tools.get()
+            split = splitter(batch["text"])
+            yield _rated_sentences(split, rate(split.words).to_numpy())[0]
 
-    clean = sample.where("NOT toxic")
-    rated = store_step(clean.mapInArrow(compare, "words array<string>, rating double"))
+    rated = store_step(sample.where("NOT toxic").mapInArrow(compare, _SENTENCES))
     hardest = (
-        rated.groupBy(F.col("words")[0].alias("closest"))
+        rated.groupBy("lead")
         .agg(F.min("words").alias("words"), F.max("rating").alias("rating"))
-        .orderBy(F.desc("rating"), "closest")
+        .orderBy(F.desc("rating"), "lead")
         .limit(limit // 2)
+        .select("words", "lead")
     )
-    chosen = hardest.toArrow()["words"], _hashed_choice(rated, limit // 2).toArrow()["words"]
-    return pa.concat_arrays([sentences.combine_chunks() for sentences in chosen])
+    return pa.concat_tables([hardest.toArrow(), _hashed_choice(rated, limit // 2)])

@@ -1,9 +1,9 @@
 """Toxicity by a support vector machine with a subsequence string kernel.
 
-A sentence is as toxic as its worst word, so the machine is trained on labelled sentences as bags of
-words (Andrews et al., "Support vector machines for multiple-instance learning", 2002). The kernel
-sees through inserted letters, and words spelled with gaps are read joined as well. A logistic layer
-turns the margins of a whole text into a probability.
+A sentence is as toxic as its worst window, so the machine is trained on labelled sentences as bags
+of windows (Andrews et al., "Support vector machines for multiple-instance learning", 2002). Windows
+run across spaces and gaps, and so do the kernel's subsequences, which also see through inserted
+letters. A logistic layer turns the margins of a whole text into a probability.
 """
 
 from collections import Counter
@@ -15,11 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundshift.llm.arrays import as_lists, bounds_of, owners_of
+from groundshift.llm.arrays import as_lists, bounds_of, owners_of, run_starts
 from groundshift.llm.batches import PerWorker, map_texts, whole_text
-from groundshift.llm.string_kernel import KernelMachine, Landmarks, fit_machine
-from groundshift.llm.toxic_sentences import clean_sentences, find_cues, readings, toxic_sentences
-from groundshift.llm.words import LetterSplitter, WordMemo
+from groundshift.llm.string_kernel import KernelMachine, Landmarks, StretchScreen, fit_machine
+from groundshift.llm.toxic_sentences import (
+    CUES,
+    SENTENCES_PER_TEXT,
+    clean_sentences,
+    find_cues,
+    joined,
+    toxic_sentences,
+    wide_windows,
+)
+from groundshift.llm.words import LetterSplitter, PlacedWords, WordMemo
 from groundshift.workspace import store_step
 
 TEXTS_PER_CLASS = 3000
@@ -28,21 +36,21 @@ LANDMARKS = 512
 TOXIC_FROM = 0.5
 
 _MARGIN_COST = 2.0
-_WITNESS_PASSES = 2
+_PASSES = 3
 _PASSAGE_WORDS = 256
 _SUMMARY_SIZE = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine for words, if the labels allowed one, and the weights of a text's summary."""
+    """The machine for windows, if the labels allowed one, and the weights of a text's summary."""
 
     machine: KernelMachine | None
     summary_weights: np.ndarray
 
 
 class _Summarizer:
-    """Gives each text a constant, its two highest margins, and how densely toxic words stand."""
+    """Gives each text a constant, its two highest margins, and how densely toxic ones stand."""
 
     def __init__(self, machine: KernelMachine | None):
         def margins(words: pa.Array) -> pa.Array:
@@ -50,13 +58,25 @@ class _Summarizer:
             return pa.array(np.clip(values, -1, 1).astype(np.float32))
 
         self._split, self._margins = LetterSplitter(), WordMemo(margins)
+        self._screen = StretchScreen(machine) if machine else None
+
+    def _by_word(self, split: PlacedWords) -> np.ndarray:
+        """Each word's margin, or that of a toxic window from there that is worse than its ends."""
+        own = self._margins(split.words).to_numpy()
+        if self._screen is None:
+            return own
+        worst = own.copy()
+        may_be_toxic = self._screen.over(split.letters, bounds_of(split.ends - split.starts))
+        for firsts, parts in wide_windows(split):
+            firsts = firsts[may_be_toxic(firsts, firsts + parts)]
+            margins = self._margins(joined(split.words, firsts, parts)).to_numpy()
+            worse = margins > np.maximum(worst[firsts], own[firsts + parts - 1]).clip(0)
+            worst[firsts[worse]] = margins[worse]
+        return worst
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         split = self._split(texts)
-        words, places = readings(split)
-        margins = self._margins(words).to_numpy()
-        by_word = margins[: len(split.words)].copy()
-        np.maximum.at(by_word, places[len(by_word) :], margins[len(by_word) :])
+        by_word = self._by_word(split)
         highest = _two_highest(by_word, split.bounds)
         density = np.tanh(100 * _peak_density(by_word, split.bounds))
         return np.column_stack([np.ones(len(texts)), *(highest + 1), 2 * density])
@@ -89,26 +109,42 @@ def _with_insertions(insults: Counter) -> Counter:
     return variants
 
 
-def _fit_on_sentences(sample: DataFrame, sentences: int, landmarks: int) -> KernelMachine | None:
-    toxic = toxic_sentences(sample, find_cues(sample), sentences)
-    if not len(toxic):
-        return None
-    witnesses = Counter(pc.list_element(toxic, 0).to_pylist())
-    commonest = pa.array([word for word, _ in witnesses.most_common(landmarks // 2)])
-    clean = clean_sentences(sample, Landmarks(commonest), sentences)
-    lookalikes = pc.list_element(clean, 0)
-    chosen = Landmarks(pc.unique(pa.concat_arrays([commonest, lookalikes]))[:landmarks])
+def _windows(sentences: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """All words of the sentences and then all pairs of neighbours, and the sentence of each."""
+    lists = sentences["words"].combine_chunks()
+    words, owners = lists.flatten(), owners_of(lists.value_lengths().to_numpy())
+    firsts = np.flatnonzero(owners[:-1] == owners[1:])
+    return pa.concat_arrays([words, joined(words, firsts, 2)]), np.append(owners, owners[firsts])
+
+
+def _fit_on_sentences(
+    sample: DataFrame, toxic: pa.Table, sentences: int, landmarks: int
+) -> KernelMachine:
+    """Fit in passes, on the worst window of each toxic sentence and the windows of clean ones.
 
-    harmless = Counter(clean.flatten().to_pylist())
-    suspects, sizes = toxic.flatten(), toxic.value_lengths().to_numpy()
-    for _ in range(_WITNESS_PASSES):
+    Of the many clean pairs, each pass adds those that lie deepest inside the last pass's margin.
+    """
+    witnesses = Counter(toxic["lead"].to_pylist())
+    commonest = pa.array([window for window, _ in witnesses.most_common(landmarks // 2)])
+    clean = clean_sentences(sample, Landmarks(commonest), sentences)
+    harmless = Counter(pc.list_flatten(clean["words"]).to_pylist())
+    innocent, uses = pc.value_counts(_windows(clean)[0]).flatten()
+    (suspects, owners), mistaken = _windows(toxic), innocent[:0]
+    for _ in range(_PASSES):
+        spanning = [commonest, mistaken[: landmarks // 8], clean["lead"].combine_chunks()]
+        chosen = Landmarks(pc.unique(pa.concat_arrays(spanning))[:landmarks])
         insults = witnesses + _with_insertions(Counter(dict(witnesses.most_common(landmarks))))
         counts = np.array([*insults.values(), *harmless.values()])
         signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
         costs = _MARGIN_COST * np.minimum(counts, np.sqrt(counts))
         machine = fit_machine(chosen, pa.array([*insults, *harmless]), signs, costs)
-        worst_first = np.lexsort((-machine.margins(suspects), owners_of(sizes)))
-        witnesses = Counter(suspects.take(worst_first[bounds_of(sizes)[:-1]]).to_pylist())
+
+        worst_first = np.lexsort((-machine.margins(suspects), owners))
+        witnesses = Counter(suspects.take(worst_first[run_starts(np.sort(owners))]).to_pylist())
+        margins = machine.margins(innocent)
+        deepest = np.argsort(-margins, kind="stable")[: min(sentences, np.sum(margins > -1))]
+        mistaken = innocent.take(deepest)
+        harmless |= Counter(dict(zip(mistaken.to_pylist(), uses.take(deepest).to_pylist())))
     return machine
 
 
@@ -169,12 +205,15 @@ def fit_toxicity(
     texts_per_class: int = TEXTS_PER_CLASS,
     sentences_per_class: int = SENTENCES_PER_CLASS,
     landmarks: int = LANDMARKS,
+    cues: int = CUES,
+    sentences_per_text: int = SENTENCES_PER_TEXT,
 ) -> ToxicityModel:
     """Learn from the sentences or longer texts in ``docs`` for which ``labels`` has ``toxic``.
 
     The fit reads at most ``texts_per_class`` whole texts of each label, and collects at most
-    ``sentences_per_class`` sentences of bounded length from them. ``landmarks`` words, up to half
-    of them insults and the rest their closest harmless words, span the kernel's approximation.
+    ``sentences_per_class`` sentences of bounded length from them. Toxic sentences are picked by
+    the ``cues`` strongest cues, at most ``sentences_per_text`` from one text. ``landmarks`` windows,
+    up to half of them insults and the rest harmless lookalikes, span the kernel's approximation.
 
     Null labels, and labels without a document, are left out. Copies count once. Without both labels
     every text gets the same score, which is low unless all labels are toxic.
@@ -184,7 +223,8 @@ def fit_toxicity(
         return ToxicityModel(None, np.eye(_SUMMARY_SIZE)[0] * (3 if True in sizes else -3))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = store_step(_without_near_copies(labelled).select("toxic", "text").repartition(tasks))
-    machine = _fit_on_sentences(sample, sentences_per_class, landmarks)
+    toxic = toxic_sentences(sample, find_cues(sample, cues), sentences_per_class, sentences_per_text)
+    machine = _fit_on_sentences(sample, toxic, sentences_per_class, landmarks) if toxic else None
     return ToxicityModel(machine, _calibrate(sample, machine, sizes))
 
 

@@ -24,11 +24,15 @@ class Words:
 
 @dataclass(frozen=True)
 class PlacedWords(Words):
-    """Words with their start and end in their text, in code points, and the character after."""
+    """Words with their start and end in their text, in code points, and the character after.
+
+    ``letters`` has the code points of all the words in a row.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     following: np.ndarray
+    letters: np.ndarray
 
 
 def split_at_spaces(texts: pa.Array) -> Words:
@@ -67,7 +71,8 @@ class LetterSplitter:
         scripts = self._scripts.take(points, mode="clip")
         starts, ends = self._runs(scripts)
 
-        letters = self._lower.take(points[scripts > 0]).tobytes().decode("utf-32-le").encode()
+        lowered = self._lower.take(points[scripts > 0])
+        letters = lowered.tobytes().decode("utf-32-le").encode()
         letter_offsets = np.flatnonzero(np.frombuffer(letters + b" ", np.uint8) & 0xC0 != 0x80)
         offsets = letter_offsets[bounds_of(ends - starts)].astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), *map(pa.py_buffer, (offsets, letters)))
@@ -75,7 +80,7 @@ class LetterSplitter:
         text_starts = bounds_of(pc.utf8_length(texts).to_numpy() + 1)
         bounds = np.searchsorted(starts, text_starts)
         origins = np.repeat(text_starts[:-1], np.diff(bounds))
-        return PlacedWords(words, bounds, starts - origins, ends - origins, points[ends])
+        return PlacedWords(words, bounds, starts - origins, ends - origins, points[ends], lowered)
 
     def first_scripts(self, spaced: np.ndarray) -> np.ndarray:
         """The script number of each word in the result of ``spaced_code_points``."""
