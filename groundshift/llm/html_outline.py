@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from xxhash import xxh64_intdigest
@@ -27,6 +27,17 @@ FURNITURE_NAMES = frozenset(
     "newsletter notice popup promo related share sidebar social sponsor sponsored".split()
 )
 
+# Words that say only where or how something is laid out, as in "comment-list" or "site-footer".
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container form icons item left links "
+    "list main page posts primary right section site slot text top widget wrap wrapper".split()
+)
+
+# By what markup multiplies an element's importance: if it is furniture by its tag or by a whole
+# name, and if a name only mentions furniture, as "share-price" does.
+FURNITURE_CREDIT = 0.1
+DOUBTFUL_CREDIT = 0.5
+
 # The open elements that a start tag ends by itself, innermost first.
 _IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -47,20 +58,28 @@ _MARKUP = re.compile(
 
 # Classes that tell an element's state or topic rather than its part, like "has-sidebar".
 _INCIDENTAL_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_ANY_NAME = "|".join(sorted(FURNITURE_NAMES | LAYOUT_NAMES))
+_TWO_NAMES = re.compile(f"(?<![a-z])({_ANY_NAME})({_ANY_NAME})(?![a-z])")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """A layout element. Its ``key`` is the same on every page that has it in the same place."""
+    """A layout element, or a run of like text blocks such as paragraphs.
+
+    Its ``key`` is the same on every page that has it in the same place. ``plain_chars`` counts its
+    own text outside links, and ``has_title`` tells whether it is or holds an ``h1``.
+    """
 
     key: int
+    tag: str = ""
     parent: "Element | None" = None
     depth: int = 0
-    is_furniture: bool = False
+    credit: float = 1.0
     is_article: bool = False
     in_article: bool = False
-    may_be_wrapper: bool = False
+    has_title: bool = False
+    plain_chars: int = 0
     style: list[str] = field(default_factory=list)
     children_by_label: dict[str, int] = field(default_factory=dict)
 
@@ -73,12 +92,21 @@ class Outline:
     blocks: list[tuple[Element, str]]
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _name_credit(name: str) -> float:
+    words = set(re.findall("[a-z]+", _TWO_NAMES.sub(r"\1 \2", name)))
+    if words.isdisjoint(FURNITURE_NAMES):
+        return 1.0
+    return DOUBTFUL_CREDIT if words - FURNITURE_NAMES - LAYOUT_NAMES else FURNITURE_CREDIT
+
+
+def _names(attributes: str) -> tuple[list[str], float]:
+    """The words of an element's class, id and role, and the credit that its attributes leave it."""
     values = {name: a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes.lower())}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    named = _INCIDENTAL_CLASS.sub("", named)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.findall("[a-z]+", _INCIDENTAL_CLASS.sub("", named)), hidden
+    credit = 0.0 if hidden else min(map(_name_credit, named.split()), default=1.0)
+    return re.findall("[a-z]+", named), credit
 
 
 class _Reader:
@@ -87,7 +115,7 @@ class _Reader:
         self.text: list[str] = []
         # For each open tag: its name, the element that its text goes to, its nearest block's depth.
         self._open = [("", self.outline.elements[0], 0)]
-        self._depths = defaultdict(list)
+        self._depths, self._last_child = defaultdict(list), {}
 
     def end_block(self) -> None:
         if words := "".join(self.text).split():
@@ -98,6 +126,7 @@ class _Reader:
         _, element, block = self._open[-1]
         if element is self._open[block][1]:
             self.text.append(html.unescape(text))
+            element.plain_chars += 0 if self._depths["a"] else len(text.strip())
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -128,33 +157,55 @@ class _Reader:
         if tag in EMPTY_TAGS or (not is_block and attributes.endswith("/")):
             return
         _, element, block = self._open[-1]
-        names, hidden = _names(attributes) if attributes else ([], False)
-        is_furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
-        if is_furniture or tag in LAYOUT_TAGS:
-            element = self._new_element(element, tag, names, is_furniture)
-        elif is_block:
-            element.style.append(tag)
+        names, credit = _names(attributes) if attributes else ([], 1.0)
+        if tag in FURNITURE_TAGS and not (tag == "header" and element.in_article):
+            credit = min(credit, FURNITURE_CREDIT)
+        if is_block or credit <= FURNITURE_CREDIT:
+            element = self._child(element, tag, names, credit)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element, len(self._open) if is_block else block))
 
-    def _new_element(self, parent: Element, tag: str, names: list, is_furniture: bool) -> Element:
-        label = ".".join([tag, *names])
+    def _child(self, parent: Element, tag: str, names: list[str], credit: float) -> Element:
+        label, last = ".".join([tag, *names]), self._last_child.get(parent)
         parent.style.append(label)
+        if tag in TEXT_BLOCK_TAGS and last and (parent.style[-2], last.credit) == (label, credit):
+            return last
         parent.children_by_label[label] = count = parent.children_by_label.get(label, 0) + 1
-        is_article = not is_furniture and (tag in ("article", "main") or names == ["article"])
-        element = Element(
+        marked = tag in ("article", "main") or names == ["article"]
+        is_article = marked and credit > FURNITURE_CREDIT
+        self._last_child[parent] = element = Element(
             key=xxh64_intdigest(f"{label} {count}".encode(), parent.key) >> 1,
+            tag=tag,
             parent=parent,
             depth=parent.depth + 1,
-            is_furniture=is_furniture and not (tag == "header" and parent.in_article),
+            credit=credit,
             is_article=is_article,
             in_article=is_article or parent.in_article,
-            may_be_wrapper=tag in ("div", "form"),
+            has_title=tag == "h1",
         )
         self.outline.elements.append(element)
         return element
 
 
+def _clear_wrappers(elements: list[Element]) -> None:
+    """Give full credit to a ``div`` or ``form`` that only seems furniture.
+
+    That is one around the page's only article or, failing that, its title and most of its text.
+    """
+    outermost = [e for e in elements if e.is_article and not e.parent.in_article]
+    chars, around = Counter(), set(outermost if len(outermost) == 1 else ())
+    total = sum(element.plain_chars for element in elements)
+    for element in reversed(elements[1:]):
+        chars[element] += element.plain_chars
+        chars[element.parent] += chars[element]
+        holds_story = not outermost and element.has_title and 2 * chars[element] > total
+        if element.tag in ("div", "form") and (holds_story or element in around):
+            element.credit = 1.0
+        if element in around:
+            around.add(element.parent)
+        element.parent.has_title |= element.has_title and element.credit > FURNITURE_CREDIT
+
+
 def read_outline(page: str) -> Outline:
     """Parse a page. Character references are decoded, and white space in a block becomes a space.
 
@@ -170,4 +221,5 @@ def read_outline(page: str) -> Outline:
         if text:
             reader.add_text(text)
     reader.end_tag("p")
+    _clear_wrappers(reader.outline.elements)
     return reader.outline

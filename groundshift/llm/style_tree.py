@@ -1,13 +1,9 @@
 """The main text of web pages, by a style tree for each site.
 
-The pages of a host are merged into one tree of layout elements. An element is unimportant if it
-looks and reads the same on page after page, which entropy measures (Yi, Liu and Li, "Eliminating
-noisy information in web pages for data mining", 2003). Branches that are unimportant throughout are
-cut from every page.
-
-Entropy cannot expose what changes with each page, such as comments and rotating adverts, nor
-anything on a host with very few pages. So markup has a say too: an element that is named as
-furniture, or lies outside a marked article, has no importance whatever it holds.
+The pages of a host are merged into one tree of layout elements and text blocks. A node is
+unimportant if it looks and reads the same on page after page, which entropy measures (Yi, Liu and
+Li, "Eliminating noisy information in web pages for data mining", 2003). Each page then gets the
+weights of its nodes, by which ``page_pruning`` cuts its unimportant branches.
 """
 
 import math
@@ -22,26 +18,25 @@ from xxhash import xxh64_intdigest
 
 from groundshift.llm.batches import sliced, whole_text
 from groundshift.llm.html_outline import Element, Outline, read_outline
+from groundshift.llm.page_pruning import NOISE_BELOW, Weights, credited_chars, main_text
 from groundshift.workspace import store_step
 
-NOISE_BELOW = 0.4
-
 # An element is part of a site's style if it is on this many of its pages.
 MIN_PAGES = 3
 
-# Up to this many noisy elements go with every page of their host. With more, a page gets its own.
-_SHARED_NOISE = 1000
+# A tree of up to this many nodes goes with every page of its host. Of more, a page gets its own.
+_SHARED_NODES = 1000
 
 # The more styles an element has, the more their variety counts against what lies below it.
 _ATTENUATION = 0.9
 
 _NODE = ["host", "node", "parent", "depth"]
-_WEIGHTS = ["importance", "branch_importance", "branch_idle"]
+_WEIGHTS = ["importance", "branch_importance", "variety", "information", "branch_idle"]
 _SIGHTINGS = pa.schema(
     [("host", pa.string())]
     + [(name, pa.int64()) for name in ("node", "parent", "depth", "feature")]
     + [("is_style", pa.bool_())]
-    + [(name, pa.int64()) for name in ("pages", "chars", "first_page")]
+    + [(name, pa.int64()) for name in ("pages", "chars", "credited", "first_page")]
 )
 
 
@@ -55,30 +50,29 @@ def _with_host(pages: DataFrame) -> DataFrame:
     )
 
 
-def _features(outline: Outline) -> Iterator[tuple[Element, str, bool, int]]:
-    """Each element's style with the characters in its branch, and each distinct block of text."""
-    branch_chars = Counter()
+def _features(outline: Outline) -> Iterator[tuple[Element, str, bool, int, int]]:
+    """Each distinct block of text, and each element's style with its branch's two sizes."""
+    branch_chars, credited = Counter(), Counter(credited_chars(outline))
     for element, text in dict.fromkeys(outline.blocks):
         branch_chars[element] += len(text)
-        yield element, text, False, len(text)
+        yield element, text, False, len(text), 0
     for element in reversed(outline.elements):
         branch_chars[element.parent] += branch_chars[element]
-        yield element, " ".join(element.style), True, branch_chars[element]
+        credited[element.parent] += credited[element]
+        yield element, " ".join(element.style), True, branch_chars[element], int(credited[element])
 
 
 def _sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "html"):
-        pages, chars, first_pages = Counter(), Counter(), {}
-        markup = batch["html"].to_pylist()
+        totals, markup = {}, batch["html"].to_pylist()
         digests = (xxh64_intdigest(page.encode()) >> 1 for page in markup)
         for digest, host, page in sorted(zip(digests, batch["host"].to_pylist(), markup)):
-            for element, value, is_style, size in _features(read_outline(page)):
+            for element, value, is_style, size, worth in _features(read_outline(page)):
                 feature, parent = xxh64_intdigest(value.encode()) >> 1, element.parent or element
                 key = host, element.key, parent.key, element.depth, feature, is_style
-                pages[key] += 1
-                chars[key] += size
-                first_pages.setdefault(key, digest)
-        columns = [*zip(*pages), pages.values(), chars.values(), first_pages.values()]
+                pages, chars, credited, first_page = totals.get(key, (0, 0, 0, digest))
+                totals[key] = pages + 1, chars + size, credited + worth, first_page
+        columns = [*zip(*totals), *zip(*totals.values())]
         yield pa.record_batch([list(column) for column in columns], schema=_SIGHTINGS)
 
 
@@ -88,20 +82,22 @@ def _merged_elements(pages: DataFrame) -> DataFrame:
     ``first_page`` is the lowest hash of a page that has the element.
     """
     sightings = """host string, node long, parent long, depth long, feature long,
-        is_style boolean, pages long, chars long, first_page long"""
+        is_style boolean, pages long, chars long, credited long, first_page long"""
     first_page = F.min("first_page").alias("first_page")
+    sizes = (F.sum(name).alias(name) for name in ("chars", "credited"))
     return store_step(
         pages.where("host != ''")
         .select("host", "html")
         .mapInArrow(_sight, sightings)
         .groupBy(*_NODE, "is_style", "feature")
-        .agg(F.sum("pages").alias("seen"), F.sum("chars").alias("chars"), first_page)
+        .agg(F.sum("pages").alias("seen"), *sizes, first_page)
         .groupBy(*_NODE)
         .agg(
             F.expr("sum(if(is_style, seen, 0)) AS pages"),
             F.expr("count_if(is_style) AS styles"),
             F.expr("sum(if(is_style, seen * ln(seen), 0)) AS style_repetition"),
             F.expr("sum(if(is_style, chars, 0)) AS branch_chars"),
+            F.expr("sum(credited) AS credited"),
             F.expr("sum(if(is_style, 0, chars * ln(seen))) AS text_repetition"),
             first_page,
         )
@@ -119,7 +115,7 @@ def _weigh_ready(elements: pa.Table) -> pa.Table:
     for element in elements.to_pylist():
         node, pages, chars = element["node"], element["pages"], element["branch_chars"]
         if weighed[node] < element["waiting"]:
-            rows.append((None, None, None))
+            rows.append([None] * len(_WEIGHTS))
             continue
         # A block that n of the m pages show has the entropy log n / log m, to the base m.
         repeated = element["text_repetition"] / math.log(pages)
@@ -127,13 +123,14 @@ def _weigh_ready(elements: pa.Table) -> pa.Table:
         content = 1 - idle / chars if chars else 0.0
         presentation = 1 - element["style_repetition"] / (pages * math.log(pages))
         weight = _ATTENUATION ** element["styles"]
-        importance = max((1 - weight) * presentation + weight * content, 0.0)
+        variety, information = (1 - weight) * presentation, content * element["credited"] / pages
+        importance = max(variety + weight * content, 0.0)
         peak = max(importance, element["peak_below"], peak_below[node])
         branch_idle = (1 - max(importance, content)) * chars
         idle_chars[element["parent"]] += branch_idle
         peak_below[element["parent"]] = max(peak_below[element["parent"]], peak)
         weighed[element["parent"]] += 1
-        rows.append((importance, peak, branch_idle))
+        rows.append((importance, peak, variety, max(information, 0.0), branch_idle))
     for name, values in zip(_WEIGHTS, zip(*rows)):
         elements = elements.append_column(name, pa.array(values, pa.float64()))
     return elements
@@ -157,10 +154,11 @@ def _pass_upwards(weighed: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def build_style_trees(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` and layout element (``node``) that three or more of its pages have.
+    """One row per ``host`` and element (``node``) that three or more of its pages have.
 
-    ``importance``, from 0 to 1, blends the variety of the element's styles with the share of its
-    text that does not repeat. ``branch_importance`` is the highest at or below the element.
+    ``importance``, from 0 to 1, blends the ``variety`` of the element's styles with the share of
+    its text that does not repeat. ``branch_importance`` is the highest at or below the element, and
+    ``information`` the characters per page that are new, outside links and not under suspicion.
 
     Elements with the same first page are weighed together, so no group outgrows a page. From a leaf
     to the root the first page changes about log(pages) times, however deep the tree. Each change
@@ -174,47 +172,18 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
     while True:
         step = store_step(pending.groupBy("host", "first_page").applyInArrow(_weigh_ready, schema))
         weighed, pending = step.where("importance IS NOT NULL"), step.where("importance IS NULL")
-        trees.append(weighed.select(*_NODE, "pages", "importance", "branch_importance"))
+        trees.append(weighed.select(*_NODE, "pages", "importance", *Weights._fields))
         if pending.isEmpty():
             return reduce(DataFrame.union, trees)
         pending = _pass_upwards(weighed, pending.drop(*_WEIGHTS))
 
 
-def _wrappers(outline: Outline) -> set[Element]:
-    """Elements that only seem furniture, like ``<form>``, but hold the page's one article."""
-    outermost = [e for e in outline.elements if e.is_article and not e.parent.in_article]
-    wrappers, element = set(), outermost[0].parent if len(outermost) == 1 else None
-    while element:
-        if element.may_be_wrapper:
-            wrappers.add(element)
-        element = element.parent
-    return wrappers
-
-
-def main_text(page: str, noise: set[int]) -> str:
-    """The blocks of a page outside its furniture and outside the branches listed as ``noise``."""
-    outline = read_outline(page)
-    wrappers, furniture, noisy = _wrappers(outline), set(), set()
-    for element in outline.elements:
-        if element.parent in furniture or (element.is_furniture and element not in wrappers):
-            furniture.add(element)
-        if not element.is_article and (element.parent in noisy or element.key in noise):
-            noisy.add(element)
-    blocks = [block for block in outline.blocks if block[0] not in furniture]
-    if any(element.is_article and element not in furniture for element in outline.elements):
-        blocks = [block for block in blocks if block[0].in_article]
-    # If a whole site is noise, its pages are copies, and tell nothing about its template.
-    if outline.elements[0] not in noisy:
-        blocks = [block for block in blocks if block[0] not in noisy]
-    return "\n".join(text for _, text in blocks)
-
-
-def _with_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
-    """Add ``noise``: a list with all the page's noisy nodes that does not grow with the host."""
-    listed = F.collect_list("node").alias("noise")
-    sizes = noise.groupBy("host").count()
-    varied = store_step(sizes.where(F.col("count") > _SHARED_NOISE).select("host"))
-    by_host = store_step(noise.join(varied, "host", "left_anti").groupBy("host").agg(listed))
+def _with_nodes(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add ``tree``: a list with all the page's weighed nodes that does not grow with the host."""
+    listed = F.collect_list(F.struct("node", *Weights._fields)).alias("tree")
+    sizes = trees.groupBy("host").count()
+    varied = store_step(sizes.where(F.col("count") > _SHARED_NODES).select("host"))
+    by_host = store_step(trees.join(varied, "host", "left_anti").groupBy("host").agg(listed))
     known = pages.join(by_host, "host", "left")
     if varied.isEmpty():
         return known
@@ -228,7 +197,7 @@ def _with_noise(pages: DataFrame, noise: DataFrame) -> DataFrame:
     others = pages.join(varied, "host", "left_semi").withColumn("nodes", nodes_of("html"))
     others = others.withColumn("layout", F.xxhash64("nodes"))
     present = others.select(*layout, F.explode_outer("nodes").alias("node")).distinct()
-    by_layout = store_step(present.join(noise, ["host", "node"]).groupBy(*layout).agg(listed))
+    by_layout = store_step(present.join(trees, ["host", "node"]).groupBy(*layout).agg(listed))
     others = others.join(by_layout, layout, "left").select(known.columns)
     return known.join(varied, "host", "left_anti").unionByName(others)
 
@@ -239,19 +208,21 @@ def extract_main_text(
     """``page_id``, ``url`` and the main ``text`` of each whole ``html``, with one block per line.
 
     ``trees`` may come from ``build_style_trees`` on other pages of the same sites; by default they
-    are built from these. A paragraph stays or goes with its element, even if other pages repeat it.
+    are built from these. Within an article, what other pages repeat stays.
 
     Null or empty html, or a page of furniture alone, gives the empty text. A page without a host,
     or of a host with under three pages, is judged by its markup only. Every row gives a row, also a
     repeated one or one without an id, and no rows give none. Other columns are ignored.
     """
     trees = build_style_trees(pages) if trees is None else trees
-    unimportant = trees.where(F.col("branch_importance") < noise_below)
+
+    def text_of(page: pa.Scalar, listed: pa.ListScalar) -> str:
+        nodes, *weights = (column.to_pylist() for column in listed.values.flatten())
+        return main_text(page.as_py(), dict(zip(nodes, map(Weights, *weights))), noise_below)
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, noise: pa.Array) -> pa.Array:
-        texts = (main_text(p.as_py(), set(nodes.as_py() or ())) for p, nodes in zip(html, noise))
-        return pa.array(texts, pa.string())
+    def extract(html: pa.Array, tree: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, html, tree), pa.string())
 
-    known = _with_noise(_with_host(pages), store_step(unimportant.select("host", "node")))
-    return known.select("page_id", "url", extract("html", "noise").alias("text"))
+    known, tree = _with_nodes(_with_host(pages), trees), F.coalesce("tree", F.array())
+    return known.select("page_id", "url", extract("html", tree).alias("text"))

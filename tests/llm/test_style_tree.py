@@ -7,7 +7,8 @@ import pytest
 
 from groundshift.llm import queries
 from groundshift.llm.html_outline import read_outline
-from groundshift.llm.style_tree import build_style_trees, extract_main_text, main_text
+from groundshift.llm.page_pruning import main_text
+from groundshift.llm.style_tree import build_style_trees, extract_main_text
 from tests.llm.support import in_any_order, prose, with_clashing_columns
 
 
@@ -37,6 +38,16 @@ def test_the_tree_alone_finds_the_template_of_each_host(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_what_articles_repeat_within_their_body_stays(spark, tag):
+    shared = "<ul><li>Flour<li>Salt</ul><table><tr><td>Serves<td>4</table>"
+    bodies = [f"<h1>Loaf {n}</h1><p>{prose(n, 30)}</p>{shared}" for n in range(5)]
+    pages = [f"<p>Welcome</p><{tag}>{body}</{tag}><p>Small print" for body in bodies]
+    rows = [(n, "//bread.example", page) for n, page in enumerate(pages)]
+    found = [row.text for row in sorted(extract_main_text(pages_table(spark, rows)).collect())]
+    assert found == [f"Loaf {n}\n{prose(n, 30)}\nFlour\nSalt\nServes\n4" for n in range(5)]
+
+
 def section_page(section, n):
     """Like ``unmarked_page``, within a wrapper that only the pages of its section have."""
     page, text = unmarked_page(n)
@@ -111,10 +122,17 @@ def test_importance_is_one_minus_the_entropy(spark):
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table></div>c", "a\nb\nc"),
         ("<nav>n</nav><article></article><footer>f", ""),
         ("x<script>never closed", "x"),
+        ("<nav>n</nav><article class='post comments-open'><p>x</article>", "x"),
+        ("<div class=content-sidebar-wrap><p>x</p><div class=sidebar>s</div></div>", "x"),
+        ("<article><h2 id=related-work>h</h2><section id=social-impact>x</section>", "h\nx"),
+        ("<article><p>a <span class=share-price>12</span> b</article>", "a 12 b"),
+        ("<article><p>x</p><ol class=commentlist><li>c<li>d</ol></article>", "x"),
+        (f"<div><p>{prose(1, 20)}</div><article><h2>Read next</h2></article>", prose(1, 20)),
+        ("<form><div class=masthead><h1>m</h1></div><h1>h</h1><p>story</form>", "h\nstory"),
     ],
 )
 def test_markup_rules(page, text):
-    assert main_text(page, set()) == text
+    assert main_text(page, {}) == text
 
 
 def test_odd_rows(spark):
@@ -130,11 +148,27 @@ def test_odd_rows(spark):
     assert extract_main_text(pages_table(spark, [])).collect() == []
 
 
+def article_row(page):
+    article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
+    text = "\n".join(filter(None, blocks))
+    return page["page_id"], page["url"], text, len(text)
+
+
 def test_query_gives_the_blocks_of_each_article(spark, corpus, corpus_rows):
-    expected = []
-    for page in corpus_rows("pages"):
-        article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    expected = map(article_row, corpus_rows("pages"))
     assert in_any_order(queries.page_texts(spark, corpus).collect()) == in_any_order(expected)
+
+
+def without_telling_markup(page):
+    plain = re.sub(r"<(/?)(?:article|aside|footer|form|header|main|nav)\b", r"<\1div", page or "")
+    return re.sub(r' (?:class|id|role)="[^"]*"', "", plain)
+
+
+def test_query_finds_the_articles_by_the_tree_alone(spark, corpus_rows, tmp_path):
+    pages = corpus_rows("pages")
+    rows = [(p["page_id"], f"//{p['page_id'] % 8}", without_telling_markup(p["html"])) for p in pages]
+    pages_table(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = {row.page_id: row.text for row in queries.page_texts(spark, str(tmp_path)).collect()}
+    assert found == {page_id: text for page_id, _, text, _ in map(article_row, pages)}
+    assert all(main_text(page, {}) != found[page_id] for page_id, _, page in rows if page)
