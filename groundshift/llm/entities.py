@@ -4,24 +4,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Common given names, by script and gender. Names that are also ordinary words are left out.
-GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Claire Elizabeth Emily Emma
-        Fatima Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucia Margaret Maria
-        Marie Mary Monika Olivia Patricia Petra Priya Sabine Sarah Sofia Sophie Susan
-        Ursula""".split(),
-    ("Latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego François George
-        Hans Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Marco Matthew Michael
-        Miguel Paul Peter Pierre Rajesh Richard Robert Stefan Steven Thomas William
-        Wolfgang""".split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("Greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
-}
-
-# Forms of address that a family name follows.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+from groundshift.llm.person_names import find_names
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
@@ -35,9 +18,12 @@ PATTERNS = [
         r"(?i:passwd|password|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
         r"(?=[A-Za-z+/_-]{0,64}[0-9])([A-Za-z0-9+/_-]{8,})",
     ),
-    ("secret", r"\b(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)([A-Za-z0-9]{16,})"),
+    ("secret", r"\b(?:AKIA|ASIA|gh[pousr]_)([A-Za-z0-9]{16,})"),
+    ("secret", r"\b(?:sk-(?:[a-z]{2,8}-)?|xox[abp]-)(?![a-z-]*+(?!\w))([\w-]{16,})"),
+    ("secret", r"\b(?:sk-(?:[a-z]{2,8}-)?|xox[abp]-)([a-z]{16,})"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
     ("card", r"(?<![\w+])(?<![0-9]\.)([0-9]{15,16}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?![0-9])"),
+    ("card", r"(?<![\w+])(3[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"),
     ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     ("ipv4", rf"(?<!\w)(?<![0-9]\.)((?:{_OCTET}\.){{3}}{_OCTET})(?!\.?[0-9])"),
     ("ipv6", rf"(?<![\w:])({_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})(?!:?\w)"),
@@ -47,26 +33,17 @@ PATTERNS = [
         r"(\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}|[0-9]{3}[.-][0-9]{3}[.-][0-9]{4})(?![0-9])",
     ),
     ("phone", rf"(?<![\w+]){_COUNTRY}[ .-]?([0-9](?:[ .-]?[0-9]){{6,10}})(?![0-9])"),
+    ("phone", r"(?<![\w+])(?<![0-9] )([0-9]{3} [0-9]{3}[ -][0-9]{4})(?! ?[0-9])"),
 ]
 
 # Kinds whose separators, or whose case, may differ between two mentions of the same entity.
 GROUPED_KINDS = ("card", "iban", "phone", "ssn")
-CASELESS_KINDS = ("email", "ipv6", "given_name", "family_name")
-
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΩЁА-ЯČŁŠŽ]"
-_SMALL = "[a-zß-öø-žά-ώа-яё]"
-_FAMILY = rf"(?:{_CAPITAL}['’])?{_CAPITAL}{_SMALL}{{1,40}}(?:-?{_CAPITAL}{_SMALL}{{1,40}})?"
-_PERSON = re.compile(
-    rf"\b(?:({_GIVEN})(?: ({_GIVEN}))?(?: {_CAPITAL}\.)?"
-    rf"|(?:{'|'.join(TITLES)})\.?(?! (?:{_GIVEN}) {_CAPITAL})(?! (?:{'|'.join(TITLES)})\b))"
-    rf" ({_FAMILY})\b"
-)
+CASELESS_KINDS = ("email", "ipv6", "name")
+
 _STRUCTURED = re.compile("|".join(pattern for _, pattern in PATTERNS))
-_STRUCTURED_SIGN = r"[0-9@]|AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
 
-# A text that this does not match holds no entity. It is in the syntax that Arrow matches quickly.
-ANY_SIGN = rf"{_STRUCTURED_SIGN}|(?:{_GIVEN}|{'|'.join(TITLES)})\.? {_CAPITAL}"
+# No pattern matches in a line that this does not match. Arrow understands its syntax too.
+STRUCTURED_SIGN = r"[0-9@]|AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
 
 
 class Mention(NamedTuple):
@@ -91,28 +68,17 @@ def _mention(match: re.Match, group: int, kind: str) -> Mention:
 
 
 def _structured_mentions(text: str) -> Iterator[Mention]:
-    for line in re.finditer(f"(?:{_STRUCTURED_SIGN}).*", text):
+    for line in re.finditer(f"(?:{STRUCTURED_SIGN}).*", text):
         for match in _STRUCTURED.finditer(text, text.rfind("\n", 0, line.start()) + 1, line.end()):
             mention = _mention(match, match.lastindex, PATTERNS[match.lastindex - 1][0])
             if mention.kind != "iban" or iban_remainder(mention.value) == 1:
                 yield mention
 
 
-def _name_mentions(text: str) -> Iterator[Mention]:
-    """The parts of full or titled names, wherever in the text they stand."""
-    kinds = {}
-    for first, middle, family in _PERSON.findall(text):
-        kinds |= {first: "given_name", middle: "given_name"}
-        kinds.setdefault(family, "given_name" if re.fullmatch(_GIVEN, family) else "family_name")
-    if kinds:
-        for match in re.finditer(rf"\b{_FAMILY}\b", text):
-            if match[0] in kinds:
-                yield _mention(match, 0, kinds[match[0]])
-
-
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, with_names: bool = True) -> list[Mention]:
     """All mentions in order. Of two that overlap, the earlier and then the longer one counts."""
-    found, candidates = [], [*_structured_mentions(text), *_name_mentions(text)]
+    names = (_mention(match, 0, "name") for match in find_names(text)) if with_names else ()
+    found, candidates = [], [*_structured_mentions(text), *names]
     for mention in sorted(candidates, key=lambda mention: (mention.start, -mention.end)):
         if not found or mention.start >= found[-1].end:
             found.append(mention)

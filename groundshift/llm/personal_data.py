@@ -1,8 +1,9 @@
 """Replacing personal data by surrogates, consistently over a whole corpus.
 
-One pass lists the entities with their candidate surrogates, all as keyed digests, so no personal
-data is shuffled or stored. Collisions among them are settled in Spark. A second pass rewrites the
-texts, and needs to be told only of the few entities that lost their first candidate.
+Documents without personal data stay where they are read. The others are set aside in a scratch
+folder, which is removed once they are rewritten. Their entities are listed with their candidate
+surrogates, all as keyed digests, and collisions among those are settled in Spark. Rewriting then
+needs to be told only of the entities that lost their first candidate.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 from groundshift.llm.arrays import as_structs
 from groundshift.llm.batches import private_name, slice_bounds, sliced, whole_text
-from groundshift.llm.entities import ANY_SIGN, Mention, find_mentions
+from groundshift.llm.entities import STRUCTURED_SIGN, Mention, find_mentions
+from groundshift.llm.person_names import NAME_SIGN
 from groundshift.llm.surrogates import CANDIDATES, Surrogates, written_like
-from groundshift.workspace import store_step
+from groundshift.operators.skew import join_salted
+from groundshift.workspace import Scratch, store_step
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 _RESULT = "struct<text: string, surrogates: array<struct<start: long, end: long, kind: string>>>"
@@ -26,14 +29,21 @@ _RESULT = "struct<text: string, surrogates: array<struct<start: long, end: long,
 
 def _with_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     """The number, content and mentions of each text that has any."""
-    for row in np.flatnonzero(pc.match_substring_regex(texts, ANY_SIGN)).tolist():
+    structured, named = (pc.match_substring_regex(texts, s) for s in (STRUCTURED_SIGN, NAME_SIGN))
+    for row in np.flatnonzero(pc.or_(structured, named)).tolist():
         text = texts[row].as_py()
-        if mentions := find_mentions(text):
+        if mentions := find_mentions(text, with_names=named[row].as_py()):
             yield row, text, mentions
 
 
-def _entities_by_text(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
-    """For each text's hash, the digests of each ``entity`` that can collide and its candidates."""
+def _has_mentions(texts: pa.Array) -> pa.Array:
+    flags = np.zeros(len(texts), bool)
+    flags[[row for row, *_ in _with_mentions(texts)]] = True
+    return pa.array(flags)
+
+
+def _entities_by_row(texts: DataFrame, surrogates: Surrogates) -> DataFrame:
+    """For each ``row``, the digests of each ``entity`` in its text and of its candidates."""
 
     def digests(kind: str, value: str) -> dict:
         candidates = (surrogates.candidate(kind, value, attempt) for attempt in range(CANDIDATES))
@@ -45,33 +55,31 @@ def _entities_by_text(docs: DataFrame, surrogates: Surrogates) -> DataFrame:
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             rows = [
-                {"text_hash": batch["text_hash"][row].as_py(), **digests(kind, value)}
+                {"row": batch["row"][row].as_py(), **digests(kind, value)}
                 for row, _, mentions in _with_mentions(batch["text"])
                 for kind, value in dict.fromkeys((m.kind, m.value) for m in mentions)
-                if kind != "given_name"
             ]
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), whole_text().alias("text"))
-    return texts.mapInArrow(detect, "text_hash long, entity long, candidates array<long>")
+    return texts.mapInArrow(detect, "row long, entity long, candidates array<long>")
 
 
-def settle_collisions(entities: DataFrame) -> DataFrame:
+def settle_collisions(entities: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``attempt`` at which each ``entity`` gets one of its ``candidates`` to itself.
 
     A candidate is refused if it is a real entity of the corpus, or was given out before. Of the
     entities that ask for a free one at the same attempt, the lowest gets it.
     """
-    waiting = store_step(entities.select("entity", "candidates").distinct())
+    waiting = scratch.store(entities.select("entity", "candidates").distinct())
     taken, settled = waiting.select(F.col("entity").alias("surrogate")), []
     for attempt in range(CANDIDATES):
         asked = waiting.select("entity", F.col("candidates")[attempt].alias("surrogate"))
         first_to_ask = asked.groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        granted = store_step(first_to_ask.join(taken, "surrogate", "left_anti"))
+        granted = scratch.store(first_to_ask.join(taken, "surrogate", "left_anti"))
         settled.append(granted.select("entity", F.lit(attempt).alias("attempt")))
         taken = taken.union(granted.select("surrogate"))
-        waiting = store_step(waiting.join(granted, "entity", "left_anti"))
+        waiting = scratch.store(waiting.join(granted, "entity", "left_anti"))
         if waiting.isEmpty():
             return reduce(DataFrame.union, settled)
     raise RuntimeError(f"{waiting.count()} entities found no free surrogate; try another key")
@@ -92,7 +100,7 @@ def _rewrite(
 
 
 def _rewritten(surrogates: Surrogates, attempts: Column) -> Column:
-    """The new ``text``, null where nothing changes, and its ``surrogates``."""
+    """The new ``text`` of a document with personal data, and its ``surrogates``."""
 
     @F.arrow_udf(_RESULT)
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -108,24 +116,35 @@ def _rewritten(surrogates: Surrogates, attempts: Column) -> Column:
     return rewrite(whole_text(), attempts)
 
 
+def _later_attempts(entities: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``row`` that has any, the attempts of its entities that lost their first candidate."""
+    retried = scratch.store(settle_collisions(entities, scratch).where("attempt > 0"))
+    uses = scratch.store(entities.groupBy("entity").agg(F.count("*").alias("rows")))
+    attempts = F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")
+    return scratch.store(join_salted(entities, retried, "entity", uses).groupBy("row").agg(attempts))
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, output: str = "surrogates") -> DataFrame:
     """Rewrite each whole ``text``, and add or replace ``output``: where the surrogates stand in it.
 
-    The kinds are in ``entities.PATTERNS``, and names. Throughout the corpus an entity gets the same
-    surrogate, however it is spaced or capitalized, and different entities get different ones. Only
-    a given name can become a value that is real elsewhere in the corpus. Keep ``key`` secret.
+    The kinds are in ``entities.PATTERNS``, and the words of people's names. Wherever an entity is
+    found it gets the same surrogate, however it is spaced or capitalized. No two entities get the
+    same one, and none gets a value that was found anywhere in the corpus. Keep ``key`` secret.
 
-    A text without personal data stays as it is, also if null or empty. Every row stays, also a
-    repeated one, with its other columns. No rows give no rows.
+    A text without personal data stays as it is, also if null or empty, and is not shuffled. Every
+    row stays, also a repeated one, with its other columns. No rows give no rows. Raises
+    ``RuntimeError`` rather than merge two entities if all candidates of one are taken.
     """
-    surrogates, attempts, text_hash = Surrogates(key), private_name(), private_name()
-    entities = store_step(_entities_by_text(docs, surrogates))
-    retried = store_step(
-        entities.join(settle_collisions(entities).where("attempt > 0"), "entity")
-        .groupBy(F.col("text_hash").alias(text_hash))
-        .agg(F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias(attempts))
-    )
-    known = docs.join(retried, F.xxhash64("text") == F.col(text_hash), "left")
-    rewritten = _rewritten(surrogates, F.col(attempts))
-    changes = {"text": F.coalesce(rewritten["text"], "text"), output: rewritten["surrogates"]}
-    return known.withColumns(changes).drop(text_hash, attempts)
+    surrogates, row, attempts = Surrogates(key), private_name(), private_name()
+    is_personal = F.arrow_udf(_has_mentions, "boolean")(whole_text())
+    with Scratch(docs.sparkSession) as scratch:
+        numbered = docs.where(is_personal).withColumn(row, F.monotonically_increasing_id())
+        personal = scratch.store(numbered)
+        texts = personal.select(F.col(row).alias("row"), whole_text().alias("text"))
+        later = _later_attempts(scratch.store(_entities_by_row(texts, surrogates)), scratch)
+        result = _rewritten(surrogates, F.col(attempts))
+        changes = {"text": result["text"], output: result["surrogates"]}
+        known = personal.join(later.toDF(row, attempts), row, "left")
+        rewritten = store_step(known.withColumns(changes).drop(row, attempts))
+    no_spans = F.array().cast(rewritten.schema[output].dataType)
+    return docs.where(~is_personal).withColumn(output, no_spans).union(rewritten)

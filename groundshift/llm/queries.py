@@ -1,5 +1,7 @@
 """The corpus operators with their usual settings, each over a whole table of a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from groundshift.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from groundshift.sources.tables import table_path
 from groundshift.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
@@ -37,7 +41,10 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> bytes:
     """The key that the session's surrogates for personal data are drawn from."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY).encode()
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        log.warning("%s is not set: anyone can reverse these surrogates", SURROGATE_KEY_SETTING)
+    return key.encode()
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

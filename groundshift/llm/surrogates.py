@@ -4,10 +4,12 @@ import hashlib
 import hmac
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
-from itertools import count
+from itertools import count, cycle
 
-from groundshift.llm.entities import CASELESS_KINDS, GIVEN_NAMES, GROUPED_KINDS, iban_remainder
+from groundshift.llm.entities import CASELESS_KINDS, GROUPED_KINDS, iban_remainder
+from groundshift.llm.person_names import GIVEN_NAMES, SCRIPT_AND_GENDER
 
 # An entity has this many candidates. The later half are longer, for forms that are nearly used up.
 CANDIDATES = 8
@@ -25,8 +27,17 @@ _INTERCHANGEABLE = [
     "βγδζθκλμνξπρτφχψ",
 ]
 
-# Endings of family names that show the bearer's gender.
-_GENDERED_ENDING = re.compile("(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[sc]k[ia]|ov[aá]?|ος|ης|ας|ου)$")
+# By script: the consonants and the vowels of invented names, and an ending for each gender.
+_NAME_SOUNDS = {
+    "Latin": ("bdfgklmnprstvz", "aeiou", {"female": "a", "male": "o"}),
+    "Cyrillic": ("бвгдзклмнпрстф", "аеиоу", {"female": "а", "male": "ий"}),
+    "Greek": ("βγδζθκλμνπρτφ", "αεηιο", {"female": "α", "male": "ος"}),
+}
+
+# Endings of names that show the bearer's gender.
+_GENDERED_ENDING = re.compile(
+    "(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[sc]k[ia]|ov[aá]?|ος|ης|ας|ου|[aoаяαη])$"
+)
 
 Pick = Callable[[Sequence], object]
 
@@ -91,19 +102,34 @@ def _secret(value: str, extra: int, pick: Pick) -> str:
     return _same_form(value, extra, pick)
 
 
-def _family_name(value: str, extra: int, pick: Pick) -> str:
+def _invented(form: str, pick: Pick) -> str:
+    """Consonants and vowels in turn, in the script of ``form``, so that an ending can follow."""
+    script = unicodedata.name(form[-1], "").partition(" ")[0].title()
+    if script not in _NAME_SOUNDS:
+        return _same_form(form, 0, pick)
+    sounds = zip(reversed(form), cycle(_NAME_SOUNDS[script][:2]))
+    return "".join(pick(options) if char.isalpha() else char for char, options in sounds)[::-1]
+
+
+def _name(value: str, extra: int, pick: Pick) -> str:
+    """Another listed name of the same script and gender, or else an invented one."""
     stem = _GENDERED_ENDING.sub("", value)
-    longer = stem + (stem[-2:] * extra)[:extra]
-    return _same_form(longer, 0, pick) + value[len(stem) :]
+    ending = value[len(stem) :]
+    if value in SCRIPT_AND_GENDER:
+        script, gender = SCRIPT_AND_GENDER[value]
+        if not extra:
+            return pick(GIVEN_NAMES[script, gender]).lower()
+        stem, ending = value[:3], _NAME_SOUNDS[script][2][gender]
+    return _invented(stem + stem[-1] * extra, pick) + ending
 
 
 _MAKERS = {
     "card": _card,
     "email": _email,
-    "family_name": _family_name,
     "iban": _iban,
     "ipv4": _ipv4,
     "ipv6": _ipv6,
+    "name": _name,
     "phone": _same_form,
     "secret": _secret,
     "ssn": _same_form,
@@ -114,10 +140,7 @@ class Surrogates:
     """The candidates of every entity under one key. Without the key they reveal only their form."""
 
     def __init__(self, key: bytes):
-        self._key, self._given_names = key, {}
-        for names in GIVEN_NAMES.values():
-            ring = sorted(map(str.lower, names), key=lambda name: self.digest("given_name", name))
-            self._given_names.update(zip(ring, ring[1:] + ring[:1]))
+        self._key = key
 
     def digest(self, kind: str, value: str) -> int:
         """A keyed 64-bit number that stands for a value where values are compared."""
@@ -125,13 +148,7 @@ class Surrogates:
         return int.from_bytes(mac[:8], signed=True)
 
     def candidate(self, kind: str, value: str, attempt: int) -> str:
-        """The stand-in to use if the ones before ``attempt`` are taken.
-
-        A given name always becomes the next in a keyed ring of the names of its script and gender,
-        so that given names cannot collide.
-        """
-        if kind == "given_name":
-            return self._given_names[value]
+        """The stand-in to use if the ones before ``attempt`` are taken."""
         seed = hmac.digest(self._key, f"candidate {attempt} {kind} {value}".encode(), "sha256")
         blocks = (hashlib.blake2b(seed + number.to_bytes(8)).digest() for number in count())
         draws = (int.from_bytes(block[at : at + 4]) for block in blocks for at in range(0, 64, 4))
@@ -144,6 +161,8 @@ def written_like(surrogate: str, original: str, kind: str) -> str:
     if kind in GROUPED_KINDS:
         rest = iter(surrogate)
         return "".join([next(rest) if char.isalnum() else char for char in original] + list(rest))
+    if kind in CASELESS_KINDS and original.isupper():
+        return surrogate.upper()
     if kind in CASELESS_KINDS:
         capitals = [char.isupper() for char in original.ljust(len(surrogate))]
         return "".join(c.upper() if capital else c for c, capital in zip(surrogate, capitals))
