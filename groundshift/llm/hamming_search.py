@@ -1,31 +1,30 @@
-"""Exact nearest neighbours of binary codes, by incremental multi-index hashing.
+"""Exact nearest neighbours of binary codes, by incremental multi-index hashing in Spark SQL.
 
-A code is cut into m segments of 16 bits, each with its own table. Two codes that differ in at most
-``m * r + j`` bits differ in at most ``r`` bits in one of the first ``j + 1`` segments, or in at
-most ``r - 1`` in a later one. So the search widens one segment's radius at a time, and a query is
-done once k verified codes lie within the distance covered so far (Norouzi, Punjani and Fleet, "Fast
-exact search in Hamming space with multi-index hashing", 2014).
+A code is cut into m segments of 16 bits, and is listed in a table under each of them. Two codes that
+differ in fewer than ``m * (r + 1)`` bits differ in at most ``r`` bits in some segment. So the queries
+are joined to the table at one radius after another, and a query retires once k verified codes lie
+within the distance covered so far (Norouzi, Punjani and Fleet, "Fast exact search in Hamming space
+with multi-index hashing", 2014).
 """
 
-from collections.abc import Iterator
-from itertools import product
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundshift.llm.arrays import bounds_of, ranges
-from groundshift.workspace import store_step
+from groundshift.functions.sql import aggregate, append, array
+from groundshift.operators.skew import join_salted
+from groundshift.session import shuffle_tasks
+from groundshift.workspace import Scratch, store_step
 
-CODES_PER_SHARD = 1 << 18
-QUERIES_PER_BLOCK = 1 << 14
+# A table of up to this size is sent to the queries, and a larger one is joined to them by shuffle.
+BROADCAST_BYTES = 32 << 20
 
 _SEGMENT_BITS = 16
+_ENTRY_BYTES = 64
 
-# Queries are searched in batches that could not yield more candidates in one step than this.
-_CANDIDATES_AT_ONCE = 1 << 22
+_SEGMENTS = """transform(sequence(1, octet_length(code), 2),
+    at -> int(conv(hex(substr(code, at, 2)), 16, 10)))"""
 
 
 def sign_code(vector: str) -> Column:
@@ -40,90 +39,77 @@ def sign_code(vector: str) -> Column:
     return F.expr(f"if(size(`{vector}`) > 0, unhex({digits}), NULL)")
 
 
-def _segments(codes: pa.ChunkedArray) -> np.ndarray:
-    """Codes of one length as a row of segments each."""
-    octets = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-    return np.pad(octets, [(0, 0), (0, octets.shape[1] % 2)]).view(np.uint16)
-
-
-class MultiIndex:
-    """The tables of one shard. Equal codes are indexed once, however many ids have them."""
-
-    def __init__(self, codes: np.ndarray, ids: np.ndarray):
-        self._codes, numbers, self._copies = np.unique(
-            codes, axis=0, return_inverse=True, return_counts=True
-        )
-        self._ids, self._id_bounds = ids[np.lexsort((ids, numbers))], bounds_of(self._copies)
-        self._tables = [
-            (np.argsort(values), bounds_of(np.bincount(values, minlength=1 << _SEGMENT_BITS)))
-            for values in self._codes.T
-        ]
-        flipped_bits = np.bitwise_count(np.arange(1 << _SEGMENT_BITS))
-        self._flips = [np.flatnonzero(flipped_bits == n) for n in range(_SEGMENT_BITS + 1)]
-
-    def _probe(self, queries: np.ndarray, radius: int, segment: int) -> tuple[np.ndarray, ...]:
-        """The query, code and full distance of the pairs that no earlier step has met."""
-        members, bounds = self._tables[segment]
-        buckets = queries[:, segment, None] ^ self._flips[radius]
-        sizes = bounds[buckets + 1] - bounds[buckets]
-        query = np.repeat(np.arange(len(queries)), sizes.sum(axis=1))
-        code = members[ranges(bounds[buckets[sizes > 0]], sizes[sizes > 0])]
-        differences = np.bitwise_count(queries[query] ^ self._codes[code])
-        new = differences.argmin(axis=1) == segment
-        return query[new], code[new], differences[new].sum(axis=1, dtype=np.int64)
-
-    def _candidates(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Step by step, the query, code and distance of pairs that may be among the k nearest."""
-        segments, wanted = self._codes.shape[1], min(k, len(self._ids))
-        found_at = np.zeros((len(queries), segments * _SEGMENT_BITS + 1), np.int64)
-        searching = np.arange(len(queries))
-        steps = product(range(_SEGMENT_BITS + 1), range(segments))
-        for covered, (radius, segment) in enumerate(steps):
-            query, code, distance = self._probe(queries[searching], radius, segment)
-            query = searching[query]
-            np.add.at(found_at, (query, distance), self._copies[code])
-            kth_distance = (np.cumsum(found_at, axis=1) < wanted).sum(axis=1)
-            yield np.stack([query, code, distance])[:, distance <= kth_distance[query]]
-            searching = np.flatnonzero(kth_distance > covered)
-            if not len(searching):
-                return
-
-    def nearest(self, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """In batches, rows of query number, id and distance; ties go to the lower id."""
-        at_once = max(_CANDIDATES_AT_ONCE // max(len(self._codes), 1 << _SEGMENT_BITS), 1)
-        for first in range(0, len(queries), at_once):
-            query, code, distance = np.hstack(list(self._candidates(queries[first:][:at_once], k)))
-            copies = np.minimum(self._copies[code], k)
-            ids = self._ids[ranges(self._id_bounds[code], copies)]
-            query, distance = np.repeat(query, copies), np.repeat(distance, copies)
-            best = np.lexsort((ids, distance, query))[ranges(0, np.bincount(query)) < k]
-            yield np.stack([first + query, ids, distance])[:, best]
-
-
 def _usable(table: DataFrame) -> DataFrame:
     rows = table.select(F.col("vec_id").cast("long"), "code")
-    return store_step(rows.where("vec_id IS NOT NULL AND octet_length(code) > 0").distinct())
-
-
-def _dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Each row in one of ``own_count`` parts, and repeated for every part of the other side."""
-    part = F.pmod(F.xxhash64("vec_id", "code"), F.lit(own_count)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-    return table.select("*", part.alias(own), others.alias(other))
+    return rows.where("vec_id IS NOT NULL AND octet_length(code) > 0").distinct()
+
+
+def _first(rows: DataFrame, k: int, group: str, *order: str) -> DataFrame:
+    """The first ``k`` rows of each group, ranked. Each task sends on no more than that of a group."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _by_segment(codes: DataFrame, *keep: str) -> DataFrame:
+    """A row per code and ``segment``, whose ``bucket`` ends in the bits of that segment."""
+    rows = append(codes, {"segments": _SEGMENTS})
+    rows = rows.selectExpr("*", "posexplode(segments) AS (segment, bits)")
+    table_number = "bigint(octet_length(code)) * octet_length(code) + segment"
+    return rows.selectExpr(f"shiftleft({table_number}, {_SEGMENT_BITS}) + bits AS bucket", *keep)
+
+
+class _MultiIndex:
+    """The stored table. Equal codes are listed once, with the ``k`` lowest of their ids."""
+
+    def __init__(self, codes: DataFrame, k: int, broadcast_bytes: int, scratch: Scratch):
+        lowest = _first(_usable(codes), k, "code", "vec_id")
+        distinct = scratch.store(aggregate(lowest, ["code"], {"ids": "collect_list(vec_id)"}))
+        self._entries = scratch.store(_by_segment(distinct, "segments AS held", "ids"))
+        self._segments, size = self._entries.selectExpr(
+            "coalesce(max(size(held)), 1)",
+            f"coalesce(sum({_ENTRY_BYTES} + 4 * size(held) + 8 * size(ids)), 0)",
+        ).first()
+        loads = aggregate(self._entries, ["bucket"], {"rows": "count(*)"})
+        self._loads = scratch.store(loads) if size > broadcast_bytes else None
+        by_length = append(distinct, {"length": "octet_length(code)"})
+        self.lengths = aggregate(by_length, ["length"], {"wanted": f"least(sum(size(ids)), {k})"})
+
+    def probe(self, searches: DataFrame, radius: int) -> DataFrame:
+        """The ids within each search's ``limit`` that no smaller radius has met, with distances."""
+        flips = ",".join(str(n) for n in range(1 << _SEGMENT_BITS) if n.bit_count() == radius)
+        asking = searches.repartition(shuffle_tasks(searches.sparkSession), "code")
+        probes = _by_segment(asking, "code", "wanted", "limit", "segments", "segment")
+        probes = append(probes, {"flip": f"explode(CAST(split('{flips}', ',') AS ARRAY<INT>))"})
+        probes = probes.withColumn("bucket", F.expr("bucket ^ flip")).drop("flip")
+        if self._loads is None:
+            met = probes.join(F.broadcast(self._entries), "bucket")
+        else:
+            met = join_salted(self._entries, probes, "bucket", self._loads, strategy="merge")
+        apart = [f"bit_count(get(segments, {n}) ^ get(held, {n}))" for n in range(self._segments)]
+        is_new = f"array_position({array(apart)}, array_min({array(apart)})) = segment + 1"
+        verified = append(met, {"distance": " + ".join(f"coalesce({n}, 0L)" for n in apart)})
+        near = verified.where(f"distance <= limit AND {is_new}")
+        return near.selectExpr("code", "wanted", "distance", "explode(ids) AS vec_id")
+
+
+def _with_best(searches: DataFrame, met: DataFrame, k: int) -> DataFrame:
+    """The searches with their ``best`` so far, and the ``limit`` for any that could still enter."""
+    known = searches.selectExpr("code", "wanted", "inline_outer(best)")
+    listed = {"best": "collect_list(nvl2(vec_id, struct(distance, vec_id), NULL))"}
+    rows = append(known.union(met), {"is_blank": "vec_id IS NULL"})
+    leading = _first(rows, k, "code", "is_blank", "distance", "vec_id")
+    limit = "if(size(best) < wanted, 8 * octet_length(code), array_max(best.distance))"
+    return append(aggregate(leading, ["code", "wanted"], listed), {"limit": limit})
 
 
 def nearest_codes(
-    codes: DataFrame,
-    queries: DataFrame,
-    k: int,
-    codes_per_shard: int = CODES_PER_SHARD,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    codes: DataFrame, queries: DataFrame, k: int, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Each query's ``k`` nearest codes: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
-    Both tables have ``vec_id`` and a binary ``code``. The codes are dealt into shards by id, so a
-    very common code spreads evenly. Each task searches one shard for one block of queries, exactly,
-    and the shards' results are merged. Neither table is collected or broadcast.
+    Both tables have ``vec_id`` and a binary ``code``. However many queries there are, the table of
+    segments is built once and joined once per radius, at most 17 times. Equal queries are searched
+    once, and a very common segment is dealt over several tasks.
 
     Ties go to the lower id, and a query that is among the codes finds itself. Only codes of the
     same length are compared; with fewer than ``k``, all are returned. Rows with a null id or a null
@@ -132,28 +118,20 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    codes, queries = _usable(codes), _usable(queries)
-    blocks = max(-(-queries.count() // queries_per_block), 1)
-    cores = codes.sparkSession.sparkContext.defaultParallelism
-    shards = max(-(-codes.count() // codes_per_shard), -(-cores // blocks))
-
-    def search(cell: pa.Table) -> pa.Table:
-        asked, held = cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))
-        found = [np.zeros((3, 0), np.int64)]
-        if len(asked) and len(held):
-            index = MultiIndex(_segments(held["code"]), held["vec_id"].to_numpy())
-            found += index.nearest(_segments(asked["code"]), k)
-        query, ids, distance = np.hstack(found)
-        query_ids = asked["vec_id"].take(query)
-        return pa.table({"query_id": query_ids, "vec_id": ids, "distance": distance})
-
-    held = _dealt(codes, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    asked = _dealt(queries, "block", blocks, "shard", shards).withColumn("asks", F.lit(True))
-    # Codes are small beside the work on them, so Spark must not merge the tasks by their size.
-    tasks = max(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    spread = held.unionByName(asked).repartition(tasks, "shard", "block")
-    cells = spread.groupBy("shard", "block", F.octet_length("code"))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, distance long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
-    return ranked.where(F.col("rank") <= k)
+    with Scratch(codes.sparkSession) as scratch:
+        index = _MultiIndex(codes, k, broadcast_bytes, scratch)
+        asked = scratch.store(_usable(queries))
+        copies = scratch.store(aggregate(asked, ["code"], {"rows": "count(*)"}))
+        comparable = append(copies, {"length": "octet_length(code)"}).join(index.lengths, "length")
+        nothing = "CAST(array() AS ARRAY<STRUCT<distance: BIGINT, vec_id: BIGINT>>)"
+        searches, finished = append(comparable, {"best": nothing, "limit": "8 * length"}), []
+        for radius in range(_SEGMENT_BITS + 1):
+            step = scratch.store(_with_best(searches, index.probe(searches, radius), k))
+            is_covered = F.expr(f"limit < ceil(octet_length(code) / 2) * {radius + 1}")
+            finished.append(step.where(is_covered).select("code", "best"))
+            if (searches := step.where(~is_covered)).isEmpty():
+                break
+        lists = join_salted(asked, reduce(DataFrame.union, finished), "code", copies)
+        found = lists.selectExpr("vec_id AS query_id", "inline(best)")
+        ranked = _first(found, k, "query_id", "distance", "vec_id")
+        return store_step(ranked.select("query_id", "rank", "vec_id", "distance"))

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from groundshift.llm import queries, queries_sql
+from groundshift.llm import hamming_search, queries, queries_sql
 from groundshift.llm.hamming_search import nearest_codes, sign_code
 from tests.llm.support import in_any_order, with_clashing_columns
 
@@ -23,8 +23,8 @@ def brute_force(codes, asked, k):
             yield query_id, rank, key, distance
 
 
-@pytest.mark.parametrize(("k", "per_shard", "per_block"), [(1, 10_000, 1000), (12, 200, 20)])
-def test_search_equals_brute_force(spark, k, per_shard, per_block):
+@pytest.mark.parametrize(("k", "broadcast_bytes"), [(1, 1 << 20), (12, 0)])
+def test_search_equals_brute_force(spark, k, broadcast_bytes):
     pick = random.Random(k)
     common = pick.randbytes(8)
     codes = [(n, common if n % 3 == 0 else pick.randbytes(8)) for n in range(900)]
@@ -32,10 +32,25 @@ def test_search_equals_brute_force(spark, k, per_shard, per_block):
     odd = [(-1, b"\0"), (-2, b"\xff"), (-3, None), (-4, b""), (None, common), codes[0], codes[1]]
     asked = codes[::25] + odd
     tables = codes_table(spark, codes + odd), codes_table(spark, asked)
-    found = nearest_codes(*tables, k, per_shard, per_block).collect()
+    found = nearest_codes(*tables, k, broadcast_bytes).collect()
     assert in_any_order(found) == in_any_order(brute_force(codes + odd, asked, k))
 
 
+def test_the_codes_are_joined_once_per_radius_however_many_ask(spark, monkeypatch):
+    pick, radii, probe = random.Random(0), [], hamming_search._MultiIndex.probe
+
+    def counted(index, searches, radius):
+        radii.append(radius)
+        return probe(index, searches, radius)
+
+    monkeypatch.setattr(hamming_search._MultiIndex, "probe", counted)
+    # Pairs of codes that are five bits apart, all with the same first segment.
+    halves = [pick.getrandbits(48) for _ in range(300)]
+    codes = list(enumerate((half ^ flip).to_bytes(8) for half in halves for flip in (0, 31)))
+    found = nearest_codes(codes_table(spark, codes), codes_table(spark, codes), 2, 0).collect()
+    assert in_any_order(found) == in_any_order(brute_force(codes, codes, 2)) and radii == [0, 1]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = codes_table(spark, [(1, b"ab")]), codes_table(spark, [])
     assert nearest_codes(some, none, 3).collect() == nearest_codes(none, some, 3).collect() == []
