@@ -10,6 +10,8 @@ Candidate pairs are never listed, since a large group of near copies has too man
    delegate to the bucket's largest group. That joins up a mass of near copies at linear cost.
 4. The nodes that are then still outside the largest group of a bucket visit all its packs. After
    that, every candidate pair has been checked or is connected anyway.
+
+Visits are paid with the stored sketches. A text follows only if an estimate there speaks for it.
 """
 
 import hashlib
@@ -23,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundshift.functions.sql import quote
 from groundshift.llm.arrays import bounds_of, ranges, sum_within
 from groundshift.llm.batches import PerWorker, private_name, sliced, whole_text
 from groundshift.llm.hyperminhash import (
@@ -33,6 +36,7 @@ from groundshift.llm.hyperminhash import (
     numbered_shingles,
 )
 from groundshift.operators.components import connected_components, relabel
+from groundshift.session import shuffle_tasks
 from groundshift.workspace import store_step
 
 SHINGLE_WORDS = 5
@@ -76,26 +80,42 @@ class _Comparison:
                 }
             )
 
-    def links(self, pack: pa.Table) -> Iterator[tuple[int, int]]:
-        """Pairs of groups that a confirmed link joins, leaving out those joined already.
+    def _promising(self, pack: pa.Table, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with those of other ``groups`` that pass both banding and the estimate.
 
-        Visitors are compared with the residents. Without visitors, residents are with each other.
+        Visitors, which come last, are paired with the residents. Without visitors, residents are
+        with each other.
         """
-        pack = pack.sort_by([("visits", "ascending"), ("node", "ascending")])
-        texts, groups = pack["text"].combine_chunks(), pack["group"].to_numpy().copy()
         residents = len(pack) - np.count_nonzero(pack["visits"])
-        registers = self.sketcher.get()(hashed_shingles(texts, self.shingle_words))
+        stored = b"".join(pack["registers"].to_pylist())
+        registers = np.frombuffer(stored, np.uint16).reshape(len(pack), -1)
         bands = self.banding.band_hashes(registers)
+        for one in range(residents if residents < len(pack) else 1, len(pack)):
+            others = np.flatnonzero(groups[: min(one, residents)] != groups[one])
+            others = others[(bands[others] == bands[one]).sum(axis=1) >= self.banding.min_shared]
+            if len(others):
+                others = others[self.banding.worth_verifying(registers[one], registers[others])]
+            if len(others):
+                yield one, others
+
+    def shortlist(self, pack: pa.Table) -> pa.Table:
+        """The rows of a meeting whose sketches leave a link possible."""
+        pack, needed = pack.sort_by("visits"), np.zeros(len(pack), bool)
+        for one, others in self._promising(pack, pack["group"].to_numpy()):
+            needed[one] = needed[others] = True
+        return pack.filter(needed)
+
+    def links(self, pack: pa.Table) -> Iterator[tuple[int, int]]:
+        """Pairs of groups that a confirmed link joins, leaving out those joined already."""
+        pack = pack.sort_by([("visits", "ascending"), ("node", "ascending")])
+        texts, groups = pack["text"].combine_chunks(), pack["group"].to_numpy().copy()
         sets = numbered_shingles(texts, self.shingle_words)
         sizes, marks = np.diff(sets.bounds), np.zeros(sets.values.max(initial=0) + 1, bool)
         part, whole = Fraction(self.banding.threshold).limit_denominator().as_integer_ratio()
 
-        for one in range(residents if residents < len(pack) else 1, len(pack)):
-            others = np.flatnonzero(groups[: min(one, residents)] != groups[one])
-            others = others[(bands[others] == bands[one]).sum(axis=1) >= self.banding.min_shared]
-            if not len(others) or not sizes[one]:
+        for one, others in self._promising(pack, groups):
+            if not sizes[one]:
                 continue
-            others = others[self.banding.worth_verifying(registers[one], registers[others])]
             shared = _overlaps(sets, one, others, marks)
             similar = whole * shared >= part * (sizes[one] + sizes[others] - shared)
             for group in set(groups[others[similar]].tolist()):
@@ -219,20 +239,27 @@ def _merged_groups(attending: DataFrame, comparison: _Comparison) -> DataFrame:
     return store_step(relabel(components, "component", store_step(lowest)))
 
 
+def _shortlisted(attending: DataFrame, comparison: _Comparison) -> DataFrame:
+    """Hold the meetings on sketches alone, and keep those whose texts have to be compared."""
+    meetings = attending.repartition(shuffle_tasks(attending.sparkSession), "pack", "shift")
+    by_meeting = meetings.groupBy("pack", "shift")
+    return store_step(by_meeting.applyInArrow(lambda p: comparison.shortlist(p), attending.schema))
+
+
 def _merges(
-    members: DataFrame, texts: DataFrame, comparison: _Comparison, pack_bytes: int
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, comparison: _Comparison, size: int
 ) -> Iterator[DataFrame]:
     """The renamings of groups that the steps within and between packs find, one after another."""
     at_home = members.selectExpr("pack", "0L AS shift", "node", "group", "false AS visits")
-    merge = _merged_groups(at_home.join(texts, "node"), comparison)
+    merge = _merged_groups(at_home.join(sketches, "node").join(texts, "node"), comparison)
     yield merge
     for plan_visits in (_delegate_visits, _remaining_visits):
         members = store_step(relabel(members, "group", merge))
         placed = _in_open_buckets(members)
         if placed.isEmpty():
             return
-        attending = _meetings(members, store_step(plan_visits(placed)), pack_bytes)
-        merge = _merged_groups(attending.join(texts, "node"), comparison)
+        attending = _meetings(members, store_step(plan_visits(placed)), size).join(sketches, "node")
+        merge = _merged_groups(_shortlisted(attending, comparison).join(texts, "node"), comparison)
         yield merge
 
 
@@ -270,10 +297,11 @@ def near_duplicate_groups(
     )
     members = store_step(_pack(store_step(_candidates(nodes, banding)), pack_bytes))
     needed = store_step(texts.toDF("node", "text").join(members, "node", "left_semi"))
+    registers = store_step(nodes.select("node", "registers").join(members, "node", "left_semi"))
     grouped = sketches.join(nodes.select("digest", "node"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "nvl2(doc_id, coalesce(node, doc_id), NULL) AS component_id"
     )
-    for merge in _merges(members, needed, comparison, pack_bytes):
+    for merge in _merges(members, registers, needed, comparison, pack_bytes):
         grouped = relabel(grouped, "component_id", merge)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -281,7 +309,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, unchanged, that ``near_duplicate_groups`` keeps; of a repeated id, one row."""
+    """The rows, unchanged, that ``near_duplicate_groups`` keeps.
+
+    Of a repeated id one row stays: the least by its text, and then by all its columns as text.
+    """
     groups = near_duplicate_groups(docs, shingle_words, threshold)
     key, gone, copy = private_name(), private_name(), private_name()
     verdicts = groups.groupBy(F.col("doc_id").alias(gone)).agg(F.max("kept").alias("kept"))
@@ -289,5 +320,7 @@ def drop_near_duplicates(
     # Rows without an id are spread by their text. The join and the window share one shuffle.
     keyed = docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
     kept = keyed.join(dropped, has_id & (F.col(key) == F.col(gone)), "left_anti")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+    others = (F.col(quote(name)).cast("string") for name in docs.columns if name != "text")
+    in_order = Window.partitionBy(key).orderBy("text", *others)
+    numbered = kept.withColumn(copy, F.row_number().over(in_order))
     return numbered.where(~has_id | (F.col(copy) == 1)).drop(key, copy)

@@ -60,6 +60,28 @@ def test_a_mass_of_near_copies_joins_up_without_visiting_every_pack(spark, monke
     assert found.groupBy("component_id").count().collect() == [(0, 600)]
 
 
+def test_texts_travel_between_packs_only_if_an_estimate_speaks_for_them(spark, monkeypatch):
+    shortlisted, counts = near_duplicates._shortlisted, []
+
+    def counted(attending, comparison):
+        needed = shortlisted(attending, comparison)
+        counts.append((attending.count(), needed.count()))
+        return needed
+
+    monkeypatch.setattr(near_duplicates, "_shortlisted", counted)
+    rows = [(n, f"{prose(50, 300)} {prose(1000 + n, 120)}") for n in range(400)]
+    found = near_duplicate_groups(documents(spark, rows), pack_bytes=100_000)
+    assert found.where("kept").count() == len(rows)
+    sketches, texts = np.sum(counts, axis=0)
+    assert sketches > 5 * len(rows) and texts < sketches / 20
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_least_stays(spark):
+    rows = [(1, "same words", source) for source in "cab"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert drop_near_duplicates(docs).collect() == [(1, "same words", "a")]
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, ODD_DOCS)
     expected = {tuple(row) for row in docs.collect() if row.doc_id != 9}
