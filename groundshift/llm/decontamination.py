@@ -1,20 +1,22 @@
 """Finding benchmark items inside training documents.
 
 The items go into a BM25 index whose terms are runs of three words, whatever their case and
-punctuation. Every passage of every document is a query against it. Each item that is retrieved is
-then verified, by how much of its question and of its answer stands in and around that passage.
-An item's threshold is a score that every leak of it must reach, so retrieval loses none.
+punctuation. Every passage of every document is a query against it, with enough of its surroundings
+to hold a whole leak. Each item that is retrieved is then verified, by how much of its question and
+of its answer stands there. An item's threshold is the least that any leak of it can score, so
+retrieval loses none, while a stock phrase that many items share retrieves none of them.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundshift.functions.sql import aggregate, let
 from groundshift.llm.arrays import as_lists, as_structs, bounds_of, owners_of, ranges
 from groundshift.llm.batches import PerWorker, map_texts, private_name, sliced, whole_text
 from groundshift.llm.wand import ImpactIndex
@@ -92,23 +94,46 @@ def _analyse_items(items: DataFrame) -> DataFrame:
     return analysed.where("size(terms) > 0").distinct().withColumn("item", F.xxhash64("*"))
 
 
-def _fewest_terms(size: Column, rules: LeakRules) -> Column:
-    """How many of an item's ``size`` terms some passage must hold, wherever the item is leaked.
+def _least_score(rules: LeakRules) -> str:
+    """A lower bound on the score of a leak, from the ``costs`` of the item's terms in their order.
 
-    The found words need not be in a row, so each term may bring three of its own. They may also be
-    spread over all the passages that it takes to cover one passage and its surroundings.
+    A word that is found costs at least its share of the cheapest term that holds it.
     """
-    words = F.least(size + TERM_WORDS - 1, F.lit(rules.min_words))
-    terms = F.least(F.ceil(words / TERM_WORDS), F.lit(rules.verbatim_words - TERM_WORDS + 1))
-    passages = F.ceil(size / PASSAGE_STRIDE) + 1
-    return F.greatest(F.ceil(terms / passages), F.lit(1))
 
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+    def covering(part: str, rest: str) -> str:
+        spare = f"sort_array(concat(slice(part, needed + 1, size(part)), {rest}))"
+        cheapest = f"slice(part, 1, needed), slice({spare}, 1, greatest(in_all - needed, 0))"
+        return let(
+            f"if(size(part) > 0, {total(f'concat({cheapest})')}, NULL)",
+            part=f"sort_array({part})",
+            needed=f"int(ceil(size(part) * {rules.min_overlap}D - {_ROUNDING_MARGIN}D))",
+            in_all=str(rules.min_words),
+        )
 
-def _postings(items: DataFrame, n_items: int, mean_terms: float, rules: LeakRules) -> DataFrame:
-    """The BM25 weight of each ``term`` in each ``item``, as a share of the item's own score.
+    holders = ", ".join(f"get(costs, word - {back})" for back in range(TERM_WORDS))
+    places = f"sequence(0, size(costs) + {TERM_WORDS - 2})"
+    words = f"transform({places}, word -> least({holders}) / {TERM_WORDS})"
+    parts = "slice(words, 1, question_words)", "slice(words, question_words + 1, size(words))"
+    run = max(rules.verbatim_words - TERM_WORDS + 1, 1)
+    in_a_row = f"if(n + {run} <= size(costs), {total(f'slice(costs, n + 1, {run})')}, NULL)"
+    verbatim = f"array_min(transform(costs, (cost, n) -> {in_a_row}))"
+    return let(f"least({covering(*parts)}, {covering(*parts[::-1])}, {verbatim})", words=words)
 
-    ``threshold`` is what the fewest terms of a leak would score if all were the item's weakest.
-    """
+
+def _with_thresholds(items: DataFrame, postings: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add each item's ``threshold``. A term's occurrences in an item share its impact."""
+    placed = items.selectExpr("item", "posexplode(terms) AS (place, term)")
+    in_order = {"costs": "sort_array(collect_list(struct(place, impact / tf AS cost))).cost"}
+    costs = aggregate(placed.join(postings, ["item", "term"]), ["item"], in_order)
+    threshold = F.expr(_least_score(rules)) * (1 - _ROUNDING_MARGIN)
+    return items.join(costs, "item").withColumn("threshold", threshold).drop("costs")
+
+
+def _postings(items: DataFrame, n_items: int, mean_terms: float) -> DataFrame:
+    """The BM25 weight of each ``term`` in each ``item``, as a share of the item's own score."""
     occurrences = items.selectExpr("item", "size(terms) AS size", "explode(terms) AS term")
     counted = occurrences.groupBy("item", "size", "term").agg(F.count("*").alias("tf"))
     spread = store_step(counted.groupBy("term").agg(F.count("*").alias("df")))
@@ -117,48 +142,55 @@ def _postings(items: DataFrame, n_items: int, mean_terms: float, rules: LeakRule
     weight = idf * F.col("tf") * (_K1 + 1) / (F.col("tf") + damping)
     own_score = F.sum(weight).over(Window.partitionBy("item"))
     impact = weight / own_score * F.greatest(F.col("size") / PASSAGE_STRIDE, F.lit(1))
-    impacts = counted.join(spread, "term").withColumn("impact", impact)
-    weakest = F.min(F.col("impact") / F.col("tf")).over(Window.partitionBy("item"))
-    threshold = weakest * _fewest_terms(F.col("size"), rules) * (1 - _ROUNDING_MARGIN)
-    return impacts.select("item", "term", "impact", threshold.alias("threshold"))
+    return counted.join(spread, "term").select("item", "term", "tf", impact.alias("impact"))
 
 
 class _LeakFinder:
-    """Searches texts for the items of one shard."""
+    """Searches texts for the items of one shard.
+
+    The pieces of a leak may lie as far around a passage as the item is long. So items are indexed
+    by their reach, the next power of two, and each index is asked with surroundings of that size.
+    """
 
     def __init__(self, items: pa.Table, postings: pa.Table, rules: LeakRules):
         items = items.sort_by("item")
         self._ids, self._terms = items["item_id"].combine_chunks(), items["terms"].combine_chunks()
         self._question_words = items["question_words"].to_numpy()
+        self._thresholds, sizes = items["threshold"].to_numpy(), np.diff(self._terms.offsets)
         numbers = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
         terms = postings["term"].to_numpy().view(np.uint64)
-        self._thresholds = np.ones(len(items))
-        self._thresholds[numbers] = postings["threshold"].to_numpy()
         # Impacts count in units of their item's threshold, so that one search serves all items.
         impacts = postings["impact"].to_numpy() / self._thresholds[numbers]
-        self._index = ImpactIndex(terms, numbers, impacts)
+        reaches = 2 ** np.ceil(np.log2(sizes[numbers].clip(PASSAGE_STRIDE))).astype(np.int64)
+        self._indexes = {
+            reach: ImpactIndex(*(column[reaches == reach] for column in (terms, numbers, impacts)))
+            for reach in np.unique(reaches).tolist()
+        }
         self._rules, self._splitter = rules, LetterSplitter(keep_digits=True)
 
-    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """The text and start of a passage, an item, and its score, for all that score enough."""
-        counts = -(-np.diff(bounds) // PASSAGE_STRIDE)
-        texts = owners_of(counts)
-        starts = bounds[texts] + ranges(0, counts) * PASSAGE_STRIDE
-        ends = np.minimum(starts + PASSAGE_TERMS, bounds[texts + 1])
-        places, entries = self._index.look_up(terms)
+    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray, reach: int) -> Iterator[tuple]:
+        """The score, text, item and starts of the passages, for all that score enough.
+
+        The passages that start within one ``reach`` are asked for together.
+        """
+        index, counts = self._indexes[reach], -(-np.diff(bounds) // reach)
+        texts, offsets = owners_of(counts), ranges(0, counts) * reach
+        starts = bounds[texts] + np.maximum(offsets - reach, 0)
+        ends = np.minimum(bounds[texts] + offsets + 2 * reach + PASSAGE_STRIDE, bounds[texts + 1])
+        places, entries = index.look_up(terms)
         firsts, lasts = np.searchsorted(places, starts), np.searchsorted(places, ends)
         # WAND's first test, for all passages at once: most have no pivot at all.
-        peaks = np.append(0, np.cumsum(np.minimum(self._index.peaks[entries], 1)))
+        peaks = np.append(0, np.cumsum(np.minimum(index.peaks[entries], 1)))
         for n in np.flatnonzero(peaks[lasts] - peaks[firsts] >= 1 - _ROUNDING_MARGIN):
-            text, start = int(texts[n]), int(starts[n] - bounds[texts[n]])
-            for item, score in self._index.search(entries[firsts[n] : lasts[n]], 1):
-                yield text, start, item, score * self._thresholds[item]
+            text, first = int(texts[n]), int(offsets[n])
+            last = min(first + reach, bounds[text + 1] - bounds[text])
+            for item, score in index.search(entries[firsts[n] : lasts[n]], 1):
+                yield score * self._thresholds[item], text, item, range(first, last, PASSAGE_STRIDE)
 
-    def _verify(self, item: int, text_terms: np.ndarray, start: int, pad: int = 0) -> tuple | None:
-        """The found share of the item's question and of its answer, if that makes it a leak."""
+    def _verify(self, item: int, text_terms: np.ndarray, first: int, last: int) -> tuple | None:
+        """The share of the question and of the answer around some passages, if that is a leak."""
         wanted, rules = self._terms[item].values.to_numpy().view(np.uint64), self._rules
-        around = len(wanted) + pad
-        nearby = text_terms[max(start - around, 0) : start + PASSAGE_TERMS + around]
+        nearby = text_terms[max(first - len(wanted), 0) : last + PASSAGE_TERMS + len(wanted)]
         shared = np.isin(wanted, nearby)
         found = np.convolve(shared, np.ones(TERM_WORDS)) > 0
         parts = np.split(found, [self._question_words[item]])
@@ -168,30 +200,21 @@ class _LeakFinder:
         leaked = verbatim or (substantial and max(overlaps) >= rules.min_overlap)
         return overlaps if leaked else None
 
-    def _best_leak(self, item: int, text_terms: np.ndarray, scores: dict) -> tuple | None:
-        """The score and overlaps of a leak, given the ``scores`` of retrieved passages by start."""
-        starts = sorted(scores, key=scores.get, reverse=True)
-        for start in starts:
-            if overlaps := self._verify(item, text_terms, start):
-                return scores[start], *overlaps
-        # Scattered pieces may all lie around a neighbour that holds too few to be retrieved itself.
-        reach = -(-len(self._terms[item]) // PASSAGE_STRIDE) * PASSAGE_STRIDE
-        for start in starts:
-            if self._verify(item, text_terms, start, pad=reach):
-                end = min(start + reach + 1, len(text_terms))
-                for neighbour in range(max(start - reach, 0), end, PASSAGE_STRIDE):
-                    if overlaps := self._verify(item, text_terms, neighbour):
-                        return scores[start], *overlaps
-        return None
+    def _leak(self, item: int, text_terms: np.ndarray, starts: range) -> tuple | None:
+        """The highest overlaps with which any one of the passages leaks the item."""
+        if len(starts) > 1 and not self._verify(item, text_terms, starts[0], starts[-1]):
+            return None
+        leaks = (self._verify(item, text_terms, start, start) for start in starts)
+        return max(filter(None, leaks), key=sum, default=None)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        terms, bounds = _terms(self._splitter, texts)
-        retrieved, best = defaultdict(dict), {}
-        for text, start, item, score in self._retrieve(terms, bounds):
-            retrieved[text, item][start] = score
-        for (text, item), scores in retrieved.items():
-            if leak := self._best_leak(item, terms[bounds[text] : bounds[text + 1]], scores):
-                best[text, item] = leak
+        (terms, bounds), best = _terms(self._splitter, texts), {}
+        retrieved = (hit for reach in self._indexes for hit in self._retrieve(terms, bounds, reach))
+        for score, text, item, starts in retrieved:
+            if overlaps := self._leak(item, terms[bounds[text] : bounds[text + 1]], starts):
+                rivals = best.get((text, item), (0, 0, 0)), (score, *overlaps)
+                best[text, item] = max(rivals, key=lambda leak: (leak[1] + leak[2], leak[0]))
+        best = dict(sorted(best.items()))
         owners, items = np.array(list(best), np.int64).reshape(-1, 2).T
         score, question, answer = np.array(list(best.values()), np.float64).reshape(-1, 3).T
         leaks = as_structs(
@@ -236,6 +259,7 @@ def find_leaks(
     ``score``, and its ``question_overlap`` and ``answer_overlap``, which are 0 for an empty part.
     Term statistics cover all items. The index is cut into shards of up to ``terms_per_shard``, each
     of which takes one pass over the documents without a shuffle; the result does not depend on it.
+    Of several shards only the leaks are stored, and joined to the documents at the end.
 
     Null texts, questions and answers are empty. Texts and items of under three words match nothing.
     A repeated item counts once, and equal items with different ids are all listed. Every row stays,
@@ -243,17 +267,24 @@ def find_leaks(
     """
     analysed = store_step(_analyse_items(items))
     n_items, n_terms = analysed.agg(F.count("*"), F.sum(F.size("terms"))).first()
-    found = docs.withColumn(output, F.array().cast(_LEAKS))
+    no_leaks = F.array().cast(_LEAKS)
     if not n_items:
-        return found
-    postings = store_step(_postings(analysed, n_items, n_terms / n_items, rules))
+        return docs.withColumn(output, no_leaks)
+    postings = store_step(_postings(analysed, n_items, n_terms / n_items))
     shards = _shard_count(analysed, n_terms, terms_per_shard)
-    for shard in range(shards):
-        in_shard = F.pmod("item", F.lit(shards)) == shard
-        found = store_step(found) if shard else found
-        leaks = _shard_leaks(analysed.where(in_shard), postings.where(in_shard), rules)
-        found = found.withColumn(output, F.sort_array(F.concat(output, leaks)))
-    return found
+
+    def leaks_in(shard: int) -> Column:
+        some, theirs = (t.where(f"pmod(item, {shards}) = {shard}") for t in (analysed, postings))
+        return _shard_leaks(_with_thresholds(some, theirs, rules), theirs.drop("tf"), rules)
+
+    if shards == 1:
+        return docs.withColumn(output, F.sort_array(leaks_in(0)))
+    key, listed = private_name(), private_name()
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    passes = (store_step(keyed.select(key, F.explode(leaks_in(shard)))) for shard in range(shards))
+    found = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_set("col").alias(listed))
+    known = keyed.join(store_step(found), key, "left")
+    return known.withColumn(output, F.coalesce(F.sort_array(listed), no_leaks)).drop(key, listed)
 
 
 def drop_contaminated(
