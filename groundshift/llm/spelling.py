@@ -16,6 +16,7 @@ from groundshift.functions.sql import aggregate, append, array, let
 from groundshift.llm.batches import whole_text
 from groundshift.operators.components import relabel
 from groundshift.operators.skew import join_salted
+from groundshift.session import shuffle_tasks
 from groundshift.workspace import Scratch, store_step
 
 MIN_LETTERS = 7
@@ -93,7 +94,7 @@ def _near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``word`` that has any, the words ``near`` it: the most frequent first, then by spelling."""
     entries = _own_keys(words).toDF("key", "other", "other_n")
     sizes = scratch.store(aggregate(entries, ["key"], {"rows": "count(*)"}).where("rows > 1"))
-    met = join_salted(entries, _neighbourhoods(words), "key", sizes)
+    met = join_salted(entries, _neighbourhoods(words), "key", sizes, strategy="shuffle_hash")
     both_ways = """inline(array(
         struct(word, -other_n AS rarity, other),
         struct(other AS word, -n AS rarity, word AS other)))"""
@@ -134,9 +135,8 @@ def group_spelling_variants(
     long_enough = occurrences.where(f"length(word) >= {min_letters}")
     vocabulary = aggregate(long_enough, ["word"], {"n": "count(*)"}).where(f"n >= {min_count}")
     with Scratch(occurrences.sparkSession) as scratch:
-        # A word has dozens of neighbours, so the vocabulary needs more tasks than its size suggests.
-        parts = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        words = scratch.store(_reduce(vocabulary, symbols)).repartition(parts, "word")
+        tasks = shuffle_tasks(occurrences.sparkSession)
+        words = scratch.store(_reduce(vocabulary, symbols)).repartition(tasks, "word")
         near = words.join(_near_words(words, scratch), "word", "left")
         best = f"if(-near[0].rarity >= {dominance} * n, near[0], NULL)"
         columns = {
