@@ -35,6 +35,7 @@ _SENTENCE_ENDS = [ord(mark) for mark in ".!?\n。！？"]
 _OPENING_LENGTH = 2
 _CUE_LENGTHS = (_OPENING_LENGTH, 3, 4, 5, 6, 8)
 _MIN_CUE_LIFT = 5
+_CLEARING_TEXTS = 3
 _SENTENCES = "words array<string>, lead string, rating double"
 
 # The log-likelihood ratio from which a cue is hardly chance, even among thousands of candidates.
@@ -152,6 +153,9 @@ def find_cues(sample: DataFrame, limit: int = CUES) -> pa.Table:
     with the same first two letters, so that neither a text's length nor its language counts. No
     toxic text counts for more than all others together, so a single one makes no cue. There
     are so many pairs of words that theirs counts only beyond what would be convincing for a word.
+
+    As many starts follow with an evidence of -1: those that clean texts show to be harmless, like
+    "los " among the words that start as "loser" does.
     """
     splitter = PerWorker(sample.sparkSession, LetterSplitter)
 
@@ -173,19 +177,19 @@ def find_cues(sample: DataFrame, limit: int = CUES) -> pa.Table:
     )
     share = F.lit(sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0)
     by_forms = F.least(_evidence("forms", F.greatest(share, "usual_share")), F.lit(_MAX_BY_FORMS))
-    discount = F.when(F.col("cue").rlike(" ."), _CONVINCING_EVIDENCE).otherwise(0)
-    evidence = F.greatest(_evidence("texts", share), by_forms) - discount
+    evidence = F.greatest(_evidence("texts", share), by_forms)
     excess = F.expr("greatest(2 * peak - toxic_forms, 0)")
-    return (
+    is_pair = F.col("cue").rlike(" .")
+    rated = (
         counts.withColumns({name: F.col(name) - excess for name in ("forms", "toxic_forms")})
         .withColumn("opening", F.substring("cue", 1, _OPENING_LENGTH))
         .join(store_step(usual), "opening")
-        .select("cue", evidence.alias("evidence"))
-        .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(limit)
-        .toArrow()
+        .withColumn("evidence", evidence - F.when(is_pair, _CONVINCING_EVIDENCE).otherwise(0))
     )
+    strongest = rated.where("evidence > 0").orderBy(F.desc("evidence"), "cue").limit(limit)
+    harmless = rated.where(f"evidence = 0 AND texts - toxic_texts >= {_CLEARING_TEXTS}")
+    commonest = harmless.orderBy(F.desc("texts"), "cue").limit(limit).select("cue", F.lit(-1.0))
+    return strongest.select("cue", "evidence").union(commonest).toArrow()
 
 
 def _hashed_choice(sentences: DataFrame, limit: int) -> pa.Table:
@@ -204,8 +208,11 @@ def toxic_sentences(
     enough = min(_CONVINCING_EVIDENCE, evidence.max() / 2)
 
     def strongest_cue(words: pa.Array) -> pa.Array:
-        found = [pc.index_in(starts, names).fill_null(-1) for starts in _starts_of(words)]
-        return pa.array(evidence[np.array(found)].max(axis=0))
+        best = np.zeros(len(words))
+        for starts in _starts_of(words):
+            found = evidence[pc.index_in(starts, names).fill_null(-1).to_numpy()]
+            best = np.where(found < 0, 0, np.maximum(best, found))
+        return pa.array(best)
 
     tools = PerWorker(sample.sparkSession, lambda: (LetterSplitter(), WordMemo(strongest_cue)))
 

@@ -130,6 +130,7 @@ def _fit_on_sentences(
     harmless = Counter(pc.list_flatten(clean["words"]).to_pylist())
     innocent, uses = pc.value_counts(_windows(clean)[0]).flatten()
     (suspects, owners), mistaken = _windows(toxic), innocent[:0]
+    is_pair = np.arange(len(suspects)) >= len(pc.list_flatten(toxic["words"]))
     for _ in range(_PASSES):
         spanning = [commonest, mistaken[: landmarks // 8], clean["lead"].combine_chunks()]
         chosen = Landmarks(pc.unique(pa.concat_arrays(spanning))[:landmarks])
@@ -139,7 +140,8 @@ def _fit_on_sentences(
         costs = _MARGIN_COST * np.minimum(counts, np.sqrt(counts))
         machine = fit_machine(chosen, pa.array([*insults, *harmless]), signs, costs)
 
-        worst_first = np.lexsort((-machine.margins(suspects), owners))
+        # A pair stands for its sentence only if it is worse than every word by a whole margin.
+        worst_first = np.lexsort((is_pair - machine.margins(suspects), owners))
         witnesses = Counter(suspects.take(worst_first[run_starts(np.sort(owners))]).to_pylist())
         margins = machine.margins(innocent)
         deepest = np.argsort(-margins, kind="stable")[: min(sentences, np.sum(margins > -1))]
