@@ -141,6 +141,8 @@ def write_token_files(
     if child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     address, tokenizer = full_path(spark, folder), share_tokenizer(spark, tokenizer_path)
+    # A file system that PyArrow lacks is to fail here, before the corpus is shuffled.
+    _open_folder(address)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
