@@ -50,6 +50,8 @@ class PointTree:
 
         Ties go to the earlier point. Every leaf must hold ``k`` points, unless there is only one.
         """
+        if not len(self.points):
+            return
         starts = self._starts(len(self._cuts))
         for query, leaf in reached_boxes(queries, *self._boxes(starts)):
             sizes = np.diff(starts)[leaf]
