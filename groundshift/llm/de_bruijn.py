@@ -1,7 +1,7 @@
 """The compacted de Bruijn graph of a table of word sequences.
 
-Every run of ``k`` words is an edge from its first ``k - 1`` words to its last, so each sequence is a
-walk through the graph. An edge is glued to the next where the node between them does not branch:
+Every run of ``k`` words is an edge from its first ``k - 1`` words to its last, so each sequence is
+a walk through the graph. An edge is glued to the next where the node between them does not branch:
 all walks over either edge run over both. Chains of glued edges are the graph's paths, and a walk
 that enters a path follows it to its end. So it is enough to find the edges that open and close a
 path, and to cut the walks there (Minkin, Pham and Medvedev, "TwoPaCo", 2017).
@@ -90,8 +90,8 @@ def repeated_paths(
 
     ``walks`` is a stored table with a unique number ``walk`` and a ``text`` of words between single
     spaces. Its other columns are carried along. A row of the result names the ``path``, its
-    ``position`` in the walk from 0, its ``n_words`` and their ``digest``. Wherever two runs of ``k``
-    words are equal, they stand at the same place in two rows of equal digest.
+    ``position`` in the walk from 0, its ``n_words`` and their ``digest``. Wherever two runs of
+    ``k`` words are equal, they stand at the same place in two rows of equal digest.
     """
     steps = walks.select("walk", "text").mapInArrow(
         partial(_list_steps, k, fingerprint_bits),

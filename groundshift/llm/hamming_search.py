@@ -1,10 +1,10 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing in Spark SQL.
 
-A code is cut into m segments of 16 bits, and is listed in a table under each of them. Two codes that
-differ in fewer than ``m * (r + 1)`` bits differ in at most ``r`` bits in some segment. So the queries
-are joined to the table at one radius after another, and a query retires once k verified codes lie
-within the distance covered so far (Norouzi, Punjani and Fleet, "Fast exact search in Hamming space
-with multi-index hashing", 2014).
+A code is cut into m segments of 16 bits, and is listed in a table under each of them. Two codes
+that differ in fewer than ``m * (r + 1)`` bits differ in at most ``r`` bits in some segment. So the
+queries are joined to the table at one radius after another, and a query retires once k verified
+codes lie within the distance covered so far (Norouzi, Punjani and Fleet, "Fast exact search in
+Hamming space with multi-index hashing", 2014).
 """
 
 from functools import reduce
@@ -45,7 +45,7 @@ def _usable(table: DataFrame) -> DataFrame:
 
 
 def _first(rows: DataFrame, k: int, group: str, *order: str) -> DataFrame:
-    """The first ``k`` rows of each group, ranked. Each task sends on no more than that of a group."""
+    """The first ``k`` rows of each group, ranked. No task sends on more of a group."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 

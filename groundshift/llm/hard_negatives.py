@@ -195,7 +195,7 @@ class _Index:
 
 
 def _negative_bands(positives: pa.Table, rules: MiningRules) -> pa.Table:
-    """For each positive, the whole-numbered scores that its negatives may have, if there are any."""
+    """For each positive, the whole-numbered scores that its negatives may have, if any."""
     scores = positives["score"].to_pylist()
     low = [min(max(math.ceil(score * rules.min_share), _LOWEST), _HIGHEST) for score in scores]
     high = [min(max(math.floor(score * rules.max_share), _LOWEST), _HIGHEST) for score in scores]
@@ -239,7 +239,7 @@ def mine_hard_negatives(
     rules: MiningRules = USUAL_RULES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Exact training triples for the rows of ``vec_id``, ``label`` and ``embedding`` that are anchors.
+    """Exact training triples for the anchors among rows of ``vec_id``, ``label`` and ``embedding``.
 
     A row's score is its integer inner product with the anchor. Higher scores come first, and ties
     go to the lower id. An anchor's positives are the first other rows of its label. For each, the

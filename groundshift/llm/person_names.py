@@ -1,8 +1,8 @@
 """Finding the names of people in a text, by their shape and by the words around them.
 
-A candidate is a run of capitalized words. It is a person if a title or a listed given name leads it,
-if it stands where people do, as before "wrote" or after "dear", or if it is listed with a person.
-The words of such names are then looked for in the whole text, however they are capitalized.
+A candidate is a run of capitalized words. It is a person if a title or a listed given name leads
+it, if it stands where people do, as before "wrote" or after "dear", or if it is listed with a
+person. The words of such names are then looked for in the whole text, however they are capitalized.
 """
 
 import re

@@ -117,11 +117,12 @@ def _rewritten(surrogates: Surrogates, attempts: Column) -> Column:
 
 
 def _later_attempts(entities: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each ``row`` that has any, the attempts of its entities that lost their first candidate."""
+    """By ``row``, the attempts of the entities that lost their first candidate."""
     retried = scratch.store(settle_collisions(entities, scratch).where("attempt > 0"))
     uses = scratch.store(entities.groupBy("entity").agg(F.count("*").alias("rows")))
     attempts = F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")
-    return scratch.store(join_salted(entities, retried, "entity", uses).groupBy("row").agg(attempts))
+    losers = join_salted(entities, retried, "entity", uses)
+    return scratch.store(losers.groupBy("row").agg(attempts))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, output: str = "surrogates") -> DataFrame:

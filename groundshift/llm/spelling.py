@@ -91,7 +91,7 @@ def _one_edit_apart(longer: str, shorter: str) -> str:
 
 
 def _near_words(words: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per ``word`` that has any, the words ``near`` it: the most frequent first, then by spelling."""
+    """Per ``word`` that has any, those ``near`` it: the most frequent first, then by spelling."""
     entries = _own_keys(words).toDF("key", "other", "other_n")
     sizes = scratch.store(aggregate(entries, ["key"], {"rows": "count(*)"}).where("rows > 1"))
     met = join_salted(entries, _neighbourhoods(words), "key", sizes, strategy="shuffle_hash")
@@ -120,12 +120,12 @@ def group_spelling_variants(
     dominance: int = 10,
     symbols: int = SYMBOLS,
 ) -> DataFrame:
-    """One row for each ``word`` of ``min_letters`` or more that occurs at least ``min_count`` times.
+    """A row per ``word`` of ``min_letters`` or more that occurs at least ``min_count`` times.
 
-    ``n`` counts its rows in ``occurrences``, and ``n_near`` the other such words that differ from it
-    by one inserted, deleted or replaced code point. Its ``form`` is the most frequent of those, the
-    first by code point among equals, if that one's ``form_n`` is at least ``dominance`` times ``n``;
-    otherwise both are null. ``root`` is where following the forms ends.
+    ``n`` counts its rows in ``occurrences``, and ``n_near`` the other such words that differ from
+    it by one inserted, deleted or replaced code point. Its ``form`` is the most frequent of those,
+    the first by code point among equals, if that one's ``form_n`` is at least ``dominance`` times
+    ``n``; otherwise both are null. ``root`` is where following the forms ends.
 
     Null words are left out, words of any length are compared whole, other columns are ignored, and
     an empty table gives no rows. The number of ``symbols`` changes only the work.

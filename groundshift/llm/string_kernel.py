@@ -157,7 +157,7 @@ class StretchScreen:
         return found * GAP_DECAY ** (len(span) - 3)
 
     def over(self, points: np.ndarray, cuts: np.ndarray) -> Callable[..., np.ndarray]:
-        """A test of whether the ``points`` between two of the ``cuts`` may have a positive margin."""
+        """A test of whether the ``points`` between two ``cuts`` may have a positive margin."""
         reach, space = MAX_SKIPPED + 2, self._codes[ord(" ")]
         codes = np.pad(self._codes.take(points, mode="clip"), (0, reach))
         after, before = ([codes[cuts + n] for n in ns] for ns in (range(reach), range(-reach, 0)))

@@ -213,9 +213,9 @@ def fit_toxicity(
     """Learn from the sentences or longer texts in ``docs`` for which ``labels`` has ``toxic``.
 
     The fit reads at most ``texts_per_class`` whole texts of each label, and collects at most
-    ``sentences_per_class`` sentences of bounded length from them. Toxic sentences are picked by
-    the ``cues`` strongest cues, at most ``sentences_per_text`` from one text. ``landmarks`` windows,
-    up to half of them insults and the rest harmless lookalikes, span the kernel's approximation.
+    ``sentences_per_class`` sentences of bounded length from them. Toxic sentences are picked by the
+    ``cues`` strongest cues, at most ``sentences_per_text`` from one text. ``landmarks`` windows, up
+    to half of them insults and the rest harmless lookalikes, span the kernel's approximation.
 
     Null labels, and labels without a document, are left out. Copies count once. Without both labels
     every text gets the same score, which is low unless all labels are toxic.
@@ -225,7 +225,8 @@ def fit_toxicity(
         return ToxicityModel(None, np.eye(_SUMMARY_SIZE)[0] * (3 if True in sizes else -3))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     sample = store_step(_without_near_copies(labelled).select("toxic", "text").repartition(tasks))
-    toxic = toxic_sentences(sample, find_cues(sample, cues), sentences_per_class, sentences_per_text)
+    telling = find_cues(sample, cues)
+    toxic = toxic_sentences(sample, telling, sentences_per_class, sentences_per_text)
     machine = _fit_on_sentences(sample, toxic, sentences_per_class, landmarks) if toxic else None
     return ToxicityModel(machine, _calibrate(sample, machine, sizes))
 

@@ -71,7 +71,8 @@ def test_a_crowd_that_reduces_alike_is_grouped_whole(spark):
 def test_runs_are_whole_and_only_ascii_is_lowered(spark):
     docs = [(1, "ÉLÉPHANTS, short; Straßenbahn9Überfall"), *ODD_DOCS[:5], (7, "ab" * 20_000)]
     words = [row.word for row in letter_runs(documents(spark, docs)).collect()]
-    assert sorted(words) == ["ab" * 20_000, "endoftext", "stanbul", "straßenbahn", "ÉlÉphants", "Überfall"]
+    expected = ["ab" * 20_000, "endoftext", "stanbul", "straßenbahn", "ÉlÉphants", "Überfall"]
+    assert sorted(words) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -167,7 +167,9 @@ def without_telling_markup(page):
 
 def test_query_finds_the_articles_by_the_tree_alone(spark, corpus_rows, tmp_path):
     pages = corpus_rows("pages")
-    rows = [(p["page_id"], f"//{p['page_id'] % 8}", without_telling_markup(p["html"])) for p in pages]
+    stripped = {page["page_id"]: without_telling_markup(page["html"]) for page in pages}
+    # The sample has too few pages per host, so they are dealt to eight hosts.
+    rows = [(page_id, f"//{page_id % 8}.example", page) for page_id, page in stripped.items()]
     pages_table(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     found = {row.page_id: row.text for row in queries.page_texts(spark, str(tmp_path)).collect()}
     assert found == {page_id: text for page_id, _, text, _ in map(article_row, pages)}
