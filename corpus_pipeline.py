@@ -4,7 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 All but the last return the columns that they were given. A null or empty text passes every stage
 and ends with no tokens, and a text of any length is read whole. Of near duplicates the lowest id
 stays, and of rows with one id the least. No documents give no rows. Further columns are carried
-along under any name, except that the last stage replaces ``token_ids``, ``decoded`` and ``n_tokens``.
+along under any name, except that the last stage replaces ``token_ids``, ``decoded`` and
+``n_tokens``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -62,7 +62,8 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
     searched = {"depth": options.depths, "learning_rate": options.learning_rates}
     candidates = tuning.candidate_grid(_settings(options), **searched)
     result = tuning.tune_classifier(spark.read.parquet(options.train), candidates, options.output)
-    result.report.select(*searched, "mean", "std", "chosen").orderBy(*searched).show(len(candidates))
+    scores = result.report.select(*searched, "mean", "std", "chosen")
+    scores.orderBy(*searched).show(len(candidates))
 
 
 def _softmax(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -55,7 +55,7 @@ class PointTree:
         starts = self._starts(len(self._cuts))
         for query, leaf in reached_boxes(queries, *self._boxes(starts)):
             sizes = np.diff(starts)[leaf]
-            places = np.arange(sizes.sum()) + np.repeat(starts[leaf] - sizes.cumsum() + sizes, sizes)
+            places = np.arange(sizes.sum()) + np.repeat(starts[leaf + 1] - sizes.cumsum(), sizes)
             query, point = np.repeat(query, sizes), self._order[places]
             distance = _lengths(queries[query] - self.points[point])
             ranking = np.lexsort((point, distance, query))
@@ -87,7 +87,8 @@ def reached_boxes(
             below, above = low[node] - queries[query], queries[query] - high[node]
             if radii is None:
                 firsts = np.flatnonzero(np.diff(query, prepend=-1))
-                reach = np.minimum.reduceat(_lengths(np.minimum(below, above)), firsts)[query - first]
+                far_corners = _lengths(np.minimum(below, above))
+                reach = np.minimum.reduceat(far_corners, firsts)[query - first]
             else:
                 reach = radii[query]
             near = _lengths(np.maximum(below, above).clip(0)) <= reach + _SLACK

@@ -58,7 +58,8 @@ class FeatureIndex(Sequence[str]):
     def places(self, names: Sequence[str]) -> dict[str, int]:
         """The place of each of ``names`` that the model reads, in ascending order."""
         found = self.rows.where(f"array_contains({text_array(names)}, column_name)")
-        return {name: at for at, name in sorted(found.select("column_pos", "column_name").collect())}
+        in_order = sorted(found.select("column_pos", "column_name").collect())
+        return {name: at for at, name in in_order}
 
 
 def feature_group(column: str) -> str:

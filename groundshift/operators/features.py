@@ -9,7 +9,7 @@ from groundshift.functions.sql import Columns, array, named, quote
 from groundshift.operators import sequence, spectral, tags, timeline
 from groundshift.operators.labels import encode_label
 from groundshift.operators.measures import GEOMETRY_COLUMNS, measure_sites
-from groundshift.operators.slots import moved_families, renumbered
+from groundshift.operators.slots import moved_families
 from groundshift.schema import (
     BAND_COLUMNS,
     DATE_COLUMNS,

@@ -69,7 +69,8 @@ def _plan_visits(
     for batch in batches:
         places, radii = _vectors(batch), np.full(len(batch), 2.0)
         if len(tree.points) >= k:
-            radii = np.concatenate([distance[k - 1 :: k] for *_, distance in tree.nearest(places, k)])
+            nearest = tree.nearest(places, k)
+            radii = np.concatenate([distance[k - 1 :: k] for *_, distance in nearest])
         for visitor, cell in reached_boxes(places, *boxes, radii):
             yield batch.take(visitor).append_column("cell", pa.array(cell))
 
@@ -96,7 +97,7 @@ def _first_at_each_place(candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _cell_boxes(residents: DataFrame, halvings: int) -> np.ndarray:
-    """The lowest and the highest corner of each cell's candidates. Nothing reaches an empty cell."""
+    """The lowest and highest corner of each cell's candidates. Nothing reaches an empty cell."""
     corners = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in _UNIT_VECTOR}
     boxes = np.stack([np.full((1 << halvings, 3), limit) for limit in (np.inf, -np.inf)])
     for cell, *ordinates in aggregate(residents, ["cell"], corners).collect():
@@ -122,7 +123,7 @@ def _meet(visits: DataFrame, residents: DataFrame, k: int, per_cell: int) -> Dat
 def nearest_neighbours(
     sites: DataFrame, candidates: DataFrame, k: int, points_per_cell: int = POINTS_PER_CELL
 ) -> DataFrame:
-    """For each site its ``k`` nearest candidates by great-circle distance, or all if there are fewer.
+    """Each site's ``k`` nearest candidates by great-circle distance, or all if there are fewer.
 
     Both tables have ``lon`` and ``lat`` and the same further columns, which tell their rows apart.
     Those are returned as the structs ``site`` and ``neighbour``, with ``distance_m`` and with

@@ -66,7 +66,7 @@ def _judged(sites: DataFrame, retraced: str) -> DataFrame:
 
 
 def flag_outlines(sites: DataFrame) -> DataFrame:
-    """Add ``problem``, the first fault that applies, to the sites with a vertex. Repairs nothing."""
+    """Add ``problem``, the first fault that applies, to the sites with a vertex, unrepaired."""
     return _judged(sites, "_screened IS NULL").drop(*_WORKING_COLUMNS)
 
 

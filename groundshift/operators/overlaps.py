@@ -4,8 +4,8 @@ Candidates meet in grids of several scales. Every site lives in the finest grid
 large as its bounding box, and visits the coarser ones in use, so none is in over four cells of any.
 
 The shared area needs no clipping. A shape is the signed sum of the strips below its edges, and two
-strips overlap up to the lower edge. Summed over closed rings, all that remains of that is minus half
-the signed area between each pair of edges. Touching and coinciding edges are no special case.
+strips overlap up to the lower edge. Summed over closed rings, all that remains of that is minus
+half the signed area between each pair of edges. Touching and coinciding edges are no special case.
 """
 
 from pyspark.sql import DataFrame

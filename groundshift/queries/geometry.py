@@ -155,7 +155,7 @@ def _dataset(site: str) -> str:
 
 
 def overlapping_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land that is mapped twice: each pair of sites that share area, and if their classes differ."""
+    """Land that is mapped twice: the sites that share area, and whether their classes differ."""
     sites = _pooled_outlines(spark, sf_dir)
     return overlaps.overlapping_pairs(sites, *sites.drop("geom").columns).selectExpr(
         f"{_dataset('a')} AS dataset_a",

@@ -34,13 +34,16 @@ ROUNDS_SETTING = "spark.groundshift.boosting.rounds"
 # The default. By ``boosting_loss_curve``, later rounds each gain under 0.2% of the held-out loss.
 LEVELLED_ROUNDS = 40
 
-# The settings that are tried by default, in every combination.
+# The settings that are tried by default, in every combination. The 13 fits are kept short.
+SEARCH_ROUNDS = 20
 SEARCHED_SETTINGS = {"depth": (4, 7), "learning_rate": (0.1, 0.2)}
 
 
-def run_settings(spark: SparkSession, given: BoostingSettings | None = None) -> BoostingSettings:
-    """The ``given`` settings, or else those of the session."""
-    return given or BoostingSettings(int(spark.conf.get(ROUNDS_SETTING, str(LEVELLED_ROUNDS))))
+def run_settings(
+    spark: SparkSession, given: BoostingSettings | None = None, rounds: int = LEVELLED_ROUNDS
+) -> BoostingSettings:
+    """The ``given`` settings, or else those of the session, with ``rounds`` if it names none."""
+    return given or BoostingSettings(int(spark.conf.get(ROUNDS_SETTING, str(rounds))))
 
 
 def _sites(spark: SparkSession, sf_dir: str, dataset: str = "train") -> DataFrame:
@@ -209,7 +212,8 @@ def tune_classifier(
     """Cross-validate the ``SEARCHED_SETTINGS``, save the best model, and return the comparison."""
     folder = new_folder(spark, "tuning")
     train = write_feature_table(_sites(spark, sf_dir), f"{folder}/train_features", labelled=True)
-    candidates = tuning.candidate_grid(run_settings(spark, settings), **SEARCHED_SETTINGS)
+    settings = run_settings(spark, settings, SEARCH_ROUNDS)
+    candidates = tuning.candidate_grid(settings, **SEARCHED_SETTINGS)
     scores = (f"fold_{fold}" for fold in range(1, folds.FOLD_COUNT + 1))
     named = "int(depth) AS max_depth", "learning_rate", "int(rounds) AS rounds"
     report = tuning.tune_classifier(train.rows, candidates, folder).report

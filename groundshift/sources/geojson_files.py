@@ -175,7 +175,8 @@ def add_digests(manifest: DataFrame, whole_bytes: int = WHOLE_FILE_BYTES) -> Dat
     digests = scan_files(manifest.where(small), "binaryFile", "sha2(content, 256) AS digest")
     large = manifest.where(f"NOT {small}")
     if records := _union(*(_records(large, False, compressed) for compressed in (False, True))):
-        of_block, of_file = (F.arrow_udf(f, "string") for f in (_block_remainders, _file_remainders))
+        of_block = F.arrow_udf(_block_remainders, "string")
+        of_file = F.arrow_udf(_file_remainders, "string")
         blocks = _blocks(records).withColumn("remainder", of_block("body"))
         listed = {"blocks": "sort_array(collect_list(struct(block, bytes, remainder)))"}
         files = aggregate(blocks, ["file_id"], listed)

@@ -1,4 +1,4 @@
-"""Shared storage for steps that survive the loss of an executor, and outputs that replace safely."""
+"""Shared storage for steps that survive a lost executor, and outputs that replace safely."""
 
 import atexit
 import shutil
@@ -206,7 +206,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_output(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save a job's output beside ``path``, and swap it in for an earlier one when it is complete."""
+    """Save a job's output beside ``path``, and swap it in for an earlier one when complete."""
     with publishing(spark, path) as new:
         writer.save(new)
 

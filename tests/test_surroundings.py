@@ -67,7 +67,8 @@ def test_outlines_full_of_coincidences_overlap_as_defined(spark):
     sites = frame(spark, "test_sites", [site(n, geom=geom(*o)) for n, o in enumerate(outlines)])
     pairs = overlapping_pairs(sites, "site_id").collect()
     found = {(row.a.site_id, row.b.site_id): row[2:] for row in pairs}
-    expected = dict(_brute_overlaps({n: _rings(o) for n, o in enumerate(outlines) if _takes_part(o)}))
+    taking_part = {n: _rings(o) for n, o in enumerate(outlines) if _takes_part(o)}
+    expected = dict(_brute_overlaps(taking_part))
     assert len(found) == len(pairs) and min(map(max, found.values())) > 1e-7
     _assert_same_overlaps(found, expected)
     assert overlapping_pairs(sites.limit(0), "site_id").collect() == []
@@ -97,7 +98,8 @@ def _assert_nearest(found, places, candidates, k):
     numbers = {key: n for n, key in enumerate(candidates)}
     for key, place in places.items():
         distances = _distances(place, homes)
-        best = [n for n in np.argsort(distances, kind="stable")[: k + 1] if candidates[n] != key][:k]
+        closest = np.argsort(distances, kind="stable")[: k + 1]
+        best = [n for n in closest if candidates[n] != key][:k]
         assert [rank for rank, *_ in listed[key]] == list(range(1, len(best) + 1))
         for (_, neighbour, distance), n in zip(listed[key], best):
             assert neighbour != key
@@ -117,7 +119,8 @@ def test_neighbours_are_exact_in_crowds_and_from_afar(spark, labelled, k):
     rows = [(key, *place) for key, place in places.items()]
     sites = spark.createDataFrame(rows, "id long, lon double, lat double")
     nearest = nearest_neighbours(sites, sites.where(f"id < {labelled}"), k, points_per_cell=200)
-    found = sorted(nearest.select("site.id", "neighbour_rank", "neighbour.id", "distance_m").collect())
+    columns = "site.id", "neighbour_rank", "neighbour.id", "distance_m"
+    found = sorted(nearest.select(*columns).collect())
     expected = _assert_nearest(found, places, list(range(labelled)), k)
     assert [row[2] for row in found] == sum(expected.values(), [])
 
@@ -127,4 +130,5 @@ def test_nearest_labelled_sites(spark, tables, shapes):
     assert all(row.neighbour_class == shapes["train", row.neighbour_id][1] for row in rows)
     found = [(row[:2], row.neighbour_rank, ("train", row.neighbour_id), row[-1]) for row in rows]
     places = {key: brute.region(rings)[1] for key, (rings, _) in shapes.items()}
-    _assert_nearest(found, places, [key for key, (_, code) in shapes.items() if code is not None], 5)
+    labelled = [key for key, (_, code) in shapes.items() if code is not None]
+    _assert_nearest(found, places, labelled, 5)
