@@ -11,6 +11,8 @@ from groundshift import workspace
 from groundshift.operators.skew import join_salted
 from groundshift.plans.feature_tables import write_feature_table
 from groundshift.sources.submission import read_submission, write_submission
+from groundshift.streaming.sites import ingest_files
+from tests.odd_rows import collection, feature
 from tests.support import frame, geom, site
 
 
@@ -75,6 +77,18 @@ def test_a_loop_keeps_only_its_latest_step(spark):
     assert not list(shared.glob("scratch-*"))
 
 
+def test_a_stream_of_many_batches_leaves_no_steps(spark, tmp_path):
+    rows = [(n, f"{n}.geojson", "test", collection(feature(None))) for n in range(20)]
+    files = spark.createDataFrame(rows, ["file_id", "file_name", "dataset", "body"])
+    files.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/files")
+    arriving = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1)
+    shared = Path(urlparse(workspace.shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    job = ingest_files(arriving.parquet(f"{tmp_path}/files"), f"{tmp_path}/job")
+    assert job.result().count() == len(job.query.recentProgress) == 20
+    assert set(shared.iterdir()) <= before
+
+
 def test_a_hot_key_is_joined_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
