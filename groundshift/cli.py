@@ -8,18 +8,17 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from groundshift.model.boosting import BoostingSettings
-from groundshift.model.site_model import SiteModel
+from groundshift.model.learners import load_model
 from groundshift.model.softmax import SoftmaxSettings, fit_softmax_trees
-from groundshift.model.tree_table import TreeTable
 from groundshift.plans import deliveries, feature_tables, folder_sync, training, tuning
 from groundshift.plans.feature_tables import AS_SURVEYED, InputRules
 from groundshift.schema import DATASETS
 from groundshift.session import build_session
 from groundshift.sources.geojson_files import read_train_and_test
-from groundshift.workspace import is_finished
 
 
-def _settings(options: argparse.Namespace, kind: type = BoostingSettings) -> BoostingSettings:
+def _settings(options: argparse.Namespace) -> BoostingSettings:
+    kind = SoftmaxSettings if options.softmax else BoostingSettings
     return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
 
 
@@ -67,13 +66,12 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _softmax(spark: SparkSession, options: argparse.Namespace) -> None:
-    train, settings = spark.read.parquet(options.train), _settings(options, SoftmaxSettings)
+    train, settings = spark.read.parquet(options.train), _settings(options)
     fit_softmax_trees(train, settings, feature_tables.stored_zone(train)).save(options.output)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
-    kind = TreeTable if is_finished(spark, f"{options.model}/nodes") else SiteModel
-    model = kind.load(spark, options.model)
+    model = load_model(spark, options.model)
     if model is None:
         raise SystemExit(f"No saved model at {options.model}")
     features = spark.read.parquet(options.features)
@@ -113,11 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder for the results")
     output.add_argument("--single-file", action="store_true", help="write just one CSV part file")
 
-    boosting, softmax = group(), group()
-    for flags, kind in ((boosting, BoostingSettings), (softmax, SoftmaxSettings)):
-        for field in fields(kind):
-            flag = "--" + field.name.replace("_", "-")
-            flags.add_argument(flag, type=field.type, default=field.default, help="(%(default)s)")
+    trees = group()
+    for field in fields(SoftmaxSettings):
+        flag = "--" + field.name.replace("_", "-")
+        hint = "(%(default)s)" if hasattr(BoostingSettings, field.name) else "softmax (%(default)s)"
+        trees.add_argument(flag, type=field.type, default=field.default, help=hint)
+
+    boosting, softmax = group(trees), group(trees)
+    boosting.add_argument("--softmax", action="store_true", help="fit all classes jointly")
+    softmax.set_defaults(softmax=True)
 
     fitting = group()
     fitting.add_argument("--train", required=True, help="the training feature table")

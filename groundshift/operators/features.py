@@ -9,6 +9,7 @@ from groundshift.functions.sql import Columns, array, named, quote
 from groundshift.operators import sequence, spectral, tags, timeline
 from groundshift.operators.labels import encode_label
 from groundshift.operators.measures import GEOMETRY_COLUMNS, measure_sites
+from groundshift.operators.outlines import drop_empty_geometry
 from groundshift.operators.slots import moved_families
 from groundshift.schema import (
     BAND_COLUMNS,
@@ -134,6 +135,12 @@ def site_features(
     return table.selectExpr(*named(columns))
 
 
+def class_codes(sites: DataFrame) -> DataFrame:
+    """The ids and class codes of the labelled ``site_features``, without cleaning any outline."""
+    kept = drop_empty_geometry(sites).select(*row_ids(sites), LABEL)
+    return encode_label(kept).drop(LABEL)
+
+
 def pack_features(features: DataFrame, *ids: str) -> DataFrame:
     """A compact view of a feature table: ``ids``, then its standard columns, packed into arrays."""
     packed_into = {column: name for name, columns in PACKED_COLUMNS.items() for column in columns}

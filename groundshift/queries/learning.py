@@ -18,7 +18,7 @@ from groundshift.model.site_model import SiteModel
 from groundshift.model.softmax import SoftmaxSettings, fit_softmax_trees
 from groundshift.model.tree_table import TreeTable
 from groundshift.operators import labels
-from groundshift.operators.features import site_features
+from groundshift.operators.features import class_codes, site_features
 from groundshift.operators.ordering import number_rows, sample_chunks
 from groundshift.operators.outlines import COORDINATES, drop_empty_geometry
 from groundshift.operators.zones import table_zone
@@ -55,8 +55,9 @@ def _train_features(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[s
     return table, select_features(table)
 
 
-def _with_folds(table: DataFrame, columns: list[str]) -> DataFrame:
-    return training_matrix(table, columns, folds.FOLD_COUNT)
+def _with_folds(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
+    (table, columns), codes = _train_features(spark, sf_dir), class_codes(_sites(spark, sf_dir))
+    return training_matrix(table, columns, folds.FOLD_COUNT, codes=codes), columns
 
 
 def _encoded_sites_with_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def out_of_fold_predictions(
 ) -> DataFrame:
     """Each labelled site's class as predicted by a model that never saw its fold."""
     settings = run_settings(spark, settings)
-    folded = _with_folds(*_train_features(spark, sf_dir))
+    folded, _ = _with_folds(spark, sf_dir)
     predictions = validation.out_of_fold_predictions(folded, settings)
     return predictions.select("site_id", "label", "fold", "predicted_class")
 
@@ -155,7 +156,7 @@ def cross_validation_report(
 ) -> DataFrame:
     """Cross-validate, store the folds' confusion matrices and the report, and return the report."""
     settings = run_settings(spark, settings)
-    folded = _with_folds(*_train_features(spark, sf_dir))
+    folded, _ = _with_folds(spark, sf_dir)
     predictions = validation.out_of_fold_predictions(folded, settings)
     return validation.write_validation(predictions, new_folder(spark, "cross-validation"))
 
@@ -165,7 +166,7 @@ def boosting_loss_curve(
 ) -> DataFrame:
     """Training and held-out log loss as trees are added."""
     settings = run_settings(spark, settings)
-    folded = _with_folds(*_train_features(spark, sf_dir))
+    folded, _ = _with_folds(spark, sf_dir)
     (classifier,) = fit_classifiers(folded, [Selection(insight.FITTED)], settings)
     return insight.loss_curve(folded, classifier)
 
@@ -175,8 +176,7 @@ def feature_group_ablation(
 ) -> DataFrame:
     """What geometry, tags, imagery and statuses are each worth to the held-out F1."""
     settings = run_settings(spark, settings)
-    table, columns = _train_features(spark, sf_dir)
-    return insight.family_ablation(_with_folds(table, columns), columns, settings)
+    return insight.family_ablation(*_with_folds(spark, sf_dir), settings)
 
 
 def train_and_predict(
@@ -226,5 +226,6 @@ def softmax_tree_model(
     """Fit all classes under one softmax loss, save the model, and return its table of nodes."""
     sites, path = _sites(spark, sf_dir), new_folder(spark, "softmax-model")
     epsg, settings = table_zone(sites), SoftmaxSettings(**asdict(run_settings(spark, settings)))
-    fit_softmax_trees(site_features(sites, True, epsg), settings, epsg).save(path)
+    model = fit_softmax_trees(site_features(sites, True, epsg), settings, epsg, class_codes(sites))
+    model.save(spark, path)
     return TreeTable.load(spark, path).nodes

@@ -8,7 +8,7 @@ import pytest
 from groundshift import workspace
 from groundshift.model import boosting, validation
 from groundshift.operators import adjacency
-from groundshift.operators.features import site_features
+from groundshift.operators.features import class_codes, site_features
 from groundshift.queries import files, geometry, learning, reports, scores, timeline
 from groundshift.sources import tables as table_source
 
@@ -94,6 +94,13 @@ def test_the_first_division_of_the_plane_needs_no_join(spark, tables, plan_of, m
     assert "Subquery" in plan and "Join" not in plan
 
 
+def test_class_codes_are_those_of_the_feature_table_without_its_work(spark, tables, plan_of):
+    sites = table_source.read_table(spark, tables, "train_sites")
+    codes, features = class_codes(sites), site_features(sites, labelled=True, epsg=32631)
+    assert not re.search("Generate|Python", plan_of(codes))
+    assert sorted(codes.collect()) == sorted(features.select(*codes.columns).collect())
+
+
 def test_the_folded_matrix_is_stored_once_for_all_fits(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(
