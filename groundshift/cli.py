@@ -67,7 +67,8 @@ def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _softmax(spark: SparkSession, options: argparse.Namespace) -> None:
     train, settings = spark.read.parquet(options.train), _settings(options)
-    fit_softmax_trees(train, settings, feature_tables.stored_zone(train)).save(options.output)
+    model = fit_softmax_trees(train, settings, feature_tables.stored_zone(train))
+    model.save(spark, options.output)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
