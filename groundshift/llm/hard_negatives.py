@@ -2,12 +2,14 @@
 
 All rows are coded once by ``bit_codes`` and stored. Anchors go to the tasks in blocks of bounded
 size, so the stored rows are scanned but never shuffled again. A task keeps the best rows so far for
-each anchor, and scores a pair in integers only if its interval could still enter them.
+each anchor, and scores a pair in integers only if its interval could still enter them. Blocks are
+cut along the labels, so a block's search for positives leaves out the rows of most labels.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -172,15 +174,27 @@ class _Index:
 
     def __init__(self, rows: DataFrame):
         self._rows, self._context = rows, rows.sparkSession.sparkContext
-        self.pairs_met, self.pairs_scored = (self._context.accumulator(0) for _ in range(2))
+        self.rows_read, self.pairs_met, self.pairs_scored = map(self._context.accumulator, [0] * 3)
 
-    def best_rows(self, search: _Search) -> DataFrame:
-        """The ``id``, ``score`` and ``rank`` of the best rows in each band."""
-        shared, met, scored = self._context.broadcast(search), self.pairs_met, self.pairs_scored
+    def _candidates(self, search: _Search) -> DataFrame:
+        if not search.same_label:
+            return self._rows
+        labels = search.anchors["label"]
+        return self._rows.where(F.col("label").between(labels[0].as_py(), labels[-1].as_py()))
+
+    @contextmanager
+    def best_rows(self, search: _Search) -> Iterator[DataFrame]:
+        """The ``id``, ``score`` and ``rank`` of the best rows in each band.
+
+        They can be read only within the block, after which the executors drop the anchors.
+        """
+        shared = self._context.broadcast(search)
+        read, met, scored = self.rows_read, self.pairs_met, self.pairs_scored
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists, size = _Shortlists(shared.value), _FIRST_TILE_ROWS
             for batch in batches:
+                read.add(len(batch))
                 while len(batch):
                     lists.offer(batch[:size])
                     batch, size = batch[size:], min(2 * size, _TILE_ROWS)
@@ -189,9 +203,13 @@ class _Index:
             yield from lists.found().combine_chunks().to_batches()
 
         names = [*search.bands.column_names, "band", "score", "id"]
-        found = self._rows.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names))
+        schema = ", ".join(f"{name} bigint" for name in names)
+        found = self._candidates(search).mapInArrow(scan, schema)
         rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("score"), "id"))
-        return found.withColumn("rank", rank).where(F.col("rank") <= search.count)
+        try:
+            yield found.withColumn("rank", rank).where(F.col("rank") <= search.count)
+        finally:
+            shared.destroy()
 
 
 def _negative_bands(positives: pa.Table, rules: MiningRules) -> pa.Table:
@@ -206,7 +224,9 @@ def _negative_bands(positives: pa.Table, rules: MiningRules) -> pa.Table:
     return bands.filter(low <= high).sort_by("owner")
 
 
-def _mine_block(index: _Index, coder: BitCoder, anchors: pa.Table, rules: MiningRules) -> DataFrame:
+def _mine_block(
+    index: _Index, coder: BitCoder, anchors: pa.Table, rules: MiningRules, path: str
+) -> None:
     anchors = anchors.sort_by("label")
     any_score = {
         "owner": np.arange(len(anchors)),
@@ -214,10 +234,12 @@ def _mine_block(index: _Index, coder: BitCoder, anchors: pa.Table, rules: Mining
         "low": np.full(len(anchors), _LOWEST),
         "high": np.full(len(anchors), _HIGHEST),
     }
-    positives = index.best_rows(_Search(coder, anchors, pa.table(any_score), True, rules.positives))
-    bands = _negative_bands(positives.toArrow(), rules)
-    negatives = index.best_rows(_Search(coder, anchors, bands, False, rules.negatives))
-    return negatives.withColumnsRenamed({"id": "negative_id", "score": "negative_score"})
+    search = partial(_Search, coder, anchors)
+    with index.best_rows(search(pa.table(any_score), True, rules.positives)) as positives:
+        bands = _negative_bands(positives.toArrow(), rules)
+    with index.best_rows(search(bands, False, rules.negatives)) as negatives:
+        names = {"id": "negative_id", "score": "negative_score"}
+        negatives.withColumnsRenamed(names).write.parquet(path)
 
 
 def _whole_vectors(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -271,10 +293,11 @@ def mine_hard_negatives(
         coded = plain.mapInArrow(partial(_add_codes, coder), f"{plain.schema.toDDL()}, {codes}")
         index = _Index(scratch.store(coded))
 
-        anchors = scratch.store(number_rows(rows.where("is_anchor"), "turn", ["vec_id"]))
+        anchors = scratch.store(number_rows(rows.where("is_anchor"), "turn", ["label", "vec_id"]))
         per_block = max(block_bytes // (8 * coder.width), 1)
         for first in range(0, anchor_count, per_block):
             block = anchors.where(F.col("turn").between(first, first + per_block - 1)).toArrow()
-            _mine_block(index, coder, block, rules).write.parquet(f"{output}/{first}")
+            _mine_block(index, coder, block, rules, f"{output}/{first}")
+    log.info("Searched %d rows for %d anchors", index.rows_read.value, anchor_count)
     log.info("Scored %d of %d pairs", index.pairs_scored.value, index.pairs_met.value)
     return spark.read.schema(_RESULT).parquet(output, recursiveFileLookup=True)
