@@ -1,8 +1,9 @@
 """Finding the names of people in a text, by their shape and by the words around them.
 
 A candidate is a run of capitalized words. It is a person if a title or a listed given name leads
-it, if it stands where people do, as before "wrote" or after "dear", or if it is listed with a
-person. The words of such names are then looked for in the whole text, however they are capitalized.
+it, if it stands where people do, as before "wrote", after "dear" or in the field "Name:", if what
+follows it fits only a person, as an age or "who" does, or if it is listed with a person. The words
+of such names are then looked for in the whole text, however they are capitalized.
 """
 
 import re
@@ -39,6 +40,11 @@ _INTRODUCTIONS = """asked contact dear emailed hello interviewed married met pho
     *("signed as", "signed by", "written by", "wrote to"),
 ]
 
+# Verbs that come before the speaker after a quotation, fields of forms and letters, and relatives.
+_QUOTING = "said says sagte dijo".split()
+_FIELDS = "author customer patient name nom nombre имя".split()
+_RELATIVES = "brother daughter father husband mother sister son wife".split()
+
 # Capitalized words that open a sentence, and those that make a name that of a place or a body.
 _OPENERS = frozenset(
     """after also an and as at before but by for from he her here his however if in it later nobody
@@ -58,19 +64,28 @@ _SMALL = "[a-zß-öø-žά-ώа-яё]"
 _PART = rf"(?:{_CAPITAL}['’])?{_CAPITAL}{_SMALL}+(?:-?{_CAPITAL}{_SMALL}+)?\b"
 _LINK = rf"(?: {_CAPITAL}\.| (?:al|bin|da|de|del|der|di|van|von))* "
 
+_BEFORE_PERSON = (
+    rf"(?i:(?:{'|'.join(_INTRODUCTIONS)})[,:]?|(?:{'|'.join(_FIELDS)}):"
+    rf"|[\"”»“],? (?:{'|'.join(_QUOTING)})"
+    rf"|(?:my|his|her|our|your) (?:{'|'.join(_RELATIVES)}|colleague|friend),?)\s"
+)
+_AFTER_PERSON = (
+    rf"(?: (?:{'|'.join(_DEEDS)})|, who|, (?:aged )?[1-9][0-9], [a-z]+"
+    rf"|(?:['’]s| and his| and her) (?:{'|'.join(_RELATIVES)})| <[^\s<>@]{{1,64}}@[^\s<>]{{1,64}}>)"
+)
+
 _RUN = re.compile(rf"\b{_PART}(?:{_LINK}{_PART})*")
 _WORD = re.compile(r"(?:[^\W\d_]['’](?=[^\W\d_]{3}))?[^\W\d_]{2,}")
 _TITLED = re.compile(rf"\b(?:{'|'.join(TITLES)})\.? \Z")
-_INTRODUCED = re.compile(rf"\b(?i:{'|'.join(_INTRODUCTIONS)})[,:]?\s\Z")
-_ACTS = re.compile(rf" (?:{'|'.join(_DEEDS)})\b")
+_INTRODUCED = re.compile(rf"(?:(?<!\w)|(?=\W)){_BEFORE_PERSON}\Z")
+_ACTS = re.compile(rf"{_AFTER_PERSON}(?!\w)")
 _LISTED_WITH = re.compile(r", |,? (?:and|or|&|und|et|y|и|και) ")
 _CONTEXT_CHARS = 20
 
 # A text that this does not match names nobody. Both Python and Arrow understand its syntax.
 NAME_SIGN = (
     rf"(?:{'|'.join(name.title() for name in SCRIPT_AND_GENDER)}|{'|'.join(TITLES)})\.? {_CAPITAL}"
-    rf"|{_CAPITAL}{_SMALL}+ (?:{'|'.join(_DEEDS)})"
-    rf"|\b(?i:{'|'.join(_INTRODUCTIONS)})[,:]?\s{_CAPITAL}"
+    rf"|{_CAPITAL}{_SMALL}+{_AFTER_PERSON}|{_BEFORE_PERSON}{_CAPITAL}"
 )
 
 
