@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,10 @@ from pyspark.sql import SparkSession
 def side_by_side(
     spark: SparkSession, tasks: Sequence[Callable[[], Any]], at_once: int | None = None
 ) -> list[Any]:
-    """The tasks' results, in order. Their jobs keep the caller's job group, tags and pool."""
+    """The tasks' results, in order. They keep the caller's context, job group, tags and pool."""
     with ThreadPoolExecutor(at_once or max(len(tasks), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        targets = map(inheritable_thread_target(spark), tasks)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         try:
             return [future.result() for future in started]
         finally:

@@ -19,7 +19,7 @@ from groundshift.plans.feature_tables import (
 from groundshift.plans.upkeep import FeatureStore, SiteStore
 from groundshift.schema import DATASETS, LABEL, SITE_PROPERTIES, TAG_COLUMNS
 from groundshift.sources.tables import read_known_sites, read_table
-from groundshift.workspace import new_folder
+from groundshift.workspace import new_folder, releasing_steps
 
 _FILE_IDS = ["file_id", "feature_pos"]
 
@@ -38,7 +38,8 @@ def _write_tables(loaded: LoadedSites) -> dict[str, FeatureTable]:
 
 def _tables_from_files(spark: SparkSession, sf_dir: str) -> dict[str, FeatureTable]:
     files = read_table(spark, sf_dir, "site_files", spread=True)
-    return _write_tables(load_sites(files, new_folder(spark, "quarantine")))
+    with releasing_steps(spark):
+        return _write_tables(load_sites(files, new_folder(spark, "quarantine")))
 
 
 def _packed_together(tables: dict[str, FeatureTable]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundshift.session import default_settings
-from groundshift.workspace import checkpoint, is_local, parquet_options
+from groundshift.workspace import checkpoint, is_local, parquet_options, releasing_steps
 
 # No late row is ever dropped, so state grows with the data and has to be able to leave the heap.
 _STATE_ON_DISK = {
@@ -72,7 +72,8 @@ def start_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(checkpoint(batch), batch_id + 1)
+        with releasing_steps(batch.sparkSession):
+            apply(checkpoint(batch), batch_id + 1)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):

@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ _TABLE_PREFIXES = ("part-", "run=", "_SUCCESS")
 _MODEL_PREFIXES = ("metadata", "stages", "data", "nodes", "columns")
 _OUTPUT_PREFIXES = (*_TABLE_PREFIXES, *_MODEL_PREFIXES, _UNFINISHED, _OWN_MARKER)
 
+# Where ``store_step`` writes while inside a block of ``releasing_steps``.
+_job_scratch: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's tasks run in one process."""
@@ -87,9 +91,12 @@ def store_step(table: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for a step of a loop, but as Parquet so that its true size is known.
 
     A checkpoint inherits its plan's size estimate. Repeated joins multiply that, until planning
-    with the enormous number takes longer than the job.
+    with the enormous number takes longer than the job. The step lasts until the block of
+    ``releasing_steps`` around the call ends, if there is one.
     """
-    return _written(table, new_folder(table.sparkSession, "step"))
+    scratch = _job_scratch.get()
+    path = scratch.new_path() if scratch else new_folder(table.sparkSession, "step")
+    return _written(table, path)
 
 
 def _written(table: DataFrame, path: str) -> DataFrame:
@@ -113,9 +120,13 @@ class Scratch:
         file_system, location = locate(self._spark, own_path)
         file_system.delete(location, True)
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, table: DataFrame) -> DataFrame:
         """Like ``store_step``. The shuffle files that ``table`` took are freed at once."""
-        self._steps.append(path := f"{self._folder}/{uuid.uuid4().hex}")
+        self._steps.append(path := self.new_path())
         with default_settings(table.sparkSession, _FREE_SHUFFLES):
             return _written(table, path)
 
@@ -128,6 +139,20 @@ class Scratch:
         return stored
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``store_step`` writes within the block when that ends, also after a failure.
+
+    Wrap a job in it that writes its results elsewhere. No table that reads a step outlives it.
+    """
+    with Scratch(spark) as scratch:
+        outer = _job_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _job_scratch.reset(outer)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that ``path`` lies on, and the path as an object of the JVM."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

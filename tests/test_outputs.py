@@ -1,5 +1,6 @@
 """A rerun replaces an output only once the new one is whole, and steps do not pile up."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.classic.dataframe import DataFrame
 
 from groundshift import workspace
+from groundshift.concurrency import side_by_side
 from groundshift.operators.skew import join_salted
 from groundshift.plans.feature_tables import write_feature_table
 from groundshift.sources.submission import read_submission, write_submission
@@ -77,6 +79,21 @@ def test_a_loop_keeps_only_its_latest_step(spark):
     assert not list(shared.glob("scratch-*"))
 
 
+def test_a_block_releases_its_own_steps_from_all_its_threads_even_if_it_fails(spark):
+    shared = Path(urlparse(workspace.shared_folder(spark)).path)
+    step = partial(workspace.store_step, spark.range(3))
+    earlier, before = step(), set(shared.iterdir())
+    with pytest.raises(InterruptedError), workspace.releasing_steps(spark):
+        outer = side_by_side(spark, [step, step])
+        with workspace.releasing_steps(spark):
+            step()
+        assert [table.count() for table in (*outer, step())] == [3, 3, 3]
+        assert len(list(shared.glob("scratch-*/*"))) == 3
+        raise InterruptedError
+    assert set(shared.iterdir()) <= before
+    assert earlier.count() == step().count() == 3
+
+
 def test_a_stream_of_many_batches_leaves_no_steps(spark, tmp_path):
     rows = [(n, f"{n}.geojson", "test", collection(feature(None))) for n in range(20)]
     files = spark.createDataFrame(rows, ["file_id", "file_name", "dataset", "body"])
