@@ -113,6 +113,21 @@ def test_the_folded_matrix_is_stored_once_for_all_fits(spark, monkeypatch):
     assert len(stored) == 1
 
 
+def test_the_matrix_gets_its_folds_without_being_broadcast(spark, plan_of, tmp_path, monkeypatch):
+    plans, columns = [], [f"x{n}" for n in range(50)]
+    monkeypatch.setattr(
+        boosting, "checkpoint", lambda m: plans.append(plan_of(m)) or workspace.checkpoint(m)
+    )
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 200)
+    codes = spark.range(600).selectExpr("id AS site_id", "id % 2 AS target_change_type")
+    table = codes.selectExpr("*", *(f"site_id % 7 AS {name}" for name in columns))
+    stored = workspace.store(table, f"{tmp_path}/features")
+    folded = boosting.training_matrix(stored, columns, folds=3)
+    assert not re.search(r"BroadcastExchange\nInput .*site_id#", plans[0])
+    assert len(re.findall(r"Exchange\nInput .*(?:features|_vector)#", plans[0])) == 1
+    assert sorted(folded.groupBy("fold").count().collect()) == [(1, 200), (2, 200), (3, 200)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
