@@ -128,6 +128,15 @@ def test_the_matrix_gets_its_folds_without_being_broadcast(spark, plan_of, tmp_p
     assert sorted(folded.groupBy("fold").count().collect()) == [(1, 200), (2, 200), (3, 200)]
 
 
+@pytest.mark.parametrize(
+    ("row_count", "at_once"), [(2_000, 18), (240_000, 9), (1_200_000, 3), (2_400_000, 2)]
+)
+def test_more_fits_run_side_by_side_when_their_tasks_are_short(row_count, at_once):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=12))
+    stored = SimpleNamespace(sparkSession=session, count=lambda: row_count)
+    assert boosting.trees_at_once(stored) == at_once
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
