@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from groundshift.functions import contacts
+from groundshift.functions import contacts, topology
 from groundshift.functions.sql import let
 from groundshift.functions.validity import edge_list
 from groundshift.operators.measures import add_planar_measures, measure_sites
@@ -217,6 +217,39 @@ def test_screening_proves_exactly_the_valid_nestings(spark):
         assert (screened[n]["_screened"] or "topology") == brute.problem(polygons), polygons
 
 
+def test_screening_proves_plain_rings_of_any_size_and_edges_in_line(spark):
+    def star(corners, stride=1):
+        turns = [2 * math.pi * stride * k / corners for k in range(corners)]
+        return [(3 + math.cos(turn), math.sin(turn)) for turn in turns]
+
+    horseshoe = [(0, 0), (6, 0), (6, 6), (4, 6), (4, 1), (2, 1), (2, 6), (0, 6)]
+    cases = [
+        *((ring, "none") for ring in (star(200), star(200)[::-1], horseshoe)),
+        *((ring, None) for ring in (star(5, stride=2), star(201, stride=2))),
+        *(([*star(8), (x, 0), (4, -0.1)], "coordinates") for x in (None, math.nan, math.inf)),
+        (box(-180.5, 0, -179, 1), "coordinates"),
+        (box(0, -90.5, 1, -89), "coordinates"),
+    ]
+    sites = _sites(spark, [[[ring]] for ring, _ in cases])
+    screened = by_key(screen_outlines(sites).select("site_id", "_screened"))
+    assert [screened[n]["_screened"] for n in range(len(cases))] == [case[1] for case in cases]
+
+
+def test_a_few_crossings_are_retraced_in_whole_numbers_to_the_same_repair(monkeypatch):
+    corners = [(0.1, 0.1), (4.3, 2.2), (4.1, 0.3), (0.2, 1.7), (0.1, 0.1)]
+    bow_tie, kinds, retraced = [[[{"x": x, "y": y} for x, y in corners]]], set(), topology._retraced
+
+    def watched(polygons):
+        kinds.update(type(v) for rings in polygons for ring in rings for at in ring for v in at)
+        return retraced(polygons)
+
+    monkeypatch.setattr(topology, "_retraced", watched)
+    repaired = topology._repair(bow_tie, [(0, 2)])
+    assert kinds == {int} and len(repaired["repaired"]) == 2
+    monkeypatch.setattr(topology, "_MAX_FACTOR_BITS", 0)
+    assert topology._repair(bow_tie, [(0, 2)]) == repaired and kinds != {int}
+
+
 def test_huge_outlines_take_no_quadratic_time(spark):
     def circle(radius, corners=60_000):
         turns = [2 * math.pi * k / corners for k in range(corners)]
