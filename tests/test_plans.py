@@ -128,6 +128,18 @@ def test_the_matrix_gets_its_folds_without_being_broadcast(spark, plan_of, tmp_p
     assert sorted(folded.groupBy("fold").count().collect()) == [(1, 200), (2, 200), (3, 200)]
 
 
+def test_vectors_are_made_before_the_matrix_moves_into_its_few_tasks(spark, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        boosting, "checkpoint", lambda m: plans.append(plan_of(m)) or workspace.checkpoint(m)
+    )
+    table = spark.range(60).selectExpr("id AS site_id", "id % 2 AS target_change_type", "id AS x")
+    folded = boosting.training_matrix(table, ["x"], folds=3)
+    assert re.search(r"Exchange\nInput .*_vector#", plans[0])
+    assert folded.columns == ["site_id", "label", "fold", "_vector", "features"]
+    assert sorted(folded.select("site_id", "features").collect()) == [(n, [n]) for n in range(60)]
+
+
 @pytest.mark.parametrize(
     ("row_count", "at_once"), [(2_000, 18), (240_000, 9), (1_200_000, 3), (2_400_000, 2)]
 )
